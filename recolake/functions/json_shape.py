@@ -1,0 +1,44 @@
+"""The key structure of a JSON document, for profiling files whose schema is not known."""
+
+import json
+
+import pyarrow as pa
+from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import StringType
+
+from recolake.session import ship_with_tasks
+
+INVALID = "(invalid)"
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
+def _shape(text: str | None) -> str:
+    try:
+        # Objects become tuples of pairs, so that a repeated key keeps all its values.
+        root = json.loads(text, object_pairs_hook=tuple, parse_int=str, parse_constant=_refuse)
+    except (TypeError, ValueError, RecursionError):
+        return INVALID
+    paths = set()
+    pending = [("", root)]
+    while pending:
+        prefix, node = pending.pop()
+        if isinstance(node, list):
+            pending.extend((prefix, element) for element in node)
+        elif isinstance(node, tuple):
+            for key, value in node:
+                path = f"{prefix}{key}[]" if isinstance(value, list) else f"{prefix}{key}"
+                paths.add(path)
+                pending.append((f"{path}.", value))
+    return ",".join(sorted(paths)).encode(errors="replace").decode()
+
+
+@arrow_udf(StringType())
+def json_shape(texts: pa.Array) -> pa.Array:
+    """A document's distinct key paths, sorted and joined by commas; arrays are marked ``[]``."""
+    return pa.array(map(_shape, texts.to_pylist()), pa.string())
+
+
+ship_with_tasks(__name__)
