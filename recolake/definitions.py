@@ -2,7 +2,8 @@
 
 A definition is a ``.sql`` file beside its job and named like it. It is the plain statement of the
 result, with no thought for scale, and the tests hold the job to it. A line of the form
-``-- uses: a, b`` makes the definitions ``a`` and ``b`` available as tables.
+``-- uses: a, b`` makes the definitions ``a`` and ``b`` available as tables, and ``{{a}}``
+stands for the whole query of ``a``, so that it can be run over other tables of the same names.
 """
 
 import re
@@ -10,6 +11,7 @@ from functools import cache
 from pathlib import Path
 
 _USES = re.compile(r"-- uses: (.*)\n")
+_EMBEDDED = re.compile(r"\{\{(\w+)\}\}")
 
 
 @cache
@@ -30,7 +32,7 @@ def definition(name: str) -> str:
         for uses in _USES.findall(text):
             for used in uses.split(", "):
                 include(used)
-        bodies.setdefault(part, text)
+        bodies.setdefault(part, _EMBEDDED.sub(lambda inner: definition(inner[1]), text))
 
     include(name)
     steps = ",\n".join(f"{part} AS (\n{body})" for part, body in bodies.items())

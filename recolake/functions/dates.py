@@ -19,10 +19,10 @@ def release_date(
     return F.when(F.col(year).between(1, 9999), moment.cast("date"))
 
 
-def date_parts(text: Column) -> list[Column]:
+def date_parts(text: Column | str) -> dict[str, Column]:
     """Year, month and day of ``yyyy-MM-dd``, ignoring a time after it. They aren't validated."""
-    parts = F.split(F.substring_index(text, " ", 1), "-")
-    return [F.get(parts, index).try_cast("int") for index in range(3)]
+    parts = F.split(F.substring_index(text, " ", 1), "-").try_cast("array<int>")
+    return {name: F.get(parts, index) for index, name in enumerate(("year", "month", "day"))}
 
 
 def strict_timestamp(text: Column) -> Column:

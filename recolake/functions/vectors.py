@@ -2,6 +2,8 @@
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,11 @@ def norm(vector: Column | str) -> Column:
     return F.sqrt(dot(vector, vector))
 
 
+def mean_vector(vector: Column | str) -> Column:
+    """Aggregate: the mean of the vectors, element by element."""
+    return vector_to_array(Summarizer.mean(array_to_vector(vector)))
+
+
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One row of doubles for each of one or more equally long vectors."""
     if isinstance(vectors, pa.ChunkedArray):

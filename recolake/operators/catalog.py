@@ -1,6 +1,6 @@
 """Normalising saved catalogue responses into games, aliases, tags and links."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recolake.functions.dates import date_parts
@@ -20,60 +20,37 @@ KINDS_WITH_DECK = ("concept", "franchise", "genre", "platform")
 TAG_KEY = ["tag_kind", "source_id"]
 
 
-def _tags_of(record: Column, tag_list: str) -> Column:
-    role, kind = schemas.TAG_LISTS[tag_list]
-
-    def tag(element: Column) -> Column:
-        api_url = element["api_detail_url"]
-        if role == "publisher":
-            api_url = F.replace(api_url, F.lit(role), F.lit(kind))
-        return F.struct(
-            F.lit(role).alias("link_role"),
-            F.lit(kind).alias("tag_kind"),
-            element["id"].alias("source_id"),
-            element["name"].alias("tag_name"),
-            F.when(F.lit(kind == "platform"), element["abbreviation"]).alias("abbreviation"),
-            api_url.alias("api_url"),
-            element["site_detail_url"].alias("site_url"),
-        )
-
-    return F.coalesce(F.transform(record[tag_list], tag), F.array())
-
-
 def game_records(files: DataFrame, alias_separators: str = ALIAS_SEPARATORS) -> DataFrame:
-    """The usable catalogue records: the columns of ``games``, plus ``file_id`` and ``tags``.
+    """The usable catalogue records: the columns of ``games``, ``file_id`` and the tag lists.
 
     Not-found answers, broken JSON and records without an id or a name are skipped. A game without
     an actual release date has its expected one, marked as estimated.
     """
     responses = with_json(of_kind(files, "game"), "file_text", schemas.GAME_RESPONSE, "response")
-    record = F.col("response.results")
-    released = non_empty(record["original_release_date"])
-    release_parts = [
-        F.when(released.isNull(), record[f"expected_release_{part}"])
-        .otherwise(actual)
-        .alias(f"release_{part}")
-        for part, actual in zip(("year", "month", "day"), date_parts(released), strict=True)
-    ]
-    aliases = F.array_distinct(F.array_remove(F.split(record["aliases"], alias_separators), ""))
-    return responses.where(record["id"].isNotNull() & record["name"].isNotNull()).select(
+    records = responses.select("file_id", "response.results.*").dropna(subset=["id", "name"])
+    expected = non_empty("original_release_date").isNull()
+    release_parts = (
+        F.when(expected, F.col(f"expected_release_{part}")).otherwise(actual).alias(f"release_{part}")
+        for part, actual in date_parts("original_release_date").items()
+    )
+    return records.select(
         "file_id",
-        record["id"].alias("game_id"),
-        record["name"].alias("game_name"),
-        aliases.alias("aliases"),
+        F.col("id").alias("game_id"),
+        F.col("name").alias("game_name"),
+        F.array_distinct(F.array_remove(F.split("aliases", alias_separators), "")).alias("aliases"),
         *release_parts,
-        released.isNull().alias("estimated_date"),
-        record["deck"].alias("deck"),
-        record["description"].alias("description"),
-        record["image"]["small_url"].alias("image_url"),
-        record["site_detail_url"].alias("site_url"),
-        F.concat(*(_tags_of(record, name) for name in schemas.TAG_LISTS)).alias("tags"),
+        expected.alias("estimated_date"),
+        "deck",
+        "description",
+        F.col("image.small_url").alias("image_url"),
+        F.col("site_detail_url").alias("site_url"),
+        *schemas.TAG_LISTS,
     )
 
 
 def new_games(records: DataFrame, games: DataFrame) -> DataFrame:
     """The games that only the records know, each from its earliest file. Also takes a stream."""
-    unknown = absent(records.drop("tags"), games, ["game_id"])
+    unknown = absent(records.drop(*schemas.TAG_LISTS), games, ["game_id"])
     return first_per_key(unknown, ["game_id"], ["file_id"]).drop("file_id")
 
 
@@ -84,15 +61,29 @@ def aliases_of(games: DataFrame) -> DataFrame:
 
 def tag_mentions(records: DataFrame) -> DataFrame:
     """One row for each element of a record's tag lists that has an id and a name."""
-    mentions = records.select("file_id", "game_id", F.posexplode("tags").alias("index", "tag"))
-    flat = mentions.select("file_id", "game_id", "index", "tag.*")
-    return flat.dropna(subset=["source_id", "tag_name"])
+    lists = [f"'{role}', '{kind}', {name}" for name, (role, kind) in schemas.TAG_LISTS.items()]
+    stacked = f"stack({len(lists)}, {', '.join(lists)}) AS (link_role, tag_kind, tags)"
+    return (
+        records.selectExpr("file_id", "game_id", stacked)
+        .selectExpr("* EXCEPT (tags)", "posexplode(tags) AS (index, tag)")
+        .where("tag.id IS NOT NULL AND tag.name IS NOT NULL")
+        .selectExpr(
+            "* EXCEPT (tag)",
+            "tag.id AS source_id",
+            "tag.name AS tag_name",
+            "if(tag_kind = 'platform', tag.abbreviation, NULL) AS abbreviation",
+            """if(link_role = 'publisher', replace(tag.api_detail_url, 'publisher', 'company'),
+                  tag.api_detail_url) AS api_url""",
+            "tag.site_detail_url AS site_url",
+        )
+    )
 
 
 def new_tags(mentions: DataFrame, tags: DataFrame, first_id: int) -> DataFrame:
     """The mentioned tags that aren't stored, as first mentioned, numbered from ``first_id``."""
-    unknown = absent(mentions.drop("game_id", "link_role"), tags, TAG_KEY)
-    first = first_per_key(unknown, TAG_KEY, ["file_id", "index"]).drop("file_id", "index")
+    order = ["file_id", "link_role", "index"]
+    unknown = absent(mentions.drop("game_id"), tags, TAG_KEY)
+    first = first_per_key(unknown, TAG_KEY, order).drop(*order)
     return numbered(first, TAG_KEY, "tag_id", first_id)
 
 

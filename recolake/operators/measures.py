@@ -7,11 +7,12 @@ Voorhees (2004) for bpref, and Yilmaz and Aslam (2006) for inferred average prec
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recolake.functions.parsing import finite
 from recolake.operators.ordering import has_hot_group, running_sums, top_per_group
+from recolake.session import rebalanced
 
 RUN = ["model_name", "fold"]
 LIST = [*RUN, "user_id"]
@@ -20,110 +21,116 @@ CUTOFFS = (5, 10, 100)
 MAX_GRADE = 5
 
 # Keeps the inferred precision above a game defined when nothing above it is judged.
-SMOOTHING = 0.00001
+SMOOTHING = 1e-5
 
+_JUDGE = ["fold", "user_id"]
 
-def positioned(runs: DataFrame, **running: Column) -> DataFrame:
+# The chance that a user is satisfied with a game, and looks no further.
+_STOPS = f"((pow(2, least(greatest(rating, 0), {MAX_GRADE})) - 1) / pow(2, {MAX_GRADE}))"
+
+# Summed along a list, up to and including each game.
+_RUNNING = {
+    "hits": "if(rating >= min_grade, 1, 0)",
+    "misses": "if(rating < min_grade, 1, 0)",
+    "log_going_on": f"log1p(-{_STOPS})",
+}
+
+
+def positioned(runs: DataFrame) -> DataFrame:
     """Each list's distinct games with their ``position`` from 1 and their best finite ``score``.
 
-    A repeated game stands at its lowest rank, and gaps close. ``running`` names further amounts to
-    sum along each list.
+    A repeated game stands at its lowest rank, and gaps between ranks close.
     """
-    carried = [name for name in runs.columns if name not in (*LIST, "game_id", "list_rank", "score")]
-    games = runs.groupBy(*LIST, "game_id", *carried).agg(
-        F.min("list_rank").alias("list_rank"), F.max(finite(F.col("score"))).alias("score")
+    split = has_hot_group(runs, LIST)
+    # Unless a list is hot, one shuffle by list serves both the merging and the numbering.
+    games = (
+        (runs if split else runs.repartition(*LIST))
+        .groupBy(*LIST, "game_id")
+        .agg(F.min("list_rank").alias("list_rank"), F.max(finite(F.col("score"))).alias("score"))
     )
-    amounts = {"position": F.lit(1), **running}
-    return running_sums(games, LIST, ["list_rank", "game_id"], amounts, has_hot_group(runs, LIST))
-
+    return running_sums(games, LIST, ["list_rank", "game_id"], {"position": F.lit(1)}, split)
 
-def _gain() -> Column:
-    return F.greatest("rating", F.lit(0))
 
+def list_measures(
+    lists: DataFrame,
+    qrels: DataFrame,
+    min_grades: Sequence[int] = (1,),
+    cutoffs: Sequence[int] = CUTOFFS,
+) -> DataFrame:
+    """Every measure of each ``positioned`` list that has a judgment, for each ``min_grade``.
 
-def _stopping_chance() -> Column:
-    return (F.pow(2.0, F.least(_gain(), F.lit(MAX_GRADE))) - 1) / 2**MAX_GRADE
-
+    A game is relevant if it is judged ``min_grade`` or more. Unjudged games only add to a list's
+    length, so they are merged into one row at once. Spark drops the work for any measure that the
+    caller does not select.
+    """
+    judged = (
+        lists.join(qrels.select(*_JUDGE, "game_id", "rating"), [*_JUDGE, "game_id"], "left")
+        .groupBy(*LIST, "rating", F.expr("if(rating IS NULL, NULL, position) AS position"))
+        .agg(F.expr("count(*) AS games"), F.expr("max(score - rating) AS error"))
+        .withColumn("min_grade", F.explode(F.lit(list(min_grades))))
+    )
+    running = {name: F.expr(amount) for name, amount in _RUNNING.items()}
+    graded_list = [*LIST, "min_grade"]
+    formulas = _formulas(cutoffs)
+    normalised = {
+        f"ndcg_{k}": F.expr(f"least({_share(f'ndcg_{k}', f'ideal_{k}')}, 1)") for k in cutoffs
+    }
+    return (
+        running_sums(judged, graded_list, ["position"], running, has_hot_group(qrels, _JUDGE))
+        .join(_judgment_counts(qrels, min_grades), [*_JUDGE, "min_grade"])
+        .groupBy(*graded_list, "relevant")
+        .agg(*(F.expr(f"{formula} AS {name}") for name, formula in formulas.items()))
+        .join(_ideal_gains(qrels, cutoffs), _JUDGE, "left")
+        .withColumns(normalised)
+        .select(*graded_list, *formulas)
+    )
 
-def _discounted_gain(cutoff: int) -> Column:
-    counts = (F.col("position") <= cutoff) & (F.col("rating") > 0)
-    return F.sum(F.when(counts, F.col("rating") / F.log2(F.col("position") + 1)))
 
+def _formulas(cutoffs: Sequence[int]) -> dict[str, str]:
+    """Each measure as an aggregate over a list's rows; nDCG is not normalised yet."""
+    hit = "rating >= min_grade"
 
-def judged_lists(runs: DataFrame, qrels: DataFrame, min_grades: Sequence[int] = (1,)) -> DataFrame:
-    """The ``positioned`` lists with each game's ``rating`` and what the measures sum along them."""
-    rating = F.col("rating")
-    hits = {f"hits_{grade}": F.when(rating >= grade, 1).otherwise(0) for grade in min_grades}
-    return positioned(
-        runs.select(*LIST, "game_id", "list_rank", "score").join(
-            qrels.select("fold", "user_id", "game_id", "rating"),
-            ["fold", "user_id", "game_id"],
-            "left",
-        ),
-        judged=rating.isNotNull().cast("int"),
-        log_going_on=F.when(rating > 0, F.log1p(-_stopping_chance())).otherwise(0.0),
-        **hits,
-    )
+    def mean_over_relevant(value_of_hit: str) -> str:
+        return _share(f"sum({value_of_hit}) FILTER (WHERE {hit})", "relevant")
 
+    outranked = _share("least(misses, relevant)", "least(relevant, irrelevant)")
+    precision_above = f"(hits - 1 + {SMOOTHING}) / (hits - 1 + misses + 2 * {SMOOTHING})"
+    return {
+        **{f"p_{k}": f"count_if({hit} AND position <= {k}) / {k}" for k in cutoffs},
+        "set_f": f"2 * count_if({hit}) / (sum(games) + relevant)",
+        "recip_rank": _share("1", f"min(position) FILTER (WHERE {hit})"),
+        "avg_precision": mean_over_relevant("hits / position"),
+        **{f"ndcg_{k}": _discounted_gain(k) for k in cutoffs},
+        "err": f"coalesce(sum({_STOPS} / position * exp(log_going_on) / (1 - {_STOPS})), 0)",
+        "bpref": mean_over_relevant(f"1 - {outranked}"),
+        "inf_ap": mean_over_relevant(f"(1 + (position - 1) * {precision_above}) / position"),
+        "pair_count": "count(error)",
+        "rmse": "sqrt(avg(error * error))",
+        "mae": "avg(abs(error))",
+    }
 
-def _judgment_totals(qrels: DataFrame, min_grade: int) -> DataFrame:
-    is_relevant = F.col("rating") >= min_grade
-    return qrels.groupBy("fold", "user_id").agg(
-        F.count_if(is_relevant).alias("relevant"), F.count_if(~is_relevant).alias("irrelevant")
-    )
 
+def _share(part: str, whole: str) -> str:
+    return f"coalesce(try_divide({part}, {whole}), 0)"
 
-def _ideal_gains(qrels: DataFrame, cutoffs: Sequence[int]) -> DataFrame:
-    user = ["fold", "user_id"]
-    ideal = top_per_group(qrels, user, [F.desc("rating")], max(cutoffs), "position")
-    return ideal.groupBy(*user).agg(*(_discounted_gain(k).alias(f"ideal_{k}") for k in cutoffs))
 
+def _discounted_gain(cutoff: int) -> str:
+    return f"sum(rating / log2(position + 1)) FILTER (WHERE rating > 0 AND position <= {cutoff})"
 
-def list_measures(
-    lists: DataFrame, qrels: DataFrame, min_grade: int = 1, cutoffs: Sequence[int] = CUTOFFS
-) -> DataFrame:
-    """Every measure of each of the ``judged_lists`` that has a judgment, in one aggregation.
 
-    A game is relevant if it is judged ``min_grade`` or more. Spark drops the work for the
-    measures that the caller does not select.
-    """
-    position, relevant, irrelevant = F.col("position"), F.col("relevant"), F.col("irrelevant")
-    is_hit, hits_so_far = F.col("rating") >= min_grade, F.col(f"hits_{min_grade}")
-    hits_above, misses_above = hits_so_far - 1, F.col("judged") - hits_so_far
-    error = F.col("score") - F.col("rating")
-
-    def share(part: Column, whole: Column) -> Column:
-        return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
-
-    def mean_over_relevant(value_of_hit: Column) -> Column:
-        return share(F.sum(F.when(is_hit, value_of_hit)), relevant)
-
-    outranked = share(F.least(misses_above, relevant), F.least(relevant, irrelevant))
-    precision_above = (hits_above + SMOOTHING) / (hits_above + misses_above + 2 * SMOOTHING)
-    stops = _stopping_chance()
-    stops_here = F.when(F.col("rating") > 0, stops * F.exp("log_going_on") / (1 - stops))
-    measures = {
-        **{f"p_{k}": F.count_if(is_hit & (position <= k)) / k for k in cutoffs},
-        "set_f": 2 * F.count_if(is_hit) / (F.count("*") + relevant),
-        "recip_rank": share(F.lit(1), F.min(F.when(is_hit, position))),
-        "avg_precision": mean_over_relevant(hits_so_far / position),
-        **{f"ndcg_{k}": _discounted_gain(k) for k in cutoffs},
-        "err": F.coalesce(F.sum(stops_here / position), F.lit(0.0)),
-        "bpref": mean_over_relevant(1 - outranked),
-        "inf_ap": mean_over_relevant(1 / position + (position - 1) / position * precision_above),
-        "pair_count": F.count(error),
-        "rmse": F.sqrt(F.avg(error * error)),
-        "mae": F.avg(F.abs(error)),
-    }
-    normalised = {
-        f"ndcg_{k}": F.least(share(F.col(f"ndcg_{k}"), F.col(f"ideal_{k}")), F.lit(1.0))
-        for k in cutoffs
-    }
+def _judgment_counts(qrels: DataFrame, min_grades: Sequence[int]) -> DataFrame:
     return (
-        lists.join(_judgment_totals(qrels, min_grade), ["fold", "user_id"])
-        .groupBy(*LIST, "relevant")
-        .agg(*(measure.alias(name) for name, measure in measures.items()))
-        .join(_ideal_gains(qrels, cutoffs), ["fold", "user_id"], "left")
-        .withColumns(normalised)
-        .select(*LIST, *measures)
+        qrels.withColumn("min_grade", F.explode(F.lit(list(min_grades))))
+        .groupBy(*_JUDGE, "min_grade")
+        .agg(
+            F.expr("count_if(rating >= min_grade) AS relevant"),
+            F.expr("count_if(rating < min_grade) AS irrelevant"),
+        )
+        .transform(rebalanced)
     )
+
+
+def _ideal_gains(qrels: DataFrame, cutoffs: Sequence[int]) -> DataFrame:
+    ideal = top_per_group(qrels, _JUDGE, [F.desc("rating")], max(cutoffs), "position")
+    gains = (F.expr(f"{_discounted_gain(k)} AS ideal_{k}") for k in cutoffs)
+    return ideal.groupBy(*_JUDGE).agg(*gains)

@@ -5,144 +5,136 @@ most promising cells. The share of the catalogue that is scored falls as the cat
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
-from recolake.functions.vectors import as_lists, as_matrix
-from recolake.operators.ordering import top_per_group
-from recolake.operators.top_games import LIST_LENGTH, highest, rank_in_blocks
-from recolake.session import max_group_rows, ship_with_tasks, spread
+from recolake.functions.vectors import as_lists, as_matrix, mean_vector
+from recolake.operators.block_ranking import LIST_LENGTH, merged_lists, rank_in_blocks
+from recolake.operators.top_games import best_games
+from recolake.session import concurrently, max_group_rows, ship_with_tasks, spread
 from recolake.sources.scratch import stage
 
 # The centres travel with every task, so their number is bounded.
 MAX_CELLS = 16_384
 
-_USERS_PER_CHUNK = 1024
+_TRAINING_GAMES_PER_CELL = 32
+_TRAINING_STEPS = 2
+_USERS_PER_BATCH = 32
 
 
 def nearly_best_games(
-    users: DataFrame, games: DataFrame, limit: int = LIST_LENGTH, effort: float = 2.0, seed: int = 7
+    users: DataFrame, games: DataFrame, limit: int = LIST_LENGTH, effort: float = 1.0, seed: int = 7
 ) -> DataFrame:
     """``limit`` good games for every user, with their true ``score`` and ``list_rank`` from 0.
 
-    A user scores about ``effort * sqrt(limit * games)`` games; more effort finds more of the best.
+    A user probes the share ``effort * cbrt(limit / games)`` of the cells, which finds about the
+    same part of the true best games whatever the size of the catalogue.
     """
-    game_count = games.count()
-    wanted = effort * math.sqrt(limit * game_count)
-    celled, centres = _cells(games, game_count, seed)
-    sizes = np.zeros(len(centres), np.int64)
-    for cell, size in celled.groupBy("cell").count().collect():
-        sizes[cell] = size
-    probes = math.ceil(np.count_nonzero(sizes) * wanted / max(game_count, 1))
+    spark = users.sparkSession
+    user_count, game_count = concurrently(spark, users.count, games.count)
+    if game_count <= limit:
+        return best_games(users, games, limit)
+
+    celled = stage(_clustered(spread(games), game_count, seed))
+    cells, sizes, centres = _cell_means(celled)
+    enough_for_a_list = int(np.searchsorted(np.sort(sizes).cumsum(), limit)) + 1
+    share = min(effort * math.cbrt(limit / game_count), 1)
+    probes = max(math.ceil(share * len(cells)), enough_for_a_list)
+    visits = spread(users).withColumns(
+        {
+            "cells": _promising_cells(cells.astype(np.int32), centres[cells], probes),
+            "floor": F.lit(-math.inf),
+            "seen": F.lit(None).cast("array<bigint>"),
+        }
+    )
 
     # A cell lies in one block, unless it is too large for that and spans several in a row.
-    block_size = max_group_rows(games.sparkSession)
-    blocks = max(math.ceil(game_count / block_size), 1)
-    spans = F.lit((sizes // block_size + 1).astype(np.int32))
-    cell = F.col("cell")
-    home = (cell + F.pmod(F.hash("game_id"), spans[cell])) % blocks
+    block_size = max_group_rows(spark)
+    blocks = math.ceil(game_count / block_size)
+    spans = dict(zip(cells[sizes > block_size], sizes[sizes > block_size] // block_size + 1))
+
+    def span(cell: Column) -> Column:
+        return F.coalesce(*(F.when(cell == int(c), int(n)) for c, n in spans.items()), F.lit(1))
 
-    def blocks_of(probed: Column) -> Column:
-        return F.transform(F.sequence(probed, probed + spans[probed] - 1), lambda at: at % blocks)
+    def blocks_of(cell: Column) -> Column:
+        return F.transform(F.sequence(cell, cell + span(cell) - 1), lambda block: block % blocks)
 
+    home = (F.col("cell") + F.pmod(F.hash("game_id"), span(F.col("cell")))) % blocks
     visited = F.array_distinct(F.flatten(F.transform("cells", blocks_of)))
-    visits = (
-        spread(users)
-        .withColumn("cells", _promising_cells(centres, sizes, probes, limit))
-        .withColumn("block", F.explode(visited) if blocks > 1 else F.lit(0))
-    )
     found = rank_in_blocks(
-        visits,
+        visits.withColumn("block", F.explode(visited) if blocks > 1 else F.lit(0)),
         celled.withColumn("block", home),
-        lambda shard, block: _best_in_cells(shard, block, limit),
-        users.count(),
+        limit,
         blocks,
+        user_count * min(probes, blocks) // blocks,
+        batcher=_with_probed_games,
     )
-    if blocks == 1:
-        return found
-    order = [F.desc("score"), "game_id"]
-    return top_per_group(found, ["user_id"], order, limit, "list_rank", start=0)
+    return found if blocks == 1 else merged_lists(found, limit)
+
+
+def _clustered(games: DataFrame, game_count: int, seed: int) -> DataFrame:
+    """All games with their ``cell``. A few k-means steps on a sample suffice to place the cells.
+
+    MLlib's k-means also compares all centres with each other, which is too slow for thousands.
+    """
+    cells = min(4 * math.isqrt(game_count), MAX_CELLS)
+    draw = F.xxhash64(F.lit(seed), "game_id")
+    centres = np.array([game["features"] for game in games.orderBy(draw).take(cells)])
+    sample = games.where(F.abs(draw / 2.0**63) <= _TRAINING_GAMES_PER_CELL * cells / game_count)
+    for _ in range(_TRAINING_STEPS):
+        _, _, centres = _cell_means(sample.withColumn("cell", _nearest_cell(centres)))
+    return games.withColumn("cell", _nearest_cell(centres))
+
+
+def _cell_means(celled: DataFrame) -> tuple[np.ndarray, ...]:
+    """The cells that have games, with their sizes and mean vectors."""
+    means = celled.groupBy("cell").agg(F.count("*"), mean_vector("features"))
+    return tuple(map(np.array, zip(*sorted(means.collect()), strict=True)))
+
+
+def _chunks(features: pa.Array) -> list[np.ndarray]:
+    return np.array_split(as_matrix(features), len(features) // 256 + 1)
+
 
+def _nearest_cell(centres: np.ndarray) -> Column:
+    @F.arrow_udf(IntegerType())
+    def nearest(features: pa.Array) -> pa.Array:
+        half_squares = (centres**2).sum(axis=1) / 2
+        found = [(games @ centres.T - half_squares).argmax(axis=1) for games in _chunks(features)]
+        return pa.array(np.concatenate(found), pa.int32())
 
-def _cells(games: DataFrame, game_count: int, seed: int) -> tuple[DataFrame, np.ndarray]:
-    """The games with their ``cell``, and the cells' centres."""
-    if game_count == 0:
-        return games.withColumn("cell", F.lit(0)), np.zeros((1, 0))
-    cells = min(max(2 * math.isqrt(game_count), 2), MAX_CELLS)
-    points = games.withColumn("point", array_to_vector("features"))
-    model = KMeans(
-        featuresCol="point", predictionCol="cell", k=cells, initMode="random", maxIter=5, seed=seed
-    ).fit(points)
-    return stage(model.transform(points).drop("point")), np.array(model.clusterCenters())
+    return nearest("features")
 
 
-def _promising_cells(centres: np.ndarray, sizes: np.ndarray, probes: int, limit: int) -> Column:
-    """A user's ``probes`` best cells, and more if those don't hold ``limit`` games."""
-    filled = np.flatnonzero(sizes).astype(np.int32)
+def _promising_cells(cells: np.ndarray, centres: np.ndarray, probes: int) -> Column:
+    """The ``probes`` cells whose centres a user scores highest, the best few first."""
 
     @F.arrow_udf(ArrayType(IntegerType()))
     def promising(features: pa.Array) -> pa.Array:
-        tastes, chosen = as_matrix(features), []
-        for start in range(0, len(tastes), _USERS_PER_CHUNK):
-            chunk = tastes[start : start + _USERS_PER_CHUNK, : centres.shape[1]]
-            order = filled[np.argsort(-chunk @ centres[filled].T, axis=1)]
-            held_before = np.cumsum(sizes[order], axis=1) - sizes[order]
-            keep = (np.arange(len(filled)) < probes) | (held_before < limit)
-            chosen.append(as_lists(order[keep], keep.sum(axis=1)))
-        return pa.concat_arrays(chosen)
+        in_place = [*range(min(probes, 3)), probes - 1]
+        chosen = [
+            cells[np.argpartition(-tastes @ centres.T, in_place, axis=1)[:, :probes]]
+            for tastes in _chunks(features)
+        ]
+        return as_lists(np.concatenate(chosen).ravel(), np.full(len(features), probes))
 
     return promising("features")
 
 
-def _best_in_cells(users: pa.Table, games: pa.Table, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    traits, members = as_matrix(games["features"]), _positions_by_value(games["cell"].to_numpy())
-    found = []
-    for start in range(0, users.num_rows, _USERS_PER_CHUNK):
-        scores, columns = _score_cells(users.slice(start, _USERS_PER_CHUNK), traits, members, limit)
-        best = highest(scores, np.full(len(scores), np.finfo(float).min), limit)
-        found.append((start + best // scores.shape[1], columns.ravel()[best]))
-    return tuple(np.concatenate(found, axis=1))
-
-
-def _score_cells(
-    users: pa.Table, traits: np.ndarray, members: dict[int, np.ndarray], limit: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each user's scores in their cells side by side, and the games that they belong to."""
-    tastes, cells = as_matrix(users["features"]), users["cells"].combine_chunks()
-    owners = pc.list_parent_indices(cells).to_numpy()
-    visits = [
-        (owners[probes], members[cell])
-        for cell, probes in _positions_by_value(cells.flatten().to_numpy()).items()
-        if cell in members
-    ]
-    free = np.zeros(len(tastes), np.int64)
-    for rows, held in visits:
-        free[rows] += min(len(held), limit)
-    scores = np.full((len(tastes), free.max() + 1), -np.inf)
-    columns = np.zeros(scores.shape, np.int64)
-    for visitors, held in visits:
-        for rows in np.array_split(visitors, len(visitors) * len(held) // (1 << 22) + 1):
-            values, chosen = tastes[rows] @ traits[held].T, held
-            if len(held) > limit:
-                best = np.argpartition(values, -limit, axis=1)[:, -limit:]
-                values, chosen = np.take_along_axis(values, best, axis=1), held[best]
-            free[rows] -= values.shape[1]
-            slots = (rows * scores.shape[1] + free[rows])[:, None] + np.arange(values.shape[1])
-            scores.ravel()[slots], columns.ravel()[slots] = values, chosen
-    return scores, columns
-
-
-def _positions_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
-    order = np.argsort(values, kind="stable")
-    distinct, starts = np.unique(values[order], return_index=True)
-    return dict(zip(distinct.tolist(), np.split(order, starts[1:])))
+def _with_probed_games(users: pa.Table, games: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Batch users who favour the same cells, with the games of any cell that one of them probes."""
+    probed, homes = as_matrix(users["cells"]).astype(np.int64), games["cell"].to_numpy()
+    alike = np.lexsort(probed[:, 2::-1].T)
+    for start in range(0, len(alike), _USERS_PER_BATCH):
+        rows = np.sort(alike[start : start + _USERS_PER_BATCH])
+        wanted = np.zeros(MAX_CELLS, bool)
+        wanted[probed[rows]] = True
+        yield rows, np.flatnonzero(wanted[homes])
 
 
 ship_with_tasks(__name__)

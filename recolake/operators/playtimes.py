@@ -110,14 +110,14 @@ def _percentiles(histogram: DataFrame) -> DataFrame:
     players = histogram.groupBy("app_id").agg(F.sum("accounts").alias("players"))
     steps = running_sums(histogram, ["app_id"], ["playtime"], {"reached": F.col("accounts")})
 
-    def value_at(position: Column) -> Column:
-        return F.min(F.when(F.col("reached") > position, F.col("playtime"))).cast("decimal(19)")
+    def value_at(position: str) -> str:
+        return f"CAST(min(playtime) FILTER (WHERE reached > {position}) AS decimal(19))"
 
     def percentile(percent: int) -> Column:
-        below = F.expr(f"(players - 1) * {percent} div 100")
-        hundredths = ((F.col("players") - 1) * percent % 100).cast("decimal(2)")
-        lower, upper = value_at(below), value_at(below + 1)
-        return F.coalesce(lower + (upper - lower) * hundredths / 100, lower).cast("decimal(21,2)")
+        hundredths = f"(players - 1) * {percent}"
+        lower, upper = value_at(f"{hundredths} div 100"), value_at(f"({hundredths} + 99) div 100")
+        between = f"({upper} - {lower}) * CAST({hundredths} % 100 AS decimal(2)) * 0.01"
+        return F.expr(f"CAST({lower} + {between} AS decimal(21, 2))")
 
     return (
         steps.join(rebalanced(players), "app_id")

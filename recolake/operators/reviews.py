@@ -132,6 +132,12 @@ def current_game_id(game_ref: Column | str, retired: Mapping[int, int]) -> Colum
     return F.coalesce(*successors, game_id)
 
 
+def review_counts(reviews: DataFrame, retired: Mapping[int, int] = RETIRED_GAME_IDS) -> DataFrame:
+    """How many of ``all_reviews`` name each game, whether or not the catalogue has it."""
+    named = reviews.select(current_game_id("game_ref", retired).alias("game_id")).dropna()
+    return named.groupBy("game_id").agg(F.count("*").alias("review_count"))
+
+
 def review_ratings(
     reviews: DataFrame, games: DataFrame, retired: Mapping[int, int] = RETIRED_GAME_IDS
 ) -> DataFrame:

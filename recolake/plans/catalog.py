@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recolake.operators import catalog, saved_files
+from recolake.operators import catalog, reviews, saved_files
 from recolake.operators.identity import next_free_id
+from recolake.operators.merge import absent
 from recolake.plans.workspace import Workspace
 from recolake.session import concurrently
-from recolake.sources.inputs import read_table
+from recolake.sources.inputs import read_table, read_tables
 from recolake.sources.scratch import stage
 from recolake.sources.table import Table
 
@@ -82,6 +83,13 @@ def migrate_tag_details(
     return work.table("site_tags").replace(tags)
 
 
+def games_to_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the reviewed games that no stored game or saved record covers, for the crawler."""
+    files, games = read_tables(spark, data_dir, "saved_files", "games")
+    known = games.select("game_id").union(catalog.game_records(files).select("game_id"))
+    return absent(reviews.review_counts(reviews.all_reviews(files)), known, ["game_id"])
+
+
 def profile_json_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the saved JSON files by key structure, to see what a schema has to allow for."""
     return saved_files.shape_counts(read_table(spark, data_dir, "saved_files"))

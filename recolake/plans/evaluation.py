@@ -19,8 +19,8 @@ from recolake.sources.scratch import stage
 def export_run_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the ranked runs as evaluator text files, a folder each, and read them back."""
     root = output_folder(spark, output_dir) / "runs"
-    runs = read_table(spark, data_dir, "run_rows")
-    experiment_files.write_runs(experiment_files.without_finished(runs, root), root)
+    runs = experiment_files.without_finished(read_table(spark, data_dir, "run_rows"), root)
+    experiment_files.write_runs(experiment_files.gathered_by_list(runs), root)
     return experiment_files.read_runs(root)
 
 
@@ -76,15 +76,7 @@ def bpref_and_inferred_ap(
     spark: SparkSession, data_dir: str, *, min_grades: Sequence[int] = (1, 4)
 ) -> DataFrame:
     """Measure each list in two ways that allow for unjudged games, at each of ``min_grades``."""
-    runs, qrels = read_tables(spark, data_dir, "run_rows", "qrels")
-    lists = measures.judged_lists(runs, qrels, min_grades)
-    judged = stage(lists.dropna(subset="rating").union(lists.where("position = 1 and rating is null")))
-    return union_all(
-        measures.list_measures(judged, qrels, grade).select(
-            *LIST, F.lit(grade).alias("min_grade"), "bpref", "inf_ap"
-        )
-        for grade in min_grades
-    )
+    return _measure(spark, data_dir, "min_grade", "bpref", "inf_ap", min_grades=min_grades)
 
 
 def exposure_gini(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +93,8 @@ def mean_self_information(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from ranked runs and judgments straight to a leaderboard of all measures per model."""
-    per_run = reports.run_measures(*read_tables(spark, data_dir, "run_rows", "qrels"))
+    runs, qrels = read_tables(spark, data_dir, "run_rows", "qrels")
+    per_run = reports.run_measures(measures.positioned(runs), qrels)
     return publish_leaderboard(per_run, output_folder(spark, output_dir))
 
 
@@ -149,13 +142,15 @@ def publish_leaderboard(per_run: DataFrame, output: Folder) -> DataFrame:
     return board
 
 
-def _measure(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
+def _measure(
+    spark: SparkSession, data_dir: str, *names: str, min_grades: Sequence[int] = (1,)
+) -> DataFrame:
     runs, qrels = read_tables(spark, data_dir, "run_rows", "qrels")
-    return measures.list_measures(measures.judged_lists(runs, qrels), qrels).select(*LIST, *names)
+    return measures.list_measures(measures.positioned(runs), qrels, min_grades).select(*LIST, *names)
 
 
 def _report_on(runs: DataFrame, qrels: DataFrame, root: Folder) -> DataFrame:
-    lists = measures.judged_lists(experiment_files.without_finished(runs, root), qrels)
+    lists = measures.positioned(experiment_files.without_finished(runs, root))
     measured = measures.list_measures(lists, qrels).select(*LIST, *reports.USER_MEASURES)
     experiment_files.write_user_reports(reports.as_lines(measured), root)
     return reports.measures_from_lines(reports.user_lines(experiment_files.read_report_files(root)))

@@ -7,7 +7,7 @@ from recolake.operators import linking
 from recolake.operators.catalog import aliases_of, app_links
 from recolake.operators.components import cluster_links
 from recolake.operators.merge import absent
-from recolake.operators.playtimes import store_games
+from recolake.operators.playtimes import audience_counts, owned_games, store_games
 from recolake.plans.workspace import Workspace
 from recolake.session import concurrently
 from recolake.sources.inputs import read_table, read_tables
@@ -58,6 +58,16 @@ def link_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return linking.method_counts(linking.link_status(apps, linking.all_links(apps, names, stored)))
 
 
+def doubtful_apps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the store games that end up with no game or several, with the owners that it affects."""
+    apps, names, stored = _link_inputs(spark, data_dir)
+    apps = stage(apps)
+    status = linking.link_status(apps, linking.all_links(apps, names, stored))
+    owned = owned_games(*read_tables(spark, data_dir, "playtimes", "app_listings"))
+    doubtful = status.where(F.col("games") != 1).join(audience_counts(owned), "app_id")
+    return doubtful.select("app_id", "title", "match_method", "games", "owners")
+
+
 def link_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the stored app links that share apps or games; a large cluster hints at bad links."""
     return cluster_links(app_links(read_table(spark, data_dir, "game_links")))

@@ -7,18 +7,18 @@ from pyspark.sql import functions as F
 
 from recolake.operators import als, ratings
 from recolake.operators.als import AlsSettings
+from recolake.operators.block_ranking import LIST_LENGTH
 from recolake.operators.merge import absent, present
 from recolake.operators.nearby_games import nearly_best_games
 from recolake.operators.popularity import most_popular, stats_by_game
 from recolake.operators.ratings import MIN_TRAINING_RATINGS
 from recolake.operators.serving import lists_per_user
-from recolake.operators.top_games import LIST_LENGTH, best_games
+from recolake.operators.top_games import best_games
 from recolake.plans.workspace import Workspace
 from recolake.session import concurrently
 from recolake.sources.exports import export_delimited
-from recolake.sources.folders import Folder
-from recolake.sources.inputs import RatingSource, read_table, read_tables
-from recolake.sources.models import load_model, save_model
+from recolake.sources.inputs import RatingSource, read_tables
+from recolake.sources.models import save_model, saved_model
 from recolake.sources.schemas import TAG_KINDS
 from recolake.sources.scratch import stage
 
@@ -174,13 +174,6 @@ def train_and_recommend(
     return lists_per_user(lists, current, popular)
 
 
-def saved_model(spark: SparkSession, data_dir: str, model_dir: str | None) -> DataFrame:
-    """The model that a training job saved in ``model_dir``, or else the table ``model_factors``."""
-    if model_dir:
-        return load_model(Folder(spark, str(model_dir)))
-    return als.from_factors(read_table(spark, data_dir, "model_factors"))
-
-
 def _training_set(
     spark: SparkSession, data_dir: str, source: RatingSource, min_ratings: int, kinds: Sequence[str]
 ) -> DataFrame:

@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from recolake.operators import autocomplete, documents, facets, relevance, serving, text_index
 from recolake.operators.catalog import game_records, new_games
 from recolake.operators.merge import absent
-from recolake.operators.ordering import top_per_group
 from recolake.operators.popularity import STATS, stats_by_game
 from recolake.plans.workspace import Workspace
 from recolake.sources.exports import export_json_lines
 from recolake.sources.inputs import read_table, read_tables
-from recolake.sources.scratch import stage
+from recolake.sources.scratch import stage_all
 
 CATALOG_TABLES = ["games", "game_links", "catalog_tags"]
 
@@ -43,12 +42,12 @@ def index_new_documents(
 
 def tokenize_game_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the search terms in each game's name, aliases, summary and HTML description."""
-    return text_index.term_counts(text_index.game_texts(read_table(spark, data_dir, "games")))
+    return text_index.term_counts(_analysed_text(spark, data_dir))
 
 
 def stem_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the table from each of the catalogue's search terms to its English stem."""
-    stems = text_index.vocabulary(tokenize_game_text(spark, data_dir))
+    stems = text_index.vocabulary(_analysed_text(spark, data_dir))
     return Workspace(spark, data_dir, output_dir).table("term_stems").replace(stems)
 
 
@@ -58,8 +57,9 @@ def build_term_index(
     """Write the inverted index of games' texts and tags, sorted so that a stem is found quickly."""
     work = Workspace(spark, data_dir, output_dir)
     games, links, tags = map(work.read, CATALOG_TABLES)
-    tag_texts = text_index.tag_texts(text_index.searched_tags(games, links, tags))
-    index = text_index.term_index(text_index.game_texts(games).unionByName(tag_texts))
+    tag_fields = text_index.tag_fields(text_index.searched_tags(games, links, tags))
+    fields = text_index.text_fields(games).unionByName(tag_fields)
+    index = text_index.term_index(text_index.analysed(fields))
     return work.table("term_index").replace(index.orderBy("stem", "game_id"))
 
 
@@ -67,23 +67,26 @@ def score_search_queries(
     spark: SparkSession, data_dir: str, *, limit: int = serving.MAX_RESULTS
 ) -> DataFrame:
     """Rank the catalogue for every distinct text that was searched for."""
-    queries = _searches(spark, data_dir).select("q").distinct()
-    scores = relevance.scored_games(stage(queries), *read_tables(spark, data_dir, *CATALOG_TABLES))
-    best = top_per_group(scores, ["q"], relevance.result_order(), limit, "place")
+    games, links, tags = read_tables(spark, data_dir, *CATALOG_TABLES)
+    tagged = text_index.searched_tags(games, links, tags)
+    best = relevance.best_matches(_searches(spark, data_dir), games, tagged, limit)
     return best.select("q", "place", "game_id", "score")
 
 
 def search_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every logged search with its best filtered games, their statistics and own ratings."""
-    ratings, *catalog = read_tables(spark, data_dir, "ratings", *CATALOG_TABLES)
-    searches = stage(_searches(spark, data_dir).where("filters_valid"))
-    scores = relevance.scored_games(searches.select("q").distinct(), *catalog)
-    found = serving.search_results(searches, scores, facets.game_facets(*catalog))
-    return serving.with_own_rating(serving.with_stats(found, stats_by_game(ratings)), ratings).select(
+    ratings = read_table(spark, data_dir, "ratings")
+    with_stats = serving.with_stats(_search_results(spark, data_dir), stats_by_game(ratings))
+    return serving.with_own_rating(with_stats, ratings).select(
         "request_id", "place", "game_id", "score", *STATS, "own_rating", "estimated"
     )
 
 
+def page_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut every search's results to the requested page, and count its pages."""
+    return serving.requested_pages(_search_results(spark, data_dir))
+
+
 def autocomplete_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete every typed prefix to the names of genres, companies, franchises or themes."""
     requests, tags = read_tables(spark, data_dir, "site_requests", "catalog_tags")
@@ -96,6 +99,19 @@ def autocomplete_platforms(spark: SparkSession, data_dir: str) -> DataFrame:
     return autocomplete.platform_completions(requests, tags)
 
 
+def _analysed_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return text_index.analysed(text_index.text_fields(read_table(spark, data_dir, "games")))
+
+
+def _search_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    games, links, tags = read_tables(spark, data_dir, *CATALOG_TABLES)
+    searches, game_facets = stage_all(
+        facets.list_requests(_searches(spark, data_dir)), facets.game_facets(games, links, tags)
+    )
+    tagged = text_index.searched_tags(games, links, tags)
+    return serving.search_results(searches, games, tagged, game_facets)
+
+
 def _searches(spark: SparkSession, data_dir: str) -> DataFrame:
-    searches = facets.list_requests(read_table(spark, data_dir, "site_requests"), "search")
-    return searches.withColumn("q", F.trim("q")).where(F.col("q") != "")
+    log = read_table(spark, data_dir, "site_requests").withColumn("q", F.trim("q"))
+    return log.where("endpoint = 'search' AND q != ''")

@@ -1,10 +1,5 @@
--- uses: select_store_games, all_app_links
+-- uses: link_status
 SELECT match_method, count(*) AS apps, count(*) FILTER (games > 1) AS ambiguous_apps,
        sum(games)::BIGINT AS links
-FROM (
-    SELECT coalesce(arg_min(match_method, tier), 'none') AS match_method,
-           count(DISTINCT game_id) AS games
-    FROM select_store_games LEFT JOIN all_app_links USING (app_id)
-    GROUP BY app_id
-)
+FROM link_status
 GROUP BY match_method

@@ -1,16 +1,5 @@
--- uses: load_staff_reviews, load_user_reviews
-WITH reviews AS (
-    SELECT *,
-           TRY_CAST(regexp_extract(game_ref, '(?:^|-)([0-9]+)$', 1) AS BIGINT) AS named,
-           CASE named WHEN 31776 THEN 12572 WHEN 22362 THEN 8161 WHEN 35534 THEN 2600
-                ELSE named END AS game_id
-    FROM (
-        SELECT 1 AS tier, file_id, reviewer, game_ref, score FROM load_staff_reviews
-        UNION ALL
-        SELECT 2, file_id, reviewer, game_ref, score FROM load_user_reviews
-    )
-)
+-- uses: reviewed_games
 SELECT reviewer, game_id, dense_rank() OVER (ORDER BY reviewer) AS user_id, score AS rating,
        false AS estimated
-FROM reviews SEMI JOIN games USING (game_id)
+FROM reviewed_games SEMI JOIN games USING (game_id)
 QUALIFY row_number() OVER (PARTITION BY reviewer, game_id ORDER BY tier, file_id, score DESC) = 1

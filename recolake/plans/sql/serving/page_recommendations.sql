@@ -1,8 +1,2 @@
--- uses: list_requests, serve_recommendations
-SELECT request_id, place, game_id, page_no, ceil(total_games / 10)::INT AS page_count, total_games
-FROM (
-    SELECT request_id, place, game_id, coalesce(page_no, 1) AS page_no,
-           count(*) OVER (PARTITION BY request_id)::INT AS total_games
-    FROM serve_recommendations JOIN list_requests USING (request_id)
-)
-WHERE place BETWEEN 10 * (page_no::BIGINT - 1) + 1 AND 10 * page_no::BIGINT
+-- uses: serve_recommendations
+WITH answers AS (FROM serve_recommendations) SELECT * FROM ({{requested_pages}})

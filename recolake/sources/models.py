@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recolake.functions.run_names import run_name, run_name_column
-from recolake.operators.merge import union_all
 from recolake.sources.experiment_files import Run
 from recolake.sources.exports import finished_folders, folder_name, write_folders
 from recolake.sources.folders import Folder
+from recolake.sources.inputs import read_table
 from recolake.sources.table import Table
 
 MODEL_SCHEMA = "side string, entity_id bigint, features array<float>"
@@ -23,7 +23,20 @@ def save_model(model: DataFrame, folder: Folder) -> DataFrame:
 def load_model(folder: Folder) -> DataFrame:
     """Load what ``save_model`` saved, or one of the models of ``save_fold_models``."""
     table = Table(folder)
-    return table.read() if table.exists() else _scan(folder)
+    if table.exists():
+        return table.read()
+    return folder.spark.read.schema(MODEL_SCHEMA).parquet(folder.path)
+
+
+def saved_model(spark: SparkSession, data_dir: str, model_dir: str | None) -> DataFrame:
+    """The model that a training job saved in ``model_dir``, or else the table ``model_factors``."""
+    if model_dir:
+        return load_model(Folder(spark, str(model_dir)))
+    return read_table(spark, data_dir, "model_factors").select(
+        F.when(F.col("user_id").isNull(), "game").otherwise("user").alias("side"),
+        F.coalesce("user_id", "game_id").alias("entity_id"),
+        "features",
+    )
 
 
 def unsaved_fold_models(root: Folder, runs: Sequence[Run]) -> list[Run]:
@@ -34,7 +47,7 @@ def unsaved_fold_models(root: Folder, runs: Sequence[Run]) -> list[Run]:
 
 def save_fold_models(models: DataFrame, root: Folder, runs: Sequence[Run]) -> None:
     """Save the runs' models, told apart by ``model_name`` and ``fold``, as ``<model>-fold<n>``."""
-    named = models.select(run_name_column().alias("folder"), "side", "entity_id", "features")
+    named = models.withColumn("folder", run_name_column())
     write_folders(named.hint("rebalance", "folder"), root, file_format="parquet")
     for run_without_ratings in unsaved_fold_models(root, runs):
         (root / folder_name(run_name(*run_without_ratings))).make()
@@ -42,15 +55,5 @@ def save_fold_models(models: DataFrame, root: Folder, runs: Sequence[Run]) -> No
 
 def load_fold_models(root: Folder, runs: Sequence[Run]) -> DataFrame:
     """Load the runs' models as one table with the columns ``model_name`` and ``fold``."""
-    if not runs:
-        return root.spark.createDataFrame([], f"model_name string, fold int, {MODEL_SCHEMA}")
-    return union_all(
-        _scan(root / folder_name(run_name(model_name, fold))).select(
-            F.lit(model_name).alias("model_name"), F.lit(fold).alias("fold"), "*"
-        )
-        for model_name, fold in runs
-    )
-
-
-def _scan(folder: Folder) -> DataFrame:
-    return folder.spark.read.schema(MODEL_SCHEMA).parquet(folder.path)
+    paths = [(root / folder_name(run_name(*run))).path for run in runs]
+    return root.spark.read.schema(f"model_name string, fold int, {MODEL_SCHEMA}").parquet(*paths)

@@ -29,7 +29,8 @@ def stream_rating_posts(
     table = work.continued("ratings", RATING_KEY)
 
     def apply_posts(latest: DataFrame, label: str) -> None:
-        table.upsert(site_writes.post_changes(latest, table.read()), label)
+        # Only the starting rows keep their creation time: a late post may predate a new pair's.
+        table.upsert(site_writes.post_changes(latest, table.initial), label)
 
     with Streams(work, pace) as streams:
         posts = site_writes.checked_posts(streams.read("site_requests"), work.read("games"))

@@ -1,12 +1,100 @@
 """Helpers for building small tables and comparing results."""
 
+import json
 import math
+from collections.abc import Iterable
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
 
+from recolake.definitions import definition
+from recolake.sources.folders import Folder
 from recolake.sources.schemas import TABLES
+from recolake.sources.table import Table
+
+Record = tuple | dict
+
+
+def arrow_table(schema: str, records: Iterable[Record]) -> pa.Table:
+    """A table from dicts, or from tuples of the leading columns. What is left out is null."""
+    fields = to_arrow_schema(DataType.fromDDL(schema))
+    dicts = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in records]
+    return pa.Table.from_pylist(dicts, fields)
+
+
+def frame(spark: SparkSession, schema: str, records: Iterable[Record]) -> DataFrame:
+    """A DataFrame of a schema, or of the schema of the input table of that name."""
+    return spark.createDataFrame(arrow_table(TABLES.get(schema, schema), records))
+
+
+def add_files(data_dir: Path, **tables: Iterable[Record]) -> str:
+    """Add a file of these records to each named input table. All other tables start empty."""
+    for name, schema in TABLES.items():
+        folder = data_dir / f"{name}.parquet"
+        if name in tables or not folder.exists():
+            folder.mkdir(parents=True, exist_ok=True)
+            path = folder / f"part-{len(list(folder.iterdir()))}.parquet"
+            pq.write_table(arrow_table(schema, tables.get(name, [])), path)
+    return str(data_dir)
+
+
+def rows(result: DataFrame, *columns: str) -> list[tuple]:
+    """These or all columns as sorted tuples, nulls first."""
+    found = [tuple(row) for row in result.select(*(columns or ["*"])).collect()]
+    return sorted(found, key=lambda row: [(value is not None, value) for value in row])
+
+
+def written(spark: SparkSession, path: Path) -> DataFrame:
+    """An output table, as another job would read it."""
+    return Table(Folder(spark, str(path))).read()
+
+
+def lines(folder: Path) -> list[str]:
+    """The lines of all part files under a folder, in name order."""
+    parts = sorted(folder.rglob("part-*"))
+    return [line for part in parts for line in part.read_text(encoding="utf-8").splitlines()]
+
+
+def file_states(folder: Path) -> dict[Path, int]:
+    """Every data file under a folder with its time of change, to show that nothing was redone."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*")}
+
+
+def at(minute: int) -> datetime:
+    return datetime(2024, 3, 1) + timedelta(minutes=minute)
+
+
+def saved(file_id: int, kind: str, text: str | None, path: str = "file") -> tuple:
+    """A row of ``saved_files``."""
+    return file_id, kind, path, at(file_id), text
+
+
+def response(results: object) -> str:
+    """The catalogue's answer with these results."""
+    return json.dumps({"error": "OK", "status_code": 1, "results": results})
+
+
+def request(request_id: int, endpoint: str, minute: int | None = None, **fields: object) -> dict:
+    """A row of ``site_requests``, made at ``minute`` or else in the order of the ids."""
+    made_at = at(request_id if minute is None else minute)
+    return {"request_id": request_id, "requested_at": made_at, "endpoint": endpoint, **fields}
+
+
+def post(request_id: int, user_id: int | None, game_id: int, rating: int, **more: int) -> dict:
+    return request(request_id, "rate", user_id=user_id, game_id=game_id, rating=rating, **more)
+
+
+def library(request_id: int, user_id: int | None, *games: tuple, **more: int) -> dict:
+    """An import of pairs of app and playtime."""
+    owned = [{"appid": app_id, "playtime_forever": minutes} for app_id, minutes in games]
+    text = json.dumps({"response": {"game_count": len(owned), "games": owned}})
+    return request(request_id, "library", user_id=user_id, library_json=text, **more)
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -41,3 +129,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
         assert all(map(_same, got, wanted)), f"{got} != {wanted}"
+
+
+def assert_as_defined(result: DataFrame, name: str, data_dir: str) -> None:
+    """The result equals what the named SQL definition gives on the tables in ``data_dir``."""
+    assert_same_rows(result.toArrow(), connect(data_dir).sql(definition(name)).to_arrow_table())
