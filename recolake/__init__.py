@@ -3,5 +3,3 @@
 ``functions`` builds column expressions, ``operators`` turns DataFrames into DataFrames,
 ``sources`` reads and writes, and ``plans`` and ``streaming`` put them together into jobs.
 """
-
-__version__ = "0.1.0"

@@ -90,11 +90,11 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         reading = {"type": get_args(kind)[0], "nargs": "*"}
     else:
         reading = {"type": datetime.fromisoformat if kind is datetime else kind}
-    flag = "--" + parameter.name.replace("_", "-")
     if parameter.default is parameter.empty:
-        command.add_argument(flag, required=True, **reading)
+        reading.update(required=True)
     else:
-        command.add_argument(flag, default=parameter.default, help="default: %(default)s", **reading)
+        reading.update(default=parameter.default, help="default: %(default)s")
+    command.add_argument("--" + parameter.name.replace("_", "-"), **reading)
 
 
 def _arguments(parameters: list[inspect.Parameter], given: argparse.Namespace) -> dict[str, object]:

@@ -30,7 +30,9 @@ def game_records(files: DataFrame, alias_separators: str = ALIAS_SEPARATORS) ->
     records = responses.select("file_id", "response.results.*").dropna(subset=["id", "name"])
     expected = non_empty("original_release_date").isNull()
     release_parts = (
-        F.when(expected, F.col(f"expected_release_{part}")).otherwise(actual).alias(f"release_{part}")
+        F.when(expected, F.col(f"expected_release_{part}"))
+        .otherwise(actual)
+        .alias(f"release_{part}")
         for part, actual in date_parts("original_release_date").items()
     )
     return records.select(
@@ -48,10 +50,10 @@ def game_records(files: DataFrame, alias_separators: str = ALIAS_SEPARATORS) ->
     )
 
 
-def new_games(records: DataFrame, games: DataFrame) -> DataFrame:
-    """The games that only the records know, each from its earliest file. Also takes a stream."""
-    unknown = absent(records.drop(*schemas.TAG_LISTS), games, ["game_id"])
-    return first_per_key(unknown, ["game_id"], ["file_id"]).drop("file_id")
+def earliest_games(records: DataFrame) -> DataFrame:
+    """Each game as its earliest file has it. Also takes a stream."""
+    games = records.drop(*schemas.TAG_LISTS)
+    return first_per_key(games, ["game_id"], ["file_id"]).drop("file_id")
 
 
 def aliases_of(games: DataFrame) -> DataFrame:

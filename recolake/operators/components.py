@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recolake.session import max_group_rows, rebalanced, ship_with_tasks
+from recolake.operators.partitioning import rebalanced
+from recolake.session import max_group_rows, ship_with_tasks
 from recolake.sources.scratch import stage
 
 

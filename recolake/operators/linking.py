@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from recolake.functions.text import alias_key, folded_key, title_key
 from recolake.operators.merge import absent, union_all
-from recolake.session import concurrently, rebalanced
+from recolake.operators.partitioning import rebalanced
+from recolake.session import concurrently
 from recolake.sources.scratch import stage
 
 LINK_KEY = ["app_id", "game_id"]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from recolake.functions.parsing import finite
 from recolake.operators.ordering import has_hot_group, running_sums, top_per_group
-from recolake.session import rebalanced
+from recolake.operators.partitioning import rebalanced
 
 RUN = ["model_name", "fold"]
 LIST = [*RUN, "user_id"]

@@ -15,8 +15,9 @@ from pyspark.sql.types import ArrayType, IntegerType
 
 from recolake.functions.vectors import as_lists, as_matrix, mean_vector
 from recolake.operators.block_ranking import LIST_LENGTH, merged_lists, rank_in_blocks
+from recolake.operators.partitioning import spread
 from recolake.operators.top_games import best_games
-from recolake.session import concurrently, max_group_rows, ship_with_tasks, spread
+from recolake.session import concurrently, max_group_rows, ship_with_tasks
 from recolake.sources.scratch import stage
 
 # The centres travel with every task, so their number is bounded.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from recolake.functions.text import clean_title
 from recolake.operators.merge import last_per_key, present
 from recolake.operators.ordering import running_sums
-from recolake.session import rebalanced
+from recolake.operators.partitioning import rebalanced
 from recolake.sources.scratch import stage
 
 # The cut points between the five ratings, and the percentile of playtime at which each lies.
@@ -68,16 +68,15 @@ def audience_counts(owned: DataFrame, accounts: Column | None = None) -> DataFra
     )
 
 
-def running_audience(playtimes: DataFrame, listings: DataFrame) -> DataFrame:
-    """``audience_counts`` straight from the dump, in a form that Spark can run on a stream.
+def running_audience(playtimes: DataFrame) -> DataFrame:
+    """The ``audience_counts`` of all apps in the dump, in a form that Spark can run on a stream.
 
     Owning and having played are two facts, each counted when first seen. Their state is keyed by
     account as well as app, so a hot app's is spread over all partitions.
     """
     facts = F.when(is_played(), F.lit(["owns", "played"])).otherwise(F.lit(["owns"]))
     return (
-        present(playtimes, game_listings(listings), ["app_id"])
-        .select("account_id", "app_id", F.explode(facts).alias("fact"))
+        playtimes.select("account_id", "app_id", F.explode(facts).alias("fact"))
         .dropDuplicates()
         .groupBy("app_id")
         .agg(

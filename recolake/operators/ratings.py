@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recolake.operators.merge import present
+from recolake.operators.partitioning import rebalanced
 from recolake.operators.playtimes import CUT_POINTS, MIN_PLAYED_GAMES, active_accounts
-from recolake.session import rebalanced
 from recolake.sources.schemas import TAG_KINDS
 
 RATING_KEY = ["user_id", "game_id"]

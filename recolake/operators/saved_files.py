@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recolake.functions.json_shape import json_shape
-from recolake.session import spread
+from recolake.operators.partitioning import spread
 
 JSON_KINDS = ("game", "tag", "staff_reviews")
 

@@ -108,7 +108,7 @@ def game_table(work: Workspace) -> Table:
 def merge_games(work: Workspace, records: DataFrame, label: str | None = None) -> DataFrame:
     """Add the records' unknown games to the game table, and return it."""
     table = game_table(work)
-    table.append(marked(catalog.new_games(records, table.read()), added=True), label)
+    table.insert_absent(marked(catalog.earliest_games(records), added=True), label)
     return table.read()
 
 

@@ -3,11 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from recolake.operators import diversity, measures, reports
+from recolake.operators.folds import FOLDS
 from recolake.operators.measures import LIST
-from recolake.operators.merge import union_all
 from recolake.plans.workspace import output_folder
 from recolake.session import concurrently
 from recolake.sources import experiment_files
@@ -16,7 +15,9 @@ from recolake.sources.inputs import read_table, read_tables
 from recolake.sources.scratch import stage
 
 
-def export_run_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_run_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the ranked runs as evaluator text files, a folder each, and read them back."""
     root = output_folder(spark, output_dir) / "runs"
     runs = experiment_files.without_finished(read_table(spark, data_dir, "run_rows"), root)
@@ -39,7 +40,7 @@ def evaluate_run_folders(
     output_dir: str | None = None,
     *,
     judgments_dir: str,
-    fold_count: int = 5,
+    fold_count: int = FOLDS,
 ) -> DataFrame:
     """Evaluate runs as ``evaluate_runs`` does, from folders of run files and judgment files."""
     runs = experiment_files.read_runs(Folder(spark, str(runs_dir)))
@@ -146,7 +147,8 @@ def _measure(
     spark: SparkSession, data_dir: str, *names: str, min_grades: Sequence[int] = (1,)
 ) -> DataFrame:
     runs, qrels = read_tables(spark, data_dir, "run_rows", "qrels")
-    return measures.list_measures(measures.positioned(runs), qrels, min_grades).select(*LIST, *names)
+    measured = measures.list_measures(measures.positioned(runs), qrels, min_grades)
+    return measured.select(*LIST, *names)
 
 
 def _report_on(runs: DataFrame, qrels: DataFrame, root: Folder) -> DataFrame:

@@ -17,9 +17,9 @@ from recolake.sources.scratch import stage
 def link_equal_titles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Link store games to the games whose name or alias equals their title, and return the new links.
+    """Link store games to the games whose name or alias equals their title.
 
-    Case and accents are ignored. Also writes how many apps are linked afterwards.
+    Case and accents are ignored. Returns the new links, and writes how many apps are now linked.
     """
     work = Workspace(spark, data_dir, output_dir)
     apps, names, stored = _link_inputs(spark, data_dir)

@@ -144,8 +144,8 @@ def refresh_stored_recs(
         .when(new == old, "same")
         .otherwise("replaced")
     )
-    both = fresh.join(stored.withColumnRenamed("game_id", "stored_game"), RECOMMENDATION_KEY, "full")
-    return both.select(
+    before = stored.withColumnRenamed("game_id", "stored_game")
+    return fresh.join(before, RECOMMENDATION_KEY, "full").select(
         *RECOMMENDATION_KEY, F.coalesce(new, old).alias("game_id"), outcome.alias("outcome")
     )
 

@@ -5,7 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from recolake.operators import keysets, playtimes
-from recolake.plans.workspace import Slice, Workspace, load_in_slices, output_folder, upsert_in_slices
+from recolake.plans.workspace import (
+    Slice,
+    Workspace,
+    load_in_slices,
+    output_folder,
+    upsert_in_slices,
+)
 from recolake.sources import schemas
 from recolake.sources.database import read_key_ranges
 from recolake.sources.inputs import read_table, read_tables

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recolake.operators import autocomplete, documents, facets, relevance, serving, text_index
-from recolake.operators.catalog import game_records, new_games
+from recolake.operators.catalog import earliest_games, game_records
 from recolake.operators.merge import absent
 from recolake.operators.popularity import STATS, stats_by_game
 from recolake.plans.workspace import Workspace
@@ -35,8 +35,8 @@ def index_new_documents(
     work = Workspace(spark, data_dir, output_dir)
     games = work.read("games")
     index = work.table("document_index", ["game_id"], documents.bare_documents(games))
-    found = new_games(game_records(work.read("saved_files")), index.read())
-    index.append(documents.bare_documents(found))
+    found = earliest_games(game_records(work.read("saved_files")))
+    index.insert_absent(documents.bare_documents(found))
     return absent(index.read(), games, ["game_id"]).drop("site_url", "aliases")
 
 

@@ -1,5 +1,6 @@
 """Text exports: delimited files, JSON lines, and many named folders written in one pass."""
 
+import re
 import uuid
 from collections.abc import Callable
 from urllib.parse import unquote
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 from recolake.sources.folders import Folder
 from recolake.sources.versions import ADDED, FULL, Versions
 
-# Characters that cannot stand in a folder name, or that Hadoop would take for a pattern.
-_RESERVED = frozenset("%/:\\*?[]{}")
+# What cannot stand in a folder's name, or would make Spark take it for a pattern or as hidden.
+_RESERVED = re.compile(r"[%/:\\*?\[\]{}]|^[_.]")
 
 
 def export_delimited(
@@ -52,7 +53,7 @@ def tab_separated(*fields: Column | str) -> Column:
 
 def folder_name(name: str) -> str:
     """The name with its reserved characters percent-escaped. ``unquote`` reverses this."""
-    return "".join(f"%{ord(char):02X}" if char in _RESERVED else char for char in name)
+    return _RESERVED.sub(lambda found: f"%{ord(found[0]):02X}", name)
 
 
 def write_folders(

@@ -1,7 +1,7 @@
 """Parquet output tables that can be replaced, added to and upserted by key."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,24 +46,14 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        live = self.versions.live()
-        if not live:
-            if self.initial is None:
-                raise FileNotFoundError(f"no table at {self.versions.folder.path}")
-            return self.initial
-        rows = merge.union_all(self._scan(version) for version in live if version.kind != CHANGED)
-        changes = [
-            self._scan(version).withColumn("_version", F.lit(version.number))
-            for version in live
-            if version.kind == CHANGED
-        ]
-        if not changes:
-            return rows
-        keys = json.loads(live[-1].note())["keys"]
-        newest = merge.union_all(changes)
-        if len(changes) > 1:
-            newest = merge.last_per_key(newest, keys, ["_version"])
-        return merge.upsert(rows, newest.drop("_version"), keys)
+        return self._merged(lambda rows: rows)
+
+    def look_up(self, wanted: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
+        """The current rows that agree with a ``wanted`` row on the key, or on a part of it.
+
+        Rows are picked before the versions are merged, so looking up a few shuffles only those.
+        """
+        return self._merged(lambda rows: merge.present(rows, wanted, on or self.keys))
 
     def written(self, label: str) -> DataFrame:
         """The rows that the finished write with this label stored."""
@@ -99,6 +89,27 @@ class Table:
         """Rewrite the current rows as one snapshot, which is then read without merging."""
         self._write(self.read(), FULL, None)
 
+    def _merged(self, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        live = self.versions.live()
+        if not live:
+            if self.initial is None:
+                raise FileNotFoundError(f"no table at {self.versions.folder.path}")
+            return pick(self.initial)
+        stored = [self._scan(version) for version in live if version.kind != CHANGED]
+        changes = [
+            self._scan(version).withColumn("_version", F.lit(version.number))
+            for version in live
+            if version.kind == CHANGED
+        ]
+        rows = pick(merge.union_all(stored))
+        if not changes:
+            return rows
+        keys = json.loads(live[-1].note())["keys"]
+        newest = pick(merge.union_all(changes))
+        if len(changes) > 1:
+            newest = merge.last_per_key(newest, keys, ["_version"])
+        return merge.upsert(rows, newest.drop("_version"), keys)
+
     def _extend(self, rows: DataFrame, kind: str, label: str | None) -> None:
         self._write(rows, kind, label)
         if len(self.versions.live()) > MAX_LIVE_VERSIONS:

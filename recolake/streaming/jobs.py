@@ -1,20 +1,19 @@
 """The streaming jobs. Each ends up with the same table as its batch twin.
 
-They run the batch operators on a stream. The aggregations keep their state in Spark's state store
-and emit only the keys that a batch changed, which are upserted. There is no watermark, since a
-row counts however late it is.
+They run the batch operators on a stream. An aggregation keeps its state in Spark's state store and
+emits only the keys that a batch changed, which are upserted. There is no watermark, since a row
+counts however late it is. Joins on keys that may be hot are left to the batch writers, where Spark
+can split them; within a stateful stream it cannot.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from recolake.operators import catalog, playtimes, popularity, reports, site_writes
 from recolake.operators.measures import RUN
+from recolake.operators.merge import absent, present
 from recolake.operators.ratings import RATING_KEY
+from recolake.plans import site_writes as site
 from recolake.plans.catalog import GAME_SUMMARY, game_table, marked
-from recolake.plans.site_writes import import_scales, known_apps, playtime_table, report_rejected_posts
 from recolake.plans.workspace import Workspace
 from recolake.session import concurrently
 from recolake.sources.scratch import stage
@@ -26,17 +25,21 @@ def stream_rating_posts(
 ) -> DataFrame:
     """Keep the ratings table current as posted ratings arrive, and list the rejected posts."""
     work = Workspace(spark, data_dir, output_dir)
-    table = work.continued("ratings", RATING_KEY)
+    table, games = work.continued("ratings", RATING_KEY), work.read("games")
 
     def apply_posts(latest: DataFrame, label: str) -> None:
         # Only the starting rows keep their creation time: a late post may predate a new pair's.
-        table.upsert(site_writes.post_changes(latest, table.initial), label)
+        started_with = present(table.initial, latest, RATING_KEY)
+        accepted = present(latest, games, ["game_id"])
+        table.upsert(site_writes.post_changes(accepted, started_with), label)
+
+    def report_rejects(posts: DataFrame, label: str) -> None:
+        site.reject_table(work).upsert(site_writes.rejected_posts(posts, games), label)
 
     with Streams(work, pace) as streams:
-        posts = site_writes.checked_posts(streams.read("site_requests"), work.read("games"))
+        posts = site_writes.posts(streams.read("site_requests"))
         streams.start("posts", site_writes.latest_posts(posts), apply_posts)
-        rejected = posts.dropna(subset="rejection")
-        streams.start("rejects", rejected, partial(report_rejected_posts, work))
+        streams.start("rejects", posts, report_rejects)
     return table.read()
 
 
@@ -45,18 +48,19 @@ def stream_game_stats(
 ) -> DataFrame:
     """Keep every game's statistics current by the differences that posted ratings make."""
     work = Workspace(spark, data_dir, output_dir)
-    stored = work.read("ratings").select(*RATING_KEY, "rating")
+    stored, games = work.read("ratings").select(*RATING_KEY, "rating"), work.read("games")
     counted = work.table("counted_ratings", RATING_KEY, stored)
-    stats = work.table("game_statistics", ["game_id"], popularity.stats_by_game(stored))
+    stats = work.table("live_game_stats", ["game_id"], popularity.stats_by_game(stored))
 
     def apply_posts(latest: DataFrame, label: str) -> None:
-        # Statistics go first: a replay must never take differences from ratings that hold the batch.
-        changes = latest.select(stored.columns)
-        stats.upsert(popularity.stats_after(stats.read(), counted.read(), changes), label)
+        changes = present(latest, games, ["game_id"]).select(stored.columns)
+        updated = popularity.stats_after(stats.look_up(latest), counted.look_up(latest), changes)
+        # Statistics go first, so that a replay never compares the batch with itself.
+        stats.upsert(updated, label)
         counted.upsert(changes, label)
 
     with Streams(work, pace) as streams:
-        posts = site_writes.checked_posts(streams.read("site_requests"), work.read("games"))
+        posts = site_writes.posts(streams.read("site_requests"))
         streams.start("stats", site_writes.latest_posts(posts), apply_posts)
     return stats.read()
 
@@ -66,17 +70,30 @@ def stream_library_imports(
 ) -> DataFrame:
     """Apply imported libraries to the playtime and ratings tables, against fixed cut points."""
     work = Workspace(spark, data_dir, output_dir)
-    table = work.continued("ratings", RATING_KEY)
-    apps, scales = concurrently(spark, lambda: stage(known_apps(work)), lambda: import_scales(work))
-
-    def apply_estimates(estimates: DataFrame, label: str) -> None:
-        table.upsert(site_writes.estimate_changes(estimates, table.read()), label)
+    table, user_playtimes = work.continued("ratings", RATING_KEY), site.playtime_table(work)
+    imported = work.table("imported_entries", user_playtimes.keys)
+    apps, scales = concurrently(
+        spark, lambda: stage(site.known_apps(work)), lambda: site.import_scales(work)
+    )
+
+    def rate(known: DataFrame, label: str) -> None:
+        # A game's rating depends on all its apps, some of which may have come in earlier batches.
+        imported.upsert(known, label)
+        rated = site_writes.rated_entries(imported.look_up(known, ["user_id"]), scales)
+        estimates = site_writes.latest_estimates(rated)
+        own_ratings = table.look_up(known, ["user_id"])
+        table.upsert(site_writes.estimate_changes(estimates, own_ratings), label)
+
+    def apply_entries(latest: DataFrame, label: str) -> None:
+        known = present(latest, apps, ["app_id"])
+        minutes = known.select(*user_playtimes.keys, "playtime")
+        concurrently(
+            spark, lambda: user_playtimes.upsert(minutes, label), lambda: rate(known, label)
+        )
 
     with Streams(work, pace) as streams:
-        entries = site_writes.library_entries(streams.read("site_requests"), apps)
-        estimates = site_writes.latest_estimates(site_writes.rated_entries(entries, scales))
-        streams.start("estimates", estimates, apply_estimates)
-        streams.start("playtimes", site_writes.latest_playtimes(entries), playtime_table(work).upsert)
+        entries = site_writes.library_elements(streams.read("site_requests")).dropna()
+        streams.start("libraries", site_writes.latest_entries(entries), apply_entries)
     return table.read()
 
 
@@ -86,10 +103,13 @@ def stream_game_records(
     """Grow the catalogue as saved records arrive. An earlier file that comes late still wins."""
     work = Workspace(spark, data_dir, output_dir)
     table = game_table(work)
+
+    def add_games(earliest: DataFrame, label: str) -> None:
+        table.upsert(marked(absent(earliest, table.initial, ["game_id"]), added=True), label)
+
     with Streams(work, pace) as streams:
         records = catalog.game_records(streams.read("saved_files"))
-        found = catalog.new_games(records, work.read("games"))
-        streams.start("records", marked(found, added=True), table.upsert)
+        streams.start("records", catalog.earliest_games(records), add_games)
     return table.read().select(*GAME_SUMMARY)
 
 
@@ -98,20 +118,26 @@ def stream_app_counts(
 ) -> DataFrame:
     """Keep each store game's exact owners and players current while the crawl is arriving."""
     work = Workspace(spark, data_dir, output_dir)
+    games = playtimes.game_listings(work.read("app_listings"))
     with Streams(work, pace) as streams:
-        counts = playtimes.running_audience(streams.read("playtimes"), work.read("app_listings"))
+        counts = playtimes.running_audience(streams.read("playtimes"))
         table = work.table("app_counts", ["app_id"], _no_rows(counts))
-        streams.start("counts", counts, table.upsert)
+
+        def store_counts(changed: DataFrame, label: str) -> None:
+            table.upsert(present(changed, games, ["app_id"]), label)
+
+        streams.start("counts", counts, store_counts)
     return table.read()
 
 
 def stream_measure_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep each run's average measures current as the evaluator's reports arrive."""
+    """Keep each run's average measures current as reports arrive. A file counts only once."""
     work = Workspace(spark, data_dir, output_dir)
     with Streams(work, pace) as streams:
-        averages = reports.line_averages(reports.user_lines(streams.read("saved_files")))
+        files = streams.read("saved_files").where("file_kind = 'report'")
+        averages = reports.line_averages(reports.user_lines(files.dropDuplicates(["file_id"])))
         table = work.table("run_averages", [*RUN, "measure_name"], _no_rows(averages))
         streams.start("averages", averages, table.upsert)
     return table.read()

@@ -77,12 +77,13 @@ def test_tag_details_depend_on_the_kind(spark, tables):
     data = tables(
         catalog_tags=[(no, 1, kind, "Tag", "OLD", None, "/old") for no, kind in enumerate(kinds)],
         saved_files=[
-            *(saved(no, "tag", details, f"tags/{kind}/1.json") for no, kind in enumerate(kinds[:3])),
+            *(saved(no, "tag", details, f"tags/{kinds[no]}/1.json") for no in range(3)),
             saved(7, "tag", response([]), "tags/platform/1.json"),
             saved(8, "tag", response({}), "tags/genre/1.json"),
         ],
     )
-    assert rows(catalog.migrate_tag_details(spark, data), "tag_id", "site_url", "deck", "abbreviation") == [
+    tags = catalog.migrate_tag_details(spark, data)
+    assert rows(tags, "tag_id", "site_url", "deck", "abbreviation") == [
         (0, "/new", "Deck", "NEW"),
         (1, None, None, None),
         (2, None, None, None),

@@ -142,7 +142,7 @@ def test_stems_of_the_published_examples(spark):
 
 def test_stems_of_random_words_follow_the_rule_table(spark, tables):
     chance = random.Random(2)
-    endings = [*DOUBLE_SUFFIXES, *DERIVING_SUFFIXES, "s", "ed", "eed", "ing", "y", "sion", "ll", "e"]
+    endings = [*DOUBLE_SUFFIXES, *DERIVING_SUFFIXES, *"s ed eed ing y sion ll e".split()]
     words = (
         "".join(chance.choices("aeyybltswzд3", k=chance.randint(0, 5)))
         + "".join(chance.choices(endings + ["", "ed", "ing"] * 5, k=2))

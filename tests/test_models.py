@@ -62,7 +62,8 @@ def test_a_fit_converges_and_predicts_held_out_ratings(spark, tables, planted, a
     assert loss(training, users, solved(training, "game_id", "user_id", users)) > 0.98 * reached
     predicted = als.predict(frame(spark, "qrels", records(held_out)), model).toPandas()
     assert len(predicted) == len(held_out)
-    assert np.sqrt(((predicted.prediction - predicted.rating) ** 2).mean()) < 0.6 * held_out.rating.std()
+    rmse = np.sqrt(((predicted.prediction - predicted.rating) ** 2).mean())
+    assert rmse < 0.6 * held_out.rating.std()
 
 
 def test_a_refit_equals_plain_alternation(spark, tables, planted, any_group_limit):
@@ -79,8 +80,10 @@ def test_a_refit_equals_plain_alternation(spark, tables, planted, any_group_limi
 
     settings = AlsSettings(iterations=3, blocks=3, checkpoint_interval=2)
     result = models.refit_saved_model(spark, data, settings=settings, min_ratings=1)
-    expected = [(u, g, r, pytest.approx(users[u] @ games[g], rel=1e-9)) for u, g, r in records(taken)]
-    assert rows(result) == expected
+    assert rows(result) == [
+        (user, game, rating, pytest.approx(users[user] @ games[game], rel=1e-9))
+        for user, game, rating in records(taken)
+    ]
 
 
 def test_a_tag_is_not_the_user_of_the_same_id(spark, tables, output):
@@ -99,7 +102,9 @@ def test_a_tag_is_not_the_user_of_the_same_id(spark, tables, output):
     assert rows(load_model(Folder(spark, str(output / "model")))) == rows(model)
     assert {len(features) for _, _, features in rows(model)} == {3}
 
-    lists = models.generate_recommendations(spark, data, output, model_dir=output / "model", list_length=2)
+    lists = models.generate_recommendations(
+        spark, data, output, model_dir=output / "model", list_length=2
+    )
     assert rows(lists, "user_id", "list_rank") == [(1, 1), (1, 2)]
     exported = [f"{user};{game};{rank}" for user, rank, game in rows(lists)]
     assert lines(output / "recommendations") == exported
@@ -135,7 +140,12 @@ def test_refreshing_lists_again_changes_nothing(spark, tables, output):
         stored_recs=[(1, 30, 1), (1, 99, 2), (2, 99, 1)],
     )
     first = rows(models.refresh_stored_recs(spark, data, output))
-    assert first == [(1, 1, 30, "same"), (1, 2, 20, "replaced"), (1, 3, 10, "inserted"), (2, 1, 99, "kept")]
+    assert first == [
+        (1, 1, 30, "same"),
+        (1, 2, 20, "replaced"),
+        (1, 3, 10, "inserted"),
+        (2, 1, 99, "kept"),
+    ]
     again = rows(models.refresh_stored_recs(spark, data, output))
     assert [row[3] for row in again] == ["same", "same", "same", "kept"]
     stored = rows(written(spark, output / "stored_recs"), "user_id", "list_rank", "game_id")

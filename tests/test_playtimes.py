@@ -21,7 +21,8 @@ def test_the_current_crawl_names_a_game(spark, tables):
             (4, "current", "Unowned", "game"),
         ],
     )
-    assert rows(playtimes.select_store_games(spark, data)) == [(1, "Ant", "current"), (2, "", "old")]
+    games = playtimes.select_store_games(spark, data)
+    assert rows(games) == [(1, "Ant", "current"), (2, "", "old")]
 
 
 def test_profiles_of_played_lonely_and_unplayed_apps(spark, tables):

@@ -8,8 +8,12 @@ from recolake.session import MAX_GROUP_ROWS
 from tests.support import frame, rows
 
 
-def side(spark, key: str, matrix: np.ndarray):
-    return frame(spark, f"{key} bigint, features array<float>", enumerate(matrix.tolist()))
+def sides(spark, users: np.ndarray, games: np.ndarray) -> list:
+    """Users and games with these vectors, and their positions as ids."""
+    return [
+        frame(spark, f"{key} bigint, features array<float>", enumerate(matrix.tolist()))
+        for key, matrix in [("user_id", users), ("game_id", games)]
+    ]
 
 
 def brute_force(users: np.ndarray, games: np.ndarray, limit: int, seen: set) -> list[tuple]:
@@ -31,13 +35,13 @@ def test_best_games_equal_brute_force(spark, any_group_limit, limit):
     seen |= set(map(tuple, chance.integers(0, 30, (200, 2)).tolist()))
 
     pairs = frame(spark, "user_id bigint, game_id bigint", seen)
-    result = best_games(side(spark, "user_id", users), side(spark, "game_id", games), limit, pairs)
+    result = best_games(*sides(spark, users, games), limit, pairs)
     assert rows(result) == brute_force(users, games, limit, seen)
 
 
 def test_scores_closer_than_single_precision_are_told_apart(spark):
     users, games = np.array([[1, 2.0**-40]]), np.array([[1, step] for step in range(50)])
-    result = best_games(side(spark, "user_id", users), side(spark, "game_id", games), 2)
+    result = best_games(*sides(spark, users, games), 2)
     assert rows(result, "list_rank", "game_id") == [(0, 49), (1, 48)]
 
 
@@ -53,7 +57,7 @@ def test_users_skip_blocks_that_cannot_beat_their_list(spark, monkeypatch):
 
     monkeypatch.setattr(top_games, "GAMES_PER_BLOCK", 50)
     monkeypatch.setattr(top_games, "rank_in_blocks", counting)
-    result = best_games(side(spark, "user_id", users), side(spark, "game_id", games), 5)
+    result = best_games(*sides(spark, users, games), 5)
     assert rows(result) == brute_force(users, games, 5, set())
     assert visits == [20, 0]
 
@@ -62,7 +66,7 @@ def test_users_skip_blocks_that_cannot_beat_their_list(spark, monkeypatch):
 def test_few_or_no_vectors(spark, search):
     one, none = np.ones((1, 2)), np.ones((0, 2))
     for users, games, expected in [(one, one, [(0, 0, 0, 2)]), (one, none, []), (none, one, [])]:
-        assert rows(search(side(spark, "user_id", users), side(spark, "game_id", games))) == expected
+        assert rows(search(*sides(spark, users, games))) == expected
 
 
 @pytest.mark.parametrize("group_limit", [1_000_000, 500])
@@ -71,7 +75,7 @@ def test_nearly_best_games_are_mostly_the_best(spark, settings, group_limit):
     users, games = (chance.normal(size=(n, 6)).astype("f4").astype(float) for n in (200, 3000))
     games[::3] = games[0]
     with settings({MAX_GROUP_ROWS: group_limit}):
-        found = rows(nearly_best_games(side(spark, "user_id", users), side(spark, "game_id", games), 20))
+        found = rows(nearly_best_games(*sides(spark, users, games), 20))
 
     user, rank, game, score = (np.reshape(column, (200, 20)) for column in zip(*found))
     truth = users @ games.T

@@ -41,13 +41,18 @@ def store(tables) -> str:
             *library_of(20, 90, 1, 1, 1, 1),
             *library_of(3, 50, 50, 50, 50, 0),
         ],
-        game_links=[(7, "app", None, 0), (7, "app", None, 1), (8, "app", None, 1), (7, "theme", 60)],
+        game_links=[
+            (7, "app", None, 0),
+            (7, "app", None, 1),
+            (8, "app", None, 1),
+            (7, "theme", 60),
+        ],
         catalog_tags=[(60, 10, "theme", "Tag"), (61, 9, "theme", "Tag")],
     )
 
 
 def test_the_lowest_app_rates_a_shared_game(spark, store):
-    estimated = rows(jobs.estimate_ratings(spark, store, slices=2), "account_id", "game_id", "rating")
+    estimated = rows(jobs.estimate_ratings(spark, store, slices=2).drop("estimated"))
     assert estimated == [(20, 7, 5), (20, 8, 1), (100, 7, 1), (100, 8, 5)]
 
 
@@ -61,7 +66,8 @@ def test_admitted_accounts_keep_their_ids(spark, store, tables, output):
 def test_tags_and_links_follow_their_new_ids(spark, store, output):
     id_map = rows(identity.assign_shared_ids(spark, store, output), "shared_id", "rater_key")
     assert id_map == [(1, "9"), (2, "10"), (3, "20"), (4, "100")]
-    assert rows(written(spark, output / "renumbered_tags"), "tag_id", "source_id") == [(1, 9), (2, 10)]
+    tags = written(spark, output / "renumbered_tags")
+    assert rows(tags, "tag_id", "source_id") == [(1, 9), (2, 10)]
     assert rows(written(spark, output / "renumbered_tag_links")) == [(7, "theme", 2)]
 
 
@@ -80,8 +86,9 @@ def test_publishing_replaces_rows_of_valid_users_only(spark, tables, output):
 def test_unknown_presets_and_kinds_are_refused(spark):
     with pytest.raises(ValueError, match="unknown preset"):
         ratings.preset_kinds("hybrid")
+    links, tags = frame(spark, "game_links", []), frame(spark, "catalog_tags", [])
     with pytest.raises(ValueError, match="genres"):
-        ratings.tag_ratings(frame(spark, "game_links", []), frame(spark, "catalog_tags", []), ["genres"])
+        ratings.tag_ratings(links, tags, ["genres"])
 
 
 def test_a_stopped_rebuild_skips_finished_stages(spark, tiny_dir, output, monkeypatch):
@@ -120,5 +127,7 @@ def test_sketched_reach_is_close(spark, sample_dir):
            FROM ratings JOIN game_links USING (game_id)
            WHERE link_role = 'genre' GROUP BY tag_id ORDER BY tag_id"""
     )
-    expected = [(tag, n, pytest.approx(users, rel=0.05, abs=2)) for tag, n, users in exact.fetchall()]
-    assert rows(popularity.approx_genre_reach(spark, sample_dir)) == expected
+    assert rows(popularity.approx_genre_reach(spark, sample_dir)) == [
+        (tag_id, players, pytest.approx(users, rel=0.05, abs=2))
+        for tag_id, players, users in exact.fetchall()
+    ]

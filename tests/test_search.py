@@ -39,7 +39,7 @@ def test_common_stems_lose_no_result(spark, tables, monkeypatch, job):
     themes = [None, [{"facet": "theme", "wanted": "war"}], [{"facet": "theme", "wanted": "farm"}]]
     data = tables(
         games=[
-            {"game_id": no, "game_name": phrase(3), "deck": phrase(6), "release_year": 1990 + no % 30}
+            dict(game_id=no, game_name=phrase(3), deck=phrase(6), release_year=1990 + no % 30)
             for no in range(500)
         ],
         catalog_tags=[(1, 1, "theme", "war"), (2, 2, "theme", "farm")],
@@ -63,8 +63,9 @@ def test_prefixes_are_plain_text(spark, tables):
     long_name = "A Very Long Name Indeed"
     names = ["Foo One", "fOO_two", "Éfoo", f"{long_name} I", f"{long_name} II"]
     typed = ["foo", "foo_", "f%", "é", "e", "", None, f"{long_name} ii", " foo"]
+    genres = [(no, no, "genre", name) for no, name in enumerate(names)]
     data = tables(
-        catalog_tags=[*((no, no, "genre", name) for no, name in enumerate(names)), (9, 1, "theme", "Foo")],
+        catalog_tags=[*genres, (9, 1, "theme", "Foo")],
         site_requests=[request(no, "complete_genre", q=q) for no, q in enumerate(typed)] * 2,
     )
     found = rows(search.autocomplete_tags(spark, data), "request_id", "tag_id")

@@ -23,7 +23,9 @@ STREAMED_TABLES = {
 
 
 @pytest.mark.parametrize("job", STREAMED_TABLES)
-def test_shuffled_arrival_with_a_crash_after_a_write(spark, tiny_dir, tmp_path, output, monkeypatch, job):
+def test_shuffled_arrival_with_a_crash_after_a_write(
+    spark, tiny_dir, tmp_path, output, monkeypatch, job
+):
     name = f"{STREAMED_TABLES[job]}.parquet"
     source, arrivals = pq.read_table(Path(tiny_dir) / name), tmp_path / "arrivals"
     (arrivals / name).mkdir(parents=True)
