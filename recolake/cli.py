@@ -5,37 +5,17 @@ A job's options are its function's parameters; one that is a dataclass gives an
 
 import argparse
 import dataclasses
-import importlib
 import inspect
-import pkgutil
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from types import UnionType
 from typing import get_args, get_origin
 
-from pyspark.sql import DataFrame
-
-from recolake import plans, streaming
+from recolake.registry import all_jobs
 from recolake.session import build_session
 from recolake.sources.folders import Folder
 from recolake.sources.table import Table
 
-Job = Callable[..., DataFrame]
-
-
-def all_jobs() -> dict[str, Job]:
-    """Every job by name: the public functions that take a session and return a DataFrame."""
-    jobs = {}
-    for package in (plans, streaming):
-        for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(entry.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                types = function.__annotations__
-                is_own = function.__module__ == entry.name and not name.startswith("_")
-                if is_own and "spark" in types and types["return"] is DataFrame:
-                    jobs[name] = function
-    return dict(sorted(jobs.items()))
-
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="recolake", description="Run one job on Spark.")

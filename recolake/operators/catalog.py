@@ -84,9 +84,8 @@ def tag_mentions(records: DataFrame) -> DataFrame:
 def new_tags(mentions: DataFrame, tags: DataFrame, first_id: int) -> DataFrame:
     """The mentioned tags that aren't stored, as first mentioned, numbered from ``first_id``."""
     order = ["file_id", "link_role", "index"]
-    unknown = absent(mentions.drop("game_id"), tags, TAG_KEY)
-    first = first_per_key(unknown, TAG_KEY, order).drop(*order)
-    return numbered(first, TAG_KEY, "tag_id", first_id)
+    first = first_per_key(mentions.drop("game_id"), TAG_KEY, order).drop(*order)
+    return numbered(absent(first, tags, TAG_KEY), TAG_KEY, "tag_id", first_id)
 
 
 def mentioned_links(mentions: DataFrame, tags: DataFrame) -> DataFrame:

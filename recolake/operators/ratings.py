@@ -10,6 +10,7 @@ from recolake.operators.merge import present
 from recolake.operators.partitioning import rebalanced
 from recolake.operators.playtimes import CUT_POINTS, MIN_PLAYED_GAMES, active_accounts
 from recolake.sources.schemas import TAG_KINDS
+from recolake.sources.scratch import stage
 
 RATING_KEY = ["user_id", "game_id"]
 
@@ -31,17 +32,16 @@ def preset_kinds(preset: str) -> tuple[str, ...]:
     return PRESETS[preset]
 
 
-def rating_scales(cuts: DataFrame, inclusive: bool = False) -> DataFrame:
-    """For each app with cut points, the least whole playtime that passes each of them.
+def rating_scales(cuts: DataFrame, links: DataFrame, inclusive: bool = False) -> DataFrame:
+    """Each link from an app to a game, with the least playtime that passes each of its cut points.
 
     A playtime passes a cut point by exceeding it or, if ``inclusive``, by reaching it. Working in
-    whole minutes keeps the comparison exact and cheap.
+    whole minutes keeps the comparison exact and cheap. Apps without cut points are left out.
     """
-    steps = (F.ceil(name) if inclusive else F.floor(name) + 1 for name in CUT_POINTS)
-    return cuts.dropna(subset=list(CUT_POINTS)).select(
-        "app_id",
-        *(step.try_cast("bigint").alias(name) for name, step in zip(CUT_POINTS, steps)),
-    )
+    least = "ceil({})" if inclusive else "floor({}) + 1"
+    steps = (f"try_cast({least.format(name)} AS bigint) AS {name}" for name in CUT_POINTS)
+    linked = cuts.dropna(subset=list(CUT_POINTS)).join(links, "app_id")
+    return stage(linked.selectExpr("app_id", "game_id", *steps))
 
 
 def playtime_rating() -> Column:
@@ -51,15 +51,15 @@ def playtime_rating() -> Column:
 
 
 def estimated_ratings(
-    played: DataFrame, scales: DataFrame, links: DataFrame, min_games: int = MIN_PLAYED_GAMES
+    played: DataFrame, scales: DataFrame, min_games: int = MIN_PLAYED_GAMES
 ) -> DataFrame:
-    """Rate the games that active accounts played, through the links from apps to games.
+    """Rate the games that active accounts played, by the ``rating_scales`` of their apps.
 
     Where several of an account's apps stand for one game, the lowest app id decides.
     """
     admitted = present(played, rebalanced(active_accounts(played, min_games)), ["account_id"])
     return (
-        admitted.join(rebalanced(scales.join(links, "app_id")), "app_id")
+        admitted.join(scales, "app_id")
         .groupBy("account_id", "game_id")
         .agg(F.min_by(playtime_rating(), "app_id").alias("rating"))
         .withColumn("estimated", F.lit(True))

@@ -7,6 +7,7 @@ from recolake.operators import catalog, reviews, saved_files
 from recolake.operators.identity import next_free_id
 from recolake.operators.merge import absent
 from recolake.plans.workspace import Workspace
+from recolake.registry import job
 from recolake.session import concurrently
 from recolake.sources.inputs import read_table, read_tables
 from recolake.sources.scratch import stage
@@ -24,6 +25,7 @@ GAME_SUMMARY = [
 ]
 
 
+@job
 def ingest_game_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -43,6 +45,7 @@ def ingest_game_records(
     return games.select(*GAME_SUMMARY)
 
 
+@job
 def merge_game_aliases(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -51,6 +54,7 @@ def merge_game_aliases(
     return merge_aliases(work, catalog.game_records(work.read("saved_files")))
 
 
+@job
 def merge_catalog_tags(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -61,6 +65,7 @@ def merge_catalog_tags(
     return tags.select(*catalog.TAG_KEY, "tag_id", *details, "added")
 
 
+@job
 def rekey_tag_links(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the links to tags that saved records state, under shared ids, with the stored ones."""
     work = Workspace(spark, data_dir, output_dir)
@@ -68,12 +73,14 @@ def rekey_tag_links(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _merge_tag_links(work, stage(mentions))
 
 
+@job
 def refresh_game_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh each stored game's summary, description, link and image from its latest record."""
     records = catalog.game_records(read_table(spark, data_dir, "saved_files"))
     return catalog.with_game_details(read_table(spark, data_dir, "games"), records)
 
 
+@job
 def migrate_tag_details(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -83,6 +90,7 @@ def migrate_tag_details(
     return work.table("site_tags").replace(tags)
 
 
+@job
 def games_to_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the reviewed games that no stored game or saved record covers, for the crawler."""
     files, games = read_tables(spark, data_dir, "saved_files", "games")
@@ -90,6 +98,7 @@ def games_to_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     return absent(reviews.review_counts(reviews.all_reviews(files)), known, ["game_id"])
 
 
+@job
 def profile_json_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the saved JSON files by key structure, to see what a schema has to allow for."""
     return saved_files.shape_counts(read_table(spark, data_dir, "saved_files"))

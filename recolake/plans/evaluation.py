@@ -8,6 +8,7 @@ from recolake.operators import diversity, measures, reports
 from recolake.operators.folds import FOLDS
 from recolake.operators.measures import LIST
 from recolake.plans.workspace import output_folder
+from recolake.registry import job
 from recolake.session import concurrently
 from recolake.sources import experiment_files
 from recolake.sources.folders import Folder
@@ -15,6 +16,7 @@ from recolake.sources.inputs import read_table, read_tables
 from recolake.sources.scratch import stage
 
 
+@job
 def export_run_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -25,6 +27,7 @@ def export_run_files(
     return experiment_files.read_runs(root)
 
 
+@job
 def evaluate_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score every judged list with all per-user measures, and write a report for each run.
 
@@ -34,6 +37,7 @@ def evaluate_runs(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return _report_on(runs, qrels, output_folder(spark, output_dir) / "reports")
 
 
+@job
 def evaluate_run_folders(
     spark: SparkSession,
     runs_dir: str,
@@ -48,31 +52,37 @@ def evaluate_run_folders(
     return _report_on(runs, qrels, output_folder(spark, output_dir) / "reports")
 
 
+@job
 def precision_and_f_measure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each list's precision at 5, 10 and 100, and its F measure as a set."""
     return _measure(spark, data_dir, "p_5", "p_10", "p_100", "set_f")
 
 
+@job
 def reciprocal_rank_and_ap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how early each list has its first hit, and its average precision."""
     return _measure(spark, data_dir, "recip_rank", "avg_precision")
 
 
+@job
 def ndcg_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each list's discounted gain at 5, 10 and 100, as a share of the best possible."""
     return _measure(spark, data_dir, "ndcg_5", "ndcg_10", "ndcg_100")
 
 
+@job
 def expected_reciprocal_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how soon a user who goes down each list can expect to be satisfied."""
     return _measure(spark, data_dir, "err")
 
 
+@job
 def rating_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each list's scores are from its user's held-out ratings."""
     return _measure(spark, data_dir, "pair_count", "rmse", "mae")
 
 
+@job
 def bpref_and_inferred_ap(
     spark: SparkSession, data_dir: str, *, min_grades: Sequence[int] = (1, 4)
 ) -> DataFrame:
@@ -80,18 +90,21 @@ def bpref_and_inferred_ap(
     return _measure(spark, data_dir, "min_grade", "bpref", "inf_ap", min_grades=min_grades)
 
 
+@job
 def exposure_gini(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how unevenly each run spreads its top 10 and top 100 over the games."""
     runs, qrels = read_tables(spark, data_dir, "run_rows", "qrels")
     return diversity.gini(measures.positioned(runs), qrels)
 
 
+@job
 def mean_self_information(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how novel each run's top 10 and top 100 are to the training users."""
     runs, qrels = read_tables(spark, data_dir, "run_rows", "qrels")
     return diversity.self_information(measures.positioned(runs), qrels)
 
 
+@job
 def run_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from ranked runs and judgments straight to a leaderboard of all measures per model."""
     runs, qrels = read_tables(spark, data_dir, "run_rows", "qrels")
@@ -99,6 +112,7 @@ def run_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None =
     return publish_leaderboard(per_run, output_folder(spark, output_dir))
 
 
+@job
 def average_measure_reports(
     spark: SparkSession,
     data_dir: str,
@@ -117,6 +131,7 @@ def average_measure_reports(
     return averages
 
 
+@job
 def report_leaderboard(
     spark: SparkSession,
     data_dir: str,

@@ -8,10 +8,12 @@ from recolake.operators.catalog import tag_links
 from recolake.operators.merge import union_all
 from recolake.operators.reviews import all_reviews
 from recolake.plans.workspace import Workspace
+from recolake.registry import job
 from recolake.session import concurrently
 from recolake.sources.scratch import stage
 
 
+@job
 def assign_shared_ids(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -42,6 +44,7 @@ def assign_shared_ids(
     return id_map
 
 
+@job
 def admit_accounts(
     spark: SparkSession,
     data_dir: str,
@@ -59,6 +62,7 @@ def admit_accounts(
     return _admit(work, active).join(active, "account_id")
 
 
+@job
 def migrate_playtimes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from recolake.operators import integrity
 from recolake.operators.merge import union_all
 from recolake.plans.workspace import Workspace
+from recolake.registry import job
 from recolake.session import concurrently
 from recolake.sources.inputs import read_table
 from recolake.sources.scratch import stage
@@ -38,6 +39,7 @@ ON_GAME_DELETE = {
 _REPAIRS = {"deleted": integrity.without_orphans, "nulled": integrity.with_orphans_nulled}
 
 
+@job
 def audit_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count repeated keys and keys that lead nowhere, with one row per declared key."""
     read = partial(read_table, spark, data_dir)
@@ -54,6 +56,7 @@ def audit_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def cascade_game_deletes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -9,11 +9,13 @@ from recolake.operators.components import cluster_links
 from recolake.operators.merge import absent
 from recolake.operators.playtimes import audience_counts, owned_games, store_games
 from recolake.plans.workspace import Workspace
+from recolake.registry import job
 from recolake.session import concurrently
 from recolake.sources.inputs import read_table, read_tables
 from recolake.sources.scratch import stage
 
 
+@job
 def link_equal_titles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -29,6 +31,7 @@ def link_equal_titles(
     return found
 
 
+@job
 def link_similar_titles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -51,6 +54,7 @@ def link_similar_titles(
     return links.where(F.col("match_method").isin("normalized", "contained"))
 
 
+@job
 def link_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the linked, ambiguous and unmatched store games by the method that first links them."""
     apps, names, stored = _link_inputs(spark, data_dir)
@@ -58,6 +62,7 @@ def link_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return linking.method_counts(linking.link_status(apps, linking.all_links(apps, names, stored)))
 
 
+@job
 def doubtful_apps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the store games that end up with no game or several, with the owners that it affects."""
     apps, names, stored = _link_inputs(spark, data_dir)
@@ -68,6 +73,7 @@ def doubtful_apps(spark: SparkSession, data_dir: str) -> DataFrame:
     return doubtful.select("app_id", "title", "match_method", "games", "owners")
 
 
+@job
 def link_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the stored app links that share apps or games; a large cluster hints at bad links."""
     return cluster_links(app_links(read_table(spark, data_dir, "game_links")))

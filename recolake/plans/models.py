@@ -15,6 +15,7 @@ from recolake.operators.ratings import MIN_TRAINING_RATINGS
 from recolake.operators.serving import lists_per_user
 from recolake.operators.top_games import best_games
 from recolake.plans.workspace import Workspace
+from recolake.registry import job
 from recolake.session import concurrently
 from recolake.sources.exports import export_delimited
 from recolake.sources.inputs import RatingSource, read_tables
@@ -25,6 +26,7 @@ from recolake.sources.scratch import stage
 RECOMMENDATION_KEY = ["user_id", "list_rank"]
 
 
+@job
 def hybrid_training_set(
     spark: SparkSession,
     data_dir: str,
@@ -37,6 +39,7 @@ def hybrid_training_set(
     return _training_set(spark, data_dir, RatingSource(), min_ratings, kinds)
 
 
+@job
 def train_factor_model(
     spark: SparkSession,
     data_dir: str,
@@ -58,6 +61,7 @@ def train_factor_model(
     )
 
 
+@job
 def train_hybrid_model(
     spark: SparkSession,
     data_dir: str,
@@ -74,6 +78,7 @@ def train_hybrid_model(
     return save_model(als.fit(training, settings), work.output / "model")
 
 
+@job
 def refit_saved_model(
     spark: SparkSession,
     data_dir: str,
@@ -94,6 +99,7 @@ def refit_saved_model(
     return als.predict(taken, save_model(als.refit(taken, start, settings), work.output / "model"))
 
 
+@job
 def generate_recommendations(
     spark: SparkSession,
     data_dir: str,
@@ -110,6 +116,7 @@ def generate_recommendations(
     return spark.read.csv(exported.path, lines.schema, sep=";").select(lists.columns)
 
 
+@job
 def approx_recommendations(
     spark: SparkSession,
     data_dir: str,
@@ -124,6 +131,7 @@ def approx_recommendations(
     return lists.withColumn("list_rank", F.col("list_rank") + 1)
 
 
+@job
 def refresh_stored_recs(
     spark: SparkSession,
     data_dir: str,
@@ -150,6 +158,7 @@ def refresh_stored_recs(
     )
 
 
+@job
 def train_and_recommend(
     spark: SparkSession,
     data_dir: str,

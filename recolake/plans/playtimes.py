@@ -12,6 +12,7 @@ from recolake.plans.workspace import (
     output_folder,
     upsert_in_slices,
 )
+from recolake.registry import job
 from recolake.sources import schemas
 from recolake.sources.database import read_key_ranges
 from recolake.sources.inputs import read_table, read_tables
@@ -22,6 +23,7 @@ STORE_TABLES = ["playtimes", "app_listings"]
 KEYS_PER_BATCH = 10_000
 
 
+@job
 def select_store_games(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -31,6 +33,7 @@ def select_store_games(
     return work.table("store_games").replace(games)
 
 
+@job
 def load_playtimes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, slices: int | None = None
 ) -> DataFrame:
@@ -48,24 +51,28 @@ def load_playtimes(
     )
 
 
+@job
 def count_owners_and_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the accounts that own each store game, and those that have played it."""
     owned = playtimes.owned_games(*read_tables(spark, data_dir, *STORE_TABLES))
     return playtimes.audience_counts(owned)
 
 
+@job
 def playtime_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each store game's exact playtime cut points, which turn minutes into ratings."""
     played = playtimes.played_games(*read_tables(spark, data_dir, *STORE_TABLES))
     return playtimes.with_double_cut_points(playtimes.cut_points(played))
 
 
+@job
 def approx_playtime_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each store game's cut points from sketches, in bounded memory and without a sort."""
     played = playtimes.played_games(*read_tables(spark, data_dir, *STORE_TABLES))
     return playtimes.sketched_cut_points(played)
 
 
+@job
 def publish_app_profiles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, slices: int | None = None
 ) -> DataFrame:
@@ -81,6 +88,7 @@ def publish_app_profiles(
     return playtimes.with_double_cut_points(published)
 
 
+@job
 def playtime_batch_bounds(
     spark: SparkSession, data_dir: str, *, batch_size: int = KEYS_PER_BATCH
 ) -> DataFrame:
@@ -89,6 +97,7 @@ def playtime_batch_bounds(
     return keysets.batch_bounds(dump, ["account_id", "app_id"], batch_size)
 
 
+@job
 def extract_playtime_keys(
     spark: SparkSession, data_dir: str, *, account_id: int, app_id: int, count: int = KEYS_PER_BATCH
 ) -> DataFrame:
@@ -97,6 +106,7 @@ def extract_playtime_keys(
     return keysets.keys_from(read_table(spark, data_dir, "playtimes"), start, count)
 
 
+@job
 def extract_database_table(
     spark: SparkSession,
     url: str,

@@ -6,6 +6,7 @@ from recolake.operators import playtimes, popularity, ratings
 from recolake.operators.catalog import app_links
 from recolake.operators.popularity import STATS
 from recolake.plans.workspace import Workspace
+from recolake.registry import job
 from recolake.session import concurrently
 from recolake.sources.exports import export_delimited
 from recolake.sources.folders import Folder
@@ -15,6 +16,7 @@ from recolake.sources.scratch import stage
 SEPARATOR = ";"
 
 
+@job
 def game_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compute every game's popularity, players, mean rating and place, and export the chart."""
     work = Workspace(spark, data_dir, output_dir)
@@ -28,6 +30,7 @@ def game_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return chart
 
 
+@job
 def genre_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Roll the game statistics up to genres, and export the genre chart."""
     work = Workspace(spark, data_dir, output_dir)
@@ -37,6 +40,7 @@ def genre_stats(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return chart
 
 
+@job
 def top_genre_games(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Chart and export the rated games of the most popular genre."""
     work = Workspace(spark, data_dir, output_dir)
@@ -46,17 +50,19 @@ def top_genre_games(spark: SparkSession, data_dir: str, output_dir: str | None =
     return chart
 
 
+@job
 def approx_genre_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each genre's different users; its players count a user once for every game."""
     return popularity.sketched_reach(*read_tables(spark, data_dir, "ratings", "game_links"))
 
 
+@job
 def playtime_to_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the raw playtime dump to the popularity chart: rate, validate, sum and rank."""
     dump, listings, links = read_tables(spark, data_dir, "playtimes", "app_listings", "game_links")
     played = stage(playtimes.played_games(dump, listings))
-    scales = ratings.rating_scales(playtimes.cut_points(played))
-    estimated = stage(ratings.estimated_ratings(played, scales, app_links(links)))
+    scales = ratings.rating_scales(playtimes.cut_points(played), app_links(links))
+    estimated = stage(ratings.estimated_ratings(played, scales))
     valid = ratings.with_min_ratings(estimated, ratings.MIN_VALID_RATINGS, "account_id")
     return popularity.chart(popularity.stats_by_game(valid), "game_id")
 

@@ -11,6 +11,7 @@ from recolake.operators.ratings import RATING_KEY
 from recolake.plans.catalog import merge_aliases, merge_games
 from recolake.plans.identity import register_raters
 from recolake.plans.workspace import Slice, Workspace, build_once, load_in_slices, upsert_in_slices
+from recolake.registry import job
 from recolake.session import concurrently
 from recolake.sources.scratch import stage
 from recolake.sources.table import Table
@@ -19,6 +20,7 @@ from recolake.sources.table import Table
 DEFAULT_PUBLISHED_AT = datetime(2024, 4, 1)
 
 
+@job
 def reviews_to_ratings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -32,6 +34,7 @@ def reviews_to_ratings(
     )
 
 
+@job
 def estimate_ratings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, slices: int | None = None
 ) -> DataFrame:
@@ -47,11 +50,11 @@ def estimate_ratings(
     @cache
     def played_and_scales() -> tuple[DataFrame, DataFrame]:
         played = stage(playtimes.played_games(dump, listings))
-        return played, stage(ratings.rating_scales(playtimes.cut_points(played)))
+        return played, ratings.rating_scales(playtimes.cut_points(played), catalog.app_links(links))
 
     def ratings_of(part: Slice) -> DataFrame:
         played, scales = played_and_scales()
-        return ratings.estimated_ratings(part.of(played), scales, catalog.app_links(links))
+        return ratings.estimated_ratings(part.of(played), scales)
 
     return load_in_slices(
         work.table("staged_estimates", ["account_id", "game_id"]),
@@ -61,6 +64,7 @@ def estimate_ratings(
     )
 
 
+@job
 def flag_sparse_users(
     spark: SparkSession,
     data_dir: str,
@@ -79,6 +83,7 @@ def flag_sparse_users(
     )
 
 
+@job
 def publish_ratings(
     spark: SparkSession,
     data_dir: str,
@@ -103,6 +108,7 @@ def publish_ratings(
     )
 
 
+@job
 def publish_tag_ratings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, slices: int | None = None
 ) -> DataFrame:
@@ -117,6 +123,7 @@ def publish_tag_ratings(
     )
 
 
+@job
 def rebuild_rating_dataset(
     spark: SparkSession,
     data_dir: str,
@@ -160,7 +167,7 @@ def rebuild_rating_dataset(
     def rate() -> DataFrame:
         given = reviews.review_ratings(reviews.all_reviews(files), games)
         played = owned().where(playtimes.is_played())
-        estimated = ratings.estimated_ratings(played, ratings.rating_scales(profiles), links)
+        estimated = ratings.estimated_ratings(played, ratings.rating_scales(profiles, links))
         by_reviewers = identity.as_raters(given, identity.REVIEWER, "reviewer")
         by_accounts = identity.as_raters(estimated, identity.ACCOUNT, "account_id")
         rated = stage(by_reviewers.drop("reviewer").unionByName(by_accounts.drop("account_id")))

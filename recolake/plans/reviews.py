@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from recolake.operators import reviews
 from recolake.plans.workspace import output_folder
+from recolake.registry import job
 from recolake.session import concurrently
 from recolake.sources.folders import Folder
 from recolake.sources.inputs import read_saved_files, read_table, read_user_review_csv
@@ -12,6 +13,7 @@ from recolake.sources.scratch import stage
 from recolake.sources.table import Table
 
 
+@job
 def load_staff_reviews(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -23,6 +25,7 @@ def load_staff_reviews(
     return _load_staff_pages(files, output_folder(spark, output_dir))
 
 
+@job
 def load_staff_review_folder(
     spark: SparkSession, pages_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -31,6 +34,7 @@ def load_staff_review_folder(
     return _load_staff_pages(files, output_folder(spark, output_dir))
 
 
+@job
 def review_dimensions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -39,6 +43,7 @@ def review_dimensions(
     return _write_dimensions(stage(entries), output_folder(spark, output_dir))
 
 
+@job
 def load_user_reviews(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -47,6 +52,7 @@ def load_user_reviews(
     return _load_user_records(records, output_folder(spark, output_dir))
 
 
+@job
 def load_user_review_csv(
     spark: SparkSession, csv_path: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from recolake.operators.catalog import earliest_games, game_records
 from recolake.operators.merge import absent
 from recolake.operators.popularity import STATS, stats_by_game
 from recolake.plans.workspace import Workspace
+from recolake.registry import job
 from recolake.sources.exports import export_json_lines
 from recolake.sources.inputs import read_table, read_tables
 from recolake.sources.scratch import stage_all
@@ -15,6 +16,7 @@ from recolake.sources.scratch import stage_all
 CATALOG_TABLES = ["games", "game_links", "catalog_tags"]
 
 
+@job
 def build_search_documents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -25,6 +27,7 @@ def build_search_documents(
     return spark.read.schema(built.schema).json(exported.path, mode="FAILFAST")
 
 
+@job
 def index_new_documents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -40,17 +43,20 @@ def index_new_documents(
     return absent(index.read(), games, ["game_id"]).drop("site_url", "aliases")
 
 
+@job
 def tokenize_game_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the search terms in each game's name, aliases, summary and HTML description."""
     return text_index.term_counts(_analysed_text(spark, data_dir))
 
 
+@job
 def stem_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the table from each of the catalogue's search terms to its English stem."""
     stems = text_index.vocabulary(_analysed_text(spark, data_dir))
     return Workspace(spark, data_dir, output_dir).table("term_stems").replace(stems)
 
 
+@job
 def build_term_index(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -63,6 +69,7 @@ def build_term_index(
     return work.table("term_index").replace(index.orderBy("stem", "game_id"))
 
 
+@job
 def score_search_queries(
     spark: SparkSession, data_dir: str, *, limit: int = serving.MAX_RESULTS
 ) -> DataFrame:
@@ -73,6 +80,7 @@ def score_search_queries(
     return best.select("q", "place", "game_id", "score")
 
 
+@job
 def search_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every logged search with its best filtered games, their statistics and own ratings."""
     ratings = read_table(spark, data_dir, "ratings")
@@ -82,17 +90,20 @@ def search_games(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def page_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut every search's results to the requested page, and count its pages."""
     return serving.requested_pages(_search_results(spark, data_dir))
 
 
+@job
 def autocomplete_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete every typed prefix to the names of genres, companies, franchises or themes."""
     requests, tags = read_tables(spark, data_dir, "site_requests", "catalog_tags")
     return autocomplete.tag_completions(requests, tags)
 
 
+@job
 def autocomplete_platforms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete every typed prefix to platform captions, by name or by abbreviation."""
     requests, tags = read_tables(spark, data_dir, "site_requests", "catalog_tags")

@@ -1,4 +1,4 @@
-"""Session defaults, the library's size limit, and helpers for running work on a cluster."""
+"""Session settings, the library's size limit, and helpers for running work on a cluster."""
 
 import sys
 from collections.abc import Callable, Mapping
@@ -10,13 +10,8 @@ from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.recolake.maxGroupRows"
 
-SESSION_DEFAULTS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # These tables compress so well that a megabyte of shuffle is already worth several cores.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+# What the jobs rely on at scale. A job fills in those that its session has left unset.
+SCALE_SETTINGS = {
     # Split a hot join key even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The streams drop no late row, so their state outgrows the heap.
@@ -25,7 +20,12 @@ SESSION_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+}
+
+START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -35,11 +35,20 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start a session with ``SESSION_DEFAULTS``, overridden by ``settings``."""
+    """Start a session with the library's settings, overridden by ``settings``."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
+    fill_in_settings(spark)
+    return spark
+
+
+def fill_in_settings(spark: SparkSession) -> None:
+    """Give a session the ``SCALE_SETTINGS`` that neither it nor its cluster has chosen."""
+    for key, value in SCALE_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def max_group_rows(spark: SparkSession) -> int:

@@ -15,11 +15,13 @@ from recolake.operators.ratings import RATING_KEY
 from recolake.plans import site_writes as site
 from recolake.plans.catalog import GAME_SUMMARY, game_table, marked
 from recolake.plans.workspace import Workspace
+from recolake.registry import job
 from recolake.session import concurrently
 from recolake.sources.scratch import stage
 from recolake.streaming.runner import Pace, Streams
 
 
+@job
 def stream_rating_posts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
@@ -43,6 +45,7 @@ def stream_rating_posts(
     return table.read()
 
 
+@job
 def stream_game_stats(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
@@ -65,6 +68,7 @@ def stream_game_stats(
     return stats.read()
 
 
+@job
 def stream_library_imports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
@@ -97,6 +101,7 @@ def stream_library_imports(
     return table.read()
 
 
+@job
 def stream_game_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
@@ -113,6 +118,7 @@ def stream_game_records(
     return table.read().select(*GAME_SUMMARY)
 
 
+@job
 def stream_app_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
@@ -130,6 +136,7 @@ def stream_app_counts(
     return table.read()
 
 
+@job
 def stream_measure_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:

@@ -7,8 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from recolake.cli import all_jobs
 from recolake.definitions import definition, has_definition
+from recolake.registry import all_jobs
 from tests.support import assert_same_rows, connect
 
 JOBS = {name: job for name, job in all_jobs().items() if has_definition(name)}

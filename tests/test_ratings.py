@@ -11,7 +11,8 @@ from tests.support import assert_as_defined, at, connect, frame, lines, rows, wr
 def rate(spark, minutes: list[int], inclusive: bool) -> list[int]:
     owned = frame(spark, "playtimes", [(no, 1, value) for no, value in enumerate(minutes)])
     cuts = playtimes.cut_points(owned.where(playtimes.is_played()))
-    rated = owned.join(ratings.rating_scales(cuts, inclusive), "app_id")
+    links = frame(spark, "app_id bigint, game_id bigint", [(1, 1)])
+    rated = owned.join(ratings.rating_scales(cuts, links, inclusive), "app_id")
     return [rating for _, rating in rows(rated.select("account_id", ratings.playtime_rating()))]
 
 
