@@ -93,10 +93,10 @@ def mentioned_links(mentions: DataFrame, tags: DataFrame) -> DataFrame:
     return mentions.join(tags, TAG_KEY).select("game_id", "link_role", "tag_id").distinct()
 
 
-def tag_links(links: DataFrame) -> DataFrame:
+def tag_links(links: DataFrame, *more_columns: str) -> DataFrame:
     """The distinct links from games to tags."""
     to_tags = links.where((F.col("link_role") != "app") & F.col("tag_id").isNotNull())
-    return to_tags.select("game_id", "link_role", "tag_id").distinct()
+    return to_tags.select("game_id", "link_role", "tag_id", *more_columns).distinct()
 
 
 def named_tag_links(links: DataFrame, tags: DataFrame, roles: tuple[str, ...]) -> DataFrame:

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recolake.operators.partitioning import rebalanced
+from recolake.operators.partitioning import join_summary
 from recolake.session import max_group_rows, ship_with_tasks
 from recolake.sources.scratch import stage
 
@@ -60,7 +60,7 @@ def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
 def cluster_links(links: DataFrame) -> DataFrame:
     """Add to each distinct link its cluster's lowest game id and its numbers of apps and games."""
     first_games = links.groupBy("app_id").agg(F.min("game_id").alias("first_game"))
-    links = stage(links.join(rebalanced(first_games), "app_id"))
+    links = stage(join_summary(links, first_games, ["app_id"]))
     components = connected_components(links.select("first_game", "game_id").toDF("a", "b"))
     labelled = stage(
         links.join(components.withColumnRenamed("node", "game_id"), "game_id", "left").withColumn(
@@ -72,7 +72,7 @@ def cluster_links(links: DataFrame) -> DataFrame:
         F.count_if(F.col("game_id") == F.col("first_game")).alias("app_count"),
         F.count_distinct("game_id").alias("game_count"),
     )
-    return labelled.join(rebalanced(clusters), "component").select(
+    return join_summary(labelled, clusters, ["component"]).select(
         "app_id", "game_id", "cluster_id", "app_count", "game_count"
     )
 

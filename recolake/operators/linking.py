@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from recolake.functions.text import alias_key, folded_key, title_key
 from recolake.operators.merge import absent, union_all
-from recolake.operators.partitioning import rebalanced
+from recolake.operators.partitioning import join_summary
 from recolake.session import concurrently
 from recolake.sources.scratch import stage
 
@@ -70,8 +70,8 @@ def similar_title_links(apps: DataFrame, names: DataFrame) -> DataFrame:
         lambda: stage(names.select("game_id", name_key.alias("key"))).where(F.col("key") != ""),
         lambda: stage(apps.select("app_id", title_key("title").alias("key"))),
     )
-    lowest = rebalanced(keys.groupBy("key").agg(F.min("game_id").alias("game_id")))
-    normalized = titles.join(lowest, "key")
+    lowest = keys.groupBy("key").agg(F.min("game_id").alias("game_id"))
+    normalized = join_summary(titles, lowest, ["key"])
     contained = contained_name_links(absent(titles, keys, ["key"]), keys)
     return _by_method(normalized=normalized, contained=contained)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from recolake.functions.parsing import finite
 from recolake.operators.ordering import has_hot_group, running_sums, top_per_group
-from recolake.operators.partitioning import rebalanced
+from recolake.operators.partitioning import join_summary
 
 RUN = ["model_name", "fold"]
 LIST = [*RUN, "user_id"]
@@ -77,7 +77,7 @@ def list_measures(
     }
     return (
         running_sums(judged, graded_list, ["position"], running, has_hot_group(qrels, _JUDGE))
-        .join(_judgment_counts(qrels, min_grades), [*_JUDGE, "min_grade"])
+        .transform(join_summary, _judgment_counts(qrels, min_grades), [*_JUDGE, "min_grade"])
         .groupBy(*graded_list, "relevant")
         .agg(*(F.expr(f"{formula} AS {name}") for name, formula in formulas.items()))
         .join(_ideal_gains(qrels, cutoffs), _JUDGE, "left")
@@ -126,7 +126,6 @@ def _judgment_counts(qrels: DataFrame, min_grades: Sequence[int]) -> DataFrame:
             F.expr("count_if(rating >= min_grade) AS relevant"),
             F.expr("count_if(rating < min_grade) AS irrelevant"),
         )
-        .transform(rebalanced)
     )
 
 

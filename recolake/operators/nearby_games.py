@@ -25,7 +25,7 @@ MAX_CELLS = 16_384
 
 _TRAINING_GAMES_PER_CELL = 32
 _TRAINING_STEPS = 2
-_USERS_PER_BATCH = 32
+_USERS_PER_PRODUCT = 32
 
 
 def nearly_best_games(
@@ -73,7 +73,7 @@ def nearly_best_games(
         limit,
         blocks,
         user_count * min(probes, blocks) // blocks,
-        batcher=_with_probed_games,
+        matcher=_with_probed_games,
     )
     return found if blocks == 1 else merged_lists(found, limit)
 
@@ -127,15 +127,17 @@ def _promising_cells(cells: np.ndarray, centres: np.ndarray, probes: int) -> Col
     return promising("features")
 
 
-def _with_probed_games(users: pa.Table, games: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Batch users who favour the same cells, with the games of any cell that one of them probes."""
+def _with_probed_games(
+    users: pa.RecordBatch, games: pa.Table
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Group users who favour the same cells, with the games of any cell that one of them probes."""
     probed, homes = as_matrix(users["cells"]).astype(np.int64), games["cell"].to_numpy()
     alike = np.lexsort(probed[:, 2::-1].T)
-    for start in range(0, len(alike), _USERS_PER_BATCH):
-        rows = np.sort(alike[start : start + _USERS_PER_BATCH])
+    for start in range(0, len(alike), _USERS_PER_PRODUCT):
+        rows = alike[start : start + _USERS_PER_PRODUCT]
         wanted = np.zeros(MAX_CELLS, bool)
         wanted[probed[rows]] = True
-        yield rows, np.flatnonzero(wanted[homes])
+        yield users.take(rows), np.flatnonzero(wanted[homes])
 
 
 ship_with_tasks(__name__)

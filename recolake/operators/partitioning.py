@@ -1,8 +1,10 @@
 """Helping Spark to share work out evenly."""
 
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from recolake.sources.folders import Folder
 
@@ -24,9 +26,12 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if size < cores * _BYTES_PER_CORE else rows
 
 
-def rebalanced(rows: DataFrame) -> DataFrame:
-    """Ready an aggregate for a join, on its own key, with a table in which that key may be hot.
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows, in which a key may be hot, to an aggregate by that key.
 
-    Spark splits a hot key only if both sides of the join come straight from a shuffle.
+    Spark splits a hot key only if both sides of the join come straight from a shuffle, so the
+    small aggregate is first dealt out anew. A hash deals it, which a retried task repeats exactly.
     """
-    return rows.hint("rebalance")
+    return rows.join(summary.repartition(F.xxhash64(*keys)), list(keys), how)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from recolake.functions.text import clean_title
 from recolake.operators.merge import last_per_key, present
 from recolake.operators.ordering import running_sums
-from recolake.operators.partitioning import rebalanced
+from recolake.operators.partitioning import join_summary
 from recolake.sources.scratch import stage
 
 # The cut points between the five ratings, and the percentile of playtime at which each lies.
@@ -26,8 +26,8 @@ def game_listings(listings: DataFrame) -> DataFrame:
 
 def owned_listings(listings: DataFrame, playtimes: DataFrame) -> DataFrame:
     """The listings of games that somebody owns."""
-    owned_apps = rebalanced(playtimes.select("app_id").distinct())
-    return present(game_listings(listings), owned_apps, ["app_id"])
+    owned_apps = playtimes.select("app_id").distinct()
+    return join_summary(game_listings(listings), owned_apps, ["app_id"], "left_semi")
 
 
 def store_games(listings: DataFrame, playtimes: DataFrame) -> DataFrame:
@@ -119,7 +119,7 @@ def _percentiles(histogram: DataFrame) -> DataFrame:
         return F.expr(f"CAST({lower} + {between} AS decimal(21, 2))")
 
     return (
-        steps.join(rebalanced(players), "app_id")
+        join_summary(steps, players, ["app_id"])
         .groupBy("app_id", "players")
         .agg(*(percentile(percent).alias(name) for name, percent in CUT_POINTS.items()))
         .drop("players")

@@ -6,8 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recolake.operators.merge import present
-from recolake.operators.partitioning import rebalanced
+from recolake.operators.partitioning import join_summary
 from recolake.operators.playtimes import CUT_POINTS, MIN_PLAYED_GAMES, active_accounts
 from recolake.sources.schemas import TAG_KINDS
 from recolake.sources.scratch import stage
@@ -57,7 +56,7 @@ def estimated_ratings(
 
     Where several of an account's apps stand for one game, the lowest app id decides.
     """
-    admitted = present(played, rebalanced(active_accounts(played, min_games)), ["account_id"])
+    admitted = join_summary(played, active_accounts(played, min_games), ["account_id"], "left_semi")
     return (
         admitted.join(scales, "app_id")
         .groupBy("account_id", "game_id")
@@ -68,20 +67,21 @@ def estimated_ratings(
 
 def _frequent_raters(ratings: DataFrame, rater: str, min_ratings: int) -> DataFrame:
     counts = ratings.groupBy(rater).count()
-    return rebalanced(counts.where(F.col("count") >= min_ratings).select(rater))
+    return counts.where(F.col("count") >= min_ratings).select(rater)
 
 
 def with_min_ratings(ratings: DataFrame, min_ratings: int, rater: str = "user_id") -> DataFrame:
     """The ratings of raters who have at least ``min_ratings``."""
     if min_ratings <= 1:
         return ratings
-    return present(ratings, _frequent_raters(ratings, rater, min_ratings), [rater])
+    frequent = _frequent_raters(ratings, rater, min_ratings)
+    return join_summary(ratings, frequent, [rater], "left_semi")
 
 
 def with_validity(ratings: DataFrame, min_ratings: int = MIN_VALID_RATINGS) -> DataFrame:
     """Add ``is_valid``: whether the rating's user has at least ``min_ratings``."""
     valid = _frequent_raters(ratings, "user_id", min_ratings).withColumn("is_valid", F.lit(True))
-    flagged = ratings.join(valid, "user_id", "left")
+    flagged = join_summary(ratings, valid, ["user_id"], "left")
     return flagged.select(*ratings.columns, F.col("is_valid").isNotNull().alias("is_valid"))
 
 

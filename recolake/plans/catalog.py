@@ -70,7 +70,7 @@ def rekey_tag_links(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Merge the links to tags that saved records state, under shared ids, with the stored ones."""
     work = Workspace(spark, data_dir, output_dir)
     mentions = catalog.tag_mentions(catalog.game_records(work.read("saved_files")))
-    return _merge_tag_links(work, stage(mentions))
+    return catalog.tag_links(_merge_tag_links(work, stage(mentions)), "added")
 
 
 @job
@@ -129,6 +129,15 @@ def merge_aliases(work: Workspace, records: DataFrame, label: str | None = None)
     return table.read()
 
 
+def insert_links(work: Workspace, links: DataFrame) -> DataFrame:
+    """Add those of the distinct links, to tags or to apps, that the link table lacks."""
+    stored = marked(work.read("game_links"), added=False)
+    table = work.table("game_links", initial=stored)
+    new = marked(absent(links, table.read(), links.columns), added=True)
+    table.append(stored.limit(0).unionByName(new, allowMissingColumns=True))
+    return table.read()
+
+
 def _merge_tags(work: Workspace, mentions: DataFrame) -> DataFrame:
     stored = marked(work.read("catalog_tags"), added=False)
     table = work.table("catalog_tags", catalog.TAG_KEY, stored)
@@ -139,8 +148,5 @@ def _merge_tags(work: Workspace, mentions: DataFrame) -> DataFrame:
 
 
 def _merge_tag_links(work: Workspace, mentions: DataFrame) -> DataFrame:
-    stored = catalog.tag_links(work.read("game_links"))
-    table = work.table("tag_links", stored.columns, marked(stored, added=False))
     mentioned = catalog.mentioned_links(mentions, _merge_tags(work, mentions))
-    table.insert_absent(marked(mentioned, added=True))
-    return table.read()
+    return insert_links(work, mentioned)

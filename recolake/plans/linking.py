@@ -8,6 +8,7 @@ from recolake.operators.catalog import aliases_of, app_links
 from recolake.operators.components import cluster_links
 from recolake.operators.merge import absent
 from recolake.operators.playtimes import audience_counts, owned_games, store_games
+from recolake.plans.catalog import insert_links
 from recolake.plans.workspace import Workspace
 from recolake.registry import job
 from recolake.session import concurrently
@@ -26,7 +27,7 @@ def link_equal_titles(
     work = Workspace(spark, data_dir, output_dir)
     apps, names, stored = _link_inputs(spark, data_dir)
     found = stage(absent(linking.equal_title_links(apps, names), stored, linking.LINK_KEY))
-    links = _insert_links(work, stored, found)
+    links = _insert_app_links(work, found)
     work.table("linked_app_count").replace(links.agg(F.count_distinct("app_id").alias("apps")))
     return found
 
@@ -47,7 +48,7 @@ def link_similar_titles(
     status = linking.link_status(apps, links)
     concurrently(
         spark,
-        lambda: _insert_links(work, stored, links),
+        lambda: _insert_app_links(work, links),
         lambda: work.table("ambiguous_apps").replace(status.where(F.col("games") > 1)),
         lambda: work.table("unmatched_apps").replace(absent(apps, links, ["app_id"])),
     )
@@ -87,7 +88,6 @@ def _link_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return store_games(listings, dump), names, app_links(links)
 
 
-def _insert_links(work: Workspace, stored: DataFrame, found: DataFrame) -> DataFrame:
-    table = work.table("app_links", linking.LINK_KEY, stored)
-    table.insert_absent(found.select(*linking.LINK_KEY))
-    return table.read()
+def _insert_app_links(work: Workspace, found: DataFrame) -> DataFrame:
+    links = found.select(*linking.LINK_KEY, F.lit("app").alias("link_role"))
+    return app_links(insert_links(work, links))

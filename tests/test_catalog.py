@@ -35,7 +35,7 @@ def crawl(tables) -> str:
 def test_ingest_inserts_only_what_is_absent(spark, crawl, output):
     def state() -> list:
         games = rows(catalog.ingest_game_records(spark, crawl, output))
-        others = ["game_aliases", "catalog_tags", "tag_links"]
+        others = ["game_aliases", "catalog_tags", "game_links"]
         return [games, *(rows(written(spark, output / name)) for name in others)]
 
     games, aliases, tags, links = first = state()
@@ -51,10 +51,11 @@ def test_ingest_inserts_only_what_is_absent(spark, crawl, output):
         (42, 5, "platform", "Studio", "S", "/publisher/5", None, True),
     ]
     assert links == [
-        (1, "genre", 10, False),
-        (2, "developer", 41, True),
-        (2, "publisher", 41, True),
-        (3, "platform", 42, True),
+        (1, "app", None, 70, False),
+        (1, "genre", 10, None, False),
+        (2, "developer", 41, None, True),
+        (2, "publisher", 41, None, True),
+        (3, "platform", 42, None, True),
     ]
     assert state() == first
 

@@ -36,7 +36,8 @@ def store(tables) -> str:
 
 def test_equal_titles_add_to_stored_links(spark, store, output):
     assert rows(linking.link_equal_titles(spark, store, output)) == [(1, 10), (4, 14)]
-    assert rows(written(spark, output / "app_links")) == [(1, 10), (1, 15), (4, 14), (7, 15)]
+    links = written(spark, output / "game_links")
+    assert rows(links, "app_id", "game_id") == [(1, 10), (1, 15), (4, 14), (7, 15)]
     assert rows(written(spark, output / "linked_app_count")) == [(3,)]
 
 
