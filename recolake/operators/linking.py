@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from recolake.functions.text import alias_key, folded_key, title_key
 from recolake.operators.merge import absent, union_all
-from recolake.operators.partitioning import join_summary
-from recolake.session import concurrently
-from recolake.sources.scratch import stage
+from recolake.operators.partitioning import join_exploded, join_summary
+from recolake.sources.scratch import stage, stage_all
 
 LINK_KEY = ["app_id", "game_id"]
 
@@ -55,7 +54,7 @@ def contained_name_links(titles: DataFrame, keys: DataFrame) -> DataFrame:
         .select("app_id", "start", F.xxhash64(F.substr("key", "start", "size")).alias("anchor"))
     )
     candidates = (
-        stretches.join(beginnings, "anchor")
+        join_exploded(stretches, stage(beginnings), ["anchor"])
         .join(titles, "app_id")
         .select("app_id", F.substr("key", "start", "length").alias("key"))
     )
@@ -65,11 +64,11 @@ def contained_name_links(titles: DataFrame, keys: DataFrame) -> DataFrame:
 def similar_title_links(apps: DataFrame, names: DataFrame) -> DataFrame:
     """Link each app to the lowest game with its cleaned title, or else to all games named in it."""
     name_key = F.when(F.col("is_alias"), alias_key("name")).otherwise(title_key("name"))
-    keys, titles = concurrently(
-        apps.sparkSession,
-        lambda: stage(names.select("game_id", name_key.alias("key"))).where(F.col("key") != ""),
-        lambda: stage(apps.select("app_id", title_key("title").alias("key"))),
+    keys, titles = stage_all(
+        names.select("game_id", name_key.alias("key")),
+        apps.select("app_id", title_key("title").alias("key")),
     )
+    keys = keys.where(F.col("key") != "")
     lowest = keys.groupBy("key").agg(F.min("game_id").alias("game_id"))
     normalized = join_summary(titles, lowest, ["key"])
     contained = contained_name_links(absent(titles, keys, ["key"]), keys)

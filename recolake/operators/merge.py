@@ -51,3 +51,21 @@ def insert_absent(current: DataFrame, incoming: DataFrame, keys: Sequence[str])
 def upsert(current: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add all incoming rows, in place of the current rows with the same key."""
     return absent(current, incoming, keys).unionByName(incoming)
+
+
+def upsert_outcomes(current: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An ``upsert`` that tells each row's ``outcome``: kept, inserted, same or replaced."""
+    values = F.struct(*incoming.drop(*keys).columns)
+    old, new = F.col("_old"), F.col("_new")
+    outcome = (
+        F.when(new.isNull(), "kept")
+        .when(old.isNull(), "inserted")
+        .when(new == old, "same")
+        .otherwise("replaced")
+    )
+    return (
+        current.select(*keys, values.alias("_old"))
+        .join(incoming.select(*keys, values.alias("_new")), list(keys), "full")
+        .withColumn("_row", F.coalesce(new, old))
+        .select(*keys, "_row.*", outcome.alias("outcome"))
+    )

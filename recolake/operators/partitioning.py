@@ -1,6 +1,7 @@
 """Helping Spark to share work out evenly."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -19,11 +20,9 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     if rows.isStreaming:
         return rows
-    cores, files = rows.sparkSession.sparkContext.defaultParallelism, rows.inputFiles()
-    if not 0 < len(files) < cores:
-        return rows
-    size = len(files) * Folder(rows.sparkSession, unquote(files[0])).size()
-    return rows.repartition(cores) if size < cores * _BYTES_PER_CORE else rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    narrow = 0 < len(rows.inputFiles()) < cores and _files_fit(rows, cores * _BYTES_PER_CORE)
+    return rows.repartition(cores) if narrow else rows
 
 
 def join_summary(
@@ -35,3 +34,20 @@ def join_summary(
     small aggregate is first dealt out anew. A hash deals it, which a retried task repeats exactly.
     """
     return rows.join(summary.repartition(F.xxhash64(*keys)), list(keys), how)
+
+
+def join_exploded(rows: DataFrame, staged: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join rows that an explode has multiplied to a staged table.
+
+    Spark takes such rows to be as few as they were, and might broadcast them. So the choice is
+    made here: the table is broadcast if its measured size allows, and is otherwise sort-merged.
+    """
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    small = _files_fit(staged, settings.autoBroadcastJoinThreshold())
+    return rows.join(staged.hint("broadcast" if small else "merge"), list(keys))
+
+
+def _files_fit(scan: DataFrame, limit: int) -> bool:
+    """Whether the files behind a scan hold at most ``limit`` bytes together."""
+    sizes = (Folder(scan.sparkSession, unquote(path)).size() for path in scan.inputFiles())
+    return all(total <= limit for total in accumulate(sizes))

@@ -134,7 +134,7 @@ def insert_links(work: Workspace, links: DataFrame) -> DataFrame:
     stored = marked(work.read("game_links"), added=False)
     table = work.table("game_links", initial=stored)
     new = marked(absent(links, table.read(), links.columns), added=True)
-    table.append(stored.limit(0).unionByName(new, allowMissingColumns=True))
+    table.append(new.to(stored.schema))
     return table.read()
 
 

@@ -9,11 +9,11 @@ from recolake.operators.folds import FOLDS
 from recolake.operators.measures import LIST
 from recolake.plans.workspace import output_folder
 from recolake.registry import job
-from recolake.session import concurrently
 from recolake.sources import experiment_files
 from recolake.sources.folders import Folder
 from recolake.sources.inputs import read_table, read_tables
 from recolake.sources.scratch import stage
+from recolake.sources.table import Table
 
 
 @job
@@ -22,7 +22,7 @@ def export_run_files(
 ) -> DataFrame:
     """Write the ranked runs as evaluator text files, a folder each, and read them back."""
     root = output_folder(spark, output_dir) / "runs"
-    runs = experiment_files.without_finished(read_table(spark, data_dir, "run_rows"), root)
+    runs = experiment_files.unwritten(read_table(spark, data_dir, "run_rows"), root)
     experiment_files.write_runs(experiment_files.gathered_by_list(runs), root)
     return experiment_files.read_runs(root)
 
@@ -105,10 +105,21 @@ def mean_self_information(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def run_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Go from ranked runs and judgments straight to a leaderboard of all measures per model."""
+def run_leaderboard(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    min_grade: int = 1,
+    complete: bool = False,
+) -> DataFrame:
+    """Go from ranked runs and judgments straight to a leaderboard of all measures per model.
+
+    Games judged ``min_grade`` or more are relevant. If ``complete``, judged users whom a run has no
+    list for count against it.
+    """
     runs, qrels = read_tables(spark, data_dir, "run_rows", "qrels")
-    per_run = reports.run_measures(measures.positioned(runs), qrels)
+    per_run = reports.run_measures(measures.positioned(runs), qrels, min_grade, complete)
     return publish_leaderboard(per_run, output_folder(spark, output_dir))
 
 
@@ -141,20 +152,13 @@ def report_leaderboard(
 ) -> DataFrame:
     """Turn the reports under ``reports_dir``, or else the saved ones, into a leaderboard."""
     per_run = reports.reported_run_measures(_report_files(spark, data_dir, reports_dir))
-    board = stage(reports.leaderboard(per_run))
-    experiment_files.export_leaderboard(board, output_folder(spark, output_dir) / "leaderboard")
-    return board
+    return publish_leaderboard(per_run, output_folder(spark, output_dir))
 
 
 def publish_leaderboard(per_run: DataFrame, output: Folder) -> DataFrame:
     """Write each run's averages and the leaderboard over them, and return the leaderboard."""
-    per_run = stage(per_run)
-    board = reports.leaderboard(per_run)
-    concurrently(
-        output.spark,
-        lambda: experiment_files.write_summaries(reports.as_lines(per_run), output / "summaries"),
-        lambda: experiment_files.export_leaderboard(board, output / "leaderboard"),
-    )
+    board = reports.leaderboard(Table(output / "run_measures").replace(per_run))
+    experiment_files.export_leaderboard(board, output / "leaderboard")
     return board
 
 
@@ -167,7 +171,7 @@ def _measure(
 
 
 def _report_on(runs: DataFrame, qrels: DataFrame, root: Folder) -> DataFrame:
-    lists = measures.positioned(experiment_files.without_finished(runs, root))
+    lists = measures.positioned(experiment_files.unreported(runs, root))
     measured = measures.list_measures(lists, qrels).select(*LIST, *reports.USER_MEASURES)
     experiment_files.write_user_reports(reports.as_lines(measured), root)
     return reports.measures_from_lines(reports.user_lines(experiment_files.read_report_files(root)))

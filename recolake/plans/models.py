@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from recolake.operators import als, ratings
 from recolake.operators.als import AlsSettings
 from recolake.operators.block_ranking import LIST_LENGTH
-from recolake.operators.merge import absent, present
+from recolake.operators.merge import present, upsert_outcomes
 from recolake.operators.nearby_games import nearly_best_games
 from recolake.operators.popularity import most_popular, stats_by_game
 from recolake.operators.ratings import MIN_TRAINING_RATINGS
@@ -142,20 +142,10 @@ def refresh_stored_recs(
 ) -> DataFrame:
     """Upsert a saved model's lists into the serving table, and return it with each row's fate."""
     table = Workspace(spark, data_dir, output_dir).continued("stored_recs", RECOMMENDATION_KEY)
-    stored = table.read()
-    fresh = stage(_lists_of(saved_model(spark, data_dir, model_dir), list_length))
-    table.upsert(absent(fresh, stored, fresh.columns))
-    new, old = F.col("game_id"), F.col("stored_game")
-    outcome = (
-        F.when(new.isNull(), "kept")
-        .when(old.isNull(), "inserted")
-        .when(new == old, "same")
-        .otherwise("replaced")
-    )
-    before = stored.withColumnRenamed("game_id", "stored_game")
-    return fresh.join(before, RECOMMENDATION_KEY, "full").select(
-        *RECOMMENDATION_KEY, F.coalesce(new, old).alias("game_id"), outcome.alias("outcome")
-    )
+    fresh = _lists_of(saved_model(spark, data_dir, model_dir), list_length)
+    merged = stage(upsert_outcomes(table.read(), fresh, RECOMMENDATION_KEY))
+    table.upsert(merged.where(F.col("outcome").isin("inserted", "replaced")).drop("outcome"))
+    return merged
 
 
 @job

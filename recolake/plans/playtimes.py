@@ -1,22 +1,11 @@
 """Jobs over the store's playtime dump: its games, their audiences and their cut points."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
 from recolake.operators import keysets, playtimes
-from recolake.plans.workspace import (
-    Slice,
-    Workspace,
-    load_in_slices,
-    output_folder,
-    upsert_in_slices,
-)
+from recolake.plans.workspace import Slice, Workspace, load_in_slices, upsert_in_slices
 from recolake.registry import job
-from recolake.sources import schemas
-from recolake.sources.database import read_key_ranges
 from recolake.sources.inputs import read_table, read_tables
-from recolake.sources.table import Table
 
 STORE_TABLES = ["playtimes", "app_listings"]
 
@@ -104,20 +93,3 @@ def extract_playtime_keys(
     """Extract the next ``count`` keys of the dump, at or after the given account and app."""
     start = {"account_id": account_id, "app_id": app_id}
     return keysets.keys_from(read_table(spark, data_dir, "playtimes"), start, count)
-
-
-@job
-def extract_database_table(
-    spark: SparkSession,
-    url: str,
-    output_dir: str | None = None,
-    *,
-    table: str = "playtimes",
-    key_column: str = "account_id",
-    ranges: int = 8,
-    schema: str = schemas.TABLES["playtimes"],
-    options: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """Copy a table out of a relational database, reading ranges of its key in parallel."""
-    rows = read_key_ranges(spark, url, table, key_column, ranges, schema, options)
-    return Table(output_folder(spark, output_dir) / table).replace(rows)

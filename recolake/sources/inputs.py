@@ -46,8 +46,10 @@ def stream_table(
     reader = spark.readStream.schema(schemas.TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A stream reads a folder or a pattern; as a pattern, the path may also be a single file.
     parent, _, entry = locate_table(spark, data_dir, name).path.rpartition("/")
+    if entry == name:
+        raise ValueError(f"{parent}/{entry} is a job's output table, which cannot be streamed")
+    # A stream reads a folder or a pattern; as a pattern, the path may also be a single file.
     return reader.parquet(f"{parent}/{{{entry}}}")
 
 

@@ -65,21 +65,11 @@ class Table:
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Store ``rows``, one per key, in place of stored rows with the same key."""
-        if self.versions.live():
-            self._extend(rows, CHANGED, label)
-        elif self.initial is None:
-            self._write(rows, FULL, label)
-        else:
-            self._write(merge.upsert(self.initial, rows, self.keys), FULL, label)
+        self._extend(rows, CHANGED, label)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Store ``rows``, whose keys the caller knows to be new."""
-        if self.versions.live():
-            self._extend(rows, ADDED, label)
-        elif self.initial is None:
-            self._write(rows, FULL, label)
-        else:
-            self._write(self.initial.unionByName(rows), FULL, label)
+        self._extend(rows, ADDED, label)
 
     def insert_absent(self, rows: DataFrame, label: str | None = None) -> None:
         """Store those of ``rows``, one per key, whose key is not stored yet."""
@@ -111,8 +101,11 @@ class Table:
         return merge.upsert(rows, newest.drop("_version"), keys)
 
     def _extend(self, rows: DataFrame, kind: str, label: str | None) -> None:
-        self._write(rows, kind, label)
-        if len(self.versions.live()) > MAX_LIVE_VERSIONS:
+        live = self.versions.live()
+        if not live and self.initial is not None:
+            live = [self._write(self.initial, FULL, None)]
+        self._write(rows, kind if live else FULL, label)
+        if len(live) >= MAX_LIVE_VERSIONS:
             self.compact()
 
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> Version:

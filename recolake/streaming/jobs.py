@@ -101,6 +101,41 @@ def stream_library_imports(
     return table.read()
 
 
+@job
+def stream_site_writes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
+) -> DataFrame:
+    """Keep one ratings table current from posts and imports together, as if in time order.
+
+    A late post decides anew which imports came before it, so no summary of them would do as state.
+    The writes are logged instead, and the pairs that a batch touches are replayed from the logs.
+    """
+    work = Workspace(spark, data_dir, output_dir)
+    table, games = work.continued("ratings", RATING_KEY), work.read("games")
+    post_log, import_log = work.table("post_log"), work.table("import_log")
+    scales = site.import_scales(work)
+
+    def apply_writes(requests: DataFrame, label: str) -> None:
+        posts = present(site_writes.posts(requests).where("rejection IS NULL"), games, ["game_id"])
+        rated = site_writes.rated_entries(site_writes.library_elements(requests).dropna(), scales)
+        concurrently(
+            spark, lambda: post_log.append(posts, label), lambda: import_log.append(rated, label)
+        )
+        touched = post_log.written(label).select(*RATING_KEY)
+        touched = touched.union(import_log.written(label).select(*RATING_KEY))
+        changes = site_writes.replayed_changes(
+            site_writes.latest_posts(post_log.look_up(touched, RATING_KEY)),
+            import_log.look_up(touched, RATING_KEY),
+            present(table.initial, touched, RATING_KEY),
+        )
+        table.upsert(changes, label)
+
+    with Streams(work, pace) as streams:
+        writes = streams.read("site_requests").where("endpoint IN ('rate', 'library')")
+        streams.start("writes", writes, apply_writes)
+    return table.read()
+
+
 @job
 def stream_game_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()

@@ -52,6 +52,12 @@ def test_a_worked_example(spark, tables, output):
     assert ("map", pytest.approx(5 / 9)) in rows(averages, "measure_name", "mean_value")
 
 
+def test_users_without_a_list_can_count_against_a_run(spark, tables):
+    data = tables(run_rows=RUN, qrels=[*QRELS, (8, 1, 5, 1)])
+    board = evaluation.run_leaderboard(spark, data, min_grade=4, complete=True)
+    assert rows(board, "p_5", "recip_rank", "mae") == [(0.1, 0.5, 0.75)]
+
+
 def test_a_hot_list_is_measured_like_any_other(spark, tables, any_group_limit):
     data = tables(
         run_rows=[*RUN, *(("m", 2, 9, game, game % 4, game / 9) for game in range(150))],

@@ -16,6 +16,7 @@ STREAMED_TABLES = {
     jobs.stream_rating_posts: "site_requests",
     jobs.stream_game_stats: "site_requests",
     jobs.stream_library_imports: "site_requests",
+    jobs.stream_site_writes: "site_requests",
     jobs.stream_game_records: "saved_files",
     jobs.stream_measure_reports: "saved_files",
     jobs.stream_app_counts: "playtimes",
