@@ -18,6 +18,7 @@ from recolake.sources.table import Table
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one command for every job."""
     parser = argparse.ArgumentParser(prog="recolake", description="Run one job on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in all_jobs().items():

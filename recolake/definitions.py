@@ -20,6 +20,7 @@ def _files() -> dict[str, Path]:
 
 
 def has_definition(name: str) -> bool:
+    """Whether SQL states the result of this name."""
     return name in _files()
 
 

@@ -17,6 +17,7 @@ def dot(left: Column | str, right: Column | str) -> Column:
 
 
 def norm(vector: Column | str) -> Column:
+    """The Euclidean length."""
     return F.sqrt(dot(vector, vector))
 
 

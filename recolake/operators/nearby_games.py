@@ -54,21 +54,12 @@ def nearly_best_games(
         }
     )
 
-    # A cell lies in one block, unless it is too large for that and spans several in a row.
     block_size = max_group_rows(spark)
     blocks = math.ceil(game_count / block_size)
-    spans = dict(zip(cells[sizes > block_size], sizes[sizes > block_size] // block_size + 1))
-
-    def span(cell: Column) -> Column:
-        return F.coalesce(*(F.when(cell == int(c), int(n)) for c, n in spans.items()), F.lit(1))
-
-    def blocks_of(cell: Column) -> Column:
-        return F.transform(F.sequence(cell, cell + span(cell) - 1), lambda block: block % blocks)
-
-    home = (F.col("cell") + F.pmod(F.hash("game_id"), span(F.col("cell")))) % blocks
-    visited = F.array_distinct(F.flatten(F.transform("cells", blocks_of)))
+    spans = dict(zip(cells.tolist(), (sizes // block_size + 1).tolist(), strict=True))
+    home, visited = _blocks_of_cells(spans, blocks)
     found = rank_in_blocks(
-        visits.withColumn("block", F.explode(visited) if blocks > 1 else F.lit(0)),
+        visits.withColumn("block", visited),
         celled.withColumn("block", home),
         limit,
         blocks,
@@ -78,6 +69,25 @@ def nearly_best_games(
     return found if blocks == 1 else merged_lists(found, limit)
 
 
+def _blocks_of_cells(spans: dict[int, int], blocks: int) -> tuple[Column, Column]:
+    """The block of a game in a ``cell``, and a row for each block of a user's ``cells``.
+
+    A cell lies in one block, unless it is too large for that and spans several in a row.
+    """
+    if blocks == 1:
+        return F.lit(0), F.lit(0)
+
+    def span(cell: Column) -> Column:
+        wide = (F.when(cell == number, span) for number, span in spans.items() if span > 1)
+        return F.coalesce(*wide, F.lit(1))
+
+    def blocks_of(cell: Column) -> Column:
+        return F.transform(F.sequence(cell, cell + span(cell) - 1), lambda block: block % blocks)
+
+    home = (F.col("cell") + F.pmod(F.hash("game_id"), span(F.col("cell")))) % blocks
+    return home, F.explode(F.array_distinct(F.flatten(F.transform("cells", blocks_of))))
+
+
 def _clustered(games: DataFrame, game_count: int, seed: int) -> DataFrame:
     """All games with their ``cell``. A few k-means steps on a sample suffice to place the cells.
 

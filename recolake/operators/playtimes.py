@@ -16,6 +16,7 @@ MIN_PLAYED_GAMES = 5
 
 
 def is_played() -> Column:
+    """Whether a row has any playtime; without, the game is only owned."""
     return F.col("playtime") > 0
 
 

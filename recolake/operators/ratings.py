@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from recolake.operators.partitioning import join_summary
 from recolake.operators.playtimes import CUT_POINTS, MIN_PLAYED_GAMES, active_accounts
 from recolake.sources.schemas import TAG_KINDS
-from recolake.sources.scratch import stage
 
 RATING_KEY = ["user_id", "game_id"]
 
@@ -26,6 +25,7 @@ PRESETS = {
 
 
 def preset_kinds(preset: str) -> tuple[str, ...]:
+    """The kinds of tag of a preset, which must be a known one."""
     if preset not in PRESETS:
         raise ValueError(f"unknown preset {preset!r}; choose from {', '.join(PRESETS)}")
     return PRESETS[preset]
@@ -40,7 +40,7 @@ def rating_scales(cuts: DataFrame, links: DataFrame, inclusive: bool = False) ->
     least = "ceil({})" if inclusive else "floor({}) + 1"
     steps = (f"try_cast({least.format(name)} AS bigint) AS {name}" for name in CUT_POINTS)
     linked = cuts.dropna(subset=list(CUT_POINTS)).join(links, "app_id")
-    return stage(linked.selectExpr("app_id", "game_id", *steps))
+    return linked.selectExpr("app_id", "game_id", *steps)
 
 
 def playtime_rating() -> Column:

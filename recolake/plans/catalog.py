@@ -49,7 +49,10 @@ def ingest_game_records(
 def merge_game_aliases(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Split the alias texts of saved records, and merge them with the stored aliases."""
+    """Split the alias texts of saved records, and merge them with the stored aliases.
+
+    Aliases are compared exactly, and every record counts, also those of stored games.
+    """
     work = Workspace(spark, data_dir, output_dir)
     return merge_aliases(work, catalog.game_records(work.read("saved_files")))
 
@@ -58,7 +61,10 @@ def merge_game_aliases(
 def merge_catalog_tags(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Add the tags first seen in saved records, under ids that no tag or user has yet."""
+    """Add the tags first seen in saved records, under ids that no tag or user has yet.
+
+    Developers and publishers are both companies. Stored ids never change, and a rerun uses up none.
+    """
     work = Workspace(spark, data_dir, output_dir)
     tags = _merge_tags(work, catalog.tag_mentions(catalog.game_records(work.read("saved_files"))))
     details = ["tag_name", "abbreviation", "api_url", "site_url"]
@@ -75,7 +81,10 @@ def rekey_tag_links(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 @job
 def refresh_game_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh each stored game's summary, description, link and image from its latest record."""
+    """Refresh each stored game's summary, description, link and image from its latest record.
+
+    A field that the record lacks or leaves empty keeps its stored value.
+    """
     records = catalog.game_records(read_table(spark, data_dir, "saved_files"))
     return catalog.with_game_details(read_table(spark, data_dir, "games"), records)
 
@@ -84,7 +93,10 @@ def refresh_game_details(spark: SparkSession, data_dir: str) -> DataFrame:
 def migrate_tag_details(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the site's tag table: the tags with summary, link and abbreviation from the crawl."""
+    """Write the site's tag table: the tags with summary, link and abbreviation from the crawl.
+
+    A tag without a usable response keeps its stored link and abbreviation.
+    """
     work = Workspace(spark, data_dir, output_dir)
     tags = catalog.with_tag_details(work.read("catalog_tags"), work.read("saved_files"))
     return work.table("site_tags").replace(tags)

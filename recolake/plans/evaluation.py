@@ -78,7 +78,10 @@ def expected_reciprocal_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def rating_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far each list's scores are from its user's held-out ratings."""
+    """Measure how far each list's scores are from its user's held-out ratings.
+
+    Both errors are null for a list in which no judged game has a finite score.
+    """
     return _measure(spark, data_dir, "pair_count", "rmse", "mae")
 
 
@@ -92,14 +95,20 @@ def bpref_and_inferred_ap(
 
 @job
 def exposure_gini(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how unevenly each run spreads its top 10 and top 100 over the games."""
+    """Measure how unevenly each run spreads its top 10 and top 100 over the games.
+
+    0 means that all games are shown equally often, and 1 that a single game is.
+    """
     runs, qrels = read_tables(spark, data_dir, "run_rows", "qrels")
     return diversity.gini(measures.positioned(runs), qrels)
 
 
 @job
 def mean_self_information(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how novel each run's top 10 and top 100 are to the training users."""
+    """Measure how novel each run's top 10 and top 100 are to the training users.
+
+    A game carries more bits the smaller the share of training users who rated it.
+    """
     runs, qrels = read_tables(spark, data_dir, "run_rows", "qrels")
     return diversity.self_information(measures.positioned(runs), qrels)
 
@@ -150,7 +159,10 @@ def report_leaderboard(
     *,
     reports_dir: str | None = None,
 ) -> DataFrame:
-    """Turn the reports under ``reports_dir``, or else the saved ones, into a leaderboard."""
+    """Turn the reports under ``reports_dir``, or else the saved ones, into a leaderboard.
+
+    A model's measure is its plain mean over the folds, and null if any fold lacks it.
+    """
     per_run = reports.reported_run_measures(_report_files(spark, data_dir, reports_dir))
     return publish_leaderboard(per_run, output_folder(spark, output_dir))
 

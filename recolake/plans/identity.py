@@ -82,7 +82,13 @@ def migrate_playtimes(
     return table.read()
 
 
-def register_raters(work: Workspace, raters: DataFrame, first_id: int = 1) -> DataFrame:
+def with_registered_ids(work: Workspace, rated: DataFrame) -> DataFrame:
+    """Add each rater's ``user_id`` to their ratings, giving one to those who have none yet."""
+    rated = stage(rated)
+    return identity.with_user_ids(rated, _register(work, rated.select(*identity.RATER).distinct()))
+
+
+def _register(work: Workspace, raters: DataFrame, first_id: int = 1) -> DataFrame:
     """Add the distinct raters that the id map lacks, in one write, and return the whole map."""
     table = work.table("id_map", identity.RATER)
     table.append(identity.new_ids(raters, table.read() if table.exists() else None, first_id))
@@ -94,4 +100,4 @@ def _admit(work: Workspace, accounts: DataFrame) -> DataFrame:
         work.read("ratings").select("user_id"), work.read("catalog_tags").select("tag_id")
     )
     raters = identity.as_raters(accounts, identity.ACCOUNT, "account_id")
-    return identity.account_ids(register_raters(work, raters, first_id))
+    return identity.account_ids(_register(work, raters, first_id))

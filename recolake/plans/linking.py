@@ -57,7 +57,10 @@ def link_similar_titles(
 
 @job
 def link_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the linked, ambiguous and unmatched store games by the method that first links them."""
+    """Count the linked, ambiguous and unmatched store games by the method that first links them.
+
+    The methods, from the most certain, are stored, equal, normalized and contained.
+    """
     apps, names, stored = _link_inputs(spark, data_dir)
     apps = stage(apps)
     return linking.method_counts(linking.link_status(apps, linking.all_links(apps, names, stored)))

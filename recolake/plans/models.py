@@ -34,7 +34,10 @@ def hybrid_training_set(
     preset: str = "hybrid-partial",
     min_ratings: int = MIN_TRAINING_RATINGS,
 ) -> DataFrame:
-    """Put together the ratings of frequent users and those of a preset's kinds of tag."""
+    """Put together the ratings of frequent users and those of a preset's kinds of tag.
+
+    A tag gives each of its games a 1, which ties like games together even if few users rated them.
+    """
     kinds = ratings.preset_kinds(preset)
     return _training_set(spark, data_dir, RatingSource(), min_ratings, kinds)
 
@@ -140,7 +143,11 @@ def refresh_stored_recs(
     model_dir: str | None = None,
     list_length: int = LIST_LENGTH,
 ) -> DataFrame:
-    """Upsert a saved model's lists into the serving table, and return it with each row's fate."""
+    """Upsert a saved model's lists into the serving table, and return it with each row's fate.
+
+    Rows are replaced by user and rank and never deleted, so users missing from the model keep their
+    lists.
+    """
     table = Workspace(spark, data_dir, output_dir).continued("stored_recs", RECOMMENDATION_KEY)
     fresh = _lists_of(saved_model(spark, data_dir, model_dir), list_length)
     merged = stage(upsert_outcomes(table.read(), fresh, RECOMMENDATION_KEY))
@@ -157,7 +164,11 @@ def train_and_recommend(
     settings: AlsSettings = AlsSettings(),
     list_length: int = LIST_LENGTH,
 ) -> DataFrame:
-    """Refresh production: train, then publish lists and statistics, and return what users see."""
+    """Refresh production: train, then publish lists and statistics, and return what users see.
+
+    A user sees their list without the games that they have rated. Users with too few ratings to
+    train on, or with nothing left, see the most popular games.
+    """
     work = Workspace(spark, data_dir, output_dir)
     current = work.read("ratings")
 

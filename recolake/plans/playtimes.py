@@ -42,14 +42,20 @@ def load_playtimes(
 
 @job
 def count_owners_and_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the accounts that own each store game, and those that have played it."""
+    """Count the accounts that own each store game, and those that have played it.
+
+    An account counts once however often it was crawled. An unplayed game has null players.
+    """
     owned = playtimes.owned_games(*read_tables(spark, data_dir, *STORE_TABLES))
     return playtimes.audience_counts(owned)
 
 
 @job
 def playtime_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each store game's exact playtime cut points, which turn minutes into ratings."""
+    """Compute each store game's exact playtime cut points, which turn minutes into ratings.
+
+    They are the interpolated 20th, 40th, 60th and 80th percentiles of its players' minutes.
+    """
     played = playtimes.played_games(*read_tables(spark, data_dir, *STORE_TABLES))
     return playtimes.with_double_cut_points(playtimes.cut_points(played))
 

@@ -18,7 +18,10 @@ SEPARATOR = ";"
 
 @job
 def game_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Compute every game's popularity, players, mean rating and place, and export the chart."""
+    """Compute every game's popularity, players, mean rating and place, and export the chart.
+
+    Popularity is the sum of a game's ratings, so it rewards both reach and liking.
+    """
     work = Workspace(spark, data_dir, output_dir)
     chart = popularity.chart(popularity.stats_by_game(work.read("ratings")), "game_id")
     columns = ["game_id", *STATS]
@@ -32,7 +35,10 @@ def game_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 @job
 def genre_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Roll the game statistics up to genres, and export the genre chart."""
+    """Roll the game statistics up to genres, and export the genre chart.
+
+    A game counts fully in each of its genres, and a user once for every game that they rated.
+    """
     work = Workspace(spark, data_dir, output_dir)
     stats = popularity.stats_by_game(work.read("ratings"))
     chart = popularity.chart(popularity.stats_by_tag(stats, work.read("game_links")), "tag_id")
@@ -58,10 +64,14 @@ def approx_genre_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def playtime_to_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Go from the raw playtime dump to the popularity chart: rate, validate, sum and rank."""
+    """Go from the raw playtime dump to the popularity chart: rate, validate, sum and rank.
+
+    An account needs five played games to be rated, and five ratings after linking to count. Cut
+    points come from all accounts.
+    """
     dump, listings, links = read_tables(spark, data_dir, "playtimes", "app_listings", "game_links")
     played = stage(playtimes.played_games(dump, listings))
-    scales = ratings.rating_scales(playtimes.cut_points(played), app_links(links))
+    scales = stage(ratings.rating_scales(playtimes.cut_points(played), app_links(links)))
     estimated = stage(ratings.estimated_ratings(played, scales))
     valid = ratings.with_min_ratings(estimated, ratings.MIN_VALID_RATINGS, "account_id")
     return popularity.chart(popularity.stats_by_game(valid), "game_id")

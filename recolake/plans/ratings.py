@@ -1,19 +1,15 @@
 """Jobs that make, validate and publish the ratings."""
 
 from datetime import datetime
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recolake.operators import catalog, identity, linking, playtimes, ratings, reviews
+from recolake.operators import catalog, identity, playtimes, ratings, reviews
 from recolake.operators.ratings import RATING_KEY
-from recolake.plans.catalog import merge_aliases, merge_games
-from recolake.plans.identity import register_raters
-from recolake.plans.workspace import Slice, Workspace, build_once, load_in_slices, upsert_in_slices
+from recolake.plans.identity import with_registered_ids
+from recolake.plans.workspace import Workspace, load_in_slices, upsert_in_slices
 from recolake.registry import job
-from recolake.session import concurrently
-from recolake.sources.scratch import stage
 from recolake.sources.table import Table
 
 # Stamps come from an argument and never from the clock, so that a rerun writes the same rows.
@@ -24,11 +20,15 @@ DEFAULT_PUBLISHED_AT = datetime(2024, 4, 1)
 def reviews_to_ratings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stage staff and user reviews as explicit ratings, giving each reviewer a user id."""
+    """Stage staff and user reviews as explicit ratings, giving each reviewer a user id.
+
+    Retired game ids are corrected and unknown games dropped. Of one reviewer's reviews of a game, a
+    staff review wins, then the earliest file, then the highest score.
+    """
     work = Workspace(spark, data_dir, output_dir)
     given = reviews.all_reviews(work.read("saved_files"))
-    rated = stage(reviews.review_ratings(given, work.read("games")))
-    staged = _with_registered_ids(work, identity.as_raters(rated, identity.REVIEWER, "reviewer"))
+    rated = reviews.review_ratings(given, work.read("games"))
+    staged = with_registered_ids(work, identity.as_raters(rated, identity.REVIEWER, "reviewer"))
     return work.table("staged_review_ratings").replace(
         staged.select("reviewer", "game_id", "user_id", "rating", "estimated")
     )
@@ -46,20 +46,17 @@ def estimate_ratings(
     work = Workspace(spark, data_dir, output_dir)
     inputs = ["playtimes", "app_listings", "game_links"]
     dump, listings, links = map(work.read, inputs)
-
-    @cache
-    def played_and_scales() -> tuple[DataFrame, DataFrame]:
-        played = stage(playtimes.played_games(dump, listings))
-        return played, ratings.rating_scales(playtimes.cut_points(played), catalog.app_links(links))
-
-    def ratings_of(part: Slice) -> DataFrame:
-        played, scales = played_and_scales()
-        return ratings.estimated_ratings(part.of(played), scales)
-
+    label = work.fingerprint(inputs)
+    played = work.build_once("played_games", label, lambda: playtimes.played_games(dump, listings))
+    scales = work.build_once(
+        "rating_scales",
+        label,
+        lambda: ratings.rating_scales(playtimes.cut_points(played), catalog.app_links(links)),
+    )
     return load_in_slices(
         work.table("staged_estimates", ["account_id", "game_id"]),
         work.slices("account_id", inputs, slices),
-        ratings_of,
+        lambda part: ratings.estimated_ratings(part.of(played), scales),
         work.output / "staged_estimates_csv",
     )
 
@@ -121,64 +118,3 @@ def publish_tag_ratings(
         work.slices("game_id", inputs, slices),
         lambda part: ratings.tag_ratings(part.of(links), tags),
     )
-
-
-@job
-def rebuild_rating_dataset(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    published_at: datetime = DEFAULT_PUBLISHED_AT,
-) -> DataFrame:
-    """Rebuild all ratings from the raw files and the dump: ingest, link, rate, validate, publish.
-
-    Each stage writes a table. Run again on the same inputs, the job skips the finished stages,
-    and raters keep their ids even when the inputs have changed. Returns the valid ratings.
-    """
-    work = Workspace(spark, data_dir, output_dir)
-    inputs = ["saved_files", "games", "game_links", "app_listings", "playtimes"]
-    files, _, stored_links, listings, dump = map(work.read, inputs)
-    label = work.fingerprint(inputs, published_at)
-    owned = cache(lambda: stage(playtimes.owned_games(dump, listings)))
-
-    def ingest_and_link() -> tuple[DataFrame, DataFrame]:
-        records = catalog.game_records(files)
-        games, aliases = concurrently(
-            spark,
-            lambda: merge_games(work, records, label),
-            lambda: merge_aliases(work, records, label),
-        )
-
-        def link() -> DataFrame:
-            apps = stage(playtimes.store_games(listings, dump))
-            names = linking.game_names(games, aliases)
-            found = linking.all_links(apps, names, catalog.app_links(stored_links))
-            return found.select(*linking.LINK_KEY)
-
-        return games, build_once(work.table("app_links"), label, link)
-
-    def profile() -> DataFrame:
-        table = work.table("app_profiles")
-        return build_once(table, label, lambda: playtimes.app_profiles(owned()))
-
-    (games, links), profiles = concurrently(spark, ingest_and_link, profile)
-
-    def rate() -> DataFrame:
-        given = reviews.review_ratings(reviews.all_reviews(files), games)
-        played = owned().where(playtimes.is_played())
-        estimated = ratings.estimated_ratings(played, ratings.rating_scales(profiles, links))
-        by_reviewers = identity.as_raters(given, identity.REVIEWER, "reviewer")
-        by_accounts = identity.as_raters(estimated, identity.ACCOUNT, "account_id")
-        rated = stage(by_reviewers.drop("reviewer").unionByName(by_accounts.drop("account_id")))
-        return _with_registered_ids(work, rated)
-
-    staged = build_once(work.table("staged_ratings"), label, lambda: ratings.with_validity(rate()))
-    work.table("ratings", RATING_KEY).replace(ratings.publishable(staged, published_at), label)
-    valid = staged.where("is_valid")
-    return valid.select(*identity.RATER, "game_id", "user_id", "rating", "estimated")
-
-
-def _with_registered_ids(work: Workspace, rated: DataFrame) -> DataFrame:
-    id_map = register_raters(work, rated.select(*identity.RATER).distinct())
-    return identity.with_user_ids(rated, id_map)

@@ -38,7 +38,10 @@ def load_staff_review_folder(
 def review_dimensions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Extract the distinct games and releases that staff reviews embed, into a table each."""
+    """Extract the distinct games and releases that staff reviews embed, into a table each.
+
+    Each is described as at its first mention, even if that review is rejected.
+    """
     entries = reviews.staff_entries(read_table(spark, data_dir, "saved_files"))
     return _write_dimensions(stage(entries), output_folder(spark, output_dir))
 
@@ -47,7 +50,11 @@ def review_dimensions(
 def load_user_reviews(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the saved CSV exports of user reviews into a typed table, and list the rejects."""
+    """Load the saved CSV exports of user reviews into a typed table, and list the rejects.
+
+    A good record has five fields, a score from 0 to 255, a real time, a game and a reviewer.
+    Nothing is trimmed, and repeated records stay.
+    """
     records = reviews.user_review_records(read_table(spark, data_dir, "saved_files"))
     return _load_user_records(records, output_folder(spark, output_dir))
 

@@ -45,7 +45,10 @@ def index_new_documents(
 
 @job
 def tokenize_game_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the search terms in each game's name, aliases, summary and HTML description."""
+    """Count the search terms in each game's name, aliases, summary and HTML description.
+
+    Terms are lower-cased words without markup, possessives, stop words and accents.
+    """
     return text_index.term_counts(_analysed_text(spark, data_dir))
 
 
@@ -60,7 +63,11 @@ def stem_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | None =
 def build_term_index(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the inverted index of games' texts and tags, sorted so that a stem is found quickly."""
+    """Write the inverted index of games' texts and tags, sorted so that a stem is found quickly.
+
+    Each stem of a field comes with its count there, the field's length, and the number of games
+    that have it in that field.
+    """
     work = Workspace(spark, data_dir, output_dir)
     games, links, tags = map(work.read, CATALOG_TABLES)
     tag_fields = text_index.tag_fields(text_index.searched_tags(games, links, tags))
@@ -73,7 +80,11 @@ def build_term_index(
 def score_search_queries(
     spark: SparkSession, data_dir: str, *, limit: int = serving.MAX_RESULTS
 ) -> DataFrame:
-    """Rank the catalogue for every distinct text that was searched for."""
+    """Rank the catalogue for every distinct text that was searched for.
+
+    A match in a name or alias weighs three times one in the description, and one in the summary
+    twice. A text that is exactly the name of a concept, genre or theme also finds that tag's games.
+    """
     games, links, tags = read_tables(spark, data_dir, *CATALOG_TABLES)
     tagged = text_index.searched_tags(games, links, tags)
     best = relevance.best_matches(_searches(spark, data_dir), games, tagged, limit)
@@ -82,7 +93,10 @@ def score_search_queries(
 
 @job
 def search_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every logged search with its best filtered games, their statistics and own ratings."""
+    """Answer every logged search with its best filtered games, their statistics and own ratings.
+
+    A blank text or an invalid year range finds nothing.
+    """
     ratings = read_table(spark, data_dir, "ratings")
     with_stats = serving.with_stats(_search_results(spark, data_dir), stats_by_game(ratings))
     return serving.with_own_rating(with_stats, ratings).select(

@@ -31,9 +31,11 @@ class Slice:
 
     @property
     def label(self) -> str:
+        """The name under which the slice is recorded as finished."""
         return f"{self.work}-{self.index + 1:03d}-of-{self.count:03d}"
 
     def of(self, rows: DataFrame) -> DataFrame:
+        """The rows that belong to this slice."""
         if self.count == 1:
             return rows
         return rows.where(F.pmod(F.xxhash64(self.key), self.count) == self.index)
@@ -56,9 +58,7 @@ class Workspace:
         """An input table."""
         return read_table(self.spark, self.data_dir, name)
 
-    def table(
-        self, name: str, keys: Sequence[str] = (), initial: DataFrame | None = None
-    ) -> Table:
+    def table(self, name: str, keys: Sequence[str] = (), initial: DataFrame | None = None) -> Table:
         """An output table."""
         return Table(self.output / name, keys, initial)
 
@@ -66,6 +66,11 @@ class Workspace:
         """The output table that carries on the input table of the same name."""
         return self.table(name, keys, self.read(name))
 
+    def build_once(self, name: str, label: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """Fill an output table with what ``build`` returns, unless it has this label already."""
+        table = self.table(name)
+        return table.written(label) if table.has(label) else table.replace(build(), label)
+
     def fingerprint(self, inputs: Sequence[str], *settings: object) -> str:
         """A label for work on these input tables, which changes when they or the settings do."""
         tables = (locate_table(self.spark, self.data_dir, name) for name in inputs)
@@ -114,8 +119,3 @@ def load_in_slices(
             table.append(rows, part.label)
         export_delimited(table.written(part.label), dump, ",", label=part.label)
     return table.read()
-
-
-def build_once(table: Table, label: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """Fill the table with what ``build`` returns, unless that was done under this label before."""
-    return table.written(label) if table.has(label) else table.replace(build(), label)

@@ -27,6 +27,7 @@ class Folder:
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
+        """Whether a folder or a file is at the path."""
         return self._system.exists(self._location)
 
     def names(self) -> list[str]:
@@ -41,9 +42,11 @@ class Folder:
         return self._system.getContentSummary(self._location).getLength()
 
     def modified_at(self) -> int:
+        """Milliseconds since the epoch."""
         return self._system.getFileStatus(self._location).getModificationTime()
 
     def make(self) -> None:
+        """Create the folder, unless it exists."""
         self._system.mkdirs(self._location)
 
     def move_to(self, target: Folder) -> None:
@@ -65,6 +68,7 @@ class Folder:
         draft.move_to(self / name)
 
     def read_note(self, name: str) -> str:
+        """The text of a small file in the folder."""
         stream = self._system.open((self / name)._location)
         try:
             return bytes(stream.readAllBytes()).decode()

@@ -86,16 +86,13 @@ class Table:
                 raise FileNotFoundError(f"no table at {self.versions.folder.path}")
             return pick(self.initial)
         stored = [self._scan(version) for version in live if version.kind != CHANGED]
-        changes = [
-            self._scan(version).withColumn("_version", F.lit(version.number))
-            for version in live
-            if version.kind == CHANGED
-        ]
+        changes = [version for version in live if version.kind == CHANGED]
         rows = pick(merge.union_all(stored))
         if not changes:
             return rows
-        keys = json.loads(live[-1].note())["keys"]
-        newest = pick(merge.union_all(changes))
+        keys = json.loads(changes[-1].note())["keys"]
+        scans = (self._scan(each).withColumn("_version", F.lit(each.number)) for each in changes)
+        newest = pick(merge.union_all(scans))
         if len(changes) > 1:
             newest = merge.last_per_key(newest, keys, ["_version"])
         return merge.upsert(rows, newest.drop("_version"), keys)

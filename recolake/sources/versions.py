@@ -20,6 +20,8 @@ _NAME = re.compile(r"v(?P<number>\d+)-(?P<kind>[a-z]+)(?:-(?P<label>.+))?")
 
 @dataclass(frozen=True)
 class Version:
+    """One write, as told by its folder's name."""
+
     number: int
     kind: str
     label: str | None
@@ -54,12 +56,6 @@ class Versions:
                     break
         return live[::-1]
 
-    def latest(self) -> Version:
-        live = self.live()
-        if not live:
-            raise FileNotFoundError(f"nothing has been published to {self.folder.path}")
-        return live[-1]
-
     def labelled(self, label: str | None) -> Version | None:
         """The finished version with this label, if there is one."""
         if label is None:

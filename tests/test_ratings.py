@@ -3,7 +3,7 @@ from datetime import datetime
 import pytest
 
 from recolake.operators import linking, playtimes, ratings
-from recolake.plans import identity, popularity
+from recolake.plans import identity, popularity, rebuild
 from recolake.plans import ratings as jobs
 from tests.support import assert_as_defined, at, connect, frame, lines, rows, written
 
@@ -98,12 +98,12 @@ def test_a_stopped_rebuild_skips_finished_stages(spark, tiny_dir, output, monkey
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(ratings, "with_validity", stop)
-        jobs.rebuild_rating_dataset(spark, tiny_dir, output)
+        rebuild.rebuild_rating_dataset(spark, tiny_dir, output)
     ids = rows(written(spark, output / "id_map"))
 
     monkeypatch.setattr(linking, "all_links", pytest.fail)
     monkeypatch.setattr(playtimes, "app_profiles", pytest.fail)
-    rebuilt = jobs.rebuild_rating_dataset(spark, tiny_dir, output)
+    rebuilt = rebuild.rebuild_rating_dataset(spark, tiny_dir, output)
     assert_as_defined(rebuilt, "rebuild_rating_dataset", tiny_dir)
     assert rows(written(spark, output / "id_map")) == ids
     key = ["user_id", "game_id", "rating"]
