@@ -9,6 +9,10 @@ from recolake.session import MAX_GROUP_ROWS, build_session
 from tests.support import add_files
 
 
+def pytest_addoption(parser):
+    parser.addoption("--sample", default="sf0.01", help="which tables of TEST_DATA_DIR to use")
+
+
 @pytest.fixture(scope="session")
 def event_log(tmp_path_factory) -> Path:
     return tmp_path_factory.mktemp("events")
@@ -18,7 +22,8 @@ def event_log(tmp_path_factory) -> Path:
 def spark(event_log):
     session = build_session(
         "tests",
-        "local[*]",
+        # A failed task gets a second attempt, as it would on a cluster.
+        "local[*,2]",
         {
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
@@ -35,14 +40,14 @@ def spark(event_log):
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
+def sample_dir(pytestconfig) -> str:
     """Realistic, dirty tables of some hundred games."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / pytestconfig.getoption("sample"))
 
 
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    """Tables a tenth the size of the sample's."""
+    """Tables of a few dozen games."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 

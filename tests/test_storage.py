@@ -2,8 +2,12 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from recolake.operators.ordering import numbered
+from recolake.plans.serving import age_rating_groups
+from recolake.session import SCALE_SETTINGS
 from recolake.sources import exports, scratch
 from recolake.sources import table as table_module
 from recolake.sources.folders import Folder
@@ -99,8 +103,8 @@ def test_ratings_can_come_from_any_connector(spark, tmp_path):
 
 
 def test_folders_may_have_any_name(spark, folder, output):
-    names = ["plain", "a/b: 50% [x]*", "é+ü=ß"]
-    exports.write_folders(frame(spark, "folder string, line string", zip(names, "abc")), folder)
+    names = ["plain", "a/b: 50% [x]*", "é+ü=ß", "_underscore"]
+    exports.write_folders(frame(spark, "folder string, line string", zip(names, "abcd")), folder)
     assert sorted(exports.finished_folders(folder)) == sorted(names)
     assert lines(output / exports.folder_name(names[1])) == ["b"]
 
@@ -123,3 +127,23 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_retried_tasks_neither_lose_nor_double_rows(spark, folder):
+    def lost_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost after its rows were handed on")
+
+    flaky = spark.range(0, 900, 3, numPartitions=3).mapInArrow(lost_on_first_attempt, "id bigint")
+    places = numbered(flaky, ["id"], "place", start=0)
+    stored = Table(folder).replace(places.mapInArrow(lost_on_first_attempt, places.schema))
+    assert rows(stored) == [(3 * place, place) for place in range(300)]
+
+
+def test_a_job_leaves_chosen_settings_alone(spark, tables, settings):
+    chosen, unset = list(SCALE_SETTINGS)[:2]
+    with settings({chosen: "false"}):
+        spark.conf.unset(unset)
+        age_rating_groups(spark, tables())
+        assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("false", SCALE_SETTINGS[unset])
