@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from recolake.functions.text import alias_key, folded_key, title_key
 from recolake.operators.merge import absent, union_all
-from recolake.operators.partitioning import join_exploded, join_summary
+from recolake.operators.partitioning import join_exploded, join_summary, key_set
 from recolake.sources.scratch import stage, stage_all
 
 LINK_KEY = ["app_id", "game_id"]
@@ -71,7 +71,7 @@ def similar_title_links(apps: DataFrame, names: DataFrame) -> DataFrame:
     keys = keys.where(F.col("key") != "")
     lowest = keys.groupBy("key").agg(F.min("game_id").alias("game_id"))
     normalized = join_summary(titles, lowest, ["key"])
-    contained = contained_name_links(absent(titles, keys, ["key"]), keys)
+    contained = contained_name_links(absent(titles, key_set(keys, ["key"]), ["key"]), keys)
     return _by_method(normalized=normalized, contained=contained)
 
 
@@ -82,7 +82,8 @@ def all_links(apps: DataFrame, names: DataFrame, stored: DataFrame) -> DataFrame
     """
     equal = stage(absent(equal_title_links(apps, names), stored, LINK_KEY))
     certain = _by_method(stored=stored, equal=equal)
-    return certain.unionByName(similar_title_links(absent(apps, certain, ["app_id"]), names))
+    unlinked = absent(apps, key_set(certain, ["app_id"]), ["app_id"])
+    return certain.unionByName(similar_title_links(unlinked, names))
 
 
 def _by_method(**links: DataFrame) -> DataFrame:

@@ -36,12 +36,20 @@ _RUNNING = {
 }
 
 
-def positioned(runs: DataFrame) -> DataFrame:
+def measured(runs: DataFrame, qrels: DataFrame, min_grades: Sequence[int] = (1,)) -> DataFrame:
+    """The ``list_measures`` of raw runs, whose lists may have gaps and repeats."""
+    split = has_hot_group(runs, LIST)
+    return list_measures(positioned(runs, split), qrels, min_grades, split=split)
+
+
+def positioned(runs: DataFrame, split: bool | None = None) -> DataFrame:
     """Each list's distinct games with their ``position`` from 1 and their best finite ``score``.
 
-    A repeated game stands at its lowest rank, and gaps between ranks close.
+    A repeated game stands at its lowest rank, and gaps between ranks close. ``split`` tells
+    whether any list is hot, if that is known already.
     """
-    split = has_hot_group(runs, LIST)
+    if split is None:
+        split = has_hot_group(runs, LIST)
     # Unless a list is hot, one shuffle by list serves both the merging and the numbering.
     games = (
         (runs if split else runs.repartition(*LIST))
@@ -56,13 +64,17 @@ def list_measures(
     qrels: DataFrame,
     min_grades: Sequence[int] = (1,),
     cutoffs: Sequence[int] = CUTOFFS,
+    split: bool | None = None,
 ) -> DataFrame:
     """Every measure of each ``positioned`` list that has a judgment, for each ``min_grade``.
 
     A game is relevant if it is judged ``min_grade`` or more. Unjudged games only add to a list's
     length, so they are merged into one row at once. Spark drops the work for any measure that the
-    caller does not select.
+    caller does not select. ``split`` tells whether a list's judged games may be too many for one
+    task, if that is known already.
     """
+    if split is None:
+        split = has_hot_group(qrels, _JUDGE)
     judged = (
         lists.join(qrels.select(*_JUDGE, "game_id", "rating"), [*_JUDGE, "game_id"], "left")
         .groupBy(*LIST, "rating", F.expr("if(rating IS NULL, NULL, position) AS position"))
@@ -76,7 +88,7 @@ def list_measures(
         f"ndcg_{k}": F.expr(f"least({_share(f'ndcg_{k}', f'ideal_{k}')}, 1)") for k in cutoffs
     }
     return (
-        running_sums(judged, graded_list, ["position"], running, has_hot_group(qrels, _JUDGE))
+        running_sums(judged, graded_list, ["position"], running, split)
         .transform(join_summary, _judgment_counts(qrels, min_grades), [*_JUDGE, "min_grade"])
         .groupBy(*graded_list, "relevant")
         .agg(*(F.expr(f"{formula} AS {name}") for name, formula in formulas.items()))

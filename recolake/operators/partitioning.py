@@ -7,6 +7,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recolake.session import broadcast_limit
 from recolake.sources.folders import Folder
 
 # With this much input for every core, a scan has enough row groups to split by itself.
@@ -33,7 +34,18 @@ def join_summary(
     Spark splits a hot key only if both sides of the join come straight from a shuffle, so the
     small aggregate is first dealt out anew. A hash deals it, which a retried task repeats exactly.
     """
-    return rows.join(summary.repartition(F.xxhash64(*keys)), list(keys), how)
+    return rows.join(_dealt(summary, keys), list(keys), how)
+
+
+def key_set(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows' keys, of which one may be hot, ready for the right side of a semi or anti join.
+
+    Spark cannot split that side, so its repeats are merged first unless its files are small.
+    """
+    wanted = rows.select(*keys)
+    if rows.inputFiles() and _files_fit(rows, broadcast_limit(rows.sparkSession)):
+        return wanted
+    return _dealt(wanted.distinct(), keys)
 
 
 def join_exploded(rows: DataFrame, staged: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -42,11 +54,14 @@ def join_exploded(rows: DataFrame, staged: DataFrame, keys: Sequence[str]) -> Da
     Spark takes such rows to be as few as they were, and might broadcast them. So the choice is
     made here: the table is broadcast if its measured size allows, and is otherwise sort-merged.
     """
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    small = _files_fit(staged, settings.autoBroadcastJoinThreshold())
+    small = _files_fit(staged, broadcast_limit(rows.sparkSession))
     return rows.join(staged.hint("broadcast" if small else "merge"), list(keys))
 
 
+def _dealt(summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return summary.repartition(F.xxhash64(*keys))
+
+
 def _files_fit(scan: DataFrame, limit: int) -> bool:
     """Whether the files behind a scan hold at most ``limit`` bytes together."""
     sizes = (Folder(scan.sparkSession, unquote(path)).size() for path in scan.inputFiles())

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from recolake.functions.text import clean_title
 from recolake.operators.merge import last_per_key, present
-from recolake.operators.ordering import running_sums
-from recolake.operators.partitioning import join_summary
-from recolake.sources.scratch import stage
+from recolake.operators.partitioning import join_summary, key_set
+from recolake.operators.percentiles import exact_percentiles
 
 # The cut points between the five ratings, and the percentile of playtime at which each lies.
 CUT_POINTS = {"p20": 20, "p40": 40, "p60": 60, "p80": 80}
@@ -25,6 +24,11 @@ def game_listings(listings: DataFrame) -> DataFrame:
     return listings.where(F.col("app_type") == "game")
 
 
+def game_apps(listings: DataFrame) -> DataFrame:
+    """The apps that any listing calls a game, to pick other rows by."""
+    return key_set(game_listings(listings), ["app_id"])
+
+
 def owned_listings(listings: DataFrame, playtimes: DataFrame) -> DataFrame:
     """The listings of games that somebody owns."""
     owned_apps = playtimes.select("app_id").distinct()
@@ -41,7 +45,7 @@ def store_games(listings: DataFrame, playtimes: DataFrame) -> DataFrame:
 def owned_games(playtimes: DataFrame, listings: DataFrame) -> DataFrame:
     """One playtime per account and store game: the largest crawled, 0 if it was never played."""
     return (
-        present(playtimes, game_listings(listings), ["app_id"])
+        present(playtimes, game_apps(listings), ["app_id"])
         .groupBy("account_id", "app_id")
         .agg(F.max(F.zeroifnull("playtime")).alias("playtime"))
     )
@@ -58,14 +62,10 @@ def active_accounts(owned: DataFrame, min_games: int = MIN_PLAYED_GAMES) -> Data
     return counts.where(F.col("played_games") >= min_games)
 
 
-def audience_counts(owned: DataFrame, accounts: Column | None = None) -> DataFrame:
-    """Each app's owners and players; players is null if there are none.
-
-    ``accounts`` says how many accounts a row stands for, by default one.
-    """
-    accounts = F.lit(1) if accounts is None else accounts
+def audience_counts(owned: DataFrame) -> DataFrame:
+    """Each app's owners and players; players is null if there are none."""
     return owned.groupBy("app_id").agg(
-        F.sum(accounts).alias("owners"), F.sum(F.when(is_played(), accounts)).alias("players")
+        F.count("*").alias("owners"), F.nullifzero(F.count_if(is_played())).alias("players")
     )
 
 
@@ -88,43 +88,17 @@ def running_audience(playtimes: DataFrame) -> DataFrame:
 
 
 def app_profiles(owned: DataFrame) -> DataFrame:
-    """Each app's exact cut points, players and owners. An unplayed app has only owners."""
-    histogram = _histogram(owned)
-    counts = audience_counts(histogram, F.col("accounts"))
-    return counts.join(_percentiles(histogram.where(is_played())), "app_id", "left").select(
-        "app_id", *CUT_POINTS, "players", "owners"
-    )
-
-
-def cut_points(played: DataFrame) -> DataFrame:
-    """Each played app's exact, interpolated cut points, as decimals."""
-    return _percentiles(_histogram(played))
+    """Each app's exact cut points, players and owners, from a stored table of ``owned_games``.
 
+    An unplayed app has only owners.
+    """
+    profiles = audience_counts(owned).join(cut_points(owned.where(is_played())), "app_id", "left")
+    return profiles.select("app_id", *CUT_POINTS, "players", "owners")
 
-def _histogram(owned: DataFrame) -> DataFrame:
-    return stage(owned.groupBy("app_id", "playtime").agg(F.count("*").alias("accounts")))
-
-
-def _percentiles(histogram: DataFrame) -> DataFrame:
-    """Read percentiles off running counts; ``percentile`` would hold an app's values in memory."""
-    players = histogram.groupBy("app_id").agg(F.sum("accounts").alias("players"))
-    steps = running_sums(histogram, ["app_id"], ["playtime"], {"reached": F.col("accounts")})
-
-    def value_at(position: str) -> str:
-        return f"CAST(min(playtime) FILTER (WHERE reached > {position}) AS decimal(19))"
-
-    def percentile(percent: int) -> Column:
-        hundredths = f"(players - 1) * {percent}"
-        lower, upper = value_at(f"{hundredths} div 100"), value_at(f"({hundredths} + 99) div 100")
-        between = f"({upper} - {lower}) * CAST({hundredths} % 100 AS decimal(2)) * 0.01"
-        return F.expr(f"CAST({lower} + {between} AS decimal(21, 2))")
 
-    return (
-        join_summary(steps, players, ["app_id"])
-        .groupBy("app_id", "players")
-        .agg(*(percentile(percent).alias(name) for name, percent in CUT_POINTS.items()))
-        .drop("players")
-    )
+def cut_points(played: DataFrame) -> DataFrame:
+    """Each app's exact cut points as decimals, from a stored table of ``played_games``."""
+    return exact_percentiles(played, ["app_id"], "playtime", CUT_POINTS)
 
 
 def with_double_cut_points(profiles: DataFrame) -> DataFrame:

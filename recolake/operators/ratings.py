@@ -56,33 +56,36 @@ def estimated_ratings(
 
     Where several of an account's apps stand for one game, the lowest app id decides.
     """
-    admitted = join_summary(played, active_accounts(played, min_games), ["account_id"], "left_semi")
+    rated = played.join(scales, "app_id").withColumn("rating", playtime_rating())
     return (
-        admitted.join(scales, "app_id")
+        join_summary(rated, active_accounts(played, min_games), ["account_id"])
         .groupBy("account_id", "game_id")
-        .agg(F.min_by(playtime_rating(), "app_id").alias("rating"))
+        .agg(F.min_by("rating", "app_id").alias("rating"))
         .withColumn("estimated", F.lit(True))
     )
 
 
-def _frequent_raters(ratings: DataFrame, rater: str, min_ratings: int) -> DataFrame:
-    counts = ratings.groupBy(rater).count()
-    return counts.where(F.col("count") >= min_ratings).select(rater)
+def rating_counts(ratings: DataFrame, *rater: str) -> DataFrame:
+    """The ``rating_count`` of every rater, whom these columns name."""
+    return ratings.groupBy(*rater).agg(F.count("*").alias("rating_count"))
 
 
 def with_min_ratings(ratings: DataFrame, min_ratings: int, rater: str = "user_id") -> DataFrame:
     """The ratings of raters who have at least ``min_ratings``."""
     if min_ratings <= 1:
         return ratings
-    frequent = _frequent_raters(ratings, rater, min_ratings)
+    frequent = rating_counts(ratings, rater).where(F.col("rating_count") >= min_ratings)
     return join_summary(ratings, frequent, [rater], "left_semi")
 
 
 def with_validity(ratings: DataFrame, min_ratings: int = MIN_VALID_RATINGS) -> DataFrame:
-    """Add ``is_valid``: whether the rating's user has at least ``min_ratings``."""
-    valid = _frequent_raters(ratings, "user_id", min_ratings).withColumn("is_valid", F.lit(True))
-    flagged = join_summary(ratings, valid, ["user_id"], "left")
-    return flagged.select(*ratings.columns, F.col("is_valid").isNotNull().alias("is_valid"))
+    """Add ``is_valid``: whether the rating's user has at least ``min_ratings``.
+
+    It takes the place of the user's ``rating_count``, which is worked out unless the rows have it.
+    """
+    if "rating_count" not in ratings.columns:
+        ratings = join_summary(ratings, rating_counts(ratings, "user_id"), ["user_id"], "left")
+    return ratings.withColumn("is_valid", F.col("rating_count") >= min_ratings).drop("rating_count")
 
 
 def publishable(flagged: DataFrame, published_at: datetime) -> DataFrame:

@@ -128,7 +128,8 @@ def run_leaderboard(
     list for count against it.
     """
     runs, qrels = read_tables(spark, data_dir, "run_rows", "qrels")
-    per_run = reports.run_measures(measures.positioned(runs), qrels, min_grade, complete)
+    lists = stage(measures.positioned(runs).drop("list_rank"))
+    per_run = reports.run_measures(lists, qrels, min_grade, complete)
     return publish_leaderboard(per_run, output_folder(spark, output_dir))
 
 
@@ -178,15 +179,19 @@ def _measure(
     spark: SparkSession, data_dir: str, *names: str, min_grades: Sequence[int] = (1,)
 ) -> DataFrame:
     runs, qrels = read_tables(spark, data_dir, "run_rows", "qrels")
-    measured = measures.list_measures(measures.positioned(runs), qrels, min_grades)
-    return measured.select(*LIST, *names)
+    return measures.measured(runs, qrels, min_grades).select(*LIST, *names)
 
 
 def _report_on(runs: DataFrame, qrels: DataFrame, root: Folder) -> DataFrame:
-    lists = measures.positioned(experiment_files.unreported(runs, root))
-    measured = measures.list_measures(lists, qrels).select(*LIST, *reports.USER_MEASURES)
-    experiment_files.write_user_reports(reports.as_lines(measured), root)
-    return reports.measures_from_lines(reports.user_lines(experiment_files.read_report_files(root)))
+    """Measure and report the unreported runs. The others' measures are read from their reports."""
+    pending = experiment_files.unreported(runs, root)
+    fresh = stage(measures.measured(pending, qrels).select(*LIST, *reports.USER_MEASURES))
+    measured = fresh
+    if root.names():
+        earlier = reports.user_lines(experiment_files.read_report_files(root))
+        measured = fresh.unionByName(reports.measures_from_lines(earlier))
+    experiment_files.write_user_reports(reports.as_lines(fresh), root)
+    return measured
 
 
 def _report_files(spark: SparkSession, data_dir: str, reports_dir: str | None) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from recolake.operators import identity, playtimes
 from recolake.operators.catalog import tag_links
 from recolake.operators.merge import union_all
+from recolake.operators.ratings import rating_counts
 from recolake.operators.reviews import all_reviews
 from recolake.plans.workspace import Workspace
 from recolake.registry import job
@@ -83,9 +84,11 @@ def migrate_playtimes(
 
 
 def with_registered_ids(work: Workspace, rated: DataFrame) -> DataFrame:
-    """Add each rater's ``user_id`` to their ratings, giving one to those who have none yet."""
+    """Add each rater's ``user_id`` and ``rating_count``, giving an id to those who lack one."""
     rated = stage(rated)
-    return identity.with_user_ids(rated, _register(work, rated.select(*identity.RATER).distinct()))
+    raters = stage(rating_counts(rated, *identity.RATER))
+    users = stage(identity.with_user_ids(raters, _register(work, raters)))
+    return rated.join(users, identity.RATER)
 
 
 def _register(work: Workspace, raters: DataFrame, first_id: int = 1) -> DataFrame:

@@ -46,11 +46,12 @@ def link_similar_titles(
     apps = stage(apps)
     links = stage(linking.all_links(apps, names, stored))
     status = linking.link_status(apps, links)
+    unmatched = status.where(F.col("games") == 0).select(apps.columns)
     concurrently(
         spark,
         lambda: _insert_app_links(work, links),
         lambda: work.table("ambiguous_apps").replace(status.where(F.col("games") > 1)),
-        lambda: work.table("unmatched_apps").replace(absent(apps, links, ["app_id"])),
+        lambda: work.table("unmatched_apps").replace(unmatched),
     )
     return links.where(F.col("match_method").isin("normalized", "contained"))
 

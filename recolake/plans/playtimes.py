@@ -6,6 +6,7 @@ from recolake.operators import keysets, playtimes
 from recolake.plans.workspace import Slice, Workspace, load_in_slices, upsert_in_slices
 from recolake.registry import job
 from recolake.sources.inputs import read_table, read_tables
+from recolake.sources.scratch import stage
 
 STORE_TABLES = ["playtimes", "app_listings"]
 
@@ -57,7 +58,7 @@ def playtime_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
     They are the interpolated 20th, 40th, 60th and 80th percentiles of its players' minutes.
     """
     played = playtimes.played_games(*read_tables(spark, data_dir, *STORE_TABLES))
-    return playtimes.with_double_cut_points(playtimes.cut_points(played))
+    return playtimes.with_double_cut_points(playtimes.cut_points(stage(played.drop("account_id"))))
 
 
 @job
@@ -76,7 +77,8 @@ def publish_app_profiles(
     dump, listings = map(work.read, STORE_TABLES)
 
     def profiles_of(part: Slice) -> DataFrame:
-        return playtimes.app_profiles(playtimes.owned_games(part.of(dump), listings))
+        owned = playtimes.owned_games(part.of(dump), listings)
+        return playtimes.app_profiles(stage(owned.drop("account_id")))
 
     table = work.table("app_profiles", ["app_id"])
     published = upsert_in_slices(table, work.slices("app_id", STORE_TABLES, slices), profiles_of)

@@ -9,9 +9,10 @@ from recolake.operators.merge import absent
 from recolake.operators.popularity import STATS, stats_by_game
 from recolake.plans.workspace import Workspace
 from recolake.registry import job
+from recolake.session import concurrently
 from recolake.sources.exports import export_json_lines
 from recolake.sources.inputs import read_table, read_tables
-from recolake.sources.scratch import stage_all
+from recolake.sources.scratch import stage
 
 CATALOG_TABLES = ["games", "game_links", "catalog_tags"]
 
@@ -66,48 +67,61 @@ def build_term_index(
     """Write the inverted index of games' texts and tags, sorted so that a stem is found quickly.
 
     Each stem of a field comes with its count there, the field's length, and the number of games
-    that have it in that field.
+    that have it in that field. The search jobs take the output folder as their ``index_dir``.
     """
     work = Workspace(spark, data_dir, output_dir)
     games, links, tags = map(work.read, CATALOG_TABLES)
     tag_fields = text_index.tag_fields(text_index.searched_tags(games, links, tags))
     fields = text_index.text_fields(games).unionByName(tag_fields)
     index = text_index.term_index(text_index.analysed(fields))
-    return work.table("term_index").replace(index.orderBy("stem", "game_id"))
+    stored = work.table("term_index").replace(index.orderBy("stem", "game_id"))
+    work.table("field_lengths").replace(text_index.mean_field_lengths(stored))
+    return stored
 
 
 @job
 def score_search_queries(
-    spark: SparkSession, data_dir: str, *, limit: int = serving.MAX_RESULTS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    limit: int = serving.MAX_RESULTS,
+    index_dir: str | None = None,
 ) -> DataFrame:
     """Rank the catalogue for every distinct text that was searched for.
 
     A match in a name or alias weighs three times one in the description, and one in the summary
     twice. A text that is exactly the name of a concept, genre or theme also finds that tag's games.
+    The games' texts are analysed anew, unless ``index_dir`` holds their index.
     """
     games, links, tags = read_tables(spark, data_dir, *CATALOG_TABLES)
     tagged = text_index.searched_tags(games, links, tags)
-    best = relevance.best_matches(_searches(spark, data_dir), games, tagged, limit)
+    hits, all_games = concurrently(spark, lambda: _hits(spark, data_dir, index_dir), games.count)
+    best = relevance.best_matches(_searches(spark, data_dir), hits, tagged, all_games, limit)
     return best.select("q", "place", "game_id", "score")
 
 
 @job
-def search_games(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_games(spark: SparkSession, data_dir: str, *, index_dir: str | None = None) -> DataFrame:
     """Answer every logged search with its best filtered games, their statistics and own ratings.
 
-    A blank text or an invalid year range finds nothing.
+    A blank text or an invalid year range finds nothing. The games' texts are analysed anew, unless
+    ``index_dir`` holds their index.
     """
     ratings = read_table(spark, data_dir, "ratings")
-    with_stats = serving.with_stats(_search_results(spark, data_dir), stats_by_game(ratings))
-    return serving.with_own_rating(with_stats, ratings).select(
+    shown = serving.with_stats(read_game_facets(spark, data_dir), stats_by_game(ratings))
+    results = serving.with_own_rating(_search_results(spark, data_dir, index_dir, shown), ratings)
+    return results.select(
         "request_id", "place", "game_id", "score", *STATS, "own_rating", "estimated"
     )
 
 
 @job
-def page_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_search_results(
+    spark: SparkSession, data_dir: str, *, index_dir: str | None = None
+) -> DataFrame:
     """Cut every search's results to the requested page, and count its pages."""
-    return serving.requested_pages(_search_results(spark, data_dir))
+    shown = read_game_facets(spark, data_dir)
+    return serving.requested_pages(_search_results(spark, data_dir, index_dir, shown))
 
 
 @job
@@ -124,17 +138,36 @@ def autocomplete_platforms(spark: SparkSession, data_dir: str) -> DataFrame:
     return autocomplete.platform_completions(requests, tags)
 
 
+def read_game_facets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored catalogue's games with what they can be filtered by."""
+    return facets.game_facets(*read_tables(spark, data_dir, *CATALOG_TABLES))
+
+
 def _analysed_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_index.analysed(text_index.text_fields(read_table(spark, data_dir, "games")))
 
 
-def _search_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def _search_results(
+    spark: SparkSession, data_dir: str, index_dir: str | None, game_facets: DataFrame
+) -> DataFrame:
     games, links, tags = read_tables(spark, data_dir, *CATALOG_TABLES)
-    searches, game_facets = stage_all(
-        facets.list_requests(_searches(spark, data_dir)), facets.game_facets(games, links, tags)
+    hits, searches, shown, all_games = concurrently(
+        spark,
+        lambda: _hits(spark, data_dir, index_dir),
+        lambda: stage(facets.list_requests(_searches(spark, data_dir))),
+        lambda: stage(game_facets),
+        games.count,
     )
     tagged = text_index.searched_tags(games, links, tags)
-    return serving.search_results(searches, games, tagged, game_facets)
+    return serving.search_results(searches, hits, tagged, all_games, shown)
+
+
+def _hits(spark: SparkSession, data_dir: str, index_dir: str | None) -> text_index.Hits:
+    queries = _searches(spark, data_dir).select("q").distinct()
+    if index_dir:
+        index, lengths = read_tables(spark, index_dir, "term_index", "field_lengths")
+        return text_index.hits_in_index(queries, index, lengths)
+    return text_index.hits_in_games(queries, read_table(spark, data_dir, "games"))
 
 
 def _searches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,10 @@
 -- uses: stored_app_links
-WITH RECURSIVE neighbours AS (
-    SELECT DISTINCT a.game_id, b.game_id AS neighbour
-    FROM stored_app_links a JOIN stored_app_links b USING (app_id)
+WITH RECURSIVE ties AS (
+    SELECT game_id, min(game_id) OVER (PARTITION BY app_id) AS neighbour FROM stored_app_links
+), neighbours AS (
+    SELECT game_id, neighbour FROM ties
+    UNION
+    SELECT neighbour, game_id FROM ties
 ), reached AS (
     SELECT game_id, game_id AS origin FROM stored_app_links
     UNION

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recolake.operators import catalog, playtimes, popularity, reports, site_writes
 from recolake.operators.measures import RUN
-from recolake.operators.merge import absent, present
+from recolake.operators.merge import absent, present, union_all
+from recolake.operators.partitioning import key_set
 from recolake.operators.ratings import RATING_KEY
 from recolake.plans import site_writes as site
 from recolake.plans.catalog import GAME_SUMMARY, game_table, marked
@@ -57,7 +58,8 @@ def stream_game_stats(
 
     def apply_posts(latest: DataFrame, label: str) -> None:
         changes = present(latest, games, ["game_id"]).select(stored.columns)
-        updated = popularity.stats_after(stats.look_up(latest), counted.look_up(latest), changes)
+        before = stats.look_up(key_set(latest, stats.keys))
+        updated = popularity.stats_after(before, counted.look_up(latest), changes)
         # Statistics go first, so that a replay never compares the batch with itself.
         stats.upsert(updated, label)
         counted.upsert(changes, label)
@@ -83,9 +85,10 @@ def stream_library_imports(
     def rate(known: DataFrame, label: str) -> None:
         # A game's rating depends on all its apps, some of which may have come in earlier batches.
         imported.upsert(known, label)
-        rated = site_writes.rated_entries(imported.look_up(known, ["user_id"]), scales)
+        users = key_set(imported.written(label), ["user_id"])
+        rated = site_writes.rated_entries(imported.look_up(users, ["user_id"]), scales)
         estimates = site_writes.latest_estimates(rated)
-        own_ratings = table.look_up(known, ["user_id"])
+        own_ratings = table.look_up(users, ["user_id"])
         table.upsert(site_writes.estimate_changes(estimates, own_ratings), label)
 
     def apply_entries(latest: DataFrame, label: str) -> None:
@@ -121,8 +124,8 @@ def stream_site_writes(
         concurrently(
             spark, lambda: post_log.append(posts, label), lambda: import_log.append(rated, label)
         )
-        touched = post_log.written(label).select(*RATING_KEY)
-        touched = touched.union(import_log.written(label).select(*RATING_KEY))
+        logged = (log.written(label).select(*RATING_KEY) for log in (post_log, import_log))
+        touched = key_set(union_all(logged), RATING_KEY)
         changes = site_writes.replayed_changes(
             site_writes.latest_posts(post_log.look_up(touched, RATING_KEY)),
             import_log.look_up(touched, RATING_KEY),
@@ -159,7 +162,7 @@ def stream_app_counts(
 ) -> DataFrame:
     """Keep each store game's exact owners and players current while the crawl is arriving."""
     work = Workspace(spark, data_dir, output_dir)
-    games = playtimes.game_listings(work.read("app_listings"))
+    games = playtimes.game_apps(work.read("app_listings"))
     with Streams(work, pace) as streams:
         counts = playtimes.running_audience(streams.read("playtimes"))
         table = work.table("app_counts", ["app_id"], _no_rows(counts))

@@ -1,6 +1,7 @@
 import csv
 import io
 import random
+import unicodedata
 from datetime import date, datetime
 
 import pytest
@@ -34,6 +35,17 @@ def test_folded_key_ignores_case_accents_and_trailing_spaces(check):
     check(text.folded_key, {"CAFÉ  ": "cafe", "Café": "cafe", " Straße!": " straße!"})
 
 
+def test_marks_are_dropped_from_every_character_that_decomposes(check):
+    def bare(word: str) -> str:
+        parts = unicodedata.normalize("NFD", word)
+        return "".join(part for part in parts if not unicodedata.category(part).startswith("M"))
+
+    composed = [c for c in map(chr, range(0x110000)) if not unicodedata.is_normalized("NFD", c)]
+    words = ["ø x".join(composed[start : start + 40]) for start in range(0, len(composed), 40)]
+    cases = {word: bare(word) for word in [*words, "", "\u0301\n"]}
+    check(text.without_marks, cases | {None: None})
+
+
 def test_title_key(check):
     cases = {
         "S.T.A.R.: Clear Sky": "star clear sky",

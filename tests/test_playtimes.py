@@ -1,4 +1,5 @@
 import random
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -61,6 +62,21 @@ def test_cut_points_are_exact(spark, minutes, any_group_limit):
     np.testing.assert_allclose(cuts, expected, rtol=1e-12)
 
 
+def test_cut_points_of_huge_and_close_playtimes_keep_every_digit(spark, any_group_limit):
+    chance = random.Random(6)
+    minutes = {
+        1: [2**63 - 1 - chance.randrange(999) for _ in range(203)],
+        2: [2**60 + chance.randrange(-40, 40) for _ in range(100)],
+        3: [7] * 50 + [8] * 3 + [2**62] * 14,
+    }
+    for app, *cuts in rows(operators.cut_points(played(spark, minutes))):
+        values = sorted(minutes.pop(app))
+        for fifths, cut in enumerate(cuts, 1):
+            low, rest = divmod(Fraction(fifths * (len(values) - 1), 5), 1)
+            assert cut == values[low] + rest * (values[low + 1] - values[low])
+    assert not minutes
+
+
 def test_sketched_cut_points_are_own_values_near_their_place(spark, minutes):
     for app, players, *cuts in rows(operators.sketched_cut_points(played(spark, minutes))):
         values = sorted(minutes[app])

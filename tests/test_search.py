@@ -3,7 +3,7 @@ import random
 
 import pytest
 
-from recolake.operators import relevance
+from recolake.operators import relevance, text_index
 from recolake.plans import search
 from tests.support import assert_as_defined, request, rows
 
@@ -59,6 +59,13 @@ def test_common_stems_lose_no_result(spark, tables, monkeypatch, job):
     assert_as_defined(job(spark, data), job.__name__, data)
 
 
+def test_a_stored_index_answers_without_the_games_texts(spark, tiny_dir, output, monkeypatch):
+    search.build_term_index(spark, tiny_dir, output)
+    monkeypatch.setattr(text_index, "text_fields", pytest.fail)
+    found = search.search_games(spark, tiny_dir, index_dir=output)
+    assert_as_defined(found, "search_games", tiny_dir)
+
+
 def test_prefixes_are_plain_text(spark, tables):
     long_name = "A Very Long Name Indeed"
     names = ["Foo One", "fOO_two", "Éfoo", f"{long_name} I", f"{long_name} II"]

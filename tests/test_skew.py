@@ -3,7 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from recolake.operators import popularity, ratings, serving
+from recolake.operators import playtimes, popularity, ratings, serving
+from recolake.operators.merge import present
+from recolake.operators.partitioning import key_set
+from recolake.sources.inputs import read_table
+from tests.support import rows
 
 AS_IF_HUGE = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -20,8 +24,9 @@ AS_IF_HUGE = {
         ratings.with_validity,
         lambda rated: ratings.with_min_ratings(rated, 2),
         lambda rated: serving.with_stats(rated, popularity.stats_by_game(rated)),
+        lambda rated: present(rated, key_set(rated, ["game_id"]), ["game_id"]),
     ],
-    ids=["validity", "minimum ratings", "statistics"],
+    ids=["validity", "minimum ratings", "statistics", "hot on both sides"],
 )
 def test_no_task_gets_a_hot_key_whole(spark, settings, operator):
     rated = spark.range(0, 90_000, numPartitions=8).selectExpr(
@@ -32,3 +37,10 @@ def test_no_task_gets_a_hot_key_whole(spark, settings, operator):
     with settings(AS_IF_HUGE):
         tasks = operator(rated).withColumn("task", F.spark_partition_id()).toPandas()["task"]
     assert len(tasks) == 90_000 and tasks.value_counts().max() < 15_000
+
+
+def test_a_much_listed_app_reaches_the_join_only_once(spark, settings, tables):
+    listed = [(1, "old", str(no), "game") for no in range(500)] + [(2, "old", None, "tool")]
+    listings = read_table(spark, tables(app_listings=listed), "app_listings")
+    with settings(AS_IF_HUGE):
+        assert rows(playtimes.game_apps(listings)) == [(1,)]

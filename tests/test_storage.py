@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from recolake.operators.ordering import numbered
 from recolake.plans.serving import age_rating_groups
-from recolake.session import SCALE_SETTINGS
+from recolake.session import SCALE_SETTINGS, broadcast_limit
 from recolake.sources import exports, scratch
 from recolake.sources import table as table_module
 from recolake.sources.folders import Folder
@@ -141,6 +141,12 @@ def test_retried_tasks_neither_lose_nor_double_rows(spark, folder):
     assert rows(stored) == [(3 * place, place) for place in range(300)]
 
 
+@pytest.mark.parametrize("text, size", [("-1", -1), ("77b", 77), ("2k", 2048), ("3MB", 3 << 20)])
+def test_the_broadcast_limit_is_read_in_any_unit(spark, settings, text, size):
+    with settings({"spark.sql.autoBroadcastJoinThreshold": text}):
+        assert broadcast_limit(spark) == size
+
+
 def test_a_job_leaves_chosen_settings_alone(spark, tables, settings):
     chosen, unset = list(SCALE_SETTINGS)[:2]
     with settings({chosen: "false"}):
