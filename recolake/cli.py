@@ -6,6 +6,7 @@ A job's options are its function's parameters; one that is a dataclass gives an
 import argparse
 import dataclasses
 import inspect
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from types import UnionType
@@ -41,6 +42,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run a job. One that writes nothing itself has its result saved as a table of its name."""
     given = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("recolake").setLevel(logging.INFO)
     spark = build_session(f"recolake {given.job.__name__}")
     arguments = _arguments(_parameters(given.job)[1:], given)
     result = given.job(spark, **arguments)

@@ -1,14 +1,13 @@
 """Helping Spark to share work out evenly."""
 
 from collections.abc import Sequence
-from itertools import accumulate
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recolake.session import broadcast_limit
-from recolake.sources.folders import Folder
+from recolake.sources.folders import InputFiles
+from recolake.sources.scratch import stage
 
 # With this much input for every core, a scan has enough row groups to split by itself.
 _BYTES_PER_CORE = 32 << 20
@@ -22,7 +21,8 @@ def spread(rows: DataFrame) -> DataFrame:
     if rows.isStreaming:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    narrow = 0 < len(rows.inputFiles()) < cores and _files_fit(rows, cores * _BYTES_PER_CORE)
+    files = InputFiles(rows)
+    narrow = 0 < len(files) < cores and files.fit(cores * _BYTES_PER_CORE)
     return rows.repartition(cores) if narrow else rows
 
 
@@ -33,19 +33,21 @@ def join_summary(
 
     Spark splits a hot key only if both sides of the join come straight from a shuffle, so the
     small aggregate is first dealt out anew. A hash deals it, which a retried task repeats exactly.
+    Large rows are shuffled either way; to spare them that, ``stage`` the aggregate instead.
     """
     return rows.join(_dealt(summary, keys), list(keys), how)
 
 
-def key_set(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def key_set(rows: DataFrame, keys: Sequence[str], staged: bool = True) -> DataFrame:
     """The rows' keys, of which one may be hot, ready for the right side of a semi or anti join.
 
-    Spark cannot split that side, so its repeats are merged first unless its files are small.
+    Spark cannot split that side, so its repeats are merged first unless its files are small. If
+    they are then ``staged`` and prove few, the left side is not shuffled at all.
     """
-    wanted = rows.select(*keys)
-    if rows.inputFiles() and _files_fit(rows, broadcast_limit(rows.sparkSession)):
+    wanted, files = rows.select(*keys), InputFiles(rows)
+    if len(files) and files.fit(broadcast_limit(rows.sparkSession)):
         return wanted
-    return _dealt(wanted.distinct(), keys)
+    return stage(wanted.distinct()) if staged else _dealt(wanted.distinct(), keys)
 
 
 def join_exploded(rows: DataFrame, staged: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -54,15 +56,9 @@ def join_exploded(rows: DataFrame, staged: DataFrame, keys: Sequence[str]) -> Da
     Spark takes such rows to be as few as they were, and might broadcast them. So the choice is
     made here: the table is broadcast if its measured size allows, and is otherwise sort-merged.
     """
-    small = _files_fit(staged, broadcast_limit(rows.sparkSession))
+    small = InputFiles(staged).fit(broadcast_limit(rows.sparkSession))
     return rows.join(staged.hint("broadcast" if small else "merge"), list(keys))
 
 
 def _dealt(summary: DataFrame, keys: Sequence[str]) -> DataFrame:
     return summary.repartition(F.xxhash64(*keys))
-
-
-def _files_fit(scan: DataFrame, limit: int) -> bool:
-    """Whether the files behind a scan hold at most ``limit`` bytes together."""
-    sizes = (Folder(scan.sparkSession, unquote(path)).size() for path in scan.inputFiles())
-    return all(total <= limit for total in accumulate(sizes))

@@ -39,7 +39,7 @@ def rating_scales(cuts: DataFrame, links: DataFrame, inclusive: bool = False) ->
     """
     least = "ceil({})" if inclusive else "floor({}) + 1"
     steps = (f"try_cast({least.format(name)} AS bigint) AS {name}" for name in CUT_POINTS)
-    linked = cuts.dropna(subset=list(CUT_POINTS)).join(links, "app_id")
+    linked = join_summary(links, cuts.dropna(subset=list(CUT_POINTS)), ["app_id"])
     return linked.selectExpr("app_id", "game_id", *steps)
 
 

@@ -109,8 +109,8 @@ def search_games(spark: SparkSession, data_dir: str, *, index_dir: str | None =
     """
     ratings = read_table(spark, data_dir, "ratings")
     shown = serving.with_stats(read_game_facets(spark, data_dir), stats_by_game(ratings))
-    results = serving.with_own_rating(_search_results(spark, data_dir, index_dir, shown), ratings)
-    return results.select(
+    own = serving.of_requesters(ratings, _searches(spark, data_dir))
+    return serving.with_own_rating(_search_results(spark, data_dir, index_dir, shown), own).select(
         "request_id", "place", "game_id", "score", *STATS, "own_rating", "estimated"
     )
 

@@ -1,19 +1,23 @@
 """Where a job reads and writes, and how it picks up after a stop."""
 
 import hashlib
+import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import count, groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recolake.operators.merge import absent
 from recolake.sources.exports import export_delimited
-from recolake.sources.folders import Folder
+from recolake.sources.folders import Folder, InputFiles
 from recolake.sources.inputs import locate_table, read_table
 from recolake.sources.scratch import fresh_folder
 from recolake.sources.table import Table
 
+_LOG = logging.getLogger(__name__)
+
 # A long write records its progress once per terabyte of input. Every slice scans the input's
 # keys again, so there are never many.
 BYTES_PER_SLICE = 1 << 40
@@ -67,21 +71,20 @@ class Workspace:
         return self.table(name, keys, self.read(name))
 
     def build_once(self, name: str, label: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """Fill an output table with what ``build`` returns, unless it has this label already."""
+        """Fill an output table with what ``build`` returns, unless that is its latest label."""
         table = self.table(name)
-        return table.written(label) if table.has(label) else table.replace(build(), label)
+        label = _attempt(table, label)
+        return table.written(label) if _is_done(table, label) else table.replace(build(), label)
 
     def fingerprint(self, inputs: Sequence[str], *settings: object) -> str:
         """A label for work on these input tables, which changes when they or the settings do."""
-        tables = (locate_table(self.spark, self.data_dir, name) for name in inputs)
-        state = [(table.path, table.size(), table.modified_at()) for table in tables]
+        state = [(self._size(name), InputFiles(self.read(name)).state()) for name in inputs]
         return hashlib.sha256(repr((state, settings)).encode()).hexdigest()[:16]
 
     def slice_count(self, inputs: Sequence[str], wanted: int | None = None) -> int:
         """In how many slices to work through these inputs, unless a number is ``wanted``."""
         if wanted is None:
-            size = sum(locate_table(self.spark, self.data_dir, name).size() for name in inputs)
-            return min(size // BYTES_PER_SLICE + 1, MAX_SLICES)
+            return min(sum(map(self._size, inputs)) // BYTES_PER_SLICE + 1, MAX_SLICES)
         if wanted < 1:
             raise ValueError("at least one slice is needed")
         return wanted
@@ -90,8 +93,11 @@ class Workspace:
         self, key: str, inputs: Sequence[str], wanted: int | None, *settings: object
     ) -> list[Slice]:
         """The slices of a restartable write, labelled by its inputs and settings."""
-        count, work = self.slice_count(inputs, wanted), self.fingerprint(inputs, *settings)
-        return [Slice(key, index, count, work) for index in range(count)]
+        parts, work = self.slice_count(inputs, wanted), self.fingerprint(inputs, *settings)
+        return [Slice(key, index, parts, work) for index in range(parts)]
+
+    def _size(self, name: str) -> int:
+        return locate_table(self.spark, self.data_dir, name).size()
 
 
 def upsert_in_slices(
@@ -99,8 +105,9 @@ def upsert_in_slices(
 ) -> DataFrame:
     """Upsert the slices that the table doesn't have yet, and return the table."""
     for part in slices:
-        if not table.has(part.label):
-            table.upsert(rows_of(part), part.label)
+        label = replace(part, work=_attempt(table, part.work)).label
+        if not _is_done(table, label):
+            table.upsert(rows_of(part), label)
     return table.read()
 
 
@@ -112,10 +119,24 @@ def load_in_slices(
     The inserted rows also go to ``dump`` as comma-separated files, for bulk loaders.
     """
     for part in slices:
-        if not table.has(part.label):
+        if not _is_done(table, part.label):
             rows = rows_of(part)
             if table.exists():
                 rows = absent(rows, part.of(table.read()), table.keys)
             table.append(rows, part.label)
         export_delimited(table.written(part.label), dump, ",", label=part.label)
     return table.read()
+
+
+def _attempt(table: Table, work: str) -> str:
+    """The name under which to record ``work``: a new one if other work has overwritten it since."""
+    names = (label.partition("-")[0] for label in table.versions.labels())
+    overwritten = [name for name, _ in groupby(names)][:-1]
+    attempts = (f"{work}.{number}" for number in count(1))
+    return next(name for name in attempts if name not in overwritten)
+
+
+def _is_done(table: Table, label: str) -> bool:
+    if done := table.has(label):
+        _LOG.info("skipping %s of %s, which is finished", label, table.versions.folder.path)
+    return done

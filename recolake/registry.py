@@ -2,6 +2,7 @@
 
 import functools
 import importlib
+import logging
 import pkgutil
 from collections.abc import Callable
 from typing import TypeVar
@@ -13,6 +14,8 @@ from recolake.session import fill_in_settings
 
 Job = TypeVar("Job", bound=Callable[..., DataFrame])
 
+_LOG = logging.getLogger(__name__)
+
 _JOBS: dict[str, Callable[..., DataFrame]] = {}
 
 
@@ -22,6 +25,7 @@ def job(function: Job) -> Job:
     @functools.wraps(function)
     def run(spark: SparkSession, *arguments: object, **options: object) -> DataFrame:
         fill_in_settings(spark)
+        _LOG.info("starting %s", function.__name__)
         return function(spark, *arguments, **options)
 
     _JOBS[function.__name__] = run

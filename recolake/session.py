@@ -28,6 +28,8 @@ START_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One micro-batch generates more classes than Spark keeps by default for the next to reuse.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -1,5 +1,6 @@
 """Text exports: delimited files, JSON lines, and many named folders written in one pass."""
 
+import logging
 import re
 import uuid
 from collections.abc import Callable
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from recolake.sources.folders import Folder
 from recolake.sources.versions import ADDED, FULL, Versions
 
+_LOG = logging.getLogger(__name__)
+
 # What cannot stand in a folder's name, or would make Spark take it for a pattern or as hidden.
 _RESERVED = re.compile(r"[%/:\\*?\[\]{}]|^[_.]")
 
@@ -75,6 +78,7 @@ def write_folders(
         name = unquote(entry.removeprefix("folder="))
         (hidden / entry).move_to(destination(name) if destination else root / folder_name(name))
         written.append(name)
+    _LOG.info("wrote %d folders under %s", len(written), root.path)
     return written
 
 

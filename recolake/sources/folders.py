@@ -1,11 +1,14 @@
-"""Folders on whichever file system the cluster uses."""
+"""Folders and files on whichever file system the cluster uses."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import accumulate, islice
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -74,3 +77,25 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+
+class InputFiles:
+    """The files that a frame reads. There may be millions, so their names stay in the JVM."""
+
+    def __init__(self, rows: DataFrame):
+        self.spark = rows.sparkSession
+        self._names = rows._jdf.inputFiles()
+
+    def __len__(self) -> int:
+        return len(self._names)
+
+    def __iter__(self) -> Iterator[Folder]:
+        return (Folder(self.spark, unquote(name)) for name in self._names)
+
+    def fit(self, limit: int) -> bool:
+        """Whether they hold at most ``limit`` bytes together. Stops looking once they don't."""
+        return all(total <= limit for total in accumulate(file.size() for file in self))
+
+    def state(self) -> tuple[int, list[tuple[str, int]]]:
+        """Their number, and the names and times of a few, which show if they are written anew."""
+        return len(self), sorted((file.path, file.modified_at()) for file in islice(self, 32))

@@ -5,12 +5,15 @@ a marker, which readers ignore. A version may carry a label, and a label is writ
 that is how a restarted job or a replayed batch knows what is already done.
 """
 
+import logging
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from recolake.sources.folders import Folder
 
+_LOG = logging.getLogger(__name__)
+
 # What a version holds: everything, rows with new keys, or rows that replace those of their key.
 FULL, ADDED, CHANGED = "full", "added", "changed"
 MARKER = "_FINISHED"
@@ -56,6 +59,11 @@ class Versions:
                     break
         return live[::-1]
 
+    def labels(self) -> list[str]:
+        """The labels of all finished versions, oldest first."""
+        named = (version for version in self._started() if version.label)
+        return [version.label for version in named if (version.folder / MARKER).exists()]
+
     def labelled(self, label: str | None) -> Version | None:
         """The finished version with this label, if there is one."""
         if label is None:
@@ -72,9 +80,11 @@ class Versions:
     ) -> Version:
         """Have ``write`` fill the next version folder, unless ``label`` is finished already."""
         if finished := self.labelled(label):
+            _LOG.info("keeping %s, which is finished", finished.folder.path)
             return finished
         number = max((version.number for version in self._started()), default=0) + 1
         folder = self.folder / "-".join(filter(None, [f"v{number:06d}", kind, label]))
         write(folder)
         folder.write_note(MARKER, note)
+        _LOG.info("wrote %s", folder.path)
         return Version(number, kind, label, folder)

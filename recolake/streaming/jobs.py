@@ -3,7 +3,8 @@
 They run the batch operators on a stream. An aggregation keeps its state in Spark's state store and
 emits only the keys that a batch changed, which are upserted. There is no watermark, since a row
 counts however late it is. Joins on keys that may be hot are left to the batch writers, where Spark
-can split them; within a stateful stream it cannot.
+can split them; within a stateful stream it cannot. The writers stage nothing, since staged tables
+last as long as the application.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,7 +59,7 @@ def stream_game_stats(
 
     def apply_posts(latest: DataFrame, label: str) -> None:
         changes = present(latest, games, ["game_id"]).select(stored.columns)
-        before = stats.look_up(key_set(latest, stats.keys))
+        before = stats.look_up(key_set(latest, stats.keys, staged=False))
         updated = popularity.stats_after(before, counted.look_up(latest), changes)
         # Statistics go first, so that a replay never compares the batch with itself.
         stats.upsert(updated, label)
@@ -85,7 +86,7 @@ def stream_library_imports(
     def rate(known: DataFrame, label: str) -> None:
         # A game's rating depends on all its apps, some of which may have come in earlier batches.
         imported.upsert(known, label)
-        users = key_set(imported.written(label), ["user_id"])
+        users = key_set(imported.written(label), ["user_id"], staged=False)
         rated = site_writes.rated_entries(imported.look_up(users, ["user_id"]), scales)
         estimates = site_writes.latest_estimates(rated)
         own_ratings = table.look_up(users, ["user_id"])
@@ -125,7 +126,7 @@ def stream_site_writes(
             spark, lambda: post_log.append(posts, label), lambda: import_log.append(rated, label)
         )
         logged = (log.written(label).select(*RATING_KEY) for log in (post_log, import_log))
-        touched = key_set(union_all(logged), RATING_KEY)
+        touched = key_set(union_all(logged), RATING_KEY, staged=False)
         changes = site_writes.replayed_changes(
             site_writes.latest_posts(post_log.look_up(touched, RATING_KEY)),
             import_log.look_up(touched, RATING_KEY),

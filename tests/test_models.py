@@ -2,7 +2,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from recolake.operators import als
+from recolake.operators import als, least_squares
 from recolake.operators.als import AlsSettings
 from recolake.plans import models
 from recolake.sources.folders import Folder
@@ -86,6 +86,30 @@ def test_a_refit_equals_plain_alternation(spark, tables, planted, any_group_limi
     ]
 
 
+def test_a_refit_survives_the_loss_of_its_cached_blocks(spark, planted, monkeypatch):
+    cached, real_stage, lost = spark.sparkContext._jsc.getPersistentRDDs, least_squares.stage, []
+    cached_before = set(cached())
+
+    def loses_blocks(vectors):
+        for key in set(cached()) - cached_before:
+            lost.append(key)
+            spark.sparkContext._jsc.env().blockManager().master().removeRdd(key, True)
+        return real_stage(vectors)
+
+    monkeypatch.setattr(least_squares, "stage", loses_blocks)
+    start = {game: [1.0, number / 8] for number, game in enumerate(IDS[:30])}
+    model = als.refit(
+        frame(spark, "ratings", records(planted)),
+        frame(spark, "game_id bigint, features array<float>", start.items()),
+        AlsSettings(iterations=1, blocks=3),
+    )
+    assert lost and set(cached()) <= cached_before
+    games = solved(planted, "game_id", "user_id", solved(planted, "user_id", "game_id", start))
+    assert {game: list(values) for game, values in vectors(model, "game").items()} == {
+        game: pytest.approx(list(values)) for game, values in games.items()
+    }
+
+
 def test_a_tag_is_not_the_user_of_the_same_id(spark, tables, output):
     data = tables(
         ratings=[(1, 10, 5), (1, 11, 4), (2, 12, 3)],

@@ -86,7 +86,7 @@ def test_sketched_cut_points_are_own_values_near_their_place(spark, minutes):
             assert min(abs(place - share * players) for place in places) <= 0.01 * players + 1
 
 
-def test_a_stopped_load_resumes(spark, tiny_dir, output, monkeypatch):
+def test_a_stopped_load_resumes(spark, tiny_dir, output, monkeypatch, caplog):
     real, calls = operators.owned_games, []
 
     def stops_once(*tables):
@@ -106,5 +106,8 @@ def test_a_stopped_load_resumes(spark, tiny_dir, output, monkeypatch):
     assert sorted(dumped) == rows(loaded)
 
     finished = file_states(output)
-    playtimes.load_playtimes(spark, tiny_dir, output, slices=3)
+    caplog.clear()
+    with caplog.at_level("INFO", "recolake"):
+        playtimes.load_playtimes(spark, tiny_dir, output, slices=3)
     assert file_states(output) == finished
+    assert sum(message.startswith("skipping") for message in caplog.messages) == 3

@@ -44,3 +44,15 @@ def test_a_much_listed_app_reaches_the_join_only_once(spark, settings, tables):
     listings = read_table(spark, tables(app_listings=listed), "app_listings")
     with settings(AS_IF_HUGE):
         assert rows(playtimes.game_apps(listings)) == [(1,)]
+
+
+def test_the_dump_is_not_shuffled_by_app_for_a_few_games_in_many_listings(
+    spark, settings, tables, capsys
+):
+    listed = [(no % 3, "old", f"Title {no}", "game") for no in range(20_000)]
+    data = tables(app_listings=listed, playtimes=[(no, no % 5, no) for no in range(20_000)])
+    dump, listings = (read_table(spark, data, name) for name in ("playtimes", "app_listings"))
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        playtimes.owned_games(dump, listings).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and plan.count("Exchange hashpartitioning") == 1
