@@ -1,60 +1,40 @@
 """Connected components, and the clusters of apps and games that links chain together."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recolake.operators.partitioning import join_summary
-from recolake.session import max_group_rows, ship_with_tasks
-from recolake.sources.scratch import stage
-
-
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Label a small graph by hooking trees onto each other and flattening them."""
-    if not (batches := list(batches)):
-        return
-    edges = pa.Table.from_batches(batches)
-    nodes, ends = np.unique([edges["a"].to_numpy(), edges["b"].to_numpy()], return_inverse=True)
-    root = np.arange(len(nodes))
-    while (root[ends[0]] != root[ends[1]]).any():
-        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-        while (root != root[root]).any():
-            root = root[root]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
+from recolake.sources.scratch import scratch_tables, stage
 
 
 def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
     """Give every ``node`` that an edge ``(a, b)`` ties to another the ``component`` it is in.
 
-    While the graph is too large for one task, each node merges into the neighbour, or itself,
-    with the lowest hash. That shrinks any graph by a constant share, so even a long chain takes
-    only logarithmically many steps (Łącki, Mirrokni and Włodarczyk, "Connected components at
+    Until no edge is left, each node merges into the node with the lowest hash within two hops.
+    That shrinks any graph by a constant share, so even a long chain takes only logarithmically
+    many steps, and a star takes one (Łącki, Mirrokni and Włodarczyk, "Connected components at
     scale via local contractions", 2018). A hub is no burden, since taking a minimum needs no
     list of neighbours.
     """
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    edges = stage(ordered.where(F.col("a") != F.col("b")).distinct())
-    if edges.count() <= max_group_rows(edges.sparkSession):
-        return edges.coalesce(1).mapInArrow(_label_remainder, "node bigint, component bigint")
-
-    ends = F.explode(F.array("a", "b"))
-    leaders = stage(
-        edges.withColumn("node", ends)
-        .withColumn("neighbour", ends)
-        .groupBy("node")
-        .agg(F.min_by("neighbour", F.xxhash64(F.lit(seed), "neighbour")).alias("leader"))
-    )
-    contracted = (
-        edges.join(leaders.toDF("a", "leader_a"), "a")
-        .join(leaders.toDF("b", "leader_b"), "b")
-        .select(F.col("leader_a").alias("a"), F.col("leader_b").alias("b"))
-    )
-    merged = connected_components(contracted, seed + 1).withColumnRenamed("node", "leader")
-    component = F.coalesce("component", "leader").alias("component")
-    return stage(leaders.join(merged, "leader", "left").select("node", component))
+    with scratch_tables(edges.sparkSession) as table:
+        edges = table(ordered.where(F.col("a") != F.col("b")).distinct())
+        if edges.isEmpty():
+            return edges.limit(0).toDF("node", "component")
+
+        ends = F.explode(F.array("a", "b"))
+        near = edges.withColumn("node", ends).withColumn("neighbour", ends)
+        lowest = F.min_by("leader", F.xxhash64(F.lit(seed), "leader")).alias("leader")
+        one_hop = near.withColumn("leader", F.col("node")).groupBy("neighbour").agg(lowest)
+        leaders = table(join_summary(near, one_hop, ["neighbour"]).groupBy("node").agg(lowest))
+        contracted = (
+            edges.join(leaders.toDF("a", "leader_a"), "a")
+            .join(leaders.toDF("b", "leader_b"), "b")
+            .select(F.col("leader_a").alias("a"), F.col("leader_b").alias("b"))
+        )
+        merged = connected_components(contracted, seed + 1).withColumnRenamed("node", "leader")
+        component = F.coalesce("component", "leader").alias("component")
+        return stage(leaders.join(merged, "leader", "left").select("node", component))
 
 
 def cluster_links(links: DataFrame) -> DataFrame:
@@ -75,6 +55,3 @@ def cluster_links(links: DataFrame) -> DataFrame:
     return join_summary(labelled, clusters, ["component"]).select(
         "app_id", "game_id", "cluster_id", "app_count", "game_count"
     )
-
-
-ship_with_tasks(__name__)

@@ -15,6 +15,8 @@ MAX_GROUP_ROWS = "spark.recolake.maxGroupRows"
 SCALE_SETTINGS = {
     # Split a hot join key even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows may hold long texts, and a Python worker needs several times a batch's size.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # The streams drop no late row, so their state outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

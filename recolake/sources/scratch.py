@@ -1,9 +1,8 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
-import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,18 +12,21 @@ from recolake.sources.folders import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_DROP_FINISHED_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that the session names for checkpoints, which every executor can reach.
 
-    Only a single-machine session may leave it unset, and is then given a temporary one.
+    Only a single-machine session may leave it unset. It is then given the working folder that
+    its Hadoop settings name on the default file system.
     """
     context = spark.sparkContext
     path = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not path:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        path = tempfile.mkdtemp(prefix="recolake-")
+        path = spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir")
     if not context.getCheckpointDir():
         context.setCheckpointDir(path)
     return Folder(spark, path)
@@ -77,3 +79,17 @@ def briefly_staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
         yield spark.read.schema(rows.schema).parquet(folder.path)
     finally:
         folder.remove()
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that stages rows until the block ends, for the steps of a long operator.
+
+    Each step's shuffle files go as soon as its table is written, since nothing reads them again.
+    So the operator needs the disk of its largest step, and not of all its steps together.
+    """
+    with ExitStack() as cleanup:
+        if spark.conf.get(_DROP_FINISHED_SHUFFLES, None) is None:
+            spark.conf.set(_DROP_FINISHED_SHUFFLES, "true")
+            cleanup.callback(spark.conf.unset, _DROP_FINISHED_SHUFFLES)
+        yield lambda rows: cleanup.enter_context(briefly_staged(spark, rows))
