@@ -19,7 +19,7 @@ def _document() -> Column:
     # Structs compare null fields as equal, so documents without an id join like any other.
     return F.struct(
         F.col("doc_id").cast("bigint").alias("doc_id"),
-        F.xxhash64(whole_text()).alias("text_hash"),
+        F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("text_hash"),
     ).alias("doc")
 
 
@@ -42,15 +42,14 @@ def annotate(
     if distinct:
         rows = rows.dropDuplicates(["doc"])
     text = travelling[[name.lower() for name in docs.columns].index("text")]
-    untouched = [
-        F.col(alias).alias(name)
-        for alias, name in zip(travelling, docs.columns)
-        if name.lower() not in results
-    ]
+    kept = {
+        alias: name for alias, name in zip(travelling, docs.columns) if name.lower() not in results
+    }
     return (
         rows.join(findings, "doc", "left")
         .withColumn("text", whole_text(text))
-        .select(*untouched, *(value.alias(name) for name, value in results.items()))
+        .select(*kept, *results.values())
+        .toDF(*kept.values(), *results)
     )
 
 
