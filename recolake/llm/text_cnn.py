@@ -25,10 +25,10 @@ class NetworkSettings:
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
-    steps: int = 600
+    steps: int = 1000
     batch_size: int = 32
     learning_rate: float = 0.01
-    embedding_rate: float = 0.3
+    embedding_rate: float = 0.05
     seed: int = 0
 
 
@@ -56,12 +56,12 @@ class TextCnn:
     def windows(self, slots: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The embedded words from each position on, and each text's number of positions.
 
-        Blanks follow every text, so that no window sees two texts and an empty text has one.
+        Blanks precede every text, so that no window sees two texts and an empty text has one.
         """
         spans, dimensions = lengths + self.width, self.embeddings.shape[1]
         rows = np.zeros((spans.sum() + self.width - 1, dimensions), np.float32)
         own, stem = (self.embeddings.take(column, axis=0) for column in slots.T)
-        rows[ranges(starts_of(spans), lengths)] = own + stem
+        rows[ranges(starts_of(spans) + self.width, lengths)] = own + stem
         windows = sliding_window_view(rows.ravel(), self.width * dimensions)[::dimensions]
         return np.ascontiguousarray(windows), spans
 
@@ -92,14 +92,18 @@ def _log_count_ratios(texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray
     return marked - clean
 
 
-def _untrained(start: np.ndarray, settings: NetworkSettings, random: np.random.Generator) -> TextCnn:
+def _untrained(
+    start: np.ndarray, settings: NetworkSettings, random: np.random.Generator
+) -> TextCnn:
     embeddings = np.zeros((SLOTS, settings.dimensions), np.float32)
     embeddings[:, 0] = start
     widths = np.repeat(settings.widths, settings.filters_per_width)
     used = np.arange(widths.max() * settings.dimensions) < widths[:, None] * settings.dimensions
     filters = (random.normal(0, 0.1, used.shape) * used).astype(np.float32)
     filters[:, :: settings.dimensions] = np.abs(filters[:, :: settings.dimensions])
-    return TextCnn(embeddings, filters, np.zeros(len(widths)), np.full(len(widths), 0.1), np.zeros(1))
+    return TextCnn(
+        embeddings, filters, np.zeros(len(widths)), np.full(len(widths), 0.1), np.zeros(1)
+    )
 
 
 def gradients(
@@ -118,9 +122,9 @@ def gradients(
     of_filters = np.einsum("tf,tfw->fw", of_peaks, windows[strongest]) * (network.filters != 0)
     dense = [of_filters, of_peaks.sum(axis=0), errors @ features, errors.sum(keepdims=True)]
 
-    places = within[:, :, None] + np.arange(network.width)
+    places = within[:, :, None] + np.arange(-network.width, 0)
     of_words = (of_peaks[:, :, None] * network.filters).reshape(*places.shape, -1)
-    is_word = places < lengths[:, None, None]
+    is_word = (places >= 0) & (places < lengths[:, None, None])
     words = (places + starts_of(lengths)[:, None, None])[is_word]
     return dense, slots[words].ravel(), np.repeat(of_words[is_word], 2, axis=0)
 

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recolake.llm.corpus import annotate, keyed, whole_text
@@ -56,10 +56,10 @@ def _draw_sample(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings)
         .where(F.pmod("draw", F.lit(settings.calibrate_one_in)) != 0)
         .orderBy("draw")
         .limit(settings.max_train_docs)
+        .toArrow()
     )
-    so_far = F.sum("size").over(Window.orderBy("draw"))
-    fitting = drawn.withColumn("size", so_far).where(F.col("size") <= settings.max_train_bytes)
-    return fitting.select("doc", "toxic")
+    fitting = drawn.filter(np.cumsum(drawn["size"].to_numpy()) <= settings.max_train_bytes)
+    return docs.sparkSession.createDataFrame(fitting.select(["doc", "toxic"]))
 
 
 def _family(slots: np.ndarray) -> int:
@@ -79,11 +79,13 @@ def _fit(docs: DataFrame, sample: DataFrame, settings: NetworkSettings) -> TextC
         keyed(docs)
         .join(F.broadcast(sample), "doc")
         .dropDuplicates(["doc"])
-        .select("doc.text_hash", "toxic", text_udf(pack, "binary")("text"))
+        .select("doc.text_hash", "toxic", text_udf(pack, "binary")("text").alias("slots"))
+        .toArrow()
+        .sort_by("text_hash")
     )
     families = {}
-    for _, label, packed in sorted(rows.toLocalIterator(prefetchPartitions=True)):
-        slots = np.frombuffer(packed, np.int32).reshape(-1, 2)
+    for label, packed in zip(rows["toxic"].to_pylist(), rows["slots"]):
+        slots = np.frombuffer(packed.as_buffer(), np.int32).reshape(-1, 2)
         families.setdefault((_family(slots), label), slots)
     return train([*families.values()], np.array([label for _, label in families], int), settings)
 
@@ -92,7 +94,9 @@ def score_toxicity(docs: DataFrame, network: TextCnn) -> DataFrame:
     """Add each whole text's ``score`` from 0 to 1, which depends on nothing but the text."""
     fill_in_settings(docs.sparkSession)
     weights = docs.sparkSession.sparkContext.broadcast(vars(network))
-    score = text_udf(lambda texts: pa.array(TextCnn(**weights.value).score(texts)), "double", 1 << 17)
+    score = text_udf(
+        lambda texts: pa.array(TextCnn(**weights.value).score(texts)), "double", 1 << 17
+    )
     return docs.withColumn("score", score(whole_text()))
 
 
@@ -127,12 +131,15 @@ def judge_toxicity(
 
     Adds ``score``, the ``threshold`` of the row's ``lang``, and ``rejected``: the score reaches the
     threshold. A null language is one of its own, and labels other than 0 and 1 are ignored.
-    Without examples of both labels, every score is 0.5.
+    Without examples of both labels, every score is 0.5. A document that is repeated under several
+    languages gets the lowest of their thresholds.
     """
     with scratch_tables(docs.sparkSession) as table:
-        sample = table(_draw_sample(docs, labels, settings))
+        sample = _draw_sample(docs, labels, settings)
         network = _fit(docs, sample, settings.network)
-        scores = table(score_toxicity(keyed(docs, F.struct("lang").alias("lang")), network).drop("text"))
+        # Within a struct, a null language joins like any other.
+        texts = keyed(docs, F.struct("lang").alias("lang"))
+        scores = table(score_toxicity(texts, network).drop("text"))
         unseen = _labelled(scores.join(F.broadcast(sample), "doc", "left_anti"), labels)
         thresholds = table(calibrate_thresholds(unseen, settings))
         threshold = F.coalesce("threshold", F.lit(settings.default_threshold))
