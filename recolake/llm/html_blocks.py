@@ -2,37 +2,51 @@
 
 import re
 from collections import Counter
-from html.parser import HTMLParser
+from html import unescape
+from itertools import count
 from typing import NamedTuple
 
 # HTML's elements by their part in a page. All others are inline.
 VOID = {*"area base br col embed hr img input link meta param source track wbr".split()}
 PROSE = {
-    *"p h1 h2 h3 h4 h5 h6 hgroup ul ol li dl dt dd blockquote pre address figure figcaption".split(),
-    *"table caption thead tbody tfoot tr th td details summary".split(),
+    *"p h1 h2 h3 h4 h5 h6 hgroup ul ol li dl dt dd blockquote pre address".split(),
+    *"figure figcaption table caption thead tbody tfoot tr th details summary".split(),
+}
+CONTAINERS = {
+    *"main article section div center td".split(),
+    *"form header footer nav aside dialog menu".split(),
 }
-CONTAINERS = {*"main article section div center header footer nav aside form dialog menu".split()}
 UNSEEN = {
-    *"title script style noscript template svg canvas iframe object audio video".split(),
-    *"button label select textarea".split(),
+    *"noscript template svg canvas iframe object audio video".split(),
+    *"button label select".split(),
 }
-FURNITURE = {*"header footer nav aside form dialog menu".split()}
-_DIVISIONS = {"section", "header"}
 
-# Words in a class, id or role that mark what surrounds an article, and the article itself.
+# Words in a tag, class, id or role that mark what surrounds an article, and the article itself.
 FURNITURE_WORDS = {
     *"nav navbar navigation menu breadcrumb breadcrumbs pager pagination search".split(),
-    *"header masthead banner footer contentinfo sidebar complementary widget related".split(),
-    *"notice cookie cookies consent alert modal popup newsletter subscribe share social".split(),
-    *"ad ads advert adverts advertisement promo sponsor sponsored".split(),
+    *"header masthead banner footer contentinfo aside sidebar complementary widget related".split(),
+    *"notice cookie cookies consent alert dialog modal popup newsletter subscribe".split(),
+    *"ad ads advert adverts advertisement promo sponsor sponsored share social".split(),
     *"comment comments reply replies discussion".split(),
 }
 ARTICLE_WORDS = {*"article main content entry post story".split()}
+# A name with one of these, such as has-sidebar, describes a page and marks nothing.
+QUALIFYING_WORDS = {*"has with no without layout category tag".split()}
 
 # The open elements that a start tag closes, since their end tags may be left out.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"td", "th", "tr"}}
 _CLOSES |= {"td": {"td", "th"}, "th": {"td", "th"}}
 
+# Every alternative also ends with the page, so broken markup is read in linear time.
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)
+    | <(?P<raw>script|style|textarea|title)(?=[\s>]).*?(?:</(?P=raw)\s*>|\Z)
+    | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<rest>(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?
+    | <[!?/][^>]*+>?""",
+    re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{20,};?")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -40,19 +54,19 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 class Place(NamedTuple):
     """Where an element stands in its page.
 
-    ``path`` numbers the chain of block tags and their classes from the root. ``region`` is the path
-    of the nearest container, ``outer`` that of the container around it, and ``container`` numbers
-    that very element. ``furniture`` counts the enclosing elements that are marked as no part of an
-    article, and ``article`` says how strongly any is marked as one.
+    ``path`` numbers the chain of block tags and their classes from the root. ``container`` numbers
+    the nearest element that groups blocks, which may be ``named``, and ``outer`` the one around it.
+    ``article`` is 1 within something named like an article, and 2 within an ``<article>``.
     """
 
     tag: str = ""
     path: int = 0
-    region: int = 0
-    outer: int = -1
     container: int = 0
-    furniture: int = 0
+    outer: int = 0
+    named: bool = False
     article: int = 0
+    furniture: bool = False
+    in_form: bool = False
     headline: bool = False
     link: bool = False
     unseen: bool = False
@@ -66,28 +80,27 @@ class Block(NamedTuple):
     place: Place
 
 
-class _BlockCutter(HTMLParser):
+class _BlockCutter:
     def __init__(self) -> None:
-        super().__init__()
         self.blocks: list[Block] = []
         self._open, self._open_tags = [Place()], Counter()
         self._paths: dict[tuple, int] = {}
-        self._containers = 0
+        self._containers = count(1)
         self._pieces: list[str] = []
         self._link_chars = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def open(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in VOID:
             self._pieces += [" "] * (tag in ("br", "hr"))
         elif tag not in ("html", "head", "body"):
             if tag in PROSE or tag in CONTAINERS:
-                self.handle_endtag("p")
+                self.close("p")
                 while (enclosing := self._open[-1].tag) in _CLOSES.get(tag, ()):
-                    self.handle_endtag(enclosing)
-            self._open.append(self._place(tag, dict(attrs)))
+                    self.close(enclosing)
+            self._open.append(self._place(tag, attributes))
             self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def close(self, tag: str) -> None:
         if tag in PROSE or tag in CONTAINERS:
             self.end_block()
         while self._open_tags[tag]:
@@ -98,9 +111,9 @@ class _BlockCutter(HTMLParser):
             if closed == tag:
                 break
 
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].unseen:
-            self._pieces.append(data)
+    def add_text(self, data: str) -> None:
+        if data and not self._open[-1].unseen:
+            self._pieces.append(data := unescape(data))
             self._link_chars += len(data.strip()) * self._open[-1].link
 
     def end_block(self) -> None:
@@ -108,33 +121,55 @@ class _BlockCutter(HTMLParser):
             self.blocks.append(Block(text, min(self._link_chars, len(text)), self._open[-1]))
         self._pieces, self._link_chars = [], 0
 
-    def _place(self, tag: str, attributes: dict[str, str | None]) -> Place:
-        _, path, region, outer, container, furniture, article, headline, link, unseen = self._open[-1]
-        names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
-        words = frozenset(map(str.lower, _NAME_WORDS.findall(names)))
-        marks = (words & FURNITURE_WORDS) | ({tag} & FURNITURE)
-        # The header of an article holds its headline.
-        marked = bool(marks - {"header"} if article > 1 or words & ARTICLE_WORDS else marks)
-        hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
-        unseen = bool(unseen or hidden or tag in UNSEEN)
-        if tag in PROSE or tag in CONTAINERS:
-            path = self._paths.setdefault((path, tag, words), len(self._paths) + 1)
-            furniture += marked
-            article = max(article, 2 * (tag == "article"), bool((words | {tag}) & ARTICLE_WORDS))
-            # A bare section only divides an article, while a named cell lays out a page.
-            if marked or (tag in ("section", "td") and words) or tag in CONTAINERS - _DIVISIONS:
-                self._containers += 1
-                region, outer, container = path, region, self._containers
-        else:
-            unseen, link = unseen or marked, link or (tag == "a" and "href" in attributes)
-        headline = headline or tag == "h1"
-        return Place(tag, path, region, outer, container, furniture, article, headline, link, unseen)
+    def _place(self, tag: str, attributes: dict[str, str]) -> Place:
+        around = self._open[-1]
+        names = " ".join(filter(None, map(attributes.get, ("class", "id", "role")))).split()
+        marks = [tag] * (tag in FURNITURE_WORDS) + names
+        marked = any(_marks_furniture(name, around.article == 2) for name in marks)
+        hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
+        place = {"tag": tag, "unseen": bool(around.unseen or hidden or tag in UNSEEN)}
+        if tag not in PROSE and tag not in CONTAINERS:
+            place["unseen"] |= marked
+            return around._replace(**place, link=around.link or "href" in attributes)
+
+        step = around.path, tag, attributes.get("class")
+        place["path"] = self._paths.setdefault(step, len(self._paths) + 1)
+        place["headline"] = around.headline or tag == "h1"
+        place["in_form"] = around.in_form or tag == "form"
+        # A page has one main element, so whatever is around it is only a wrapper.
+        place["furniture"] = tag != "main" and (around.furniture or marked)
+        # Within an article, these only divide it.
+        dividing = [set(), {"section"}, CONTAINERS - {"article"}][around.article]
+        if tag in CONTAINERS - dividing:
+            words = {tag, *map(str.lower, _NAME_WORDS.findall(" ".join(names)))}
+            hinted = not words.isdisjoint(ARTICLE_WORDS)
+            place |= {
+                "container": next(self._containers),
+                "outer": around.container,
+                "named": "class" in attributes or tag in ("article", "main"),
+                "article": 2 if tag == "article" else int(around.article or hinted),
+            }
+        return around._replace(**place)
+
+
+def _marks_furniture(name: str, in_article: bool) -> bool:
+    words = {word.lower() for word in _NAME_WORDS.findall(name)}
+    # The header of an article holds its headline.
+    harmless = {"header"} if in_article or words & (ARTICLE_WORDS - {"main"}) else set()
+    return bool(words & FURNITURE_WORDS - harmless) and not words & QUALIFYING_WORDS
 
 
 def text_blocks(html: str) -> list[Block]:
     """A page's visible blocks in order, with references decoded and white space collapsed."""
-    cutter = _BlockCutter()
-    cutter.feed(html)
-    cutter.close()
+    cutter, html, read = _BlockCutter(), _OVERLONG_REFERENCE.sub("\ufffd", html), 0
+    for markup in _MARKUP.finditer(html):
+        cutter.add_text(html[read : markup.start()])
+        read, tag, rest = markup.end(), (markup["tag"] or "").lower(), markup["rest"]
+        if markup["end"]:
+            cutter.close(tag)
+        elif tag and not (tag in UNSEEN and rest.endswith("/")):
+            attributes = _ATTRIBUTE.findall(rest)
+            cutter.open(tag, {name.lower(): value.strip("\"'") for name, value in attributes})
+    cutter.add_text(html[read:])
     cutter.end_block()
     return cutter.blocks

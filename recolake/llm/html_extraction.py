@@ -19,11 +19,12 @@ from recolake.session import fill_in_settings
 
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
 
-# What a path's score is multiplied by for each mark of furniture, for a place that is not, weakly
-# or surely marked as an article, and for the region of a headline.
-_FURNITURE_FACTOR = 1e-9
+THRESHOLD = 0.6
+
+# What a path's score is multiplied by if it is not, weakly or surely marked as an article, and if
+# it follows a headline.
 _ARTICLE_FACTORS = np.array([1, 4, 100])
-_HEADLINE_FACTOR = 10
+_HEADLINE_FACTOR = 4
 # The Gaussian weights of the blocks that stand one and two places away.
 _KERNEL = {distance: np.exp(-(distance**2) / 2) for distance in (-2, -1, 1, 2)}
 
@@ -34,54 +35,67 @@ def _blocks(pages: pa.Array) -> pd.DataFrame:
         for page, html in enumerate(pages.to_pylist())
         for text, link_chars, place in text_blocks(html)
     ]
-    return pd.DataFrame(rows, columns=["page", "text", "chars", "link_chars", "marks", *Place._fields])
+    return pd.DataFrame(
+        rows, columns=["page", "text", "chars", "link_chars", "marks", *Place._fields]
+    )
+
+
+def _candidates(blocks: pd.DataFrame) -> pd.DataFrame:
+    """The blocks that are no furniture. A form is, unless it wraps the whole page."""
+    in_form = blocks["in_form"] & ~blocks.groupby("page")["in_form"].transform("all")
+    blocks = blocks[~blocks["furniture"] & ~in_form]
+    # A nameless element around a single block only wraps it.
+    lone = ~blocks["named"] & (blocks.groupby(["page", "container"])["path"].transform("size") == 1)
+    return blocks.assign(container=blocks["container"].mask(lone, blocks["outer"]))
 
 
 def _path_scores(blocks: pd.DataFrame) -> tuple[pd.Series, pd.Series]:
-    """For each block, the fused ratios of its path, and whether that path is mostly links.
+    """For each block, the fused ratios of its path, and whether both are mostly links.
 
-    The ratios are the path's plain text and its punctuation for each container that holds it. So
-    one article outweighs a thread of comments that is longer altogether. Adding one smooths them.
+    The ratios are the path's plain text and its punctuation for each container that holds it, so
+    one article outweighs a thread of comments that is longer altogether. Nameless containers have
+    no path of their own, and are told apart by their place.
     """
-    paths = blocks.groupby(["page", "path"])
+    paths = blocks.groupby(["page", "path", blocks["container"].mask(blocks["named"], 0)])
     totals = paths[["chars", "link_chars", "marks"]].transform("sum")
     containers = paths["container"].transform("nunique")
     text_ratio = 1 + (totals["chars"] - totals["link_chars"]) / containers
     punctuation_ratio = 1 + totals["marks"] / containers
-    return np.sqrt(text_ratio * punctuation_ratio), totals["link_chars"] > totals["chars"] / 2
+    links = [sizes["link_chars"] > sizes["chars"] / 2 for sizes in (totals, blocks)]
+    return np.sqrt(text_ratio * punctuation_ratio), links[0] & links[1]
+
+
+def _neighbours(blocks: pd.DataFrame, values: pd.Series, distance: int) -> pd.Series:
+    """The value of the block so many places earlier in the page, or 0."""
+    return values.astype(float).groupby(blocks["page"]).shift(distance, fill_value=0)
 
 
 def _content(blocks: pd.DataFrame, threshold: float) -> pd.Series:
     """Which blocks belong to their page's main text."""
     scores, mostly_links = _path_scores(blocks)
-    page, region = blocks["page"], [blocks["page"], blocks["region"]]
-    # A wrapper around the whole page, such as a form, does not make all of it furniture.
-    furniture = blocks["furniture"] - blocks["furniture"].groupby(page).transform("min")
-    headed = blocks["headline"].groupby(region).transform("any")
-    scores *= _FURNITURE_FACTOR**furniture * _ARTICLE_FACTORS[blocks["article"].to_numpy(int)]
-    scores *= _HEADLINE_FACTOR**headed
-
-    # Smooth over the paths of a region, so that headings and lists go with their paragraphs.
-    smoothed = scores.groupby(region).transform("max").mask(mostly_links & ~blocks["headline"], scores)
-    # Smooth along the page, for blocks that have a wrapper of their own amid the article.
+    container, path = ([blocks["page"], blocks[name]] for name in ("container", "path"))
+    headed = _neighbours(blocks, blocks["headline"], 1).groupby(container).transform("max")
+    headed = headed.groupby(path).transform("max").where(blocks["named"], headed)
+    scores *= _ARTICLE_FACTORS[blocks["article"].to_numpy(int)] * _HEADLINE_FACTOR**headed
+
+    # Smooth over the paths of a container, so that headings and lists go with their paragraphs.
+    scores = (scores * ~mostly_links).groupby(container).transform("max")
+    # Smooth along the page, for blocks that have a container of their own amid the article.
     around = sum(
-        weight * smoothed.shift(distance, fill_value=0) * _is_inside(blocks, distance)
+        weight
+        * _neighbours(blocks, scores, distance)
+        * (_neighbours(blocks, blocks["container"], distance) == blocks["outer"])
         for distance, weight in _KERNEL.items()
     )
-    smoothed = np.maximum(smoothed, around / sum(_KERNEL.values()) * ~mostly_links)
-    return smoothed >= threshold * smoothed.groupby(page).transform("max")
-
-
-def _is_inside(blocks: pd.DataFrame, distance: int) -> pd.Series:
-    """Whether a block's container lies right inside the region of the block that far away."""
-    other = blocks[["page", "region", "furniture"]].shift(distance)
-    return (other.to_numpy() == blocks[["page", "outer", "furniture"]].to_numpy()).all(axis=1)
+    scores = np.maximum(scores, around / sum(_KERNEL.values())) * ~mostly_links
+    scores = np.maximum(scores, _neighbours(blocks, scores, -1) * blocks["headline"])
+    return (scores > 0) & (scores >= threshold * scores.groupby(blocks["page"]).transform("max"))
 
 
-def main_texts(pages: pa.Array, threshold: float) -> pa.Array:
+def main_texts(pages: pa.Array, threshold: float = THRESHOLD) -> pa.Array:
     """The main text of each page."""
     blocks = _blocks(pages)
-    if len(blocks):
+    if len(blocks) and len(blocks := _candidates(blocks)):
         blocks = blocks[_content(blocks, threshold)]
     parts = [[] for _ in range(len(pages))]
     for page, text in zip(blocks["page"], blocks["text"]):
@@ -89,7 +103,7 @@ def main_texts(pages: pa.Array, threshold: float) -> pa.Array:
     return pa.array(map(" ".join, parts), pa.string())
 
 
-def extract_main_text(pages: DataFrame, threshold: float = 0.6) -> DataFrame:
+def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Add the main ``text`` of each row's ``html``: its content blocks, joined by one space.
 
     A block is content if the smoothed score of its path reaches ``threshold`` times the page's
