@@ -178,8 +178,12 @@ class BytePairCodec:
         spelled = {token: word for word, token in tokens.items()}
         spelled |= {token: text.encode() for text, token in specials.items()}
         spelling, lengths = flat_bytes(pa.array([spelled[token] for token in range(len(spelled))]))
-        halves = (rule.split(" ") if isinstance(rule, str) else rule for rule in spec["model"]["merges"])
-        merges = _Merges.of(np.array([(ids[a], ids[b], ids[a + b]) for a, b in halves]), len(lengths))
+        halves = (
+            rule.split(" ") if isinstance(rule, str) else rule for rule in spec["model"]["merges"]
+        )
+        merges = _Merges.of(
+            np.array([(ids[a], ids[b], ids[a + b]) for a, b in halves]), len(lengths)
+        )
         byte_tokens = np.array([tokens[bytes([byte])] for byte in range(256)])
 
         # Only a token that is the encoding of its own bytes may be proposed.
@@ -225,7 +229,9 @@ class BytePairCodec:
             if not any(marker in text for marker in self.specials):
                 return words_of(text)
             parts = enumerate(special.split(text))
-            return [word for place, part in parts for word in ([part] if place % 2 else words_of(part))]
+            return [
+                word for place, part in parts for word in ([part] if place % 2 else words_of(part))
+            ]
 
         return pa.concat_arrays([pa.array([split(text)], pa.list_(pa.string())) for text in texts])
 

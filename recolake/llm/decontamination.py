@@ -60,7 +60,9 @@ def common_subsequence_share(words: np.ndarray, weights: np.ndarray, text: np.nd
     best = np.zeros(len(text) + 1)
     equal = words[:, None] == text
     for word in np.flatnonzero(equal.any(axis=1)):
-        best[1:] = np.maximum.accumulate(np.maximum(best[1:], best[:-1] + equal[word] * weights[word]))
+        best[1:] = np.maximum.accumulate(
+            np.maximum(best[1:], best[:-1] + equal[word] * weights[word])
+        )
     return round(best[-1] / weights.sum(dtype=float), 9) if len(words) else 0.0
 
 
@@ -96,7 +98,9 @@ class BenchmarkIndex:
             sample.select("text", F.lit(balance))
         )
         _, basis = randomised_svd(
-            lambda vectors: gram_product(fitted, tf_idf, vectors), len(tf_idf.weights), settings.rank
+            lambda vectors: gram_product(
+                fitted, tf_idf, vectors
+            ), len(tf_idf.weights), settings.rank
         )
         term_vectors = (basis * tf_idf.weights[:, None]).astype(np.float32)
         columns, scale = tf_idf.rows(passages)
@@ -157,7 +161,9 @@ def _blocks(benchmark: DataFrame, settings: LeakSettings) -> list[DataFrame]:
     """The distinct items, dealt by hash into blocks that are small enough to broadcast."""
     answer = whole_text("answer") if "answer" in benchmark.columns else F.lit("")
     item_id = F.col("item_id").cast("bigint")
-    items = stage(benchmark.select(item_id, whole_text().alias("text"), answer.alias("answer")).distinct())
+    items = stage(
+        benchmark.select(item_id, whole_text().alias("text"), answer.alias("answer")).distinct()
+    )
     size = F.sum(F.octet_length("text") + F.octet_length("answer") + 1)
     count = ceil(items.agg(F.zeroifnull(size)).first()[0] / settings.block_bytes)
     return [items.where(F.pmod(F.xxhash64("*"), F.lit(count)) == block) for block in range(count)]

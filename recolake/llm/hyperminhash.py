@@ -92,7 +92,9 @@ def as_registers(sketches: pa.Array) -> np.ndarray:
 def band_width(threshold: float) -> int:
     """The most registers that a band can have while it keeps to the ``MISS_CHANCE``."""
     widths = range(1, BUCKETS + 1)
-    safe = (width for width in widths if (1 - threshold**width) ** (BUCKETS // width) <= MISS_CHANCE)
+    safe = (
+        width for width in widths if (1 - threshold**width) ** (BUCKETS // width) <= MISS_CHANCE
+    )
     return max(safe, default=1)
 
 

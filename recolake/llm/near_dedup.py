@@ -154,7 +154,8 @@ def _tile_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
     nodes, stray, asks, answers, sizes = (
         tile[name].to_numpy() for name in ("node", "stray", "asks", "answers", "n_shingles")
     )
-    groups, sketches = tile["group"].to_numpy().copy(), as_registers(tile["sketch"].combine_chunks())
+    groups = tile["group"].to_numpy().copy()
+    sketches = as_registers(tile["sketch"].combine_chunks())
     shingles, distinct = pd.factorize(tile["shingles"].combine_chunks().flatten().to_numpy())
     starts, held = starts_of(sizes), np.zeros(len(distinct), bool)
     links = []
@@ -196,7 +197,9 @@ def _links(
         .select("bucket", "node", "n_shingles", "centre", F.col("centre.node").alias("pivot"))
         .where(F.col("node") != F.col("pivot"))
     )
-    stars = table(_confirmed(seats.select("node", "pivot", "centre").distinct(), members, similarity))
+    stars = table(
+        _confirmed(seats.select("node", "pivot", "centre").distinct(), members, similarity)
+    )
 
     groups = stars.groupBy("node").agg(F.max("centre")["node"].alias("group"))
     seats = seats.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))

@@ -89,7 +89,9 @@ def _framed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return framed, lengths
 
 
-def _extensions(entries: np.ndarray, lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+def _extensions(
+    entries: np.ndarray, lengths: np.ndarray, size: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Where two overlapping entries of a level of this size make a longer sequence, and its key."""
     possible = (entries >= 0) & np.roll(entries >= 0, 1)
     possible[starts_of(lengths)] = False
@@ -130,7 +132,9 @@ def _count_words(texts: DataFrame) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _count_sequences(coded: DataFrame, keys: list[pd.Index], n_tokens: int, least: int) -> DataFrame:
+def _count_sequences(
+    coded: DataFrame, keys: list[pd.Index], n_tokens: int, least: int
+) -> DataFrame:
     """The ``key`` and ``count`` of the next level's sequences that occur ``least`` times.
 
     Partial counts travel packed, a row for each shard, and the shards multiply with the corpus.
@@ -166,7 +170,9 @@ def _count_sequences(coded: DataFrame, keys: list[pd.Index], n_tokens: int, leas
             counts = flat_bytes(batch["counts"])[0].view(np.int32)
             totals = np.bincount(places, np.append(totals, counts))
         frequent = totals >= least
-        yield pa.record_batch({"key": distinct[frequent], "count": totals[frequent].astype(np.int64)})
+        yield pa.record_batch(
+            {"key": distinct[frequent], "count": totals[frequent].astype(np.int64)}
+        )
 
     partial = coded.mapInArrow(count, "shard bigint, keys binary, counts binary")
     return partial.groupBy("shard").applyInArrow(add_up, "key bigint, count bigint")
@@ -190,7 +196,9 @@ def _lifts(
     for level, seen, seen_context in zip(keys[1:], counts[1:], counts):
         context, suffix = np.divmod(level.to_numpy(), len(seen_context))
         inherited = chance[suffix]
-        chance = (seen + settings.smoothing * inherited) / (seen_context[context] + settings.smoothing)
+        chance = (seen + settings.smoothing * inherited) / (
+            seen_context[context] + settings.smoothing
+        )
         terms = chance, inherited, chance * np.log(chance / inherited), np.ones(len(level))
         listed, listed_before, divergence, n_listed = (
             np.bincount(context, term, len(seen_context)) for term in terms

@@ -125,7 +125,9 @@ class Words:
         long = np.flatnonzero(lengths > 8)
         more = (lengths[long] - 1) // 8
         word, skipped = np.repeat(long, more), 8 * places_within(more) + 8
-        hashes[long] += list_sums(pieces(self.starts[word] + skipped, lengths[word] - skipped), more)
+        hashes[long] += list_sums(
+            pieces(self.starts[word] + skipped, lengths[word] - skipped), more
+        )
         return hashes
 
 

@@ -26,7 +26,9 @@ def near_duplicate_groups(docs: list[Doc], percent: int) -> list[tuple]:
         for shingle in own:
             holders[shingle].append(row)
     groups = [{row} for row in range(len(docs))]
-    for a, b in {pair for rows in set(map(tuple, holders.values())) for pair in combinations(rows, 2)}:
+    for a, b in {
+        pair for rows in set(map(tuple, holders.values())) for pair in combinations(rows, 2)
+    }:
         shared = len(sets[a] & sets[b]) if groups[a] is not groups[b] else 0
         if 100 * shared >= percent * (len(sets[a]) + len(sets[b]) - shared):
             for row in (joined := groups[a] | groups[b]):
@@ -38,7 +40,9 @@ def near_duplicate_groups(docs: list[Doc], percent: int) -> list[tuple]:
 def repeated_spans(docs: list[Doc], length: int, keep_first: bool) -> list[list[tuple[int, int]]]:
     """For documents in corpus order, the spans of bytes under repeated strings of that length."""
     texts = [(text or "").encode() for _, text in docs]
-    strings = [[hash(text[at : at + length]) for at in range(len(text) - length + 1)] for text in texts]
+    strings = [
+        [hash(text[at : at + length]) for at in range(len(text) - length + 1)] for text in texts
+    ]
     counts, seen, found = Counter(string for own in strings for string in own), set(), []
     for text, own in zip(texts, strings):
         covered = bytearray(len(text))
@@ -92,7 +96,9 @@ class SuffixTree:
             return (self.counts[(word,)] + 0.5) / self.total
         inherited, weight = self.chance(word, context[1:]), self.settings.smoothing
         if word in self.listed[context]:
-            return (self.counts[(*context, word)] + weight * inherited) / (self.counts[context] + weight)
+            return (
+                self.counts[(*context, word)] + weight * inherited
+            ) / (self.counts[context] + weight)
         return inherited * self._rest(context, context) / self._rest(context[1:], context)
 
     def _diverges(self, context: tuple) -> bool:
