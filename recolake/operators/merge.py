@@ -43,6 +43,12 @@ def absent(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.join(other.select(*keys), list(keys), "left_anti").select(rows.columns)
 
 
+def exceeding(rows: DataFrame, other: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The rows whose key does not occur in ``other``, or only with a smaller ``value``."""
+    met = rows.join(other.select(*keys, F.col(value).alias("_other")), list(keys), "left")
+    return met.where(F.col("_other").isNull() | (F.col(value) > F.col("_other"))).drop("_other")
+
+
 def insert_absent(current: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the incoming rows whose key is new. Current rows win."""
     return current.unionByName(absent(incoming, current, keys))

@@ -1,7 +1,8 @@
 """Helping Spark to share work out evenly."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +13,9 @@ from recolake.sources.scratch import stage
 # With this much input for every core, a scan has enough row groups to split by itself.
 _BYTES_PER_CORE = 32 << 20
 
+# A tile of a many-to-many join has about this many rows of either side.
+_TILE_SIDE = 256
+
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a scan of a few small files over all cores, ahead of heavy work on each row.
@@ -44,8 +48,8 @@ def key_set(rows: DataFrame, keys: Sequence[str], staged: bool = True) -> DataFr
     Spark cannot split that side, so its repeats are merged first unless its files are small. If
     they are then ``staged`` and prove few, the left side is not shuffled at all.
     """
-    wanted, files = rows.select(*keys), InputFiles(rows)
-    if len(files) and files.fit(broadcast_limit(rows.sparkSession)):
+    wanted = rows.select(*keys)
+    if is_broadcastable(rows):
         return wanted
     return stage(wanted.distinct()) if staged else _dealt(wanted.distinct(), keys)
 
@@ -60,5 +64,53 @@ def join_exploded(rows: DataFrame, staged: DataFrame, keys: Sequence[str]) -> Da
     return rows.join(staged.hint("broadcast" if small else "merge"), list(keys))
 
 
+def is_broadcastable(rows: DataFrame) -> bool:
+    """Whether the rows come from files whose measured size allows a broadcast."""
+    files = InputFiles(rows)
+    return len(files) > 0 and files.fit(broadcast_limit(rows.sparkSession))
+
+
+def join_in_tiles(
+    left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str
+) -> DataFrame:
+    """Join two stored tables in which one key may have many rows on both sides.
+
+    Spark sizes tasks by what they read, and would leave all pairs of such a key to one. So each
+    side of a key is cut into parts by its id, and the pairs of parts are dealt over all tasks.
+    """
+    sides = left.select(key, F.lit(True).alias("left")).union(right.select(key, F.lit(False)))
+    parts = stage(
+        sides.groupBy(key).agg(
+            F.ceil(F.count_if("left") / _TILE_SIDE).alias("_rows"),
+            F.ceil(F.count_if(~F.col("left")) / _TILE_SIDE).alias("_columns"),
+        )
+    ).where("_rows > 0 AND _columns > 0")
+    tile = [key, "_row", "_column"]
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def tiled(rows: DataFrame, own_id: str, own: str, other: str) -> DataFrame:
+        return (
+            rows.join(parts, key)
+            .withColumn(own, F.pmod(F.xxhash64(own_id), F.col(f"{own}s")))
+            .withColumn(other, F.expr(f"explode(sequence(0, {other}s - 1))"))
+            .drop("_rows", "_columns")
+            .repartition(tasks, *tile)
+        )
+
+    across = tiled(right, right_id, "_column", "_row").hint("merge")
+    return tiled(left, left_id, "_row", "_column").join(across, tile).drop("_row", "_column")
+
+
+def thinned(rows: DataFrame) -> DataFrame:
+    """Drop the repeats within each batch of a task, as a stream does not before its shuffle."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def _dealt(summary: DataFrame, keys: Sequence[str]) -> DataFrame:
     return summary.repartition(F.xxhash64(*keys))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from recolake.functions.text import clean_title
 from recolake.operators.merge import last_per_key, present
-from recolake.operators.partitioning import join_summary, key_set
+from recolake.operators.ordering import running_sums
+from recolake.operators.partitioning import join_summary, key_set, thinned
 from recolake.operators.percentiles import exact_percentiles
 
 # The cut points between the five ratings, and the percentile of playtime at which each lies.
@@ -19,6 +20,11 @@ def is_played() -> Column:
     return F.col("playtime") > 0
 
 
+def is_huge() -> Column:
+    """Whether a row's playtime is beyond the whole numbers that a double holds exactly."""
+    return F.col("playtime") > 2**53
+
+
 def game_listings(listings: DataFrame) -> DataFrame:
     """The listings that call their app a game."""
     return listings.where(F.col("app_type") == "game")
@@ -73,11 +79,13 @@ def running_audience(playtimes: DataFrame) -> DataFrame:
     """The ``audience_counts`` of all apps in the dump, in a form that Spark can run on a stream.
 
     Owning and having played are two facts, each counted when first seen. Their state is keyed by
-    account as well as app, so a hot app's is spread over all partitions.
+    account as well as app, so a hot app's is spread over all partitions, and a task merges its
+    repeats of one fact before they travel.
     """
     facts = F.when(is_played(), F.lit(["owns", "played"])).otherwise(F.lit(["owns"]))
     return (
         playtimes.select("account_id", "app_id", F.explode(facts).alias("fact"))
+        .transform(thinned)
         .dropDuplicates()
         .groupBy("app_id")
         .agg(
@@ -106,12 +114,26 @@ def with_double_cut_points(profiles: DataFrame) -> DataFrame:
     return profiles.withColumns({name: F.col(name).cast("double") for name in CUT_POINTS})
 
 
-def sketched_cut_points(played: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Cut points from mergeable sketches, each off by at most ``players / accuracy`` places."""
+def sketched_cut_points(
+    played: DataFrame, huge: DataFrame | None = None, accuracy: int = 1000
+) -> DataFrame:
+    """Cut points from mergeable sketches, each off by at most ``players / accuracy`` places.
+
+    A sketch would round the rows that are ``is_huge``, so cut points among those are counted out.
+    """
     shares = [percent / 100 for percent in CUT_POINTS.values()]
     sketched = played.groupBy("app_id").agg(
         F.count("*").alias("players"),
         F.percentile_approx("playtime", shares, accuracy).alias("cuts"),
+        F.max(F.when(~is_huge(), F.col("playtime"))).alias("largest_sketched"),
     )
-    cuts = (F.col("cuts")[index].alias(name) for index, name in enumerate(CUT_POINTS))
-    return sketched.select("app_id", "players", *cuts)
+    huge = played.where(is_huge()) if huge is None else huge
+    ranked = running_sums(huge, ["app_id"], [F.desc("playtime"), "account_id"], {"down": F.lit(1)})
+
+    def cut(index: int, percent: int) -> Column:
+        at_place = F.expr(f"players - down + 1 = (players * {percent} + 99) div 100")
+        approximate = F.least(F.col("cuts")[index], "largest_sketched")
+        return F.coalesce(F.max(F.when(at_place, F.col("playtime"))), F.max(approximate))
+
+    cuts = (cut(index, CUT_POINTS[name]).alias(name) for index, name in enumerate(CUT_POINTS))
+    return sketched.join(ranked, "app_id", "left").groupBy("app_id", "players").agg(*cuts)

@@ -6,8 +6,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recolake.operators.partitioning import join_summary
-from recolake.operators.playtimes import CUT_POINTS, MIN_PLAYED_GAMES, active_accounts
+from recolake.operators.merge import absent, present
+from recolake.operators.partitioning import join_summary, key_set
+from recolake.operators.playtimes import CUT_POINTS, MIN_PLAYED_GAMES, active_accounts, cut_points
 from recolake.sources.schemas import TAG_KINDS
 
 RATING_KEY = ["user_id", "game_id"]
@@ -43,6 +44,11 @@ def rating_scales(cuts: DataFrame, links: DataFrame, inclusive: bool = False) ->
     return linked.selectExpr("app_id", "game_id", *steps)
 
 
+def dump_scales(played: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``rating_scales`` by a stored table of ``played_games``. Unlinked apps cost nothing."""
+    return rating_scales(cut_points(present(played, key_set(links, ["app_id"]), ["app_id"])), links)
+
+
 def playtime_rating() -> Column:
     """1 to 5, for a row that has a ``playtime`` and its app's ``rating_scales``."""
     passed = (F.when(F.col("playtime") >= F.col(name), 1).otherwise(0) for name in CUT_POINTS)
@@ -78,6 +84,16 @@ def with_min_ratings(ratings: DataFrame, min_ratings: int, rater: str = "user_id
     return join_summary(ratings, frequent, [rater], "left_semi")
 
 
+def due_users(
+    ratings: DataFrame, before: DataFrame, modelled: DataFrame, min_ratings: int
+) -> DataFrame:
+    """Users with ``min_ratings`` who are not ``modelled``, or rate otherwise than ``before``."""
+    changed = absent(ratings, before, [*RATING_KEY, "rating"]).select("user_id").distinct()
+    frequent = rating_counts(ratings, "user_id").where(F.col("rating_count") >= min_ratings)
+    settled = absent(modelled.select("user_id"), changed, ["user_id"])
+    return absent(frequent.select("user_id"), settled, ["user_id"])
+
+
 def with_validity(ratings: DataFrame, min_ratings: int = MIN_VALID_RATINGS) -> DataFrame:
     """Add ``is_valid``: whether the rating's user has at least ``min_ratings``.
 

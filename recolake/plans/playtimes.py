@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from recolake.operators import keysets, playtimes
-from recolake.plans.workspace import Slice, Workspace, load_in_slices, upsert_in_slices
+from recolake.plans.workspace import Workspace, load_in_slices, upsert_in_slices
 from recolake.registry import job
 from recolake.sources.inputs import read_table, read_tables
 from recolake.sources.scratch import stage
@@ -29,15 +29,18 @@ def load_playtimes(
 ) -> DataFrame:
     """Copy the raw dump into a table with one playtime per account and store game.
 
-    The copy goes in ``slices`` of accounts, and a restarted load skips the finished ones.
+    The copy goes in ``slices`` of accounts, and a restarted load skips the finished ones. A later
+    crawl raises the stored playtimes that it exceeds.
     """
     work = Workspace(spark, data_dir, output_dir)
     dump, listings = map(work.read, STORE_TABLES)
     return load_in_slices(
         work.table("store_playtimes", ["account_id", "app_id"]),
         work.slices("account_id", STORE_TABLES, slices),
-        lambda part: playtimes.owned_games(part.of(dump), listings),
+        dump,
+        lambda part: playtimes.owned_games(part, listings),
         work.output / "store_playtimes_csv",
+        greatest="playtime",
     )
 
 
@@ -64,8 +67,10 @@ def playtime_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def approx_playtime_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each store game's cut points from sketches, in bounded memory and without a sort."""
-    played = playtimes.played_games(*read_tables(spark, data_dir, *STORE_TABLES))
-    return playtimes.sketched_cut_points(played)
+    dump, listings = read_tables(spark, data_dir, *STORE_TABLES)
+    # Filtered at the scan, this second reading skips nearly every row group.
+    huge = playtimes.played_games(dump.where(playtimes.is_huge()), listings)
+    return playtimes.sketched_cut_points(playtimes.played_games(dump, listings), huge)
 
 
 @job
@@ -76,13 +81,13 @@ def publish_app_profiles(
     work = Workspace(spark, data_dir, output_dir)
     dump, listings = map(work.read, STORE_TABLES)
 
-    def profiles_of(part: Slice) -> DataFrame:
-        owned = playtimes.owned_games(part.of(dump), listings)
+    def profiles_of(part: DataFrame) -> DataFrame:
+        owned = playtimes.owned_games(part, listings)
         return playtimes.app_profiles(stage(owned.drop("account_id")))
 
     table = work.table("app_profiles", ["app_id"])
-    published = upsert_in_slices(table, work.slices("app_id", STORE_TABLES, slices), profiles_of)
-    return playtimes.with_double_cut_points(published)
+    parts = work.slices("app_id", STORE_TABLES, slices)
+    return playtimes.with_double_cut_points(upsert_in_slices(table, parts, dump, profiles_of))
 
 
 @job

@@ -71,7 +71,7 @@ def playtime_to_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     dump, listings, links = read_tables(spark, data_dir, "playtimes", "app_listings", "game_links")
     played = stage(playtimes.played_games(dump, listings))
-    scales = stage(ratings.rating_scales(playtimes.cut_points(played), app_links(links)))
+    scales = stage(ratings.dump_scales(played, app_links(links)))
     estimated = stage(ratings.estimated_ratings(played, scales))
     valid = ratings.with_min_ratings(estimated, ratings.MIN_VALID_RATINGS, "account_id")
     return popularity.chart(popularity.stats_by_game(valid), "game_id")

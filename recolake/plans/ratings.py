@@ -49,14 +49,13 @@ def estimate_ratings(
     label = work.fingerprint(inputs)
     played = work.build_once("played_games", label, lambda: playtimes.played_games(dump, listings))
     scales = work.build_once(
-        "rating_scales",
-        label,
-        lambda: ratings.rating_scales(playtimes.cut_points(played), catalog.app_links(links)),
+        "rating_scales", label, lambda: ratings.dump_scales(played, catalog.app_links(links))
     )
     return load_in_slices(
         work.table("staged_estimates", ["account_id", "game_id"]),
         work.slices("account_id", inputs, slices),
-        lambda part: ratings.estimated_ratings(part.of(played), scales),
+        played,
+        lambda part: ratings.estimated_ratings(part, scales),
         work.output / "staged_estimates_csv",
     )
 
@@ -76,7 +75,8 @@ def flag_sparse_users(
     return upsert_in_slices(
         work.table("flagged_ratings", RATING_KEY),
         work.slices("user_id", ["ratings"], slices, min_ratings),
-        lambda part: ratings.with_validity(part.of(staged), min_ratings),
+        staged,
+        lambda part: ratings.with_validity(part, min_ratings),
     )
 
 
@@ -101,7 +101,8 @@ def publish_ratings(
     return upsert_in_slices(
         work.continued("ratings", RATING_KEY),
         work.slices("user_id", [staged_table], slices, published_at),
-        lambda part: ratings.publishable(ratings.with_validity(part.of(staged)), published_at),
+        staged,
+        lambda part: ratings.publishable(ratings.with_validity(part), published_at),
     )
 
 
@@ -114,7 +115,8 @@ def publish_tag_ratings(
     inputs = ["game_links", "catalog_tags"]
     links, tags = map(work.read, inputs)
     return upsert_in_slices(
-        Table(work.output / "tag_ratings", ["tag_id", "game_id"], partition_by=["tag_kind"]),
+        Table(work.output / "tag_ratings", ["game_id", "tag_id"], partition_by=["tag_kind"]),
         work.slices("game_id", inputs, slices),
-        lambda part: ratings.tag_ratings(part.of(links), tags),
+        links,
+        lambda part: ratings.tag_ratings(part, tags),
     )

@@ -2,27 +2,34 @@
 
 import hashlib
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
-from itertools import count, groupby
+from itertools import count, groupby, zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recolake.operators.merge import absent
+from recolake.operators.merge import absent, exceeding, union_all
 from recolake.sources.exports import export_delimited
 from recolake.sources.folders import Folder, InputFiles
 from recolake.sources.inputs import locate_table, read_table
-from recolake.sources.scratch import fresh_folder
-from recolake.sources.table import Table
+from recolake.sources.scratch import briefly_staged, fresh_folder
+from recolake.sources.table import Table, bucket_of
 
 _LOG = logging.getLogger(__name__)
 
-# A long write records its progress once per terabyte of input. Every slice scans the input's
-# keys again, so there are never many.
+Conversion = Callable[[DataFrame], DataFrame]
+
+# A long write records its progress once per terabyte of input. Every task that deals the input
+# out writes a file for each slice, so there are never many.
 BYTES_PER_SLICE = 1 << 40
 MAX_SLICES = 16
 
+# A table that a stream keeps current has buckets of about this size, which its marker lists.
+BYTES_PER_BUCKET = 32 << 20
+MIN_BUCKETS, MAX_BUCKETS = 4, 65_536
+
 
 @dataclass(frozen=True)
 class Slice:
@@ -42,7 +49,7 @@ class Slice:
         """The rows that belong to this slice."""
         if self.count == 1:
             return rows
-        return rows.where(F.pmod(F.xxhash64(self.key), self.count) == self.index)
+        return rows.where(bucket_of(self.key, self.count) == self.index)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> Folder:
@@ -62,14 +69,40 @@ class Workspace:
         """An input table."""
         return read_table(self.spark, self.data_dir, name)
 
-    def table(self, name: str, keys: Sequence[str] = (), initial: DataFrame | None = None) -> Table:
+    def has_input(self, name: str) -> bool:
+        """Whether there is an input table of this name."""
+        try:
+            return locate_table(self.spark, self.data_dir, name).exists()
+        except FileNotFoundError:
+            return False
+
+    def table(
+        self,
+        name: str,
+        keys: Sequence[str] = (),
+        initial: DataFrame | None = None,
+        buckets: int = 1,
+    ) -> Table:
         """An output table."""
-        return Table(self.output / name, keys, initial)
+        return Table(self.output / name, keys, initial, buckets=buckets)
 
     def continued(self, name: str, keys: Sequence[str]) -> Table:
         """The output table that carries on the input table of the same name."""
         return self.table(name, keys, self.read(name))
 
+    def live_table(
+        self, name: str, keys: Sequence[str], sized_like: str, initial: DataFrame | None = None
+    ) -> Table:
+        """An output table for a stream, with buckets enough for the input ``sized_like``.
+
+        What it starts with is laid out in those buckets once, ahead of the first batch.
+        """
+        buckets = min(max(self._size(sized_like) // BYTES_PER_BUCKET, MIN_BUCKETS), MAX_BUCKETS)
+        table = self.table(name, keys, initial, buckets)
+        if initial is not None:
+            table.replace(table.read(), "start")
+        return table
+
     def build_once(self, name: str, label: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Fill an output table with what ``build`` returns, unless that is its latest label."""
         table = self.table(name)
@@ -78,7 +111,9 @@ class Workspace:
 
     def fingerprint(self, inputs: Sequence[str], *settings: object) -> str:
         """A label for work on these input tables, which changes when they or the settings do."""
-        state = [(self._size(name), InputFiles(self.read(name)).state()) for name in inputs]
+        files = union_all(locate_table(self.spark, self.data_dir, name).files() for name in inputs)
+        of_all_files = files.agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first()
+        state = *of_all_files, [len(InputFiles(self.read(name))) for name in inputs]
         return hashlib.sha256(repr((state, settings)).encode()).hexdigest()[:16]
 
     def slice_count(self, inputs: Sequence[str], wanted: int | None = None) -> int:
@@ -100,34 +135,65 @@ class Workspace:
         return locate_table(self.spark, self.data_dir, name).size()
 
 
+@contextmanager
+def dealt_out(rows: DataFrame, slices: Sequence[Slice]) -> Iterator[list[DataFrame]]:
+    """The rows of each of the slices. The input is read once, however many slices there are."""
+    if len(slices) <= 1:
+        yield [part.of(rows) for part in slices]
+        return
+    numbered = rows.withColumn("slice", bucket_of(slices[0].key, slices[0].count))
+    wanted = numbered.where(F.col("slice").isin([part.index for part in slices]))
+    with briefly_staged(rows.sparkSession, wanted, partition_by="slice") as dealt:
+        yield [dealt.where(F.col("slice") == part.index).drop("slice") for part in slices]
+
+
 def upsert_in_slices(
-    table: Table, slices: Sequence[Slice], rows_of: Callable[[Slice], DataFrame]
+    table: Table, slices: Sequence[Slice], source: DataFrame, convert: Conversion
 ) -> DataFrame:
-    """Upsert the slices that the table doesn't have yet, and return the table."""
-    for part in slices:
-        label = replace(part, work=_attempt(table, part.work)).label
-        if not _is_done(table, label):
-            table.upsert(rows_of(part), label)
+    """Convert and upsert the slices of ``source`` that the table lacks, and return the table."""
+    table.buckets = len(slices)
+    attempt = _attempt(table, slices[0].work)
+    pending = _unfinished(table, [replace(part, work=attempt) for part in slices])
+    with dealt_out(source, pending) as sources:
+        for part, rows in zip(pending, sources):
+            table.upsert(convert(rows), part.label)
     return table.read()
 
 
 def load_in_slices(
-    table: Table, slices: Sequence[Slice], rows_of: Callable[[Slice], DataFrame], dump: Folder
+    table: Table,
+    slices: Sequence[Slice],
+    source: DataFrame,
+    convert: Conversion,
+    dump: Folder,
+    greatest: str | None = None,
 ) -> DataFrame:
-    """Insert the unfinished slices, stored rows winning, and return the table.
+    """Convert and insert the unfinished slices of ``source``, and return the table.
 
-    The inserted rows also go to ``dump`` as comma-separated files, for bulk loaders.
+    A stored row wins, unless the new one is greater in the column ``greatest``. What is written
+    also goes to ``dump`` as comma-separated files, for bulk loaders; later files win there.
     """
+    table.buckets = len(slices)
+    pending = _unfinished(table, slices)
+    with ExitStack() as stack:
+        sources = stack.enter_context(dealt_out(source, pending))
+        stored = stack.enter_context(dealt_out(table.read(), pending)) if table.exists() else []
+        for part, rows, earlier in zip_longest(pending, sources, stored):
+            if earlier is None:
+                table.append(convert(rows), part.label)
+            elif greatest:
+                table.upsert(exceeding(convert(rows), earlier, table.keys, greatest), part.label)
+            else:
+                table.append(absent(convert(rows), earlier, table.keys), part.label)
     for part in slices:
-        if not _is_done(table, part.label):
-            rows = rows_of(part)
-            if table.exists():
-                rows = absent(rows, part.of(table.read()), table.keys)
-            table.append(rows, part.label)
         export_delimited(table.written(part.label), dump, ",", label=part.label)
     return table.read()
 
 
+def _unfinished(table: Table, slices: Sequence[Slice]) -> list[Slice]:
+    return [part for part in slices if not _is_done(table, part.label)]
+
+
 def _attempt(table: Table, work: str) -> str:
     """The name under which to record ``work``: a new one if other work has overwritten it since."""
     names = (label.partition("-")[0] for label in table.versions.labels())

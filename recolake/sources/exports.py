@@ -42,10 +42,11 @@ def export_delimited(
 def export_json_lines(rows: DataFrame, folder: Folder) -> Folder:
     """Write one JSON object per row, without its null fields, into a new version of ``folder``."""
 
-    def write(version: Folder) -> None:
+    def write(version: Folder) -> str:
         rows.write.json(version.path, ignoreNullFields=True)
+        return rows.schema.json()
 
-    return Versions(folder).add(write, note=rows.schema.json()).folder
+    return Versions(folder).add(write).folder
 
 
 def tab_separated(*fields: Column | str) -> Column:
@@ -69,14 +70,19 @@ def write_folders(
 
     The job writes out of sight under ``root``, and each folder is then renamed into place, so a
     folder that exists is complete. ``destination`` maps a value to its place, by default the
-    entry of that name under ``root``. Returns the values that had rows.
+    entry of that name under ``root``. A folder that is already there is kept under ``_superseded``.
+    Returns the values that had rows.
     """
-    hidden = root / f"_writing-{uuid.uuid4().hex}"
+    attempt = uuid.uuid4().hex
+    hidden = root / f"_writing-{attempt}"
     rows.write.partitionBy("folder").format(file_format).save(hidden.path)
     written = []
     for entry in hidden.names():
         name = unquote(entry.removeprefix("folder="))
-        (hidden / entry).move_to(destination(name) if destination else root / folder_name(name))
+        place = destination(name) if destination else root / folder_name(name)
+        if place.exists():
+            place.move_to(root / "_superseded" / attempt / folder_name(name))
+        (hidden / entry).move_to(place)
         written.append(name)
     _LOG.info("wrote %d folders under %s", len(written), root.path)
     return written

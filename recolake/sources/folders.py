@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
-from itertools import accumulate, islice
+from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,14 @@ class Folder:
         """Whether a folder or a file is at the path."""
         return self._system.exists(self._location)
 
+    def is_folder(self) -> bool:
+        """Whether what is at the path is a folder, and not a file."""
+        return self._system.getFileStatus(self._location).isDirectory()
+
+    def depth(self) -> int:
+        """How many parts the path's full URL has between runs of slashes."""
+        return len(re.findall("[^/]+", self._system.makeQualified(self._location).toString()))
+
     def names(self) -> list[str]:
         """The entries that Spark would not treat as hidden, sorted; none if it doesn't exist."""
         if not self.exists():
@@ -44,9 +53,10 @@ class Folder:
         """Bytes of all files at or under the path."""
         return self._system.getContentSummary(self._location).getLength()
 
-    def modified_at(self) -> int:
-        """Milliseconds since the epoch."""
-        return self._system.getFileStatus(self._location).getModificationTime()
+    def files(self) -> DataFrame:
+        """The ``path``, ``modificationTime`` and ``length`` of every file at or under the path."""
+        listing = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        return listing.drop("content")
 
     def make(self) -> None:
         """Create the folder, unless it exists."""
@@ -95,7 +105,3 @@ class InputFiles:
     def fit(self, limit: int) -> bool:
         """Whether they hold at most ``limit`` bytes together. Stops looking once they don't."""
         return all(total <= limit for total in accumulate(file.size() for file in self))
-
-    def state(self) -> tuple[int, list[tuple[str, int]]]:
-        """Their number, and the names and times of a few, which show if they are written anew."""
-        return len(self), sorted((file.path, file.modified_at()) for file in islice(self, 32))

@@ -42,9 +42,9 @@ class _ScratchFolder(Folder):
     """A folder that this run has just made for itself: the only kind that is ever removed."""
 
     @classmethod
-    def holding(cls, rows: DataFrame) -> "_ScratchFolder":
+    def holding(cls, rows: DataFrame, partition_by: str | None = None) -> "_ScratchFolder":
         folder = cls(rows.sparkSession, fresh_folder(rows.sparkSession, "stage").path)
-        rows.write.parquet(folder.path, mode="errorifexists")
+        rows.write.parquet(folder.path, mode="errorifexists", partitionBy=partition_by)
         return folder
 
     def remove(self) -> None:
@@ -72,9 +72,11 @@ def stage_all(*frames: DataFrame) -> list[DataFrame]:
 
 
 @contextmanager
-def briefly_staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+def briefly_staged(
+    spark: SparkSession, rows: DataFrame, partition_by: str | None = None
+) -> Iterator[DataFrame]:
     """Stage rows for the length of a block only, as an application that never ends must."""
-    folder = _ScratchFolder.holding(rows)
+    folder = _ScratchFolder.holding(rows, partition_by)
     try:
         yield spark.read.schema(rows.schema).parquet(folder.path)
     finally:

@@ -30,6 +30,10 @@ class Version:
     label: str | None
     folder: Folder
 
+    def is_finished(self) -> bool:
+        """Whether the write ran to its end."""
+        return (self.folder / MARKER).exists()
+
     def note(self) -> str:
         """The text that the writer left in the marker."""
         return self.folder.read_note(MARKER)
@@ -40,8 +44,12 @@ class Versions:
 
     def __init__(self, folder: Folder):
         self.folder = folder
+        # Once this object has written, it is the only writer and need not list the folder again.
+        self._known: list[Version] = []
 
     def _started(self) -> list[Version]:
+        if self._known:
+            return self._known
         names = filter(None, map(_NAME.fullmatch, self.folder.names()))
         found = (
             Version(int(name["number"]), name["kind"], name["label"], self.folder / name[0])
@@ -49,42 +57,37 @@ class Versions:
         )
         return sorted(found, key=lambda version: version.number)
 
-    def live(self) -> list[Version]:
-        """The newest finished full version and the finished ones after it, oldest first."""
-        live = []
-        for version in reversed(self._started()):
-            if (version.folder / MARKER).exists():
-                live.append(version)
-                if version.kind == FULL:
-                    break
-        return live[::-1]
+    def newest(self) -> Version | None:
+        """The latest finished version, if there is one."""
+        return next(filter(Version.is_finished, reversed(self._started())), None)
 
     def labels(self) -> list[str]:
         """The labels of all finished versions, oldest first."""
-        named = (version for version in self._started() if version.label)
-        return [version.label for version in named if (version.folder / MARKER).exists()]
+        return [each.label for each in self._started() if each.label and each.is_finished()]
 
     def labelled(self, label: str | None) -> Version | None:
         """The finished version with this label, if there is one."""
         if label is None:
             return None
         attempts = (version for version in self._started() if version.label == label)
-        return next((version for version in attempts if (version.folder / MARKER).exists()), None)
+        return next(filter(Version.is_finished, attempts), None)
 
     def add(
-        self,
-        write: Callable[[Folder], None],
-        kind: str = FULL,
-        label: str | None = None,
-        note: str = "",
+        self, write: Callable[[Folder], str | None], kind: str = FULL, label: str | None = None
     ) -> Version:
-        """Have ``write`` fill the next version folder, unless ``label`` is finished already."""
+        """Have ``write`` fill the next version folder, unless ``label`` is finished already.
+
+        The text that ``write`` returns becomes the version's note.
+        """
         if finished := self.labelled(label):
             _LOG.info("keeping %s, which is finished", finished.folder.path)
             return finished
-        number = max((version.number for version in self._started()), default=0) + 1
+        started, self._known = self._started(), []
+        number = started[-1].number + 1 if started else 1
         folder = self.folder / "-".join(filter(None, [f"v{number:06d}", kind, label]))
-        write(folder)
-        folder.write_note(MARKER, note)
+        if folder.exists():
+            return self.add(write, kind, label)
+        folder.write_note(MARKER, write(folder) or "")
         _LOG.info("wrote %s", folder.path)
-        return Version(number, kind, label, folder)
+        self._known = [*started, Version(number, kind, label, folder)]
+        return self._known[-1]

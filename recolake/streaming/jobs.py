@@ -3,23 +3,26 @@
 They run the batch operators on a stream. An aggregation keeps its state in Spark's state store and
 emits only the keys that a batch changed, which are upserted. There is no watermark, since a row
 counts however late it is. Joins on keys that may be hot are left to the batch writers, where Spark
-can split them; within a stateful stream it cannot. The writers stage nothing, since staged tables
-last as long as the application.
+can split them; within a stateful stream it cannot. The tables lie in buckets, so a batch reads
+and writes only those of its own keys.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from recolake.operators import catalog, playtimes, popularity, reports, site_writes
 from recolake.operators.measures import RUN
 from recolake.operators.merge import absent, present, union_all
-from recolake.operators.partitioning import key_set
+from recolake.operators.partitioning import is_broadcastable, key_set
 from recolake.operators.ratings import RATING_KEY
 from recolake.plans import site_writes as site
-from recolake.plans.catalog import GAME_SUMMARY, game_table, marked
+from recolake.plans.catalog import GAME_SUMMARY, marked
 from recolake.plans.workspace import Workspace
 from recolake.registry import job
 from recolake.session import concurrently
-from recolake.sources.scratch import stage
+from recolake.sources.scratch import briefly_staged, stage
+from recolake.sources.table import Table
 from recolake.streaming.runner import Pace, Streams
 
 
@@ -29,16 +32,17 @@ def stream_rating_posts(
 ) -> DataFrame:
     """Keep the ratings table current as posted ratings arrive, and list the rejected posts."""
     work = Workspace(spark, data_dir, output_dir)
-    table, games = work.continued("ratings", RATING_KEY), work.read("games")
+    table, games = _live_ratings(work), work.read("games")
+    rejects = work.live_table("rejected_posts", ["request_id"], "site_requests")
 
     def apply_posts(latest: DataFrame, label: str) -> None:
         # Only the starting rows keep their creation time: a late post may predate a new pair's.
-        started_with = present(table.initial, latest, RATING_KEY)
+        started_with = table.look_up(latest, unchanged=True)
         accepted = present(latest, games, ["game_id"])
         table.upsert(site_writes.post_changes(accepted, started_with), label)
 
     def report_rejects(posts: DataFrame, label: str) -> None:
-        site.reject_table(work).upsert(site_writes.rejected_posts(posts, games), label)
+        rejects.upsert(site_writes.rejected_posts(posts, games), label)
 
     with Streams(work, pace) as streams:
         posts = site_writes.posts(streams.read("site_requests"))
@@ -54,8 +58,10 @@ def stream_game_stats(
     """Keep every game's statistics current by the differences that posted ratings make."""
     work = Workspace(spark, data_dir, output_dir)
     stored, games = work.read("ratings").select(*RATING_KEY, "rating"), work.read("games")
-    counted = work.table("counted_ratings", RATING_KEY, stored)
-    stats = work.table("live_game_stats", ["game_id"], popularity.stats_by_game(stored))
+    counted = work.live_table("counted_ratings", RATING_KEY, "ratings", stored)
+    stats = work.live_table(
+        "live_game_stats", ["game_id"], "games", popularity.stats_by_game(stored)
+    )
 
     def apply_posts(latest: DataFrame, label: str) -> None:
         changes = present(latest, games, ["game_id"]).select(stored.columns)
@@ -77,8 +83,11 @@ def stream_library_imports(
 ) -> DataFrame:
     """Apply imported libraries to the playtime and ratings tables, against fixed cut points."""
     work = Workspace(spark, data_dir, output_dir)
-    table, user_playtimes = work.continued("ratings", RATING_KEY), site.playtime_table(work)
-    imported = work.table("imported_entries", user_playtimes.keys)
+    table = _live_ratings(work)
+    user_playtimes, imported = (
+        work.live_table(name, ["user_id", "app_id"], "ratings")
+        for name in ("user_playtimes", "imported_entries")
+    )
     apps, scales = concurrently(
         spark, lambda: stage(site.known_apps(work)), lambda: site.import_scales(work)
     )
@@ -86,7 +95,7 @@ def stream_library_imports(
     def rate(known: DataFrame, label: str) -> None:
         # A game's rating depends on all its apps, some of which may have come in earlier batches.
         imported.upsert(known, label)
-        users = key_set(imported.written(label), ["user_id"], staged=False)
+        users = key_set(known, ["user_id"], staged=False)
         rated = site_writes.rated_entries(imported.look_up(users, ["user_id"]), scales)
         estimates = site_writes.latest_estimates(rated)
         own_ratings = table.look_up(users, ["user_id"])
@@ -115,24 +124,30 @@ def stream_site_writes(
     The writes are logged instead, and the pairs that a batch touches are replayed from the logs.
     """
     work = Workspace(spark, data_dir, output_dir)
-    table, games = work.continued("ratings", RATING_KEY), work.read("games")
-    post_log, import_log = work.table("post_log"), work.table("import_log")
-    scales = site.import_scales(work)
+    table, games, scales = _live_ratings(work), work.read("games"), site.import_scales(work)
+    post_log = work.live_table("post_log", [*RATING_KEY, "request_id"], "ratings")
+    import_log = work.live_table("import_log", [*post_log.keys, "app_id", "rating"], "ratings")
 
     def apply_writes(requests: DataFrame, label: str) -> None:
         posts = present(site_writes.posts(requests).where("rejection IS NULL"), games, ["game_id"])
         rated = site_writes.rated_entries(site_writes.library_elements(requests).dropna(), scales)
-        concurrently(
-            spark, lambda: post_log.append(posts, label), lambda: import_log.append(rated, label)
-        )
-        logged = (log.written(label).select(*RATING_KEY) for log in (post_log, import_log))
-        touched = key_set(union_all(logged), RATING_KEY, staged=False)
-        changes = site_writes.replayed_changes(
-            site_writes.latest_posts(post_log.look_up(touched, RATING_KEY)),
-            import_log.look_up(touched, RATING_KEY),
-            present(table.initial, touched, RATING_KEY),
-        )
-        table.upsert(changes, label)
+        with (
+            briefly_staged(spark, posts.distinct()) as posts,
+            briefly_staged(spark, rated.distinct()) as rated,
+        ):
+            concurrently(
+                spark, partial(post_log.upsert, posts, label), partial(
+                    import_log.upsert, rated, label
+                )
+            )
+            pairs = union_all(writes.select(*RATING_KEY) for writes in (posts, rated))
+            touched = key_set(pairs, RATING_KEY, staged=False)
+            changes = site_writes.replayed_changes(
+                site_writes.latest_posts(post_log.look_up(touched, RATING_KEY)),
+                import_log.look_up(touched, RATING_KEY),
+                table.look_up(touched, unchanged=True),
+            )
+            table.upsert(changes, label)
 
     with Streams(work, pace) as streams:
         writes = streams.read("site_requests").where("endpoint IN ('rate', 'library')")
@@ -146,10 +161,11 @@ def stream_game_records(
 ) -> DataFrame:
     """Grow the catalogue as saved records arrive. An earlier file that comes late still wins."""
     work = Workspace(spark, data_dir, output_dir)
-    table = game_table(work)
+    table = work.live_table("games", ["game_id"], "games", marked(work.read("games"), added=False))
 
     def add_games(earliest: DataFrame, label: str) -> None:
-        table.upsert(marked(absent(earliest, table.initial, ["game_id"]), added=True), label)
+        stored = table.look_up(earliest, unchanged=True).where("NOT added")
+        table.upsert(marked(absent(earliest, stored, ["game_id"]), added=True), label)
 
     with Streams(work, pace) as streams:
         records = catalog.game_records(streams.read("saved_files"))
@@ -165,8 +181,12 @@ def stream_app_counts(
     work = Workspace(spark, data_dir, output_dir)
     games = playtimes.game_apps(work.read("app_listings"))
     with Streams(work, pace) as streams:
-        counts = playtimes.running_audience(streams.read("playtimes"))
-        table = work.table("app_counts", ["app_id"], _no_rows(counts))
+        dump = streams.read("playtimes")
+        # Other apps are kept out of the state if that takes no shuffle by app, which may be hot.
+        if is_broadcastable(games):
+            dump = present(dump, games.hint("broadcast"), ["app_id"])
+        counts = playtimes.running_audience(dump)
+        table = work.live_table("app_counts", ["app_id"], "app_listings", _no_rows(counts))
 
         def store_counts(changed: DataFrame, label: str) -> None:
             table.upsert(present(changed, games, ["app_id"]), label)
@@ -184,10 +204,16 @@ def stream_measure_reports(
     with Streams(work, pace) as streams:
         files = streams.read("saved_files").where("file_kind = 'report'")
         averages = reports.line_averages(reports.user_lines(files.dropDuplicates(["file_id"])))
-        table = work.table("run_averages", [*RUN, "measure_name"], _no_rows(averages))
+        table = work.live_table(
+            "run_averages", [*RUN, "measure_name"], "saved_files", _no_rows(averages)
+        )
         streams.start("averages", averages, table.upsert)
     return table.read()
 
 
+def _live_ratings(work: Workspace) -> Table:
+    return work.live_table("ratings", RATING_KEY, "ratings", work.read("ratings"))
+
+
 def _no_rows(stream: DataFrame) -> DataFrame:
     return stream.sparkSession.createDataFrame([], stream.schema).limit(0)

@@ -19,13 +19,14 @@ def event_log(tmp_path_factory) -> Path:
 
 
 @pytest.fixture(scope="session")
-def spark(event_log):
+def spark(event_log, tmp_path_factory):
     session = build_session(
         "tests",
         # A failed task gets a second attempt, as it would on a cluster.
         "local[*,2]",
         {
             "spark.driver.memory": "6g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.eventLog.enabled": "true",
@@ -39,16 +40,22 @@ def spark(event_log):
     session.stop()
 
 
+def _sample_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir(pytestconfig) -> str:
     """Realistic, dirty tables of some hundred games."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / pytestconfig.getoption("sample"))
+    return _sample_tables(pytestconfig.getoption("sample"))
 
 
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
     """Tables of a few dozen games."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture

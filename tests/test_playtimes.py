@@ -6,7 +6,7 @@ import pytest
 
 from recolake.operators import playtimes as operators
 from recolake.plans import playtimes
-from tests.support import assert_as_defined, file_states, frame, lines, rows
+from tests.support import add_files, assert_as_defined, file_states, frame, lines, rows
 
 
 def test_the_current_crawl_names_a_game(spark, tables):
@@ -77,8 +77,13 @@ def test_cut_points_of_huge_and_close_playtimes_keep_every_digit(spark, any_grou
     assert not minutes
 
 
-def test_sketched_cut_points_are_own_values_near_their_place(spark, minutes):
-    for app, players, *cuts in rows(operators.sketched_cut_points(played(spark, minutes))):
+def test_sketched_cut_points_are_own_values_near_their_place(spark, tables, minutes):
+    minutes |= {5: [2**53 + 1], 6: [3] * 30 + [2**62 + step for step in range(70)]}
+    listings = [(app, "current", "", "game") for app in minutes]
+    data = tables(playtimes=rows(played(spark, minutes)), app_listings=listings)
+    sketched = rows(playtimes.approx_playtime_quintiles(spark, data))
+    assert [row[0] for row in sketched] == list(minutes)
+    for app, players, *cuts in sketched:
         values = sorted(minutes[app])
         assert players == len(values) and cuts == sorted(cuts)
         for share, cut in zip((0.2, 0.4, 0.6, 0.8), cuts, strict=True):
@@ -111,3 +116,15 @@ def test_a_stopped_load_resumes(spark, tiny_dir, output, monkeypatch, caplog):
         playtimes.load_playtimes(spark, tiny_dir, output, slices=3)
     assert file_states(output) == finished
     assert sum(message.startswith("skipping") for message in caplog.messages) == 3
+
+
+@pytest.mark.parametrize("slices", [1, 2])
+def test_a_later_crawl_raises_playtimes_and_lowers_none(spark, tables, tmp_path, output, slices):
+    listed = [(1, "current", "", "game")]
+    first = tables(app_listings=listed, playtimes=[(1, 1, 10), (2, 1, 10)])
+    playtimes.load_playtimes(spark, first, output, slices=slices)
+    later = add_files(
+        tmp_path / "later", app_listings=listed, playtimes=[(1, 1, 99), (2, 1, 5), (3, 1)]
+    )
+    loaded = playtimes.load_playtimes(spark, later, output, slices=slices)
+    assert rows(loaded) == [(1, 1, 99), (2, 1, 10), (3, 1, 0)]

@@ -1,10 +1,15 @@
 """A job skips finished work, but only while that work still stands and its inputs are the same."""
 
 import os
+import re
+from pathlib import Path
 
-from recolake.plans.ratings import flag_sparse_users
-from recolake.plans.workspace import Workspace
-from tests.support import file_states, rows, written
+import pyarrow.parquet as pq
+
+from recolake.plans.ratings import flag_sparse_users, publish_tag_ratings
+from recolake.plans.workspace import Slice, Workspace, dealt_out
+from recolake.sources.schemas import TABLES
+from tests.support import arrow_table, assert_as_defined, file_states, rows, written
 
 
 def test_going_back_to_earlier_settings_does_the_work_again(spark, tables, output):
@@ -32,3 +37,38 @@ def test_a_fingerprint_follows_the_files_and_not_their_folder(spark, tables):
     assert work.fingerprint(["ratings"]) == before
     tables(ratings=[(1, 2, 5, True)])
     assert work.fingerprint(["ratings"]) != before
+
+
+def test_a_change_of_equal_size_in_the_last_of_many_files_is_noticed(spark, tables, output):
+    for user in range(40):
+        data = tables(ratings=[(user, 1, 1, True)])
+    flag_sparse_users(spark, data, output)
+    last = Path(data, "ratings.parquet", "part-39.parquet")
+    size = last.stat().st_size
+    pq.write_table(arrow_table(TABLES["ratings"], [(39, 1, 5, True)]), last)
+    assert last.stat().st_size == size
+    assert rows(flag_sparse_users(spark, data, output))[-1][:3] == (39, 1, 5)
+
+
+def test_slices_read_their_input_once_and_then_only_their_own_files(spark, capsys):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    slices = [Slice("id", index, 5) for index in range(5)]
+    with dealt_out(spark.range(100).mapInArrow(counted, "id bigint"), slices) as parts:
+        assert [rows(part) for part in parts] == [
+            rows(each.of(spark.range(100))) for each in slices
+        ]
+        parts[3].explain()
+    assert read.value == 100
+    assert re.search(r"PartitionFilters: \[[^]]*slice#\d+L = 3", capsys.readouterr().out)
+
+
+def test_a_partitioned_table_can_be_written_in_slices(spark, tiny_dir):
+    assert_as_defined(
+        publish_tag_ratings(spark, tiny_dir, slices=3), "publish_tag_ratings", tiny_dir
+    )

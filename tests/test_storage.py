@@ -9,7 +9,6 @@ from recolake.operators.ordering import numbered
 from recolake.plans.serving import age_rating_groups
 from recolake.session import SCALE_SETTINGS, broadcast_limit
 from recolake.sources import exports, scratch
-from recolake.sources import table as table_module
 from recolake.sources.folders import Folder
 from recolake.sources.inputs import RatingSource, read_table
 from recolake.sources.table import Table
@@ -68,13 +67,28 @@ def test_replacing_deletes_nothing(folder, output, pairs):
     assert before.items() < file_states(output).items()
 
 
-def test_many_changes_are_compacted(folder, pairs, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_LIVE_VERSIONS", 2)
-    table = Table(folder, ["key"])
-    for step, key in enumerate("aba"):
-        table.upsert(pairs(**{key: step}), f"step{step}")
-    assert len(table.versions.live()) == 1 and table.has("step1")
-    assert rows(table.read()) == [("a", 2), ("b", 1)]
+def test_one_key_costs_one_bucket(spark, folder, output, pairs):
+    table = Table(folder, ["key"], buckets=20)
+    everything = {f"k{no}": no for no in range(200)}
+    table.replace(pairs(**dict.fromkeys(everything, 0)))
+    table.upsert(pairs(**everything))
+    found = table.look_up(pairs(k7=0))
+    assert rows(found) == [("k7", 7)] and rows(table.look_up(found, unchanged=True)) == [("k7", 0)]
+    (bucket,) = {Path(path).parent.name for path in found.inputFiles()}
+
+    before = file_states(output)
+    table.upsert(pairs(k7=-1))
+    assert {path.parent.name for path in file_states(output).keys() - before} == {bucket}
+    assert dict(rows(written(spark, output))) == everything | {"k7": -1}
+
+
+def test_changes_do_not_pile_up_and_stored_rows_are_never_rewritten(folder, pairs):
+    table = Table(folder, ["key"], initial=pairs(a=9, z=9))
+    for step, key in enumerate("abab"):
+        table.upsert(pairs(**{key: step}))
+    assert rows(table.read()) == [("a", 2), ("b", 3), ("z", 9)]
+    folders = {Path(path).parent.name for path in table.read().inputFiles()}
+    assert folders == {"v000001-full", "v000005-changed"}
 
 
 def test_an_empty_partitioned_table_keeps_its_columns(folder, pairs):
