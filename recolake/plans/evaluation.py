@@ -3,12 +3,16 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recolake.operators import diversity, measures, reports
 from recolake.operators.folds import FOLDS
-from recolake.operators.measures import LIST
+from recolake.operators.measures import LIST, RUN
+from recolake.operators.merge import present
+from recolake.operators.partitioning import key_set
 from recolake.plans.workspace import output_folder
 from recolake.registry import job
+from recolake.session import concurrently
 from recolake.sources import experiment_files
 from recolake.sources.folders import Folder
 from recolake.sources.inputs import read_table, read_tables
@@ -20,11 +24,13 @@ from recolake.sources.table import Table
 def export_run_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the ranked runs as evaluator text files, a folder each, and read them back."""
+    """Write the ranked runs as evaluator text files, a folder each, and read them back.
+
+    A run that was exported before is published anew.
+    """
     root = output_folder(spark, output_dir) / "runs"
-    runs = experiment_files.unwritten(read_table(spark, data_dir, "run_rows"), root)
-    experiment_files.write_runs(experiment_files.gathered_by_list(runs), root)
-    return experiment_files.read_runs(root)
+    runs = experiment_files.gathered_by_list(read_table(spark, data_dir, "run_rows"))
+    return experiment_files.read_runs(root, experiment_files.write_runs(runs, root))
 
 
 @job
@@ -113,26 +119,52 @@ def mean_self_information(spark: SparkSession, data_dir: str) -> DataFrame:
     return diversity.self_information(measures.positioned(runs), qrels)
 
 
+@job
+def compare_models_paired(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell whether one model really beats another, by a paired t statistic for each measure.
+
+    Every two models are compared over the users for whom both have a judged list in the same fold.
+    """
+    return reports.paired_comparison(stage(_measure(spark, data_dir, *reports.USER_MEASURES)))
+
+
 @job
 def run_leaderboard(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    min_grade: int = 1,
-    complete: bool = False,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, min_grade: int = 1
 ) -> DataFrame:
     """Go from ranked runs and judgments straight to a leaderboard of all measures per model.
 
-    Games judged ``min_grade`` or more are relevant. If ``complete``, judged users whom a run has no
-    list for count against it.
+    Games judged ``min_grade`` or more are relevant.
     """
     runs, qrels = read_tables(spark, data_dir, "run_rows", "qrels")
     lists = stage(measures.positioned(runs).drop("list_rank"))
-    per_run = reports.run_measures(lists, qrels, min_grade, complete)
+    per_run = reports.run_measures(lists, qrels, measures.list_measures(lists, qrels, [min_grade]))
     return publish_leaderboard(per_run, output_folder(spark, output_dir))
 
 
+@job
+def complete_run_leaderboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, min_grade: int = 1
+) -> DataFrame:
+    """Make the leaderboard over all judged users, so that leaving one without a list costs.
+
+    Such a user counts as 0 in every measure but the rating errors, also in the written reports.
+    """
+    runs, qrels = read_tables(spark, data_dir, "run_rows", "qrels")
+    output = output_folder(spark, output_dir)
+    lists = stage(measures.positioned(runs).drop("list_rank"))
+    listed = measures.list_measures(lists, qrels, [min_grade])
+    everyone = stage(reports.with_unlisted_users(listed, lists, qrels))
+    board, _ = concurrently(
+        spark,
+        lambda: publish_leaderboard(reports.run_measures(lists, qrels, everyone), output),
+        lambda: experiment_files.write_user_reports(
+            reports.as_lines(everyone), output / "complete_reports"
+        ),
+    )
+    return board
+
+
 @job
 def average_measure_reports(
     spark: SparkSession,
@@ -146,10 +178,7 @@ def average_measure_reports(
     The reports are the folders under ``reports_dir``, or else those among the saved files.
     """
     lines = reports.user_lines(_report_files(spark, data_dir, reports_dir))
-    averages = stage(reports.line_averages(lines))
-    means = averages.withColumnRenamed("mean_value", "value")
-    experiment_files.write_summaries(means, output_folder(spark, output_dir) / "summaries")
-    return averages
+    return _summarise(lines, output_folder(spark, output_dir))
 
 
 @job
@@ -164,8 +193,38 @@ def report_leaderboard(
 
     A model's measure is its plain mean over the folds, and null if any fold lacks it.
     """
-    per_run = reports.reported_run_measures(_report_files(spark, data_dir, reports_dir))
-    return publish_leaderboard(per_run, output_folder(spark, output_dir))
+    lines = reports.all_lines(_report_files(spark, data_dir, reports_dir))
+    return publish_leaderboard(
+        reports.reported_run_measures(lines), output_folder(spark, output_dir)
+    )
+
+
+@job
+def load_evaluator_folders(
+    spark: SparkSession,
+    reports_dir: str,
+    output_dir: str | None = None,
+    *,
+    metrics_dir: str | None = None,
+) -> DataFrame:
+    """Load an outside evaluator's report folders and metric files into one table of measures.
+
+    Also writes each run's summary and the leaderboard. A metric has no ``subject``.
+    """
+    output = output_folder(spark, output_dir)
+    metric_root = Folder(spark, str(metrics_dir)) if metrics_dir else None
+    files = experiment_files.read_evaluator_files(Folder(spark, str(reports_dir)), metric_root)
+    lines = stage(reports.all_lines(files))
+    named = lines.withColumn("measure_name", F.rtrim("measure_name", F.lit(":")))
+    table, *_ = concurrently(
+        spark,
+        lambda: Table(output / "measures").replace(
+            named.withColumnRenamed("value", "measure_value")
+        ),
+        lambda: _summarise(lines.dropna(subset="subject"), output),
+        lambda: publish_leaderboard(reports.reported_run_measures(lines), output),
+    )
+    return table
 
 
 def publish_leaderboard(per_run: DataFrame, output: Folder) -> DataFrame:
@@ -175,6 +234,13 @@ def publish_leaderboard(per_run: DataFrame, output: Folder) -> DataFrame:
     return board
 
 
+def _summarise(user_lines: DataFrame, output: Folder) -> DataFrame:
+    averages = stage(reports.line_averages(user_lines))
+    means = averages.withColumnRenamed("mean_value", "value")
+    experiment_files.write_summaries(means, output / "summaries")
+    return averages
+
+
 def _measure(
     spark: SparkSession, data_dir: str, *names: str, min_grades: Sequence[int] = (1,)
 ) -> DataFrame:
@@ -189,7 +255,8 @@ def _report_on(runs: DataFrame, qrels: DataFrame, root: Folder) -> DataFrame:
     measured = fresh
     if root.names():
         earlier = reports.user_lines(experiment_files.read_report_files(root))
-        measured = fresh.unionByName(reports.measures_from_lines(earlier))
+        wanted = present(earlier, key_set(runs, RUN), RUN)
+        measured = fresh.unionByName(reports.measures_from_lines(wanted))
     experiment_files.write_user_reports(reports.as_lines(fresh), root)
     return measured
 

@@ -6,7 +6,7 @@ from recolake.operators import diversity, measures
 from recolake.plans import evaluation
 from recolake.sources import experiment_files
 from recolake.sources.folders import Folder
-from tests.support import assert_as_defined, file_states, frame, lines, rows, saved
+from tests.support import add_files, assert_as_defined, file_states, frame, lines, rows, saved
 
 # One user's list of five games, with a gap in its ranks and a game that was written twice.
 RUN = [
@@ -52,10 +52,49 @@ def test_a_worked_example(spark, tables, output):
     assert ("map", pytest.approx(5 / 9)) in rows(averages, "measure_name", "mean_value")
 
 
-def test_users_without_a_list_can_count_against_a_run(spark, tables):
-    data = tables(run_rows=RUN, qrels=[*QRELS, (8, 1, 5, 1)])
-    board = evaluation.run_leaderboard(spark, data, min_grade=4, complete=True)
-    assert rows(board, "p_5", "recip_rank", "mae") == [(0.1, 0.5, 0.75)]
+def test_users_without_a_list_can_count_against_a_run(spark, tables, output):
+    data = tables(run_rows=[*RUN, ("n", 1, 99, 1, 0)], qrels=[*QRELS, (8, 1, 5, 1)])
+    board = evaluation.complete_run_leaderboard(spark, data, output, min_grade=4)
+    assert rows(board, "p_5", "recip_rank", "mae") == [(0, 0, None), (0.1, 0.5, 0.75)]
+    assert "P_5\t8\t0.0" in lines(output / "complete_reports" / "m-fold1")
+
+
+def test_reports_of_other_runs_stay_out_of_the_result(spark, tables, tmp_path, output):
+    evaluation.evaluate_runs(spark, tables(run_rows=RUN, qrels=QRELS), output)
+    other = add_files(tmp_path / "other", run_rows=[("n", 1, 7, 1, 0)], qrels=QRELS)
+    assert rows(evaluation.evaluate_runs(spark, other, output), "model_name") == [("n",)]
+
+
+def test_a_run_that_has_grown_is_exported_anew(spark, tables, output):
+    evaluation.export_run_files(spark, tables(run_rows=RUN[:1]), output)
+    exported = evaluation.export_run_files(spark, tables(run_rows=RUN[1:2]), output)
+    assert rows(exported.drop("run_folder")) == RUN[:2]
+
+
+def test_an_outside_evaluators_folders_are_loaded(spark, tmp_path, output):
+    files = {
+        "reports/trec-run-a [1]-fold1.txt/trec-0.txt": "map 1 0.5\nmap all 0.5\nmap 2 nan",
+        "reports/trec-run-a [1]-fold2/trec-0.txt": "map 1 1.0\nmap 1 1.0",
+        "reports/trec-run-a [1]-fold2-summary.txt": "map 9 0.0",
+        "metrics/eval-run-a [1]-fold1.txt": "Gini@10: 0.25",
+        "metrics/eval-run-b-fold1.txt": "MSI@10: 3",
+    }
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(text)
+    roots = {"reports_dir": tmp_path / "reports", "metrics_dir": tmp_path / "metrics"}
+    assert rows(evaluation.load_evaluator_folders(spark, output_dir=output, **roots)) == [
+        ("a [1]", 1, "Gini@10", None, 0.25),
+        ("a [1]", 1, "map", "1", 0.5),
+        *[("a [1]", 2, "map", "1", 1.0)] * 2,
+        ("b", 1, "MSI@10", None, 3.0),
+    ]
+    assert lines(output / "summaries") == ["map\tall\t0.50000", "map\tall\t1.00000"]
+    assert lines(output / "leaderboard")[1].startswith("a [1],0.75,")
+
+    (tmp_path / "reports" / "trec-run-nameless").mkdir()
+    with pytest.raises(ValueError, match="names no fold"):
+        evaluation.load_evaluator_folders(spark, roots["reports_dir"])
 
 
 def test_a_hot_list_is_measured_like_any_other(spark, tables, any_group_limit):
@@ -79,15 +118,15 @@ def test_run_files_round_trip(spark, tables, output):
     odd = "a/b-fold2: 5% [é]"
     given = [("m", 1, 7, 2, 1, None), ("m", 1, 3, 9, 0, 0.000025), ("m", 1, 7, 1, 0, 2.000015)]
     data = tables(run_rows=[*given, (odd, 10, 1, 1, 0, -math.inf)] + given[:1])
-    result = evaluation.export_run_files(spark, data, output)
-    assert rows(result)[0] == (f"run-{odd}-fold10.txt", odd, 10, 1, 1, 0, -math.inf)
+    result = rows(evaluation.export_run_files(spark, data, output))
+    assert result[0] == (f"run-{odd}-fold10.txt", odd, 10, 1, 1, 0, -math.inf)
     assert lines(output / "runs" / "run-m-fold1.txt") == [
         "3\tQ0\t9\t0\t2.0E-5\t-",
         "7\tQ0\t1\t0\t2.00002\t-",
         "7\tQ0\t2\t1\t\t-",
         "7\tQ0\t2\t1\t\t-",
     ]
-    assert rows(evaluation.export_run_files(spark, data, output)) == rows(result)
+    assert rows(evaluation.export_run_files(spark, data, output)) == result
 
     (output / "runs" / "run-nameless.txt").mkdir()
     with pytest.raises(ValueError, match="names no fold"):
