@@ -8,7 +8,7 @@ from recolake.plans.workspace import output_folder
 from recolake.registry import job
 from recolake.session import concurrently
 from recolake.sources.folders import Folder
-from recolake.sources.inputs import read_saved_files, read_table, read_user_review_csv
+from recolake.sources.inputs import read_saved_files, read_table
 from recolake.sources.scratch import stage
 from recolake.sources.table import Table
 
@@ -64,7 +64,7 @@ def load_user_review_csv(
     spark: SparkSession, csv_path: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load user reviews as ``load_user_reviews`` does, from a CSV file or a folder of them."""
-    records = read_user_review_csv(spark, csv_path)
+    records = reviews.user_review_records(read_saved_files(spark, csv_path, "user_reviews"))
     return _load_user_records(records, output_folder(spark, output_dir))
 
 

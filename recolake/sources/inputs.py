@@ -106,25 +106,3 @@ def read_saved_files(spark: SparkSession, folder: str, file_kind: str) -> DataFr
         F.col("value").alias("file_text"),
     )
     return with_file_ids(files)
-
-
-def read_user_review_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV exports of user reviews as unvalidated text fields, skipping each file's header."""
-    names = schemas.USER_REVIEW_FIELDS
-    records = spark.read.csv(
-        path,
-        schema=", ".join(f"{name} string" for name in (*names, "malformed")),
-        columnNameOfCorruptRecord="malformed",
-        header=True,
-        multiLine=True,
-        escape='"',
-    )
-    fields = F.array(*(F.coalesce(name, F.lit("")) for name in names))
-    return with_file_ids(
-        records.select(
-            source_path().alias("file_path"),
-            F.when(F.col("malformed").isNull(), fields)
-            .otherwise(F.array("malformed"))
-            .alias("fields"),
-        )
-    )
