@@ -7,7 +7,6 @@ from recolake.functions.dates import date_parts
 from recolake.functions.parsing import with_json
 from recolake.functions.text import file_name, non_empty
 from recolake.operators.merge import absent, first_per_key, last_per_key
-from recolake.operators.ordering import numbered
 from recolake.operators.saved_files import of_kind
 from recolake.sources import schemas
 
@@ -81,11 +80,12 @@ def tag_mentions(records: DataFrame) -> DataFrame:
     )
 
 
-def new_tags(mentions: DataFrame, tags: DataFrame, first_id: int) -> DataFrame:
-    """The mentioned tags that aren't stored, as first mentioned, numbered from ``first_id``."""
+def new_tags(mentions: DataFrame, tags: DataFrame) -> DataFrame:
+    """The mentioned tags that aren't stored, as first mentioned. They have no ``tag_id`` yet."""
     order = ["file_id", "link_role", "index"]
-    first = first_per_key(mentions.drop("game_id"), TAG_KEY, order).drop(*order)
-    return numbered(absent(first, tags, TAG_KEY), TAG_KEY, "tag_id", first_id)
+    return absent(
+        first_per_key(mentions.drop("game_id"), TAG_KEY, order).drop(*order), tags, TAG_KEY
+    )
 
 
 def mentioned_links(mentions: DataFrame, tags: DataFrame) -> DataFrame:

@@ -6,11 +6,12 @@ A rater is a ``rater_kind`` with a ``rater_key``, and the id map gives it a ``sh
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recolake.operators.merge import absent, union_all
+from recolake.operators.merge import union_all
 from recolake.operators.ordering import numbered
 
 REVIEWER = "reviewer"
 ACCOUNT = "account"
+SITE_USER = "user"
 RATER = ["rater_kind", "rater_key"]
 
 
@@ -25,16 +26,11 @@ def next_free_id(*used: DataFrame) -> int:
     return 1 if greatest is None else greatest + 1
 
 
-def new_ids(raters: DataFrame, id_map: DataFrame | None = None, first_id: int = 1) -> DataFrame:
-    """Rows for the id map: consecutive ids for the distinct raters that it lacks.
+def new_ids(raters: DataFrame, first_id: int = 1) -> DataFrame:
+    """Rows for the id map: consecutive ids for the distinct raters, from ``first_id``.
 
-    They start at ``first_id``, or after the map's own ids. Tags come first, then reviewers, then
-    accounts, and keys that are numbers go in numeric order.
+    Tags come first, then reviewers, then accounts, and keys that are numbers go in numeric order.
     """
-    raters = raters.select(*RATER)
-    if id_map is not None:
-        raters = absent(raters, id_map, RATER)
-        first_id = max(first_id, next_free_id(id_map.select("shared_id")))
     kind, key = F.col("rater_kind"), F.col("rater_key")
     number = F.when(kind != REVIEWER, key.try_cast("bigint"))
     order = [kind == ACCOUNT, kind == REVIEWER, kind, number, key]

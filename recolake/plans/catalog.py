@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recolake.operators import catalog, reviews, saved_files
-from recolake.operators.identity import next_free_id
+from recolake.operators.identity import RATER, as_raters
 from recolake.operators.merge import absent
+from recolake.plans.identity import register
 from recolake.plans.workspace import Workspace
 from recolake.registry import job
 from recolake.session import concurrently
@@ -153,9 +154,9 @@ def insert_links(work: Workspace, links: DataFrame) -> DataFrame:
 def _merge_tags(work: Workspace, mentions: DataFrame) -> DataFrame:
     stored = marked(work.read("catalog_tags"), added=False)
     table = work.table("catalog_tags", catalog.TAG_KEY, stored)
-    known = table.read()
-    first_id = next_free_id(known.select("tag_id"), work.read("ratings").select("user_id"))
-    table.append(marked(catalog.new_tags(mentions, known, first_id), added=True))
+    new = stage(as_raters(catalog.new_tags(mentions, table.read()), F.col("tag_kind"), "source_id"))
+    numbered = new.join(register(work, new), RATER).withColumnRenamed("shared_id", "tag_id")
+    table.append(marked(numbered, added=True).select(stored.columns))
     return table.read()
 
 

@@ -1,17 +1,23 @@
 """Jobs that give raters their user ids, and move data under those ids."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recolake.operators import identity, playtimes
-from recolake.operators.catalog import tag_links
-from recolake.operators.merge import union_all
+from recolake.operators.catalog import TAG_KEY, game_records, tag_links, tag_mentions
+from recolake.operators.merge import absent, union_all
 from recolake.operators.ratings import rating_counts
 from recolake.operators.reviews import all_reviews
 from recolake.plans.workspace import Workspace
 from recolake.registry import job
 from recolake.session import concurrently
-from recolake.sources.scratch import stage
+from recolake.sources.scratch import stage, stage_all
+from recolake.sources.table import Table
+
+# The input tables that hold ids of the sequence, and their columns.
+_STORED_IDS = {"ratings": "user_id", "catalog_tags": "tag_id"}
 
 
 @job
@@ -24,15 +30,13 @@ def assign_shared_ids(
     """
     work = Workspace(spark, data_dir, output_dir)
     tags, links = work.read("catalog_tags"), tag_links(work.read("game_links"))
-    reviewers = all_reviews(work.read("saved_files")).select("reviewer").distinct()
-    played = playtimes.played_games(work.read("playtimes"), work.read("app_listings"))
     raters = [
         identity.as_raters(tags, F.col("tag_kind"), "source_id"),
-        identity.as_raters(reviewers, identity.REVIEWER, "reviewer"),
-        identity.as_raters(playtimes.active_accounts(played), identity.ACCOUNT, "account_id"),
+        _reviewers(work),
+        _active_accounts(work),
     ]
     everyone = union_all(group.select(*identity.RATER) for group in raters)
-    id_map = work.table("id_map", identity.RATER).replace(identity.new_ids(everyone))
+    id_map = _id_table(work).replace(identity.new_ids(everyone))
 
     def renumber(name: str, rows: DataFrame) -> None:
         work.table(name).replace(identity.with_shared_tag_ids(rows, tags, id_map))
@@ -45,6 +49,41 @@ def assign_shared_ids(
     return id_map
 
 
+@job
+def extend_shared_ids(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    loads: Sequence[str] = ("tags", "reviewers", "accounts"),
+) -> DataFrame:
+    """Continue the id sequence of the stored tags and site users with ``loads`` of new raters.
+
+    Each load is one write to the id map, so no id changes, is skipped or is given twice, in
+    whatever order the loads run and however often. Returns the map, with the new raters ``added``.
+    """
+    work = Workspace(spark, data_dir, output_dir)
+    if unknown := set(loads) - set(_LOADS):
+        raise ValueError(f"unknown loads: {', '.join(sorted(unknown))}")
+    users = union_all(work.read(name).select("user_id") for name in ("ratings", "site_requests"))
+    stored = [
+        identity.as_raters(work.read("catalog_tags"), F.col("tag_kind"), "source_id"),
+        identity.as_raters(users.dropna().distinct(), identity.SITE_USER, "user_id"),
+    ]
+    stored, *arrivals = stage_all(
+        union_all(
+            raters.select(*identity.RATER, F.col(own_id).alias("shared_id"))
+            for raters, own_id in zip(stored, ("tag_id", "user_id"), strict=True)
+        ),
+        *(_LOADS[load](work).select(*identity.RATER) for load in loads),
+    )
+    _id_table(work).insert_absent(stored)
+    for raters in arrivals:
+        register(work, raters)
+    known = stored.select(*identity.RATER, F.lit(False).alias("added"))
+    return _id_table(work).read().join(known, identity.RATER, "left").fillna(True)
+
+
 @job
 def admit_accounts(
     spark: SparkSession,
@@ -87,20 +126,50 @@ def with_registered_ids(work: Workspace, rated: DataFrame) -> DataFrame:
     """Add each rater's ``user_id`` and ``rating_count``, giving an id to those who lack one."""
     rated = stage(rated)
     raters = stage(rating_counts(rated, *identity.RATER))
-    users = stage(identity.with_user_ids(raters, _register(work, raters)))
+    users = stage(identity.with_user_ids(raters, register(work, raters)))
     return rated.join(users, identity.RATER)
 
 
-def _register(work: Workspace, raters: DataFrame, first_id: int = 1) -> DataFrame:
-    """Add the distinct raters that the id map lacks, in one write, and return the whole map."""
-    table = work.table("id_map", identity.RATER)
-    table.append(identity.new_ids(raters, table.read() if table.exists() else None, first_id))
+def register(work: Workspace, raters: DataFrame) -> DataFrame:
+    """Add the distinct raters that the id map lacks, in one write, and return the whole map.
+
+    Every job draws its new ids here. They lie above those of the map, the stored tags and the
+    users who have ratings.
+    """
+    table = _id_table(work)
+    used = [
+        work.read(name).select(own) for name, own in _STORED_IDS.items() if work.has_input(name)
+    ]
+    raters = raters.select(*identity.RATER)
+    if table.exists():
+        used.append(table.read().select("shared_id"))
+        raters = absent(raters, table.read(), identity.RATER)
+    table.append(identity.new_ids(raters, identity.next_free_id(*used) if used else 1))
     return table.read()
 
 
+def _id_table(work: Workspace) -> Table:
+    return work.table("id_map", identity.RATER)
+
+
 def _admit(work: Workspace, accounts: DataFrame) -> DataFrame:
-    first_id = identity.next_free_id(
-        work.read("ratings").select("user_id"), work.read("catalog_tags").select("tag_id")
-    )
     raters = identity.as_raters(accounts, identity.ACCOUNT, "account_id")
-    return identity.account_ids(_register(work, raters, first_id))
+    return identity.account_ids(register(work, raters))
+
+
+def _mentioned_tags(work: Workspace) -> DataFrame:
+    tags = tag_mentions(game_records(work.read("saved_files"))).select(*TAG_KEY).distinct()
+    return identity.as_raters(tags, F.col("tag_kind"), "source_id")
+
+
+def _reviewers(work: Workspace) -> DataFrame:
+    names = all_reviews(work.read("saved_files")).select("reviewer").distinct()
+    return identity.as_raters(names, identity.REVIEWER, "reviewer")
+
+
+def _active_accounts(work: Workspace) -> DataFrame:
+    played = playtimes.played_games(work.read("playtimes"), work.read("app_listings"))
+    return identity.as_raters(playtimes.active_accounts(played), identity.ACCOUNT, "account_id")
+
+
+_LOADS = {"tags": _mentioned_tags, "reviewers": _reviewers, "accounts": _active_accounts}

@@ -1,4 +1,4 @@
--- uses: ingest_game_records, merge_game_aliases
+-- uses: ingest_game_records, merge_game_aliases, last_used_id
 WITH catalogue AS (
     SELECT game_id, game_name, list(alias_name) AS aliases
     FROM ingest_game_records LEFT JOIN merge_game_aliases USING (game_id)
@@ -16,6 +16,8 @@ WITH catalogue AS (
     FROM ({{estimate_ratings}})
 )
 SELECT rater_kind, rater_key, game_id,
-       dense_rank() OVER (ORDER BY rater_kind DESC, number, rater_key) AS user_id, rating, estimated
+       (FROM last_used_id) + dense_rank() OVER (ORDER BY rater_kind DESC, number, rater_key)
+           AS user_id,
+       rating, estimated
 FROM rated
 QUALIFY count(*) OVER (PARTITION BY rater_kind, rater_key) >= 5
