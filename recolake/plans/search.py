@@ -7,10 +7,12 @@ from recolake.operators import autocomplete, documents, facets, relevance, servi
 from recolake.operators.catalog import earliest_games, game_records
 from recolake.operators.merge import absent
 from recolake.operators.popularity import STATS, stats_by_game
-from recolake.plans.workspace import Workspace
+from recolake.plans.search_index import Catalogue, SearchIndex
+from recolake.plans.workspace import Workspace, output_folder
 from recolake.registry import job
 from recolake.session import concurrently
 from recolake.sources.exports import export_json_lines
+from recolake.sources.folders import Folder
 from recolake.sources.inputs import read_table, read_tables
 from recolake.sources.scratch import stage
 
@@ -70,13 +72,33 @@ def build_term_index(
     that have it in that field. The search jobs take the output folder as their ``index_dir``.
     """
     work = Workspace(spark, data_dir, output_dir)
+    built = documents.search_documents(*map(work.read, CATALOG_TABLES), distinct_aliases=False)
+    return SearchIndex(work.output).rebuild(built)
+
+
+@job
+def grow_search_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Make the games that only saved records know searchable, and rank the logged search texts.
+
+    Their full documents and terms are appended to the index in the output folder, which is first
+    built from the catalogue if it isn't there. Indexed games are never analysed again, and scores
+    are those of an index built afresh. ``added`` marks the games that the catalogue lacks.
+    """
+    work = Workspace(spark, data_dir, output_dir)
     games, links, tags = map(work.read, CATALOG_TABLES)
-    tag_fields = text_index.tag_fields(text_index.searched_tags(games, links, tags))
-    fields = text_index.text_fields(games).unionByName(tag_fields)
-    index = text_index.term_index(text_index.analysed(fields))
-    stored = work.table("term_index").replace(index.orderBy("stem", "game_id"))
-    work.table("field_lengths").replace(text_index.mean_field_lengths(stored))
-    return stored
+
+    def crawled() -> DataFrame:
+        return documents.record_documents(
+            stage(game_records(work.read("saved_files"))), links, tags
+        )
+
+    index, found = concurrently(spark, lambda: _stored_index(spark, data_dir, work.output), crawled)
+    index.add(found)
+    ranked = score_search_queries(spark, data_dir, index_dir=work.output.path)
+    stored = games.select("game_id", F.lit(False).alias("added"))
+    return ranked.join(stored, "game_id", "left").fillna(True).select(*ranked.columns, "added")
 
 
 @job
@@ -93,10 +115,9 @@ def score_search_queries(
     twice. A text that is exactly the name of a concept, genre or theme also finds that tag's games.
     The games' texts are analysed anew, unless ``index_dir`` holds their index.
     """
-    games, links, tags = read_tables(spark, data_dir, *CATALOG_TABLES)
-    tagged = text_index.searched_tags(games, links, tags)
-    hits, all_games = concurrently(spark, lambda: _hits(spark, data_dir, index_dir), games.count)
-    best = relevance.best_matches(_searches(spark, data_dir), hits, tagged, all_games, limit)
+    source, searches = _searched(spark, data_dir, index_dir), _searches(spark, data_dir)
+    hits, all_games = concurrently(spark, lambda: _hits(source, searches), source.games.count)
+    best = relevance.best_matches(searches, hits, source.tagged(), all_games, limit)
     return best.select("q", "place", "game_id", "score")
 
 
@@ -107,21 +128,36 @@ def search_games(spark: SparkSession, data_dir: str, *, index_dir: str | None =
     A blank text or an invalid year range finds nothing. The games' texts are analysed anew, unless
     ``index_dir`` holds their index.
     """
+    source, searches = _searched(spark, data_dir, index_dir), _searches(spark, data_dir)
     ratings = read_table(spark, data_dir, "ratings")
-    shown = serving.with_stats(read_game_facets(spark, data_dir), stats_by_game(ratings))
-    own = serving.of_requesters(ratings, _searches(spark, data_dir))
-    return serving.with_own_rating(_search_results(spark, data_dir, index_dir, shown), own).select(
+    shown = serving.with_stats(source.facets(), stats_by_game(ratings))
+    own = serving.of_requesters(ratings, searches)
+    return serving.with_own_rating(_search_results(source, searches, shown), own).select(
         "request_id", "place", "game_id", "score", *STATS, "own_rating", "estimated"
     )
 
 
+@job
+def search_stored_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Answer every logged search as ``search_games`` does, from the index in the output folder.
+
+    The index is built first if it isn't there. Searching analyses no game's text, and changes
+    nothing.
+    """
+    folder = output_folder(spark, output_dir)
+    _stored_index(spark, data_dir, folder)
+    return search_games(spark, data_dir, index_dir=folder.path)
+
+
 @job
 def page_search_results(
     spark: SparkSession, data_dir: str, *, index_dir: str | None = None
 ) -> DataFrame:
     """Cut every search's results to the requested page, and count its pages."""
-    shown = read_game_facets(spark, data_dir)
-    return serving.requested_pages(_search_results(spark, data_dir, index_dir, shown))
+    source, searches = _searched(spark, data_dir, index_dir), _searches(spark, data_dir)
+    return serving.requested_pages(_search_results(source, searches, source.facets()))
 
 
 @job
@@ -147,27 +183,36 @@ def _analysed_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_index.analysed(text_index.text_fields(read_table(spark, data_dir, "games")))
 
 
+def _stored_index(spark: SparkSession, data_dir: str, folder: Folder) -> SearchIndex:
+    """The index in the folder, with its last load finished; built first if there is none."""
+    if not SearchIndex(folder).exists():
+        build_term_index(spark, data_dir, folder.path)
+    index = SearchIndex(folder)
+    index.finish_load()
+    return index
+
+
+def _searched(spark: SparkSession, data_dir: str, index_dir: str | None) -> Catalogue | SearchIndex:
+    if index_dir:
+        return SearchIndex(Folder(spark, str(index_dir)))
+    return Catalogue(*read_tables(spark, data_dir, *CATALOG_TABLES))
+
+
 def _search_results(
-    spark: SparkSession, data_dir: str, index_dir: str | None, game_facets: DataFrame
+    source: Catalogue | SearchIndex, searches: DataFrame, game_facets: DataFrame
 ) -> DataFrame:
-    games, links, tags = read_tables(spark, data_dir, *CATALOG_TABLES)
-    hits, searches, shown, all_games = concurrently(
-        spark,
-        lambda: _hits(spark, data_dir, index_dir),
-        lambda: stage(facets.list_requests(_searches(spark, data_dir))),
+    hits, requests, shown, all_games = concurrently(
+        searches.sparkSession,
+        lambda: _hits(source, searches),
+        lambda: stage(facets.list_requests(searches)),
         lambda: stage(game_facets),
-        games.count,
+        source.games.count,
     )
-    tagged = text_index.searched_tags(games, links, tags)
-    return serving.search_results(searches, hits, tagged, all_games, shown)
+    return serving.search_results(requests, hits, source.tagged(), all_games, shown)
 
 
-def _hits(spark: SparkSession, data_dir: str, index_dir: str | None) -> text_index.Hits:
-    queries = _searches(spark, data_dir).select("q").distinct()
-    if index_dir:
-        index, lengths = read_tables(spark, index_dir, "term_index", "field_lengths")
-        return text_index.hits_in_index(queries, index, lengths)
-    return text_index.hits_in_games(queries, read_table(spark, data_dir, "games"))
+def _hits(source: Catalogue | SearchIndex, searches: DataFrame) -> text_index.Hits:
+    return source.hits(searches.select("q").distinct())
 
 
 def _searches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,16 @@ import pytest
 
 from recolake.operators import relevance, text_index
 from recolake.plans import search
-from tests.support import assert_as_defined, request, rows
+from tests.support import (
+    add_files,
+    assert_as_defined,
+    assert_same_rows,
+    file_states,
+    request,
+    response,
+    rows,
+    saved,
+)
 
 
 def test_a_worked_score(spark, tables):
@@ -62,8 +71,49 @@ def test_common_stems_lose_no_result(spark, tables, monkeypatch, job):
 def test_a_stored_index_answers_without_the_games_texts(spark, tiny_dir, output, monkeypatch):
     search.build_term_index(spark, tiny_dir, output)
     monkeypatch.setattr(text_index, "text_fields", pytest.fail)
-    found = search.search_games(spark, tiny_dir, index_dir=output)
-    assert_as_defined(found, "search_games", tiny_dir)
+    built = file_states(output)
+    assert_as_defined(search.search_stored_index(spark, tiny_dir, output), "search_games", tiny_dir)
+    assert file_states(output) == built
+
+
+def test_a_grown_index_scores_like_one_built_afresh(spark, tables, tmp_path, output, monkeypatch):
+    def record(no: int, name: str, **more: object) -> tuple:
+        return saved(no, "game", response({"id": no, "name": name, **more}))
+
+    only_war = [{"facet": "theme", "wanted": "War"}]
+    searches = [request(1, "search", q="dragon"), request(2, "search", q="dragon", facets=only_war)]
+    searches.append(request(3, "search", q="War"))
+    crawled = [record(1, "Renamed"), record(2, "Farm", aliases="Dragon Farm")]
+    data = tables(games=[(1, "Dragon")], saved_files=crawled, site_requests=searches)
+    search.build_term_index(spark, data, output)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(text_index, "term_index", lambda _: 1 / 0)
+        search.grow_search_index(spark, data, output)
+
+    tables(saved_files=[record(3, "Dragons at Sea", themes=[{"id": 5, "name": "War"}])])
+    real, analysed = text_index.document_fields, []
+
+    def watched(documents):
+        analysed.extend(rows(documents, "game_id"))
+        return real(documents)
+
+    monkeypatch.setattr(text_index, "document_fields", watched)
+    grown = search.grow_search_index(spark, data, output)
+    assert analysed == [(2,), (3,)]
+    assert set(rows(grown, "game_id", "added")) == {(1, False), (2, True), (3, True)}
+    afresh = add_files(
+        tmp_path / "afresh",
+        games=[(1, "Dragon"), (2, "Farm", ["Dragon Farm"]), (3, "Dragons at Sea")],
+        catalog_tags=[(1, 5, "theme", "War")],
+        game_links=[(3, "theme", 1)],
+        site_requests=searches,
+    )
+    found = search.search_stored_index(spark, data, output).toArrow()
+    assert_same_rows(found, search.search_games(spark, afresh).toArrow())
+
+    finished = file_states(output)
+    search.grow_search_index(spark, data, output)
+    assert file_states(output) == finished
 
 
 def test_prefixes_are_plain_text(spark, tables):

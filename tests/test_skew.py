@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from recolake.operators import playtimes, popularity, ratings, serving
 from recolake.operators.merge import present
-from recolake.operators.partitioning import key_set
+from recolake.operators.partitioning import join_in_tiles, key_set
 from recolake.sources.inputs import read_table
 from tests.support import rows
 
@@ -39,6 +39,15 @@ def test_no_task_gets_a_hot_key_whole(spark, settings, operator):
     assert len(tasks) == 90_000 and tasks.value_counts().max() < 15_000
 
 
+def test_the_pairs_of_one_key_are_shared_among_tasks(spark, settings):
+    texts = spark.range(600).selectExpr("if(id = 0, 'rare', 'war') AS stem", "id AS text")
+    postings = spark.range(5000).selectExpr("if(id = 0, 'lone', 'war') AS stem", "id AS game_id")
+    with settings({"spark.sql.autoBroadcastJoinThreshold": -1}):
+        pairs = join_in_tiles(texts, postings, "stem", "text", "game_id")
+        tasks = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 599 * 4999 and max(tasks) < sum(tasks) / 4
+
+
 def test_a_much_listed_app_reaches_the_join_only_once(spark, settings, tables):
     listed = [(1, "old", str(no), "game") for no in range(500)] + [(2, "old", None, "tool")]
     listings = read_table(spark, tables(app_listings=listed), "app_listings")
