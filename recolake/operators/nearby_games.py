@@ -5,27 +5,32 @@ most promising cells. The share of the catalogue that is scored falls as the cat
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
 from recolake.functions.vectors import as_lists, as_matrix, mean_vector
-from recolake.operators.block_ranking import LIST_LENGTH, merged_lists, rank_in_blocks
+from recolake.operators.block_ranking import (
+    LIST_LENGTH,
+    Block,
+    Locator,
+    merged_lists,
+    rank_in_blocks,
+)
 from recolake.operators.partitioning import spread
 from recolake.operators.top_games import best_games
 from recolake.session import concurrently, max_group_rows, ship_with_tasks
 from recolake.sources.scratch import stage
 
-# The centres travel with every task, so their number is bounded.
-MAX_CELLS = 16_384
-
-_TRAINING_GAMES_PER_CELL = 32
 _TRAINING_STEPS = 2
-_USERS_PER_PRODUCT = 32
+
+# Users are scored in groups for which a whole block would make about this many pairs.
+_PAIRS_AT_ONCE = 1 << 25
 
 
 def nearly_best_games(
@@ -33,8 +38,9 @@ def nearly_best_games(
 ) -> DataFrame:
     """``limit`` good games for every user, with their true ``score`` and ``list_rank`` from 0.
 
-    A user probes the share ``effort * cbrt(limit / games)`` of the cells, which finds about the
-    same part of the true best games whatever the size of the catalogue.
+    A user probes cells until they hold the share ``effort * cbrt(limit / games)`` of the games,
+    which finds about the same part of the true best whatever the size of the catalogue. A list
+    depends on nothing but its user and the games.
     """
     spark = users.sparkSession
     user_count, game_count = concurrently(spark, users.count, games.count)
@@ -43,12 +49,10 @@ def nearly_best_games(
 
     celled = stage(_clustered(spread(games), game_count, seed))
     cells, sizes, centres = _cell_means(celled)
-    enough_for_a_list = int(np.searchsorted(np.sort(sizes).cumsum(), limit)) + 1
-    share = min(effort * math.cbrt(limit / game_count), 1)
-    probes = max(math.ceil(share * len(cells)), enough_for_a_list)
+    wanted = max(math.ceil(effort * math.cbrt(limit / game_count) * game_count), limit)
     visits = spread(users).withColumns(
         {
-            "cells": _promising_cells(cells.astype(np.int32), centres[cells], probes),
+            "cells": _promising_cells(cells.astype(np.int32), sizes, centres, wanted),
             "floor": F.lit(-math.inf),
             "seen": F.lit(None).cast("array<bigint>"),
         }
@@ -63,8 +67,8 @@ def nearly_best_games(
         celled.withColumn("block", home),
         limit,
         blocks,
-        user_count * min(probes, blocks) // blocks,
-        matcher=_with_probed_games,
+        user_count,
+        open_block=_ProbedBlock,
     )
     return found if blocks == 1 else merged_lists(found, limit)
 
@@ -89,22 +93,24 @@ def _blocks_of_cells(spans: dict[int, int], blocks: int) -> tuple[Column, Column
 
 
 def _clustered(games: DataFrame, game_count: int, seed: int) -> DataFrame:
-    """All games with their ``cell``. A few k-means steps on a sample suffice to place the cells.
+    """All games with their ``cell``, after a few k-means steps over all of them.
 
-    MLlib's k-means also compares all centres with each other, which is too slow for thousands.
+    The centres travel with every task. Their number is four times the square root of the games',
+    so a billion games have 126,000. MLlib's k-means would also compare all centres with each other.
     """
-    cells = min(4 * math.isqrt(game_count), MAX_CELLS)
-    draw = F.xxhash64(F.lit(seed), "game_id")
-    centres = np.array([game["features"] for game in games.orderBy(draw).take(cells)])
-    sample = games.where(F.abs(draw / 2.0**63) <= _TRAINING_GAMES_PER_CELL * cells / game_count)
+    first = games.orderBy(F.xxhash64(F.lit(seed), "game_id")).take(4 * math.isqrt(game_count))
+    centres = np.array([game["features"] for game in first])
     for _ in range(_TRAINING_STEPS):
-        _, _, centres = _cell_means(sample.withColumn("cell", _nearest_cell(centres)))
+        _, _, centres = _cell_means(games.withColumn("cell", _nearest_cell(centres)))
     return games.withColumn("cell", _nearest_cell(centres))
 
 
 def _cell_means(celled: DataFrame) -> tuple[np.ndarray, ...]:
-    """The cells that have games, with their sizes and mean vectors."""
-    means = celled.groupBy("cell").agg(F.count("*"), mean_vector("features"))
+    """The cells that have games, with their sizes and mean vectors.
+
+    The means are kept in single precision, which hides the order in which they were summed.
+    """
+    means = celled.groupBy("cell").agg(F.count("*"), mean_vector("features").cast("array<float>"))
     return tuple(map(np.array, zip(*sorted(means.collect()), strict=True)))
 
 
@@ -122,32 +128,56 @@ def _nearest_cell(centres: np.ndarray) -> Column:
     return nearest("features")
 
 
-def _promising_cells(cells: np.ndarray, centres: np.ndarray, probes: int) -> Column:
-    """The ``probes`` cells whose centres a user scores highest, the best few first."""
+def _promising_cells(
+    cells: np.ndarray, sizes: np.ndarray, centres: np.ndarray, wanted: int
+) -> Column:
+    """The cells whose centres a user scores highest, as many as hold ``wanted`` games."""
 
     @F.arrow_udf(ArrayType(IntegerType()))
     def promising(features: pa.Array) -> pa.Array:
-        in_place = [*range(min(probes, 3)), probes - 1]
-        chosen = [
-            cells[np.argpartition(-tastes @ centres.T, in_place, axis=1)[:, :probes]]
-            for tastes in _chunks(features)
-        ]
-        return as_lists(np.concatenate(chosen).ravel(), np.full(len(features), probes))
+        chosen = []
+        for tastes in _chunks(features):
+            order = np.argsort(-tastes @ centres.T, axis=1, kind="stable")
+            needed = sizes[order].cumsum(axis=1) - sizes[order] < wanted
+            chosen.append(as_lists(cells[order[needed]], needed.sum(axis=1)))
+        return pa.concat_arrays(chosen)
 
     return promising("features")
 
 
-def _with_probed_games(
-    users: pa.RecordBatch, games: pa.Table
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Group users who favour the same cells, with the games of any cell that one of them probes."""
-    probed, homes = as_matrix(users["cells"]).astype(np.int64), games["cell"].to_numpy()
-    alike = np.lexsort(probed[:, 2::-1].T)
-    for start in range(0, len(alike), _USERS_PER_PRODUCT):
-        rows = alike[start : start + _USERS_PER_PRODUCT]
-        wanted = np.zeros(MAX_CELLS, bool)
-        wanted[probed[rows]] = True
-        yield users.take(rows), np.flatnonzero(wanted[homes])
+class _ProbedBlock(Block):
+    """Multiplies each cell's games with just the users who probe that cell."""
+
+    def __init__(self, games: pa.Table, limit: int):
+        super().__init__(games, limit)
+        homes = self.games["cell"].to_numpy()
+        self.by_cell = np.argsort(homes, kind="stable")
+        self.homes, self.cell_traits = homes[self.by_cell], self.rough_traits[self.by_cell]
+        self.users_at_once = math.ceil(_PAIRS_AT_ONCE / len(homes))
+
+    def rough_scores(self, users: pa.RecordBatch, tastes: np.ndarray) -> tuple[np.ndarray, Locator]:
+        """Each user's row holds the scores of their own cells, one cell after another."""
+        visitors = pc.list_parent_indices(users["cells"]).to_numpy()
+        cells = users["cells"].flatten()
+        firsts, ends = (np.searchsorted(self.homes, cells, side) for side in ("left", "right"))
+        here = ends > firsts
+        visitors, firsts, sizes = visitors[here], firsts[here], (ends - firsts)[here]
+        totals = np.bincount(visitors, sizes, len(tastes)).astype(np.int64)
+        rough = np.full((len(tastes), totals.max(initial=1)), -np.inf, np.float32)
+        gaps = np.cumsum(rough.shape[1] - totals) - (rough.shape[1] - totals)
+        starts = np.cumsum(sizes) - sizes + gaps[visitors]
+
+        by_cell = np.argsort(firsts)
+        for visits in np.split(by_cell, np.flatnonzero(np.diff(firsts[by_cell], prepend=-1)))[1:]:
+            traits = self.cell_traits[firsts[visits[0]] :][: sizes[visits[0]]]
+            slots = sliding_window_view(rough.ravel(), len(traits), writeable=True)
+            slots[starts[visits]] = tastes[visitors[visits]] @ traits.T
+
+        def locate(places: np.ndarray) -> np.ndarray:
+            visit = np.searchsorted(starts, places, "right") - 1
+            return self.by_cell[firsts[visit] + places - starts[visit]]
+
+        return rough, locate
 
 
 ship_with_tasks(__name__)

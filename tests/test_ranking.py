@@ -1,9 +1,10 @@
 import numpy as np
 import pytest
 
-from recolake.operators import top_games
+from recolake.operators import nearby_games, top_games
 from recolake.operators.nearby_games import nearly_best_games
 from recolake.operators.top_games import best_games
+from recolake.plans.models import approx_recommendations
 from recolake.session import MAX_GROUP_ROWS
 from tests.support import frame, rows
 
@@ -84,3 +85,34 @@ def test_nearly_best_games_are_mostly_the_best(spark, settings, group_limit):
     np.testing.assert_allclose(score, truth[user, game])
     right = score >= np.sort(truth)[:, [-20]] - 1e-9
     assert right.mean() >= 0.9 and right.mean(axis=1).min() >= 0.5
+
+
+def test_approximate_lists_score_few_pairs_and_depend_only_on_their_user(
+    spark, tables, settings, monkeypatch
+):
+    chance = np.random.default_rng(13)
+    users, games = (chance.normal(0.3, 1, (n, 10)).astype("f4").astype(float) for n in (300, 4000))
+    vectors = [(no, None, own) for no, own in enumerate(users.tolist())]
+    data = tables(model_factors=vectors + [(None, *game) for game in enumerate(games.tolist())])
+    scored = spark.sparkContext.accumulator(0)
+
+    class Counting(nearby_games._ProbedBlock):
+        def rough_scores(self, visitors, tastes):
+            rough, locate = super().rough_scores(visitors, tastes)
+            scored.add(int(np.isfinite(rough).sum()))
+            return rough, locate
+
+    with monkeypatch.context() as patch:
+        patch.setattr(nearby_games, "_ProbedBlock", Counting)
+        found = rows(approx_recommendations(spark, data))
+    _, rank, _, score = (np.reshape(column, (300, 100)) for column in zip(*found))
+    right = score >= np.sort(users @ games.T)[:, [-100]] - 1e-9
+    assert (rank == np.arange(1, 101)).all() and scored.value < 0.33 * 300 * 4000
+    assert right.mean() >= 0.9 and right.mean(axis=1).min() >= 0.5
+    with settings({MAX_GROUP_ROWS: 700, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        assert rows(approx_recommendations(spark, data)) == found
+
+
+def test_scores_can_be_compared_to_a_few_places(spark, any_group_limit):
+    users, games = np.array([[1, 2.0**-30]]), np.array([[2.0**-10, step] for step in range(50)])
+    assert rows(best_games(*sides(spark, users, games), 2, places=6), "game_id") == [(0,), (1,)]
