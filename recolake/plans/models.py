@@ -8,23 +8,28 @@ from pyspark.sql import functions as F
 from recolake.operators import als, ratings
 from recolake.operators.als import AlsSettings
 from recolake.operators.block_ranking import LIST_LENGTH
-from recolake.operators.merge import present, upsert_outcomes
+from recolake.operators.merge import present, upsert, upsert_outcomes
 from recolake.operators.nearby_games import nearly_best_games
 from recolake.operators.popularity import most_popular, stats_by_game
-from recolake.operators.ratings import MIN_TRAINING_RATINGS
+from recolake.operators.ratings import MIN_TRAINING_RATINGS, RATING_KEY
 from recolake.operators.serving import lists_per_user
 from recolake.operators.top_games import best_games
-from recolake.plans.workspace import Workspace
+from recolake.plans.site_writes import replay_site_writes
+from recolake.plans.workspace import Workspace, output_folder
 from recolake.registry import job
 from recolake.session import concurrently
 from recolake.sources.exports import export_delimited
+from recolake.sources.folders import Folder
 from recolake.sources.inputs import RatingSource, read_tables
-from recolake.sources.models import save_model, saved_model
+from recolake.sources.models import read_mllib_model, save_model, saved_model
 from recolake.sources.schemas import TAG_KINDS
 from recolake.sources.scratch import stage
 
 RECOMMENDATION_KEY = ["user_id", "list_rank"]
 
+# Scores of freshly solved vectors compare to so many places, so rounding cannot reorder games.
+SCORE_PLACES = 6
+
 
 @job
 def hybrid_training_set(
@@ -102,6 +107,24 @@ def refit_saved_model(
     return als.predict(taken, save_model(als.refit(taken, start, settings), work.output / "model"))
 
 
+@job
+def import_model_folder(
+    spark: SparkSession,
+    model_dir: str,
+    output_dir: str | None = None,
+    *,
+    ids_dir: str | None = None,
+) -> DataFrame:
+    """Take over a factor model that MLlib saved, of any rank, and save it as a model of ours.
+
+    ``ids_dir`` names a Parquet table of ``side``, ``id`` and ``entity_id``, for a model whose users
+    and games had to be numbered to fit in 32 bits.
+    """
+    ids = spark.read.parquet(str(ids_dir)) if ids_dir else None
+    model = read_mllib_model(Folder(spark, str(model_dir)), ids)
+    return save_model(model, output_folder(spark, output_dir) / "model")
+
+
 @job
 def generate_recommendations(
     spark: SparkSession,
@@ -155,6 +178,46 @@ def refresh_stored_recs(
     return merged
 
 
+@job
+def recommend_for_recent_raters(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_dir: str | None = None,
+    min_ratings: int = MIN_TRAINING_RATINGS,
+    list_length: int = LIST_LENGTH,
+) -> DataFrame:
+    """Between trainings, apply the site's writes and refresh the lists of the users they affect.
+
+    A user with ``min_ratings`` is due if the model lacks them or any of their ratings is new or
+    changed. They get the vector that fits their ratings best under the model's fixed games. The
+    model is saved with those vectors, and their lists are upserted into the serving table.
+    """
+    work, model = Workspace(spark, data_dir, output_dir), saved_model(spark, data_dir, model_dir)
+    games = als.vectors_of(model, "game")
+    current = replay_site_writes(spark, data_dir, work.output.path)
+    due = stage(
+        ratings.due_users(current, work.read("ratings"), als.vectors_of(model, "user"), min_ratings)
+    )
+    usable = present(present(current, due, ["user_id"]), games, ["game_id"])
+    users = stage(als.fold_in(stage(usable.select(*RATING_KEY, "rating")), games))
+
+    def save_vectors() -> None:
+        fresh = users.select(F.lit("user"), "user_id", F.col("features").cast("array<float>"))
+        save_model(
+            upsert(model, fresh.toDF(*model.columns), ["side", "entity_id"]), work.output / "model"
+        )
+
+    def publish_lists() -> DataFrame:
+        best = best_games(users, games, list_length, places=SCORE_PLACES)
+        lists = stage(best.withColumn("list_rank", F.col("list_rank") + 1))
+        work.continued("stored_recs", RECOMMENDATION_KEY).upsert(lists.drop("score"))
+        return lists
+
+    return concurrently(spark, publish_lists, save_vectors)[0]
+
+
 @job
 def train_and_recommend(
     spark: SparkSession,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recolake.functions.run_names import run_name, run_name_column
+from recolake.operators.merge import union_all
 from recolake.sources.experiment_files import Run
 from recolake.sources.exports import finished_folders, folder_name, write_folders
 from recolake.sources.folders import Folder
@@ -28,6 +29,31 @@ def load_model(folder: Folder) -> DataFrame:
     return folder.spark.read.schema(MODEL_SCHEMA).parquet(folder.path)
 
 
+def read_mllib_model(folder: Folder, ids: DataFrame | None = None) -> DataFrame:
+    """Read the folder of a saved ``ALSModel`` as a model.
+
+    Its 32-bit ids are taken as they stand, unless ``ids`` gives the ``entity_id`` of each ``side``
+    and ``id``. Fails if a part of the folder is missing, or a vector's length or real id.
+    """
+    spark, parts = folder.spark, {"user": "userFactors", "game": "itemFactors"}
+    if missing := [name for name in ("metadata", *parts.values()) if not (folder / name).names()]:
+        raise FileNotFoundError(f"the model in {folder.path} has no {' or '.join(missing)}")
+    (rank,) = spark.read.schema("rank int").json((folder / "metadata").path).first()
+    reader = spark.read.schema("id int, features array<float>")
+    vectors = union_all(
+        reader.parquet((folder / name).path).withColumn("side", F.lit(side))
+        for side, name in parts.items()
+    )
+    if ids is None:
+        vectors = vectors.withColumn("entity_id", F.col("id"))
+    else:
+        vectors = vectors.join(ids, ["side", "id"], "left")
+    sound = F.col("entity_id").isNotNull() & (F.size("features") == F.lit(rank))
+    problem = F.format_string(f"%s %d has no real id, or not {rank} numbers", "side", "id")
+    features = F.when(sound, F.col("features")).otherwise(F.raise_error(problem))
+    return vectors.select("side", F.col("entity_id").cast("bigint"), features.alias("features"))
+
+
 def saved_model(spark: SparkSession, data_dir: str, model_dir: str | None) -> DataFrame:
     """The model that a training job saved in ``model_dir``, or else the table ``model_factors``."""
     if model_dir:

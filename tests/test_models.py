@@ -1,13 +1,17 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import functions as F
 
 from recolake.operators import als, least_squares
 from recolake.operators.als import AlsSettings
+from recolake.operators.ratings import training_set
 from recolake.plans import models
+from recolake.session import MAX_GROUP_ROWS
 from recolake.sources.folders import Folder
 from recolake.sources.models import load_model
-from tests.support import frame, lines, rows, written
+from tests.support import frame, lines, post, rows, written
 
 REG = 0.1
 
@@ -66,6 +70,63 @@ def test_a_fit_converges_and_predicts_held_out_ratings(spark, tables, planted, a
     assert rmse < 0.6 * held_out.rating.std()
 
 
+def test_a_model_is_the_same_however_it_is_split_or_grouped(spark, planted, settings):
+    training = training_set(frame(spark, "qrels", records(planted)).fillna(1, "fold"))
+    other_fold = training.where("game_id > 0").withColumn("fold", F.lit(0))
+
+    def fitted(rated, **options: int) -> np.ndarray:
+        model = als.fit(rated, AlsSettings(iterations=2, rank=3, **options), by=["fold"])
+        return np.array([row[-1] for row in rows(model.where("fold = 1"))])
+
+    alone = fitted(training)
+    np.testing.assert_allclose(fitted(training.union(other_fold), blocks=2), alone, atol=1e-5)
+    with settings({MAX_GROUP_ROWS: 16}):
+        np.testing.assert_allclose(fitted(training, blocks=3), alone, atol=1e-5)
+
+
+def test_recent_raters_get_the_lists_of_their_exact_vectors(spark, tables, output, any_group_limit):
+    chance = np.random.default_rng(3)
+    games = dict(enumerate(chance.normal(size=(25, 3)).astype("f4").astype(float)))
+    sizes = {1: 20, 2: 20, 3: 20, 4: 19, 5: 19}
+    stored = [
+        (user, game, 1 + game * user % 4, False) for user in sizes for game in range(sizes[user])
+    ]
+    data = tables(
+        ratings=stored,
+        games=[(game, "Game") for game in range(30)],
+        site_requests=[post(1, 1, 0, 5), post(2, 2, 0, 1), post(3, 4, 29, 5)],
+        model_factors=[(user, None, [1, 1, 1]) for user in (1, 2, 4)]
+        + [(None, game, own.tolist()) for game, own in games.items()],
+        stored_recs=[(1, 99, 1), (2, 99, 1)],
+    )
+    due = [
+        (u, g, 5 if (u, g) == (1, 0) else rating) for u, g, rating, _ in stored if u in (1, 3, 4)
+    ]
+    users = solved(pd.DataFrame(due, columns=["user", "game", "rating"]), "user", "game", games)
+    lists = models.recommend_for_recent_raters(spark, data, output, list_length=3)
+    assert rows(lists) == [
+        (user, rank, game, pytest.approx(taste @ games[game], rel=1e-9))
+        for user, taste in users.items()
+        for rank, game in enumerate(sorted(games, key=lambda game: -taste @ games[game])[:3], 1)
+    ]
+    saved = vectors(written(spark, output / "model"), "user")
+    assert list(saved[2]) == [1, 1, 1] and saved[3] == pytest.approx(users[3])
+    served = rows(lists, "user_id", "game_id", "list_rank") + [(2, 99, 1)]
+    assert rows(written(spark, output / "stored_recs")) == sorted(served)
+
+
+def test_a_model_that_mllib_saved_is_taken_over(spark, tmp_path, output):
+    rated = frame(spark, "user int, item int, rating int", [(1, 1, 5), (1, 2, 1), (2, 2, 4)])
+    theirs = ALS(rank=2, maxIter=1, numUserBlocks=1, numItemBlocks=1).fit(rated)
+    theirs.save(folder := str(tmp_path / "theirs"))
+    ours = models.import_model_folder(spark, folder, output)
+    assert rows(als.vectors_of(ours, "game")) == rows(theirs.itemFactors)
+    assert rows(als.vectors_of(ours, "user")) == rows(theirs.userFactors)
+    assert models.generate_recommendations(spark, "", model_dir=output / "model").count() == 4
+    with pytest.raises(FileNotFoundError, match="metadata"):
+        models.import_model_folder(spark, f"{folder}/userFactors")
+
+
 def test_a_refit_equals_plain_alternation(spark, tables, planted, any_group_limit):
     start = dict(zip(IDS[:29], np.random.default_rng(9).normal(size=(29, 3)).astype("f4").tolist()))
     ratings = planted[~planted.held_out]
