@@ -3,7 +3,8 @@
 import json
 
 import pyarrow as pa
-from pyspark.sql.functions import arrow_udf
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from recolake.session import ship_with_tasks
@@ -35,10 +36,28 @@ def _shape(text: str | None) -> str:
     return ",".join(sorted(paths)).encode(errors="replace").decode()
 
 
-@arrow_udf(StringType())
+@F.arrow_udf(StringType())
 def json_shape(texts: pa.Array) -> pa.Array:
     """A document's distinct key paths, sorted and joined by commas; arrays are marked ``[]``."""
     return pa.array(map(_shape, texts.to_pylist()), pa.string())
 
 
+def json_structure(text: str) -> Column:
+    """A key, made in the JVM, that only documents of one ``json_shape`` share.
+
+    It is the document's inferred schema. Where there is none, or where it hides the keys in a list
+    of mixed types, it is a digest of the text.
+    """
+    # The parser ignores what follows a document, so the text must lead up to a mark of its own.
+    mark = F.md5(text)
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
+
+    def schema(both: Column) -> Column:
+        whole = F.try_variant_get(both, "$[1]", "string") == mark
+        return F.when(whole, F.schema_of_variant(F.try_variant_get(both, "$[0]", "variant")))
+
+    telling = F.filter(F.transform(F.array(parsed), schema), lambda it: ~it.contains("VARIANT"))
+    return F.coalesce(F.get(telling, 0), mark)
+
+
 ship_with_tasks(__name__)
