@@ -67,7 +67,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     ``predicted`` applies the default threshold, and ``rejected`` that of the document's language.
     """
     labels, settings = read_table(spark, data_dir, "labels"), ToxicitySettings()
-    return judge_toxicity(_documents(spark, data_dir), labels.where(~_held_out(3)), settings).select(
+    judged = judge_toxicity(_documents(spark, data_dir), labels.where(~_held_out(3)), settings)
+    return judged.select(
         "doc_id",
         _held_out(3).alias("held_out"),
         "score",

@@ -275,7 +275,7 @@ def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
             rare=as_lists(framed[words < 0], lengths - 1 - n_frequent),
         )
 
-    fields = "n_tokens bigint, n_frequent bigint, frequent_odds double, lift double, rare array<bigint>"
+    fields = "n_tokens long, n_frequent long, frequent_odds double, lift double, rare array<long>"
     with scratch_tables(docs.sparkSession) as table:
         parts = keyed(docs).select("doc", text_udf(read, fields)("text").alias("part"))
         parts = table(parts.select("doc", "part.*").dropDuplicates(["doc"]))

@@ -20,7 +20,8 @@ LAYOUTS = {
         <aside>{CHATTER * 9}</aside></main><form><label>Mail, please.</label></form>""",
     "named divisions": f"""<div class="cookieNotice">{CHATTER}</div><div id="menu">{LINKS}</div>
         <div class="layout has-sidebar"><div class="post-body">{BODY}<div class="ad-slot">Buy, now!
-        </div></div><div class="sidebar">{CHATTER * 9}</div></div><div class="site-footer">Us.</div>""",
+        </div></div><div class="sidebar">{CHATTER * 9}</div></div>
+        <div class="site-footer">Us.</div>""",
     "meaningless names": f"""<div class="a">{LINKS}</div><div class="b"><div class="c">{BODY}</div>
         <div class="d">{f'<div class="e"><b>Ann</b>{CHATTER}</div>' * 20}</div></div>
         <div class="f">All rights reserved, 2020.</div>""",

@@ -50,7 +50,8 @@ def test_held_out_documents_are_judged_by_their_whole_text(spark, monkeypatch):
     chance, real, trained_on = random.Random(13), toxicity.train, []
 
     def text(toxic: bool, length: int) -> str:
-        return f"{prose(chance, length)} {chance.choice(INSULTS).title() * toxic}! {prose(chance, 5)}"
+        insult = chance.choice(INSULTS).title() * toxic
+        return f"{prose(chance, length)} {insult}! {prose(chance, 5)}"
 
     def watched(texts, *others):
         trained_on.append(len(texts))

@@ -46,7 +46,8 @@ def test_a_shared_run_of_the_guaranteed_length_is_found_at_its_place(spark):
     shared = [prose(chance, 8) for _ in range(40)]
     texts = [f"{prose(chance, 10)} {run} {prose(chance, 9)}" for run in shared]
     texts += [f"{prose(chance, 3)}: {run.upper()}!\n{prose(chance, 9)}" for run in shared]
-    found = dict(fingerprint_documents(documents(spark, enumerate(texts)))["doc_id", "fingerprints"].collect())
+    docs = fingerprint_documents(documents(spark, enumerate(texts)))
+    found = dict(docs.select("doc_id", "fingerprints").collect())
     for no in range(40):
         assert set(found[no]) & {(position + 7, value) for position, value in found[40 + no]}
 
