@@ -64,6 +64,7 @@ class Workspace:
         self.spark = spark
         self.data_dir = data_dir
         self.output = output_folder(spark, output_dir)
+        self._file_states: dict[tuple[str, ...], list[int]] = {}
 
     def read(self, name: str) -> DataFrame:
         """An input table."""
@@ -111,10 +112,12 @@ class Workspace:
 
     def fingerprint(self, inputs: Sequence[str], *settings: object) -> str:
         """A label for work on these input tables, which changes when they or the settings do."""
-        files = union_all(locate_table(self.spark, self.data_dir, name).files() for name in inputs)
-        of_all_files = files.agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first()
-        state = *of_all_files, [len(InputFiles(self.read(name))) for name in inputs]
-        return hashlib.sha256(repr((state, settings)).encode()).hexdigest()[:16]
+        if (names := tuple(inputs)) not in self._file_states:
+            files = union_all(locate_table(self.spark, self.data_dir, it).files() for it in names)
+            of_all_files = files.agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first()
+            in_use = (len(InputFiles(self.read(name))) for name in names)
+            self._file_states[names] = [*of_all_files, *in_use]
+        return hashlib.sha256(repr((self._file_states[names], settings)).encode()).hexdigest()[:16]
 
     def slice_count(self, inputs: Sequence[str], wanted: int | None = None) -> int:
         """In how many slices to work through these inputs, unless a number is ``wanted``."""
