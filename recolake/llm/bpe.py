@@ -8,13 +8,15 @@ handles all distinct words of a batch at once.
 
 import json
 import os
+import re
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,8 +35,10 @@ from recolake.llm.words import (
 )
 from recolake.session import fill_in_settings
 
-# How byte-level tokenizers cut a text into the words that are encoded separately.
-WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# What byte-level tokenizers split off as a word of its own, together with an apostrophe before it.
+CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
+
+_OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 
 _NO_MERGE = np.iinfo(np.int32).max
 
@@ -48,6 +52,37 @@ def _byte_of_letter() -> dict[str, int]:
     }
 
 
+def _character_kinds() -> np.ndarray:
+    """For every code point, whether it is a letter, a number, white space or something else."""
+    points = np.arange(0x110000, dtype="<u4")
+    characters = pa.array(list(points.tobytes().decode("utf-32-le", "replace")))
+    found = (
+        pc.utf8_is_alpha(characters),
+        pc.utf8_is_numeric(characters),
+        pc.match_substring_regex(characters, r"[\t-\r\x85\pZ]"),
+    )
+    return np.select(
+        list(map(np.array, found)), [_LETTER, _NUMBER, _SPACE], _OTHER
+    ).astype(np.uint8)
+
+
+def _word_starts(text: str, breaks: np.ndarray, kind_of: np.ndarray) -> np.ndarray:
+    """Which characters begin a word, in a text whose parts begin at ``breaks``; and its end.
+
+    A word is a contraction, or a run of one kind that may have one space before it. White space
+    that is followed by anything else leaves its last character to the next word, or by itself.
+    """
+    points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    kinds, starts = kind_of.take(points), breaks.copy()
+    leads_on = (kinds[:-1] == _SPACE) & (kinds[1:] != _SPACE) & ~breaks[1:-1]
+    starts[1:-1] |= (kinds[1:] != kinds[:-1]) & (points[:-1] != ord(" "))
+    starts[:-2] |= leads_on
+    for found in re.finditer(f"'(?:{'|'.join(CONTRACTIONS)})", text):
+        if starts[found.start()] and not breaks[found.start() + 1 : found.end()].any():
+            starts[found.start() + 1], starts[found.end()] = False, True
+    return starts
+
+
 def _is_plain_byte_level(spec: dict) -> bool:
     model, splitter = spec["model"], spec["pre_tokenizer"] or {}
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
@@ -164,6 +199,7 @@ class BytePairCodec:
     specials: dict[str, int]
     merges: _Merges
     trie: _Trie
+    kinds: np.ndarray
 
     @classmethod
     def load(cls, name: str = "byte_bpe_50k.json", folder: str | None = None) -> "BytePairCodec":
@@ -189,7 +225,7 @@ class BytePairCodec:
         # Only a token that is the encoding of its own bytes may be proposed.
         encoded = merges.apply(byte_tokens[spelling], owners_of(lengths))[starts_of(lengths)]
         trie = _Trie.of({word: token for word, token in tokens.items() if encoded[token] == token})
-        return cls(spelling, lengths, byte_tokens, specials, merges, trie)
+        return cls(spelling, lengths, byte_tokens, specials, merges, trie, _character_kinds())
 
     def speculate(self, data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Cut consecutive words into longest matches: the token that starts at each byte, or -1."""
@@ -220,28 +256,30 @@ class BytePairCodec:
                 starting[owners == word] = [token] + [-1] * (sizes[word] - 1)
         return starting[starting >= 0].astype(np.int32), list_sums(starting >= 0, sizes)
 
-    def _words(self, texts: list[str]) -> pa.Array:
-        """Each text's words. The text of a special token is a word wherever it stands."""
-        words_of = regex.compile(WORD_PATTERN).findall
-        special = regex.compile(r"(\L<specials>)", specials=list(self.specials))
-
-        def split(text: str) -> list[str]:
-            if not any(marker in text for marker in self.specials):
-                return words_of(text)
-            parts = enumerate(special.split(text))
-            return [
-                word for place, part in parts for word in ([part] if place % 2 else words_of(part))
-            ]
-
-        return pa.concat_arrays([pa.array([split(text)], pa.list_(pa.string())) for text in texts])
+    def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """All words, and how many each text has. A special token is a word wherever it stands."""
+        text, bounds = "".join(texts.to_pylist()), np.append(0, np.cumsum(pc.utf8_length(texts)))
+        breaks, inside = np.zeros((2, len(text) + 1), bool)
+        breaks[bounds] = True
+        longest_first = sorted(self.specials, key=len, reverse=True)
+        special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
+        for first, last in pairwise(bounds):
+            for start, end in map(re.Match.span, special.finditer(text, first, last)):
+                breaks[[start, end]] = inside[start + 1 : end] = True
+        starts = np.flatnonzero(_word_starts(text, breaks, self.kinds) & ~inside)
+
+        data = flat_bytes(texts)[0]
+        first_bytes = np.flatnonzero(np.append(data >> 6 != 0b10, True))
+        words = as_binaries(data, np.diff(first_bytes[starts]))
+        return words, np.diff(np.searchsorted(starts, bounds))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The token ids of each text."""
-        words = self._words(texts.to_pylist())
-        coded = words.flatten().dictionary_encode()
+        words, words_per_text = self.split(texts)
+        coded = words.dictionary_encode()
         tokens, counts = self.encode_words(coded.dictionary)
         used = coded.indices.to_numpy()
-        per_text = list_sums(counts[used], words.value_lengths().to_numpy())
+        per_text = list_sums(counts[used], words_per_text)
         return as_lists(tokens[ranges(starts_of(counts)[used], counts[used])], per_text)
 
     def decode(self, token_ids: pa.Array) -> pa.Array:

@@ -13,7 +13,9 @@ from recolake.llm.words import flat_bytes, owners_of, ranges, starts_of
 from tests.llm.corpus import documents, prose
 from tests.support import frame, rows
 
-PIECES = [*"aeinst'019 \n\t\r.-=é漢🙂\x00\x1c\x85\xa0", "  ", "'ll", "ing", "<|endoftext|>", "<|end"]
+PIECES = [
+    *"aeilnrst'019 \n\t\r.-=é漢🙂\x00\x1c\x85\xa0", "  ", "'ll", "ing", "<|endoftext|>", "<|end"
+]
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +40,15 @@ def test_any_text_is_encoded_as_the_library_does(codec, library, texts):
     assert codec.decode(ids).to_pylist() == texts
 
 
+def test_characters_of_all_planes_are_split_as_the_library_does(codec, library):
+    points = [point for point in range(0, 0x40000, 7) if not 0xD800 <= point < 0xE000]
+    text = "".join("a{0}1{0}!{0}\t{0}x ".format(chr(point)) for point in [*range(0x3100), *points])
+    expected = [
+        text[slice(*span)].encode() for _, span in library.pre_tokenizer.pre_tokenize_str(text)
+    ]
+    assert codec.split(pa.array([text]))[0].equals(pa.array(expected))
+
+
 def test_long_words_are_encoded_as_the_library_does(codec, library):
     texts = ["a" * 20_001, " " * 999, "=-" * 3000, prose(random.Random(14), 3000).replace(" ", "")]
     assert codec.encode(pa.array(texts)).to_pylist() == encoded_by(library, texts)
