@@ -42,8 +42,8 @@ class LeakSettings:
 
     An item's *overlap* is the share of its words, weighted by idf, in its longest common
     subsequence with the text around a candidate. It has leaked at ``min_overlap``, or at
-    ``min_overlap_with_answer`` if its answer is there too. An item with fewer than
-    ``min_item_words`` proves nothing and is not searched for.
+    ``min_overlap_with_answer`` if its answer is there too, or if ``min_run_words`` of it stand
+    there without a gap. An item with fewer than ``min_item_words`` proves nothing, and is ignored.
     """
 
     rank: int = 128
@@ -52,20 +52,24 @@ class LeakSettings:
     min_cosine: float = 0.25
     min_overlap: float = 0.7
     min_overlap_with_answer: float = 0.5
+    min_run_words: int = 13
     min_item_words: int = 8
 
 
 def common_subsequence_share(words: np.ndarray, weights: np.ndarray, text: np.ndarray) -> float:
     """The share of the words' weight in their heaviest subsequence that the text has too."""
     best = np.zeros(len(text) + 1)
-    equal = words[:, None] == text
-    for word in np.flatnonzero(equal.any(axis=1)):
-        best[1:] = np.maximum.accumulate(
-            np.maximum(best[1:], best[:-1] + equal[word] * weights[word])
-        )
+    present = np.isin(words, text)
+    for word, weight in zip(words[present], weights[present]):
+        best[1:] = np.maximum.accumulate(np.maximum(best[1:], best[:-1] + (text == word) * weight))
     return round(best[-1] / weights.sum(dtype=float), 9) if len(words) else 0.0
 
 
+def _share_a_run(words: list[int], text: list[int], length: int) -> bool:
+    own, other = ({*zip(*(side[skip:] for skip in range(length)))} for side in (words, text))
+    return not own.isdisjoint(other)
+
+
 def _split(words: np.ndarray, per_text: np.ndarray) -> list[np.ndarray]:
     return np.split(words, np.cumsum(per_text))[:-1]
 
@@ -134,13 +138,18 @@ class BenchmarkIndex:
     def _check(self, item: int, text: np.ndarray, start: int) -> Iterator[tuple[float, bool]]:
         """The overlap and whether the answer is there, if the item has leaked near ``start``."""
         words, answer, rules = self.items[item], self.answers[item], self.settings
+        if len(words) < rules.min_item_words:
+            return
         slack = PASSAGE_WORDS + len(words) // 4
         nearby = text[max(start - slack, 0) : max(start + len(words) + len(answer) + slack, 0)]
-        overlap = common_subsequence_share(words, self.tf_idf.weigh(words), nearby)
-        if len(words) >= rules.min_item_words and overlap >= rules.min_overlap_with_answer:
-            of_answer = common_subsequence_share(answer, self.tf_idf.weigh(answer), nearby)
-            if max(overlap, of_answer) >= rules.min_overlap:
-                yield overlap, bool(of_answer >= rules.min_overlap)
+        overlap, of_answer = (
+            common_subsequence_share(part, self.tf_idf.weigh(part), nearby)
+            for part in (words, answer)
+        )
+        answered = bool(of_answer >= rules.min_overlap)
+        needed = rules.min_overlap_with_answer if answered else rules.min_overlap
+        if overlap >= needed or _share_a_run(words.tolist(), nearby.tolist(), rules.min_run_words):
+            yield overlap, answered
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         """For each text, the best evidence for each item that has leaked into it."""
