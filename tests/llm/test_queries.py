@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from recolake.llm import queries
+from recolake.llm.__main__ import main
 from recolake.llm.suffix_tree import TreeSettings
 from tests.llm import plain
 from tests.support import rows
@@ -116,3 +117,8 @@ def test_page_texts(result_of, table):
         text = " ".join(html.unescape(article).split())
         expected.append((page_id, url, text, len(text)))
     assert result_of(queries.page_texts) == expected
+
+
+def test_a_report_can_be_written_from_the_command_line(spark, result_of, tiny_dir, output):
+    main(["page_texts", tiny_dir, str(output)])
+    assert rows(spark.read.parquet(str(output))) == result_of(queries.page_texts)
