@@ -11,7 +11,7 @@ from recolake.session import concurrently
 from recolake.sources.exports import export_delimited
 from recolake.sources.folders import Folder
 from recolake.sources.inputs import read_tables
-from recolake.sources.scratch import stage
+from recolake.sources.scratch import scratch_tables, stage
 
 SEPARATOR = ";"
 
@@ -70,11 +70,12 @@ def playtime_to_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     points come from all accounts.
     """
     dump, listings, links = read_tables(spark, data_dir, "playtimes", "app_listings", "game_links")
-    played = stage(playtimes.played_games(dump, listings))
-    scales = stage(ratings.dump_scales(played, app_links(links)))
-    estimated = stage(ratings.estimated_ratings(played, scales))
-    valid = ratings.with_min_ratings(estimated, ratings.MIN_VALID_RATINGS, "account_id")
-    return popularity.chart(popularity.stats_by_game(valid), "game_id")
+    with scratch_tables(spark) as table:
+        played = table(playtimes.played_games(dump, listings))
+        scales = table(ratings.dump_scales(played, app_links(links)))
+        estimated = table(ratings.estimated_ratings(played, scales))
+        valid = ratings.with_min_ratings(estimated, ratings.MIN_VALID_RATINGS, "account_id")
+        return popularity.chart(popularity.stats_by_game(valid), "game_id")
 
 
 def _export_chart(chart: DataFrame, columns: list[str], folder: Folder) -> None:
