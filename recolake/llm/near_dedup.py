@@ -239,15 +239,6 @@ def _group_ids(docs: DataFrame, similarity: Similarity) -> DataFrame:
         return stage(found.distinct())
 
 
-def _verdict() -> dict[str, Column]:
-    component = F.coalesce("lowest_id", "doc.doc_id")
-    return {
-        "n_shingles": F.zeroifnull("n_shingles"),
-        "component_id": component,
-        "kept": component.eqNullSafe(F.col("doc.doc_id")),
-    }
-
-
 def group_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), distinct: bool = False
 ) -> DataFrame:
@@ -260,4 +251,10 @@ def group_near_duplicates(
     none) and ``kept`` (the row has that id). Repeated rows are all returned, or with ``distinct``
     only one of them.
     """
-    return annotate(docs, _group_ids(docs, similarity), _verdict(), distinct)
+    component = F.coalesce("lowest_id", "doc.doc_id")
+    results = {
+        "n_shingles": F.zeroifnull("n_shingles"),
+        "component_id": component,
+        "kept": component.eqNullSafe(F.col("doc.doc_id")),
+    }
+    return annotate(docs, _group_ids(docs, similarity), results, distinct)

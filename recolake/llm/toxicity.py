@@ -38,12 +38,12 @@ class ToxicitySettings:
 
 def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """Those of the keyed rows that have a label, with ``toxic``; of several labels the highest."""
-    verdicts = (
+    highest = (
         labels.where(F.col("toxic").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     )
-    return join_summary(rows.withColumn("doc_id", F.col("doc.doc_id")), verdicts, ["doc_id"])
+    return join_summary(rows.withColumn("doc_id", F.col("doc.doc_id")), highest, ["doc_id"])
 
 
 def _draw_sample(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> DataFrame:
