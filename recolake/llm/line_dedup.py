@@ -18,13 +18,8 @@ def _ascii_lower(text: Column) -> Column:
 
 
 def _without_positions(lines: Column, dropped: Column) -> Column:
-    """The runs of lines between the sorted ``dropped`` positions, put together again."""
-    runs = F.zip_with(
-        F.array_prepend(dropped, -1),
-        F.array_append(dropped, F.size(lines)),
-        lambda before, after: F.slice(lines, before + 2, after - before - 1),
-    )
-    return F.array_join(F.flatten(runs), "\n")
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
+    return F.array_join(F.transform(kept, lambda position: lines[position]), "\n")
 
 
 def drop_common_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> DataFrame:
