@@ -16,7 +16,7 @@ from recolake.sources.scratch import scratch_tables, stage
 UNIT_ENDS = {
     "paragraph": r"\n[^\S\n]*\n\s*",
     "line": r"\n\s*",
-    "sentence": r"[.!?]\s+|[\n。！？]\s*",
+    "sentence": r"[.!?][^\w\s]{0,3}\s+|[\n。！？]\s*",
 }
 
 _UNIT = pa.struct(

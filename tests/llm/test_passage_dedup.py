@@ -23,6 +23,13 @@ def test_a_passage_pasted_into_a_line_goes_but_a_stock_phrase_stays(spark):
     ]
 
 
+def test_a_sentence_may_end_inside_quotes(spark):
+    docs = documents(spark, enumerate(['"Stop!" One two three.', "(Go on.) One two three."]))
+    assert rows(
+        remove_repeated_passages(docs, min_words=3), "doc_id", "kept_text"
+    )[1][1] == "(Go on.) "
+
+
 @pytest.mark.parametrize(("unit", "end"), [("line", "\n"), ("paragraph", "\n \n")])
 def test_only_the_earliest_occurrence_stays(spark, unit, end):
     chance = random.Random(9)
