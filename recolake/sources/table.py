@@ -28,6 +28,7 @@ class _Contents:
 
     schema: dict
     keys: list[str]
+    partition_by: list[str]
     buckets: int
     stored: dict[str, int] = field(default_factory=dict)
     changed: dict[str, int] = field(default_factory=dict)
@@ -88,7 +89,7 @@ class Table:
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
-        empty = _Contents(rows.schema.jsonValue(), self.keys, self.buckets)
+        empty = _Contents(rows.schema.jsonValue(), self.keys, self.partition_by, self.buckets)
         return self._rows_of(self._write(rows, empty, FULL, label))
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
@@ -151,13 +152,13 @@ class Table:
         def write(folder: Folder) -> str:
             name = folder.path.rpartition("/")[2]
             if before.buckets == 1:
-                rows.write.parquet(folder.path, partitionBy=self.partition_by or None)
+                rows.write.parquet(folder.path, partitionBy=before.partition_by or None)
                 made = {name: 0}
             else:
                 dealt = rows.withColumn("bucket", bucket_of(before.keys[0], before.buckets))
                 if before.buckets > _FEW_BUCKETS:
                     dealt = dealt.hint("rebalance", "bucket")
-                dealt.write.parquet(folder.path, partitionBy=["bucket", *self.partition_by])
+                dealt.write.parquet(folder.path, partitionBy=["bucket", *before.partition_by])
                 made = {f"{name}/{entry}": int(entry.partition("=")[2]) for entry in folder.names()}
             after = asdict(before)
             after["changed" if kind == CHANGED else "stored"] |= made
@@ -176,7 +177,7 @@ class Table:
         if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
         # Spark finds partition columns only under a single root.
-        roots = [[path] for path in paths] if self.partition_by else [paths]
+        roots = [[path] for path in paths] if contents.partition_by else [paths]
         scans = (self.spark.read.schema(schema).parquet(*each) for each in roots)
         return merge.union_all(scans).select(schema.names)
 

@@ -31,12 +31,12 @@ def test_a_stage_that_was_replaced_is_built_again(spark, tables, output):
 
 
 def test_a_fingerprint_follows_the_files_and_not_their_folder(spark, tables):
-    work = Workspace(spark, tables(ratings=[(1, 1, 5, True)]))
-    before = work.fingerprint(["ratings"])
-    os.utime(f"{work.data_dir}/ratings.parquet", (0, 0))
-    assert work.fingerprint(["ratings"]) == before
+    data = tables(ratings=[(1, 1, 5, True)])
+    before = Workspace(spark, data).fingerprint(["ratings"])
+    os.utime(f"{data}/ratings.parquet", (0, 0))
+    assert Workspace(spark, data).fingerprint(["ratings"]) == before
     tables(ratings=[(1, 2, 5, True)])
-    assert work.fingerprint(["ratings"]) != before
+    assert Workspace(spark, data).fingerprint(["ratings"]) != before
 
 
 def test_a_change_of_equal_size_in_the_last_of_many_files_is_noticed(spark, tables, output):
@@ -68,7 +68,6 @@ def test_slices_read_their_input_once_and_then_only_their_own_files(spark, capsy
     assert re.search(r"PartitionFilters: \[[^]]*slice#\d+L = 3", capsys.readouterr().out)
 
 
-def test_a_partitioned_table_can_be_written_in_slices(spark, tiny_dir):
-    assert_as_defined(
-        publish_tag_ratings(spark, tiny_dir, slices=3), "publish_tag_ratings", tiny_dir
-    )
+def test_a_partitioned_table_can_be_written_in_slices(spark, tiny_dir, output):
+    publish_tag_ratings(spark, tiny_dir, output, slices=3)
+    assert_as_defined(written(spark, output / "tag_ratings"), "publish_tag_ratings", tiny_dir)
