@@ -296,7 +296,9 @@ class BytePairCodec:
 def encode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Add each text's ``token_ids``; an empty list for a null text. Nothing is shuffled."""
     fill_in_settings(docs.sparkSession)
-    return docs.withColumn("token_ids", text_udf(codec.encode, "array<int>", 1 << 22)(whole_text()))
+    # Otherwise Spark encodes a text again for each Python function that reads its ids.
+    encode = text_udf(codec.encode, "array<int>", 1 << 21).asNondeterministic()
+    return docs.withColumn("token_ids", encode(whole_text()))
 
 
 def decode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:

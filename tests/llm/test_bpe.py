@@ -93,6 +93,12 @@ def test_documents_round_trip(spark, codec, library):
     ]
 
 
+def test_a_text_is_encoded_once_however_often_its_ids_are_used(spark, codec, capsys):
+    coded = decode_documents(encode_documents(documents(spark, [(1, "a")]), codec), codec)
+    coded.withColumn("packed", packed_ids("token_ids")).explain()
+    assert capsys.readouterr().out.count("coalesce(text") == 1
+
+
 def test_broken_ids_decode_as_the_library_does(spark, codec, library):
     lists = [[random.Random(no * size).randrange(300) for no in range(size)] for size in range(30)]
     given_ids = [*enumerate(lists), (30, [99_999, 50_256]), (31, [-1, None, 64]), (32, None)]
