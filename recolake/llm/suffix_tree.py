@@ -36,8 +36,9 @@ from recolake.sources.scratch import scratch_tables, stage
 _BOUNDARY = 0
 # What the root adds to the count of every word, and of the one word that stands for unknown ones.
 _PSEUDO_COUNT = 0.5
-# A task counts this many occurrences at a time, and one shard of a level receives about as many.
-_COUNTED_AT_ONCE = 1 << 21
+# A task counts this many occurrences at a time, and as many are added up in this many shards.
+_COUNTED_AT_ONCE = 1 << 20
+_SHARDS_PER_COUNT = 4
 
 
 @dataclass(frozen=True)
@@ -72,7 +73,7 @@ class SuffixTree:
     vocabulary: DataFrame
     n_tokens: int
     n_words: int
-    levels: list[tuple[pd.Index, np.ndarray]]
+    levels: list[tuple[np.ndarray, np.ndarray]]
     word_counts: np.ndarray
 
 
@@ -89,6 +90,13 @@ def _framed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return framed, lengths
 
 
+def _places(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted key is among the sorted ones, or -1. No task needs a hash table of them."""
+    codes, distinct = pd.factorize(wanted, sort=True)
+    places = np.searchsorted(keys, distinct)
+    return np.where(places < np.searchsorted(keys, distinct, "right"), places, -1)[codes]
+
+
 def _extensions(
     entries: np.ndarray, lengths: np.ndarray, size: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -99,13 +107,13 @@ def _extensions(
     return ends, entries[ends - 1].astype(np.int64) * size + entries[ends]
 
 
-def _walk(entries: np.ndarray, lengths: np.ndarray, keys: list[pd.Index]) -> Iterator[np.ndarray]:
+def _walk(entries: np.ndarray, lengths: np.ndarray, keys: list[np.ndarray]) -> Iterator[np.ndarray]:
     """From the entries of level 0: for each level, the entry that ends at each position, or -1."""
     yield entries
     for shorter, longer in zip(keys, keys[1:]):
         ends, wanted = _extensions(entries, lengths, len(shorter))
         entries = np.full(len(entries), -1, np.int32)
-        entries[ends] = longer.get_indexer(wanted)
+        entries[ends] = _places(longer, wanted)
         yield entries
 
 
@@ -133,14 +141,14 @@ def _count_words(texts: DataFrame) -> DataFrame:
 
 
 def _count_sequences(
-    coded: DataFrame, keys: list[pd.Index], n_tokens: int, least: int
+    coded: DataFrame, keys: list[np.ndarray], n_tokens: int, least: int
 ) -> DataFrame:
     """The ``key`` and ``count`` of the next level's sequences that occur ``least`` times.
 
     Partial counts travel packed, a row for each shard, and the shards multiply with the corpus.
     """
     known = coded.sparkSession.sparkContext.broadcast(keys)
-    n_shards = 2 * ceil(n_tokens / _COUNTED_AT_ONCE)
+    n_shards = _SHARDS_PER_COUNT * ceil(n_tokens / _COUNTED_AT_ONCE)
 
     def candidates(texts: pa.Array) -> np.ndarray:
         data, sizes = flat_bytes(texts)
@@ -178,13 +186,13 @@ def _count_sequences(
     return partial.groupBy("shard").applyInArrow(add_up, "key bigint, count bigint")
 
 
-def _as_level(counted: DataFrame) -> tuple[pd.Index, np.ndarray]:
+def _as_level(counted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     keys, counts = counted.toArrow().sort_by(counted.columns[0]).columns
-    return pd.Index(keys.to_numpy()), counts.to_numpy()
+    return keys.to_numpy(), counts.to_numpy()
 
 
 def _lifts(
-    keys: list[pd.Index], counts: list[np.ndarray], root_total: float, settings: TreeSettings
+    keys: list[np.ndarray], counts: list[np.ndarray], root_total: float, settings: TreeSettings
 ) -> list[np.ndarray]:
     """Smooth every context's prediction, test it against its suffix's, and keep what passes.
 
@@ -194,7 +202,7 @@ def _lifts(
     chance = (counts[0] + _PSEUDO_COUNT) / root_total
     contexts, suffixes, listed_factors, other_factors, retained = [], [], [], [], []
     for level, seen, seen_context in zip(keys[1:], counts[1:], counts):
-        context, suffix = np.divmod(level.to_numpy(), len(seen_context))
+        context, suffix = np.divmod(level, len(seen_context))
         inherited = chance[suffix]
         chance = (seen + settings.smoothing * inherited) / (
             seen_context[context] + settings.smoothing
@@ -235,7 +243,7 @@ def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) ->
 
         def code(part: pa.Array) -> pa.Array:
             framed, lengths = _framed_words(part)
-            return as_binaries(frequent.value.get_indexer(framed).astype(np.int32), lengths)
+            return as_binaries(_places(frequent.value, framed).astype(np.int32), lengths)
 
         coded = table(texts.select(text_udf(code, "binary")("text").alias("entries")))
         keys, counts = [words], [word_counts]
@@ -258,7 +266,7 @@ def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     def read(texts: pa.Array) -> pa.Array:
         levels, word_counts = shared.value
         framed, lengths = _framed_words(texts)
-        words = levels[0][0].get_indexer(framed)
+        words = _places(levels[0][0], framed)
         lift = np.zeros(len(framed))
         for entries, (_, lifts) in zip(_walk(words, lengths, [keys for keys, _ in levels]), levels):
             found = np.flatnonzero(entries >= 0)
