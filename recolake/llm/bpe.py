@@ -17,13 +17,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recolake.functions.vectors import as_lists
 from recolake.llm.corpus import whole_text
 from recolake.llm.words import (
     as_binaries,
+    as_structs,
     changes,
     flat_bytes,
     list_sums,
@@ -40,6 +41,9 @@ CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 
+# A word is encoded once for all its occurrences in about this much text.
+_SLICE_BYTES = 1 << 20
+
 _NO_MERGE = np.iinfo(np.int32).max
 
 
@@ -297,7 +301,7 @@ def encode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Add each text's ``token_ids``; an empty list for a null text. Nothing is shuffled."""
     fill_in_settings(docs.sparkSession)
     # Otherwise Spark encodes a text again for each Python function that reads its ids.
-    encode = text_udf(codec.encode, "array<int>", 1 << 21).asNondeterministic()
+    encode = text_udf(codec.encode, "array<int>", _SLICE_BYTES).asNondeterministic()
     return docs.withColumn("token_ids", encode(whole_text()))
 
 
@@ -313,12 +317,22 @@ def decode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     return docs.withColumn("decoded_text", decode("token_ids"))
 
 
-def packed_ids(token_ids: Column | str) -> Column:
-    """Token ids as little-endian unsigned 32-bit numbers, the form that training reads."""
+def round_trip(docs: DataFrame, codec: BytePairCodec, packed: bool = False) -> DataFrame:
+    """Add each text's ``token_ids`` and their ``decoded_text``, with one Python worker for both.
+
+    If ``packed``, the ids are little-endian unsigned 32-bit numbers, the form that training reads.
+    """
 
-    @F.arrow_udf("binary")
-    def pack(lists: pa.Array) -> pa.Array:
-        counts = lists.value_lengths().fill_null(0).to_numpy()
-        return as_binaries(lists.flatten().to_numpy().astype("<u4"), counts)
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = codec.encode(texts)
+        decoded = codec.decode(ids)
+        if packed:
+            ids = as_binaries(
+                ids.flatten().to_numpy().astype("<u4"), ids.value_lengths().to_numpy()
+            )
+        return as_structs(token_ids=ids, decoded_text=decoded)
 
-    return pack(token_ids)
+    fill_in_settings(docs.sparkSession)
+    fields = f"token_ids {'binary' if packed else 'array<int>'}, decoded_text string"
+    both = text_udf(there_and_back, fields, _SLICE_BYTES)(whole_text())
+    return docs.withColumns({name: both[name] for name in ("token_ids", "decoded_text")})

@@ -6,7 +6,7 @@ Long results, such as what is left of a text, are given as SHA-256 digests in he
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recolake.llm.bpe import BytePairCodec, decode_documents, encode_documents, packed_ids
+from recolake.llm.bpe import BytePairCodec, round_trip
 from recolake.llm.corpus import total_length, whole_text
 from recolake.llm.decontamination import find_benchmark_leaks
 from recolake.llm.html_extraction import extract_main_text
@@ -107,11 +107,10 @@ def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's byte-level BPE tokens, and the text that they decode to."""
-    codec = BytePairCodec.load()
-    return decode_documents(encode_documents(_documents(spark, data_dir), codec), codec).select(
+    return round_trip(_documents(spark, data_dir), BytePairCodec.load(), packed=True).select(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(packed_ids("token_ids"), 256).alias("ids_sha256"),
+        F.expr("octet_length(token_ids) div 4 AS n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded_text", 256).alias("decoded_sha256"),
     )
 

@@ -139,6 +139,8 @@ def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of whole texts. Empty texts count too, as each has a result."""
+    # A worker serves many tasks, and Arrow would keep the most memory that any batch ever needed.
+    pa.default_memory_pool().release_unused()
     return (texts[rows] for rows in slices(pc.binary_length(texts).to_numpy() + 64, limit))
 
 

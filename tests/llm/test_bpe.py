@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from recolake.llm.bpe import BytePairCodec, decode_documents, encode_documents, packed_ids
+from recolake.llm.bpe import BytePairCodec, decode_documents, encode_documents, round_trip
 from recolake.llm.words import flat_bytes, owners_of, ranges, starts_of
 from tests.llm.corpus import documents, prose
 from tests.support import frame, rows
@@ -86,17 +86,19 @@ def test_only_words_whose_proposal_is_wrong_are_merged(codec, library, monkeypat
 
 def test_documents_round_trip(spark, codec, library):
     texts = [prose(random.Random(no), 40 * no) for no in range(20)]
-    coded = decode_documents(encode_documents(documents(spark, enumerate(texts)), codec), codec)
-    assert rows(coded.select("doc_id", "decoded_text", "token_ids", packed_ids("token_ids"))) == [
-        (no, texts[no], ids, b"".join(token.to_bytes(4, "little") for token in ids))
+    coded = round_trip(documents(spark, enumerate(texts)), codec, packed=True)
+    assert rows(coded, "doc_id", "decoded_text", "token_ids") == [
+        (no, texts[no], b"".join(token.to_bytes(4, "little") for token in ids))
         for no, ids in enumerate(encoded_by(library, texts))
     ]
 
 
 def test_a_text_is_encoded_once_however_often_its_ids_are_used(spark, codec, capsys):
-    coded = decode_documents(encode_documents(documents(spark, [(1, "a")]), codec), codec)
-    coded.withColumn("packed", packed_ids("token_ids")).explain()
-    assert capsys.readouterr().out.count("coalesce(text") == 1
+    docs = documents(spark, [(1, "a")])
+    for coded in (decode_documents(encode_documents(docs, codec), codec), round_trip(docs, codec)):
+        assert rows(coded, "token_ids", "decoded_text") == [([64], "a")]
+        coded.explain()
+        assert capsys.readouterr().out.count("coalesce(text") == 1
 
 
 def test_broken_ids_decode_as_the_library_does(spark, codec, library):
