@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from recolake.llm.corpus import let, whole_text
 
-# A run of letters and digits, or one ideograph: scripts that use those leave no gaps.
-WORDS = r"\p{IsIdeographic}|[\p{L}\p{M}\p{N}&&\P{IsIdeographic}]+"
+# A run of letters and digits, or one ideograph: scripts that use those leave no gaps. Naming the
+# commonest letters first spares most characters the Unicode tables.
+WORDS = r"[a-z0-9[\p{L}\p{M}\p{N}&&\P{IsIdeographic}]]+|\p{IsIdeographic}"
 
 
 def _roll(gram: Column, token: Column) -> Column:
@@ -59,13 +60,15 @@ class Winnowing:
     def select(self, grams: Column) -> Column:
         """The least hash of every window, the rightmost if several tie, each position once."""
 
-        def rightmost_least(start: Column) -> Column:
-            window = F.slice(grams, start + 1, self.window)
-            from_right = F.array_position(F.reverse(window), F.array_min(window))
-            return (F.least(start + self.window, F.size(grams)) - from_right).cast("int")
+        def rightmost_least(end: Column) -> Column:
+            # Not a ``slice``, which copies the whole array for every window.
+            backwards = [F.get(grams, end - back) for back in range(self.window)]
+            least = F.least(*backwards) if self.window > 1 else backwards[0]
+            return end + 1 - F.array_position(F.array(*backwards), least).cast("int")
 
-        starts = F.sequence(F.lit(0), F.greatest(F.size(grams) - self.window, F.lit(0)))
-        chosen = F.transform(F.slice(starts, 1, F.size(grams)), rightmost_least)
+        last = F.size(grams) - 1
+        ends = F.sequence(F.least(F.lit(self.window - 1), last), last)
+        chosen = F.transform(F.when(last >= 0, ends).otherwise(F.array()), rightmost_least)
         return F.transform(
             F.array_distinct(chosen),
             lambda position: F.struct(position.alias("position"), grams[position].alias("hash")),
