@@ -1,23 +1,25 @@
 """Scoring texts with a probabilistic suffix tree over words, a Markov model of variable order.
 
 See Ron, Singer and Tishby, "The power of amnesia", 1996. The root predicts from the counts of the
-whole vocabulary, which is a table that grows with the corpus. Deeper nodes are grown a level at a
-time, from exact counts of the word sequences that both of their shorter parts allow.
+whole vocabulary, and deeper nodes from exact counts of word sequences. Both are tables that grow
+with the corpus. Their frequent rows are broadcast, and texts are joined to the rest.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from math import ceil, log10
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recolake.functions.vectors import as_lists
+from recolake.functions.vectors import as_lists, places_within
 from recolake.llm.corpus import annotate, keyed
 from recolake.llm.words import (
+    GOLDEN_RATIO,
     Words,
     as_binaries,
     as_structs,
@@ -39,23 +41,32 @@ _PSEUDO_COUNT = 0.5
 # A task counts this many occurrences at a time, and as many are added up in this many shards.
 _COUNTED_AT_ONCE = 1 << 20
 _SHARDS_PER_COUNT = 4
+# Divergences are added up in whole multiples of this, so that the order of terms does not matter.
+_DIVERGENCE_UNIT = 2.0**-54
+# A Bloom filter has a cell of 64 bits for so many keys, up to a limit. A key's lowest bits choose
+# its cell, and six bits from each of these places a bit in it.
+_KEYS_PER_CELL = 4
+_MAX_CELLS = 1 << 23
+_BIT_PLACES = (40, 46, 52)
 
 
 @dataclass(frozen=True)
 class TreeSettings:
     """How the tree is grown.
 
-    A sequence of words is considered if it occurs ``min_count`` times and at ``min_share`` of all
-    positions. So a level has at most ``1 / min_share`` entries of 16 bytes, and can be broadcast.
+    A sequence of words is considered if it occurs ``min_count`` times, in a corpus of any size.
     A context of up to ``max_context`` words is retained if twice its count times its divergence
     from its suffix (the G statistic) reaches ``min_divergence`` for each next word that it lists,
     or if a longer retained context ends with it. ``smoothing`` is the weight, in occurrences, that
     a context's prediction gives to that of its suffix.
+
+    What occurs at ``broadcast_share`` of all positions is sent to every task, which is at most
+    ``1 / broadcast_share`` sequences of each length. The rest is joined, to the same scores.
     """
 
     max_context: int = 3
     min_count: int = 4
-    min_share: float = 1e-7
+    broadcast_share: float = 1e-7
     min_divergence: float = 4.0
     smoothing: float = 20.0
 
@@ -64,17 +75,17 @@ class TreeSettings:
 class SuffixTree:
     """A fitted tree.
 
-    ``vocabulary`` has the ``count`` of every hashed ``word``. Level 0 of ``levels`` lists the
-    frequent words, and level n the frequent sequences of n + 1 words. Beside each is its *lift*:
-    how much an occurrence raises the log10 probability of a text over what shorter contexts give.
-    ``word_counts`` are the counts of level 0.
+    ``vocabulary`` has the ``count`` of every hashed ``word``. ``sequences`` has the ``key`` and
+    ``count`` of every retained context, alone and with each next word that it lists. Beside each
+    is its ``lift``: how much an occurrence raises the log10 probability of a text over what
+    shorter contexts give.
     """
 
     vocabulary: DataFrame
     n_tokens: int
     n_words: int
-    levels: list[tuple[np.ndarray, np.ndarray]]
-    word_counts: np.ndarray
+    sequences: DataFrame
+    settings: TreeSettings
 
 
 def _root_total(n_tokens: int, n_words: int) -> float:
@@ -97,135 +108,176 @@ def _places(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(places < np.searchsorted(keys, distinct, "right"), places, -1)[codes]
 
 
-def _extensions(
-    entries: np.ndarray, lengths: np.ndarray, size: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Where two overlapping entries of a level of this size make a longer sequence, and its key."""
-    possible = (entries >= 0) & np.roll(entries >= 0, 1)
-    possible[starts_of(lengths)] = False
-    ends = np.flatnonzero(possible)
-    return ends, entries[ends - 1].astype(np.int64) * size + entries[ends]
+def _key_of(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """A sequence's hash, from those of all its words but the last, and of all but the first."""
+    return mix(context.view(np.uint64) * GOLDEN_RATIO + suffix.view(np.uint64) + 1).view(np.int64)
 
 
-def _walk(entries: np.ndarray, lengths: np.ndarray, keys: list[np.ndarray]) -> Iterator[np.ndarray]:
-    """From the entries of level 0: for each level, the entry that ends at each position, or -1."""
-    yield entries
-    for shorter, longer in zip(keys, keys[1:]):
-        ends, wanted = _extensions(entries, lengths, len(shorter))
-        entries = np.full(len(entries), -1, np.int32)
-        entries[ends] = _places(longer, wanted)
-        yield entries
+def _walk(keys: np.ndarray, depth: int) -> Iterator[np.ndarray]:
+    """From hashed words: the key of each with none, one and up to ``depth`` words before it."""
+    yield keys
+    for _ in range(depth):
+        keys = _key_of(np.roll(keys, 1), keys)
+        yield keys
 
 
-def _tallies(parts: Iterator[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The distinct values of bounded stretches of a stream, with their counts."""
+def _stretches(parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """A stream of rows in stretches that can be counted at once."""
     held, size = [], 0
     for part in parts:
         held.append(part)
         if (size := size + len(part)) >= _COUNTED_AT_ONCE:
-            yield np.unique(np.concatenate(held), return_counts=True)
-            held, size = [], 0
+            stretch, held, size = np.concatenate(held), [], 0
+            yield stretch
     if size:
-        yield np.unique(np.concatenate(held), return_counts=True)
+        yield np.concatenate(held)
 
 
 def _count_words(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         framed = (_framed_words(part) for batch in batches for part in text_slices(batch["text"]))
         tokens = (np.delete(words, starts_of(lengths)) for words, lengths in framed)
-        for words, counts in _tallies(tokens):
+        for stretch in _stretches(tokens):
+            words, counts = np.unique(stretch, return_counts=True)
             yield pa.record_batch({"word": words, "count": counts})
 
     partial = texts.mapInArrow(count, "word bigint, count bigint")
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _count_sequences(
-    coded: DataFrame, keys: list[np.ndarray], n_tokens: int, least: int
-) -> DataFrame:
-    """The ``key`` and ``count`` of the next level's sequences that occur ``least`` times.
+def _tally(
+    pairs: np.ndarray, counts: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For the distinct rows of a context and a suffix: their keys, a place of each, and totals."""
+    codes, keys = pd.factorize(_key_of(*pairs.T))
+    places = np.empty(len(keys), np.int64)
+    places[codes] = np.arange(len(codes))
+    return keys, places, np.bincount(codes, counts).astype(np.int64)
+
+
+def _count_sequences(texts: DataFrame, depth: int, n_tokens: int, least: int) -> DataFrame:
+    """The sequences of ``depth + 1`` words that occur ``least`` times, with their two parts.
 
     Partial counts travel packed, a row for each shard, and the shards multiply with the corpus.
     """
-    known = coded.sparkSession.sparkContext.broadcast(keys)
     n_shards = _SHARDS_PER_COUNT * ceil(n_tokens / _COUNTED_AT_ONCE)
 
-    def candidates(texts: pa.Array) -> np.ndarray:
-        data, sizes = flat_bytes(texts)
-        *_, entries = _walk(data.view(np.int32), sizes // 4, known.value)
-        return _extensions(entries, sizes // 4, len(known.value[-1]))[1]
+    def occurrences(part: pa.Array) -> np.ndarray:
+        framed, lengths = _framed_words(part)
+        *_, shorter = _walk(framed, depth - 1)
+        ends = np.flatnonzero(places_within(lengths) >= depth)
+        return np.column_stack([shorter[ends - 1], shorter[ends]])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (candidates(part) for batch in batches for part in text_slices(batch["entries"]))
-        for distinct, counts in _tallies(found):
-            shards = (mix(distinct.view(np.uint64)) % n_shards).astype(np.min_scalar_type(n_shards))
+        found = (occurrences(part) for batch in batches for part in text_slices(batch["text"]))
+        for pairs in _stretches(found):
+            keys, places, counts = _tally(pairs)
+            shards = (keys.view(np.uint64) % n_shards).astype(np.min_scalar_type(n_shards))
             order = np.argsort(shards, kind="stable")
             firsts = np.flatnonzero(changes(shards[order]))
             sizes = np.diff(firsts, append=len(order))
             yield pa.record_batch(
                 {
                     "shard": shards[order[firsts]].astype(np.int64),
-                    "keys": as_binaries(distinct[order], sizes),
+                    "pairs": as_binaries(pairs.take(places[order], axis=0).ravel(), 2 * sizes),
                     "counts": as_binaries(counts[order].astype(np.int32), sizes),
                 }
             )
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        distinct, totals = np.empty(0, np.int64), np.empty(0)
+        pairs, totals = np.empty((0, 2), np.int64), np.empty(0, np.int64)
         for batch in batches:
-            arrived = flat_bytes(batch["keys"])[0].view(np.int64)
-            places, distinct = pd.factorize(np.append(distinct, arrived))
+            pairs = np.vstack([pairs, flat_bytes(batch["pairs"])[0].view(np.int64).reshape(-1, 2)])
             counts = flat_bytes(batch["counts"])[0].view(np.int32)
-            totals = np.bincount(places, np.append(totals, counts))
+            _, places, totals = _tally(pairs, np.append(totals, counts))
+            pairs = pairs.take(places, axis=0)
         frequent = totals >= least
+        context, suffix = pairs[frequent].T
         yield pa.record_batch(
-            {"key": distinct[frequent], "count": totals[frequent].astype(np.int64)}
+            {
+                "key": _key_of(context, suffix),
+                "context": context,
+                "suffix": suffix,
+                "count": totals[frequent],
+            }
         )
 
-    partial = coded.mapInArrow(count, "shard bigint, keys binary, counts binary")
-    return partial.groupBy("shard").applyInArrow(add_up, "key bigint, count bigint")
+    partial = texts.mapInArrow(count, "shard bigint, pairs binary, counts binary")
+    return partial.groupBy("shard").applyInArrow(
+        add_up, "key bigint, context bigint, suffix bigint, count bigint"
+    )
+
+
+def _as_level(counted: DataFrame, shorter: DataFrame, depth: int) -> DataFrame:
+    """Give sequences the counts that their probabilities follow from, out of the level before.
+
+    ``given_n`` counts the last n words of the context, and ``seen_n`` those with the next word.
+    ``parent`` is the context without its first word.
+    """
+    of_suffix = shorter.drop("context", "suffix", "parent").withColumnRenamed("key", "suffix")
+    of_context = shorter.select("key", "suffix", f"seen_{depth - 1}").toDF(
+        "context", "parent", f"given_{depth}"
+    )
+    return (
+        counted.withColumnRenamed("count", f"seen_{depth}")
+        .join(of_suffix, "suffix")
+        .join(of_context, "context")
+    )
 
 
-def _as_level(counted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    keys, counts = counted.toArrow().sort_by(counted.columns[0]).columns
-    return keys.to_numpy(), counts.to_numpy()
+def _chances(seen: list[Column], root_total: float, smoothing: float) -> tuple[Column, Column]:
+    """A probability by a context's suffix and by the context, from its counts at every depth."""
+    chances = [seen[0] / root_total]
+    for depth, count in enumerate(seen[1:], 1):
+        chances.append((count + smoothing * chances[-1]) / (F.col(f"given_{depth}") + smoothing))
+    return chances[-2], chances[-1]
 
 
 def _lifts(
-    keys: list[np.ndarray], counts: list[np.ndarray], root_total: float, settings: TreeSettings
-) -> list[np.ndarray]:
+    levels: list[DataFrame],
+    root_total: float,
+    settings: TreeSettings,
+    table: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
     """Smooth every context's prediction, test it against its suffix's, and keep what passes.
 
     A context scales its suffix's probability of each listed next word, and of all other words by
     one factor that restores the sum. Along a text's longest retained suffix these factors multiply.
     """
-    chance = (counts[0] + _PSEUDO_COUNT) / root_total
-    contexts, suffixes, listed_factors, other_factors, retained = [], [], [], [], []
-    for level, seen, seen_context in zip(keys[1:], counts[1:], counts):
-        context, suffix = np.divmod(level, len(seen_context))
-        inherited = chance[suffix]
-        chance = (seen + settings.smoothing * inherited) / (
-            seen_context[context] + settings.smoothing
+    nothing = levels[0].limit(0)
+    lifts = [nothing.select("key", F.col("seen_0").alias("count"), F.lit(0.0).alias("lift"))]
+    parents = nothing.select(F.col("key").alias("context"))
+    for depth in range(len(levels) - 1, 0, -1):
+        seen = [f"seen_{words}" for words in range(1, depth + 1)]
+        given = [f"given_{words}" for words in range(1, depth + 1)]
+        of_word = [F.col("seen_0") + _PSEUDO_COUNT, *map(F.col, seen)]
+        inherited, chance = _chances(of_word, root_total, settings.smoothing)
+        term = (chance * F.log(chance / inherited) / _DIVERGENCE_UNIT).cast("bigint")
+        contexts = levels[depth].groupBy("context", "parent", *given).agg(
+            F.count("*").alias("n_listed"),
+            (F.sum(term) * _DIVERGENCE_UNIT).alias("divergence"),
+            *(F.sum(name).alias(name) for name in ["seen_0", *seen]),
         )
-        terms = chance, inherited, chance * np.log(chance / inherited), np.ones(len(level))
-        listed, listed_before, divergence, n_listed = (
-            np.bincount(context, term, len(seen_context)) for term in terms
+        # From counts, since one minus the listed probabilities rounds to 0 after a fixed phrase.
+        of_others = [
+            root_total - F.col("seen_0") - _PSEUDO_COUNT * F.col("n_listed"),
+            *(F.col(total) - F.col(listed) for total, listed in zip(given, seen)),
+        ]
+        rest_before, rest = _chances(of_others, root_total, settings.smoothing)
+        other = rest / rest_before
+        evidence = 2 * F.col(given[-1]) * (F.col("divergence") + rest * F.log(other))
+        retained = table(
+            contexts.join(parents.withColumn("needed", F.lit(True)), "context", "left")
+            .where(F.col("needed") | (evidence >= settings.min_divergence * F.col("n_listed")))
+            .select("context", "parent", F.col(given[-1]).alias("count"), other.alias("other"))
         )
-        other = (1 - listed) / (1 - listed_before)
-        evidence = 2 * seen_context * (divergence + (1 - listed) * np.log(other))
-        retained.append((n_listed > 0) & (evidence >= settings.min_divergence * n_listed))
-        contexts.append(context)
-        suffixes.append(suffix)
-        listed_factors.append(chance / inherited / other[context])
-        other_factors.append(other)
-
-    lifts = [np.zeros(len(level)) for level in keys]
-    for depth in reversed(range(len(retained))):
-        if depth:
-            retained[depth - 1][suffixes[depth - 1][retained[depth]]] = True
-        lifts[depth] += np.log10(other_factors[depth]) * retained[depth]
-        lifts[depth + 1] += np.log10(listed_factors[depth]) * retained[depth][contexts[depth]]
-    return lifts
+        listed = levels[depth].join(retained.select("context", "other"), "context")
+        lifts.append(retained.select("context", "count", F.log10("other")))
+        lifts.append(listed.select("key", seen[-1], F.log10(chance / inherited / F.col("other"))))
+        parents = retained.select(F.col("parent").alias("context")).distinct()
+    return reduce(DataFrame.union, lifts).groupBy("key").agg(
+        F.max("count").alias("count"), F.sum("lift").alias("lift")
+    )
 
 
 def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
@@ -237,53 +289,81 @@ def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) ->
     with scratch_tables(spark) as table:
         vocabulary = stage(_count_words(texts))
         n_tokens, n_words = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-        least = max(settings.min_count, ceil(settings.min_share * n_tokens))
-        words, word_counts = _as_level(vocabulary.where(F.col("count") >= least))
-        frequent = spark.sparkContext.broadcast(words)
+        words = vocabulary.where(F.col("count") >= settings.min_count).toDF("key", "seen_0")
+        levels = [words.withColumn("suffix", F.lit(None).cast("bigint"))]
+        for depth in range(1, settings.max_context + 1):
+            counted = table(_count_sequences(texts, depth, n_tokens, settings.min_count))
+            levels.append(table(_as_level(counted, levels[-1], depth)))
+        sequences = stage(_lifts(levels, _root_total(n_tokens, n_words), settings, table))
+    return SuffixTree(vocabulary, n_tokens, n_words, sequences, settings)
+
+
+def _sorted_columns(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    keys, values = rows.toArrow().sort_by(rows.columns[0]).columns
+    return keys.to_numpy(), values.to_numpy()
+
 
-        def code(part: pa.Array) -> pa.Array:
-            framed, lengths = _framed_words(part)
-            return as_binaries(_places(frequent.value, framed).astype(np.int32), lengths)
+def _bloom_filter(sequences: DataFrame) -> np.ndarray:
+    """A filter that passes every key of the table. The fuller it is, the more others pass too."""
+    size = min(1 << (sequences.count() // _KEYS_PER_CELL).bit_length(), _MAX_CELLS)
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {at}) & 63))" for at in _BIT_PLACES)
+    by_cell = sequences.groupBy(F.col("key").bitwiseAND(size - 1).alias("cell"))
+    places, filled = _sorted_columns(by_cell.agg(F.bit_or(F.expr(bits))))
+    cells = np.zeros(size, np.int64)
+    cells[places] = filled
+    return cells
 
-        coded = table(texts.select(text_udf(code, "binary")("text").alias("entries")))
-        keys, counts = [words], [word_counts]
-        while len(keys) <= settings.max_context and len(keys[-1]):
-            level, seen = _as_level(_count_sequences(coded, keys, n_tokens, least))
-            keys, counts = [*keys, level], [*counts, seen]
-    lifts = _lifts(keys, counts, _root_total(n_tokens, n_words), settings)
-    return SuffixTree(vocabulary, n_tokens, n_words, list(zip(keys, lifts)), word_counts)
+
+def _may_hold(cells: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    bits = reduce(np.bitwise_or, (1 << ((keys >> at) & 63) for at in _BIT_PLACES))
+    return (cells.take(keys & (len(cells) - 1)) & bits) == bits
 
 
 def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     """Add each text's log10 probability under the tree (``score``) and its root (``base_score``).
 
     Also adds ``n_tokens``, which counts the end, so that an empty text has one, and ``n_known``,
-    those that occurred in training. Frequent words are looked up in the task. Only the rare ones
-    are joined to the vocabulary.
+    those that occurred in training. Frequent words and sequences are looked up in the task. The
+    rare ones are joined to the tree's tables, except sequences that are certain not to be there.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((tree.levels, tree.word_counts))
+    frequent = F.col("count") >= ceil(tree.settings.broadcast_share * tree.n_tokens)
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (
+            _sorted_columns(tree.vocabulary.where(frequent)),
+            _sorted_columns(tree.sequences.where(frequent).select("key", "lift")),
+            _bloom_filter(tree.sequences),
+        )
+    )
+    max_context = tree.settings.max_context
 
     def read(texts: pa.Array) -> pa.Array:
-        levels, word_counts = shared.value
+        (known_words, word_counts), (known_keys, lifts), cells = shared.value
         framed, lengths = _framed_words(texts)
-        words = _places(levels[0][0], framed)
-        lift = np.zeros(len(framed))
-        for entries, (_, lifts) in zip(_walk(words, lengths, [keys for keys, _ in levels]), levels):
-            found = np.flatnonzero(entries >= 0)
-            lift[found] += lifts[entries[found]]
+        keys = np.column_stack([*_walk(framed, max_context)])
         # Both boundaries of a text have the same lift, which is due once.
-        framed, words, lift = (np.delete(row, starts_of(lengths)) for row in (framed, words, lift))
+        inside = places_within(lengths)[:, None] >= np.maximum(np.arange(max_context + 1), 1)
+        possible = inside & _may_hold(cells, keys)
+        keys, n_possible = keys[possible], list_sums(possible.ravel(), lengths * (max_context + 1))
+        entries = _places(known_keys, keys)
+        n_found = list_sums(entries >= 0, n_possible)
+
+        tokens = np.delete(framed, starts_of(lengths))
+        words = _places(known_words, tokens)
         n_frequent = list_sums(words >= 0, lengths - 1)
         odds = np.log10(word_counts[words[words >= 0]] / _PSEUDO_COUNT + 1)
         return as_structs(
             n_tokens=lengths - 1,
             n_frequent=n_frequent,
             frequent_odds=list_sums(odds, n_frequent),
-            lift=list_sums(lift, lengths - 1),
-            rare=as_lists(framed[words < 0], lengths - 1 - n_frequent),
+            lift=list_sums(lifts[entries[entries >= 0]], n_found),
+            rare=as_lists(tokens[words < 0], lengths - 1 - n_frequent),
+            rare_keys=as_lists(keys[entries < 0], n_possible - n_found),
         )
 
-    fields = "n_tokens long, n_frequent long, frequent_odds double, lift double, rare array<long>"
+    fields = (
+        "n_tokens long, n_frequent long, frequent_odds double, lift double,"
+        " rare array<long>, rare_keys array<long>"
+    )
     with scratch_tables(docs.sparkSession) as table:
         parts = keyed(docs).select("doc", text_udf(read, fields)("text").alias("part"))
         parts = table(parts.select("doc", "part.*").dropDuplicates(["doc"]))
@@ -295,7 +375,15 @@ def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
             .groupBy("doc")
             .agg(F.count("*").alias("n_rare"), F.sum("odds").cast("double").alias("rare_odds"))
         )
-        findings = stage(parts.drop("rare").join(of_rare, "doc", "left"))
+        rest = tree.sequences.where(~frequent).select("key", F.col("lift").cast("decimal(18,14)"))
+        of_rare_keys = table(
+            parts.select("doc", F.explode("rare_keys").alias("key"))
+            .join(rest.hint("merge"), "key")
+            .groupBy("doc")
+            .agg(F.sum("lift").cast("double").alias("rare_lift"))
+        )
+        sums = parts.drop("rare", "rare_keys")
+        findings = stage(sums.join(of_rare, "doc", "left").join(of_rare_keys, "doc", "left"))
 
     unknown = log10(_PSEUDO_COUNT / _root_total(tree.n_tokens, tree.n_words))
     base = F.col("n_tokens") * unknown + F.col("frequent_odds") + F.zeroifnull("rare_odds")
@@ -303,6 +391,6 @@ def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
         "n_tokens": F.col("n_tokens"),
         "n_known": F.col("n_frequent") + F.zeroifnull("n_rare"),
         "base_score": base,
-        "score": base + F.col("lift"),
+        "score": base + F.col("lift") + F.zeroifnull("rare_lift"),
     }
     return annotate(docs, findings, results)

@@ -80,10 +80,9 @@ class SuffixTree:
             framed = [END, *words(text), END]
             for size in range(2, settings.max_context + 2):
                 self.counts.update(zip(*(framed[skip:] for skip in range(size))))
-        least = max(settings.min_count, settings.min_share * self.n_tokens)
         self.listed = defaultdict(list)
         for sequence, count in self.counts.items():
-            if len(sequence) > 1 and count >= least:
+            if len(sequence) > 1 and count >= settings.min_count:
                 self.listed[sequence[:-1]].append(sequence[-1])
         passing = [context for context in self.listed if self._diverges(context)]
         self.states = {context[skip:] for context in passing for skip in range(len(context))}
