@@ -1,8 +1,9 @@
 """Removing passages that stood earlier in the corpus, by hashing paragraphs, lines or sentences."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -19,35 +20,159 @@ UNIT_ENDS = {
     "sentence": r"[.!?][^\w\s]{0,3}\s+|[\n。！？]\s*",
 }
 
+_WORD = re.compile(r"\S+\s*")
+
+_SPAN = pa.struct({"start": pa.int32(), "end": pa.int32()})
+_UNITS = "array<struct<start:int,end:int,n_words:int,before:int,after:int,digest:binary>>"
 _UNIT = pa.struct(
-    {"start": pa.int32(), "end": pa.int32(), "n_words": pa.int32(), "digest": pa.binary()}
+    dict.fromkeys(["start", "end", "n_words", "before", "after"], pa.int32())
+    | {"digest": pa.binary()}
+)
+_NEIGHBOURS = "array<struct<start:int,step:int,word:int,neighbour:string>>"
+_NEIGHBOUR = pa.struct(
+    {"start": pa.int32(), "step": pa.int32(), "word": pa.int32(), "neighbour": pa.string()}
 )
 
 
-def _units(text: str, unit_end: re.Pattern) -> Iterator[tuple[int, int, int, bytes]]:
-    """Each unit's offsets, its number of words, and the digest of those words in folded case."""
+def _bounds(text: str, unit_end: re.Pattern) -> Iterator[tuple[int, int]]:
+    """The offsets of every unit that has words."""
     start = 0
     for end in [*(match.end() for match in unit_end.finditer(text)), len(text)]:
-        if words := text[start:end].casefold().split():
-            yield start, end, len(words), blake2b(" ".join(words).encode(), digest_size=16).digest()
+        if text[start:end].strip():
+            yield start, end
             start = end
 
 
-def _passages(repeats: DataFrame, min_words: int) -> DataFrame:
-    """Each document's ``spans`` of adjoining repeated units that have enough words together."""
+def _checksum(word: str) -> int:
+    return crc32(word.encode()) >> 1
+
+
+def _units(text: str, unit_end: re.Pattern) -> Iterator[tuple[int, int, int, int, int, bytes]]:
+    """Each unit's offsets, number of words, checksums of the words around it, and own digest."""
+    bounds = [*_bounds(text, unit_end)]
+    folded = [[""], *(text[start:end].casefold().split() for start, end in bounds), [""]]
+    for (start, end), before, words, after in zip(bounds, folded, folded[1:], folded[2:]):
+        digest = blake2b(" ".join(words).encode(), digest_size=16).digest()
+        yield start, end, len(words), _checksum(before[-1]), _checksum(after[0]), digest
+
+
+def _runs(repeats: DataFrame) -> DataFrame:
+    """Adjoining repeated units, with ``n`` words together, and their ``first`` and ``last`` edge.
+
+    An edge has its unit's ``earliest`` occurrence, the ``step`` outwards, and the ``word`` there.
+    """
     in_order = Window.partitionBy("doc").orderBy("start")
     # Adjoining units have the same amount of other text before them.
     other_text = F.col("end") - F.sum(F.col("end") - F.col("start")).over(in_order)
+    backwards, forwards = (
+        F.struct("earliest", F.lit(step).alias("step"), F.col(word).alias("word"))
+        for step, word in [(-1, "before"), (1, "after")]
+    )
     return (
         repeats.withColumn("passage", other_text)
         .groupBy("doc", "passage")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n_words").alias("n"))
-        .where(F.col("n") >= min_words)
+        .agg(
+            F.min("start").alias("start"),
+            F.max("end").alias("end"),
+            F.sum("n_words").alias("n"),
+            F.min_by(backwards, "start").alias("first"),
+            F.max_by(forwards, "start").alias("last"),
+        )
+    )
+
+
+def _passages(runs: DataFrame, min_words: int) -> DataFrame:
+    """Each document's ``spans`` of the runs that have enough words."""
+    return (
+        runs.where(F.col("n") >= min_words)
         .groupBy("doc")
         .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     )
 
 
+def _neighbours(
+    text: str, edges: list[dict], unit_end: re.Pattern
+) -> Iterator[tuple[int, int, int, str]]:
+    """For each edge: the checksum of the next word, and the next unit's words, nearest first."""
+    bounds = [*_bounds(text, unit_end)]
+    places = {start: place for place, (start, _) in enumerate(bounds)}
+    for edge in edges:
+        if 0 <= (place := places[edge["start"]] + edge["step"]) < len(bounds):
+            words = text[slice(*bounds[place])].casefold().split()[:: edge["step"]]
+            yield edge["start"], edge["step"], _checksum(words[0]), " ".join(words)
+
+
+def _extended_spans(
+    text: str, edges: list[dict], unit_end: re.Pattern, min_words: int
+) -> Iterator[tuple[int, int]]:
+    """The runs, each as far as the text agrees with its edges' neighbours, if long enough then."""
+    bounds = [*_bounds(text, unit_end)]
+    ends, starts, spans = dict(bounds), {end: start for start, end in bounds}, []
+    for edge in edges:
+        start, end = edge["start"], edge["end"]
+        if edge["neighbour"]:
+            forwards = edge["step"] > 0
+            beyond = (end, ends.get(end, end)) if forwards else (starts.get(start, start), start)
+            own = [*_WORD.finditer(text, *beyond)][:: edge["step"]]
+            for word, earlier in zip(own, edge["neighbour"].split()):
+                if word[0].rstrip().casefold() != earlier:
+                    break
+                start, end = min(start, word.start()), max(end, word.end())
+        spans.append((start, end))
+
+    merged = []
+    for start, end in sorted(spans):
+        if merged and start <= merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], end)
+        else:
+            merged.append([start, end])
+    for start, end in merged:
+        passage = text[start:end]
+        units = (passage[slice(*unit)] for unit in _bounds(passage, unit_end))
+        if sum(len(unit.split()) for unit in units) >= min_words:
+            yield start, end
+
+
+def _extended_passages(
+    runs: DataFrame,
+    texts: DataFrame,
+    unit_end: re.Pattern,
+    min_words: int,
+    table: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Each document's ``spans`` of the runs that have enough words once they are extended."""
+
+    @F.arrow_udf(_NEIGHBOURS)
+    def neighbours_of(part: pa.Array, edges: pa.Array) -> pa.Array:
+        rows = zip(part.to_pylist(), edges.to_pylist())
+        return pa.array([[*_neighbours(*row, unit_end)] for row in rows], pa.list_(_NEIGHBOUR))
+
+    @F.arrow_udf(SPANS)
+    def spans_of(part: pa.Array, edges: pa.Array) -> pa.Array:
+        rows = zip(part.to_pylist(), edges.to_pylist())
+        spans = [[*_extended_spans(*row, unit_end, min_words)] for row in rows]
+        return pa.array(spans, pa.list_(_SPAN))
+
+    def with_text(edges: DataFrame, *fields: str) -> DataFrame:
+        listed = edges.groupBy("doc").agg(F.collect_list(F.struct(*fields)).alias("edges"))
+        return texts.join(listed, "doc")
+
+    edges = table(runs.select("doc", "start", "end", F.inline(F.array("first", "last"))))
+    sources = with_text(edges.select("earliest.*", "step").distinct(), "start", "step")
+    neighbours = table(
+        sources.select("doc", F.inline(neighbours_of("text", "edges")))
+        .distinct()
+        .select(F.struct("doc", "start").alias("earliest"), "step", "word", "neighbour")
+    )
+    # Joining on the nearest word keeps a stock phrase's neighbour from going to all its repeats.
+    matched = table(edges.join(neighbours, ["earliest", "step", "word"], "left").drop("earliest"))
+    return (
+        with_text(matched, "start", "end", "step", "neighbour")
+        .select("doc", spans_of("text", "edges").alias("spans"))
+        .distinct()
+    )
+
+
 def remove_repeated_passages(
     docs: DataFrame, unit: str = "sentence", min_words: int = 20
 ) -> DataFrame:
@@ -58,25 +183,30 @@ def remove_repeated_passages(
     space, and ranked by ``doc_id``, then by a hash of the text, then by offset. Later occurrences
     go where those in a row reach ``min_words``, so that a stock phrase alone stays.
 
+    A pasted passage may begin and end in mid-sentence. So repeated sentences are first extended
+    into the sentences beside them, by the words that stand beside their earliest occurrence too.
+
     Adds ``removed``, the spans in code points of the original text, and ``kept_text``.
     """
-    unit_end = re.compile(UNIT_ENDS[unit])
+    unit_end, texts = re.compile(UNIT_ENDS[unit]), keyed(docs)
 
-    def cut(texts: pa.Array) -> pa.Array:
-        return pa.array([[*_units(text, unit_end)] for text in texts.to_pylist()], pa.list_(_UNIT))
+    def cut(part: pa.Array) -> pa.Array:
+        return pa.array([[*_units(text, unit_end)] for text in part.to_pylist()], pa.list_(_UNIT))
 
-    units_of = text_udf(cut, "array<struct<start:int,end:int,n_words:int,digest:binary>>")
     rank = F.struct("doc", "start")
     with scratch_tables(docs.sparkSession) as table:
-        units = table(keyed(docs).select("doc", F.inline(units_of("text"))))
+        units = table(texts.select("doc", F.inline(text_udf(cut, _UNITS)("text"))))
         earliest = table(
             units.groupBy("digest")
             .agg(F.min(rank).alias("earliest"), F.count("*").alias("occurrences"))
             .where(F.col("occurrences") > 1)
         )
         repeats = units.join(earliest, "digest").where(rank != F.col("earliest"))
-        repeats = repeats.select("doc", "start", "end", "n_words").distinct()
-        findings = stage(_passages(repeats, min_words))
+        runs = _runs(repeats.drop("digest", "occurrences").distinct())
+        if unit == "sentence":
+            findings = stage(_extended_passages(runs, texts, unit_end, min_words, table))
+        else:
+            findings = stage(_passages(runs, min_words))
     spans = F.coalesce("spans", F.array().cast(SPANS))
     results = {"removed": spans, "kept_text": without_spans(F.col("text"), spans)}
     return annotate(docs, findings, results)

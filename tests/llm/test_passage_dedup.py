@@ -23,6 +23,26 @@ def test_a_passage_pasted_into_a_line_goes_but_a_stock_phrase_stays(spark):
     ]
 
 
+def test_a_repeat_is_followed_into_the_sentences_beside_it(spark):
+    chance = random.Random(10)
+    opening, middle, closing = (prose(chance, length) for length in (30, 6, 30))
+    passage = f"{opening}. {middle}. {closing} "
+    few_words = " ".join(passage.split()[24:43])
+    texts = [
+        f"It began so {passage}and ended so.",
+        f"Pasted here {passage.upper()}by hand. Own words.",
+        f"Only a phrase. {middle}. Nothing else.",
+        f"One short of enough {few_words} stays.",
+    ]
+    result = remove_repeated_passages(documents(spark, [*enumerate(texts), (1, texts[1])]))
+    assert rows(result, "doc_id", "removed", "kept_text") == [
+        (0, [], texts[0]),
+        *[(1, [(12, 12 + len(passage))], "Pasted here by hand. Own words.")] * 2,
+        (2, [], texts[2]),
+        (3, [], texts[3]),
+    ]
+
+
 def test_a_sentence_may_end_inside_quotes(spark):
     docs = documents(spark, enumerate(['"Stop!" One two three.', "(Go on.) One two three."]))
     assert rows(
