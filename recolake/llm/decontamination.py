@@ -1,7 +1,8 @@
 """Finding documents that hold an item of a benchmark, word for word or paraphrased.
 
 Every passage of every document is compared with the benchmark's passages by their cosine in a
-latent semantic space. Around each candidate, the item's words are then looked for in order.
+latent semantic space, and every run of words with the benchmark's runs by its hash. Around each
+candidate of either search, the item's words are then looked for in order.
 """
 
 from collections.abc import Iterator
@@ -10,13 +11,16 @@ from functools import reduce
 from math import ceil
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recolake.functions.vectors import places_within
 from recolake.llm.corpus import annotate, keyed, whole_text
 from recolake.llm.latent_space import (
     PASSAGE_WORDS,
+    STRIDE,
     Passages,
     TfIdf,
     gram_product,
@@ -25,7 +29,7 @@ from recolake.llm.latent_space import (
     randomised_svd,
     row_sums,
 )
-from recolake.llm.words import Words, starts_of, text_udf
+from recolake.llm.words import GOLDEN_RATIO, Words, changes, owners_of, ranges, starts_of, text_udf
 from recolake.sources.scratch import scratch_tables, stage
 
 _LEAKS = "array<struct<overlap:double,answer_found:boolean,item_id:bigint>>"
@@ -43,7 +47,8 @@ class LeakSettings:
     An item's *overlap* is the share of its words, weighted by idf, in its longest common
     subsequence with the text around a candidate. It has leaked at ``min_overlap``, or at
     ``min_overlap_with_answer`` if its answer is there too, or if ``min_run_words`` of it stand
-    there without a gap. An item with fewer than ``min_item_words`` proves nothing, and is ignored.
+    there without a gap. An item with fewer than ``min_item_words`` is too easily resembled by
+    chance, so it must stand there whole and word for word. A single word must be the whole text.
     """
 
     rank: int = 128
@@ -74,9 +79,59 @@ def _split(words: np.ndarray, per_text: np.ndarray) -> list[np.ndarray]:
     return np.split(words, np.cumsum(per_text))[:-1]
 
 
+def _run_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the run of so many words that begins at each position where one fits."""
+    hashes = words[: max(len(words) - length + 1, 0)].copy()
+    for skip in range(1, length):
+        hashes *= GOLDEN_RATIO
+        hashes += words[skip:][: len(hashes)]
+    return hashes
+
+
+@dataclass(frozen=True)
+class RunIndex:
+    """The sorted ``hashes`` of the items' runs of words, each with its ``item`` and ``start``."""
+
+    lengths: list[int]
+    hashes: np.ndarray
+    item: np.ndarray
+    start: np.ndarray
+
+    @classmethod
+    def of(cls, items: Passages, run_words: int) -> "RunIndex":
+        """Each item's distinct runs of ``run_words``. A shorter item is one run."""
+        run_lengths = np.minimum(items.per_text, run_words)
+        counts = (items.per_text - run_lengths + 1) * (run_lengths > 0)
+        item, start = owners_of(counts), places_within(counts)
+        places, hashes = starts_of(items.per_text)[item] + start, np.zeros(len(item), np.uint64)
+        lengths = np.unique(run_lengths[item]).tolist()
+        for length in lengths:
+            own = run_lengths[item] == length
+            hashes[own] = _run_hashes(items.words, length)[places[own]]
+        order = np.argsort(hashes, kind="stable")
+        order = order[changes(hashes[order], item[order])]
+        return cls(lengths, hashes[order], item[order], start[order])
+
+    def hits(self, texts: Passages) -> set[tuple[int, int, int]]:
+        """The texts and items that share a run, each with the word where the item would begin."""
+        firsts, found = starts_of(texts.per_text), {}
+        for length in self.lengths:
+            hashes = _run_hashes(texts.words, length)
+            places = np.flatnonzero(pd.Index(hashes).isin(self.hashes))
+            low, high = (self.hashes.searchsorted(hashes[places], by) for by in ("left", "right"))
+            runs, places = ranges(low, high - low), np.repeat(places, high - low)
+            text = np.searchsorted(firsts, places, "right") - 1
+            inside = places - firsts[text] + length <= texts.per_text[text]
+            start = places - firsts[text] - self.start[runs]
+            text, item, start = text[inside], self.item[runs][inside], start[inside]
+            # The text that is read around one hit covers all others within a stride of it.
+            found.update(zip(zip(text, item, start // STRIDE), zip(text, item, start)))
+        return set(found.values())
+
+
 @dataclass(frozen=True)
 class BenchmarkIndex:
-    """One block of items, with their passages as vectors in a latent space."""
+    """One block of items, with their passages as vectors in a latent space, and their runs."""
 
     settings: LeakSettings
     item_ids: list[int | None]
@@ -86,6 +141,7 @@ class BenchmarkIndex:
     tf_idf: TfIdf
     term_vectors: np.ndarray
     passage_vectors: np.ndarray
+    runs: RunIndex
 
     @classmethod
     def fit(
@@ -119,7 +175,10 @@ class BenchmarkIndex:
             for item, answer in zip(items, _split(given.hashes(), given.per_text))
         ]
         item_ids = rows["item_id"].to_pylist()
-        return cls(settings, item_ids, items, answers, passages, tf_idf, term_vectors, vectors)
+        runs = RunIndex.of(passages, settings.min_run_words)
+        return cls(
+            settings, item_ids, items, answers, passages, tf_idf, term_vectors, vectors, runs
+        )
 
     def candidates(self, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a given and an indexed passage that are close in the space, and then in fact."""
@@ -138,7 +197,7 @@ class BenchmarkIndex:
     def _check(self, item: int, text: np.ndarray, start: int) -> Iterator[tuple[float, bool]]:
         """The overlap and whether the answer is there, if the item has leaked near ``start``."""
         words, answer, rules = self.items[item], self.answers[item], self.settings
-        if len(words) < rules.min_item_words:
+        if len(words) == 1 and len(text) > 1:
             return
         slack = PASSAGE_WORDS + len(words) // 4
         nearby = text[max(start - slack, 0) : max(start + len(words) + len(answer) + slack, 0)]
@@ -148,7 +207,9 @@ class BenchmarkIndex:
         )
         answered = bool(of_answer >= rules.min_overlap)
         needed = rules.min_overlap_with_answer if answered else rules.min_overlap
-        if overlap >= needed or _share_a_run(words.tolist(), nearby.tolist(), rules.min_run_words):
+        resembled = len(words) >= rules.min_item_words and overlap >= needed
+        run_words = min(len(words), rules.min_run_words)
+        if resembled or _share_a_run(words.tolist(), nearby.tolist(), run_words):
             yield overlap, answered
 
     def leaks(self, texts: pa.Array) -> pa.Array:
@@ -158,7 +219,7 @@ class BenchmarkIndex:
         item_starts = passages.start[given] - self.passages.start[indexed]
         places = set(zip(passages.text[given], self.passages.text[indexed], item_starts))
         firsts, found = starts_of(passages.per_text), [{} for _ in range(len(texts))]
-        for text, item, start in places:
+        for text, item, start in places | self.runs.hits(passages):
             words = passages.words[firsts[text] :][: passages.per_text[text]]
             for evidence in self._check(item, words, start):
                 found[text][item] = max(found[text].get(item, evidence), evidence)
