@@ -54,14 +54,16 @@ def key_set(rows: DataFrame, keys: Sequence[str], staged: bool = True) -> DataFr
     return stage(wanted.distinct()) if staged else _dealt(wanted.distinct(), keys)
 
 
-def join_exploded(rows: DataFrame, staged: DataFrame, keys: Sequence[str]) -> DataFrame:
+def join_exploded(
+    rows: DataFrame, staged: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join rows that an explode has multiplied to a staged table.
 
     Spark takes such rows to be as few as they were, and might broadcast them. So the choice is
     made here: the table is broadcast if its measured size allows, and is otherwise sort-merged.
     """
     small = InputFiles(staged).fit(broadcast_limit(rows.sparkSession))
-    return rows.join(staged.hint("broadcast" if small else "merge"), list(keys))
+    return rows.join(staged.hint("broadcast" if small else "merge"), list(keys), how)
 
 
 def is_broadcastable(rows: DataFrame) -> bool:
