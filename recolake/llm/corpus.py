@@ -1,6 +1,7 @@
 """How operators refer to documents, and how their findings get back to the rows."""
 
 from collections.abc import Callable, Mapping
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,15 @@ def whole_text(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
+def ascii_lower(text: Column) -> Column:
+    """The text with A-Z, and no other letters, in lower case."""
+    # ``lower`` is many times faster than ``translate``, but would fold other letters too.
+    only_ascii = F.octet_length(text) == F.length(text)
+    return F.when(only_ascii, F.lower(text)).otherwise(
+        F.translate(text, ascii_uppercase, ascii_lowercase)
+    )
+
+
 def _document() -> Column:
     # Structs compare null fields as equal, so documents without an id join like any other.
     return F.struct(

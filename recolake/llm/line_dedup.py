@@ -1,22 +1,14 @@
 """Removing lines that many documents share: menus, licences and other boilerplate."""
 
-from string import ascii_lowercase, ascii_uppercase, whitespace
+from string import whitespace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recolake.llm.corpus import annotate, keyed, let
+from recolake.llm.corpus import annotate, ascii_lower, keyed, let
 from recolake.sources.scratch import scratch_tables, stage
 
 
-def _ascii_lower(text: Column) -> Column:
-    # ``lower`` is many times faster than ``translate``, but would fold other letters too.
-    only_ascii = F.octet_length(text) == F.length(text)
-    return F.when(only_ascii, F.lower(text)).otherwise(
-        F.translate(text, ascii_uppercase, ascii_lowercase)
-    )
-
-
 def _without_positions(lines: Column, dropped: Column) -> Column:
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
     return F.array_join(F.transform(kept, lambda position: lines[position]), "\n")
@@ -40,7 +32,7 @@ def drop_common_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -
             .select("doc", F.posexplode(lines).alias("position", "line"))
             .withColumn("line", F.btrim("line", F.lit(whitespace)))
             .where(F.length("line") >= min_chars)
-            .select("doc", "position", F.unhex(F.md5(_ascii_lower(F.col("line")))).alias("digest"))
+            .select("doc", "position", F.unhex(F.md5(ascii_lower(F.col("line")))).alias("digest"))
         )
         common = table(
             occurrences.select("digest", "doc.doc_id")

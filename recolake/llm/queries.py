@@ -9,15 +9,20 @@ from pyspark.sql import functions as F
 from recolake.llm.bpe import BytePairCodec, round_trip
 from recolake.llm.corpus import total_length, whole_text
 from recolake.llm.decontamination import find_benchmark_leaks
+from recolake.llm.frames import frames_sha256
 from recolake.llm.html_extraction import extract_main_text
+from recolake.llm.infilling import fill_in_middle, restored
 from recolake.llm.line_dedup import drop_common_lines
+from recolake.llm.mixing import cycled_weights, mix_sources, word_count
 from recolake.llm.near_dedup import Similarity, group_near_duplicates
 from recolake.llm.passage_dedup import remove_repeated_passages
+from recolake.llm.spelling import Spelling, group_spelling_variants, letter_runs
 from recolake.llm.suffix_dedup import remove_repeated_strings
 from recolake.llm.suffix_tree import fit_suffix_tree, score_documents
 from recolake.llm.toxicity import ToxicitySettings, judge_toxicity
 from recolake.operators.partitioning import spread
 from recolake.sources.inputs import read_table
+from recolake.sources.scratch import stage
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,3 +125,32 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_main_text(spread(read_table(spark, data_dir, "pages"))).select(
         "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars")
     )
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document as a fill-in-the-middle example, and the text that is rebuilt from that."""
+    return fill_in_middle(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        frames_sha256("output").alias("output_sha256"),
+        frames_sha256(restored("output", "form")).alias("restored_sha256"),
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix takes of each document, if the sources weigh 3, 1 and 2 in turn."""
+    size = word_count(whole_text()).alias("size")
+    sized = stage(_documents(spark, data_dir).select("doc_id", "source", size))
+    mixed = mix_sources(sized, cycled_weights(sized, [3, 1, 2]), size=F.col("size"))
+    shards = F.array_distinct("pieces.shard").alias("shards")
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", shards)
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words of all documents, each with the commoner spelling that it is a variant of."""
+    settings = Spelling()
+    runs = letter_runs(_documents(spark, data_dir), settings.min_length)
+    return group_spelling_variants(runs, settings)

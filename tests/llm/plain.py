@@ -2,6 +2,8 @@
 
 import re
 from collections import Counter, defaultdict
+from fractions import Fraction
+from hashlib import sha256
 from itertools import combinations, groupby
 from math import log, log10
 
@@ -116,3 +118,60 @@ class SuffixTree:
                 state = state[1:]
             base, score = base + log10(self.chance(word)), score + log10(self.chance(word, state))
         return len(framed) - 1, sum((word,) in self.counts for word in framed[1:]), base, score
+
+
+def infilling_example(doc_id: int | None, text: str | None) -> tuple:
+    """The text's length, its form, the lengths of its prefix and middle, and the example."""
+    text, digest = text or "", sha256(f"1:{'' if doc_id is None else doc_id}".encode()).hexdigest()
+    first, second, use, order = (int(digest[at : at + 8], 16) for at in range(0, 32, 8))
+    if not text or re.search("<[PSM]>", text) or use % 100 >= 90:
+        return len(text), "plain", None, None, text
+    low, high = sorted([first % (len(text) + 1), second % (len(text) + 1)])
+    prefix, middle, suffix = text[:low], text[low:high], text[high:]
+    if order % 100 < 20:
+        return len(text), "spm", low, high - low, f"<S>{suffix}<P>{prefix}<M>{middle}"
+    return len(text), "psm", low, high - low, f"<P>{prefix}<S>{suffix}<M>{middle}"
+
+
+def capped_shares(weights: dict, caps: dict, total: float) -> dict:
+    """Share the total by weight, and whatever exceeds a cap among the others, again and again."""
+    full = {}
+    while True:
+        rest = {key: weight for key, weight in weights.items() if key not in full}
+        unit = (total - sum(full.values())) / (sum(rest.values()) or 1)
+        over = {key: caps[key] for key, weight in rest.items() if weight * unit > caps[key]}
+        if not over:
+            return full | {key: weight * unit for key, weight in rest.items()}
+        full |= over
+
+
+def sainte_lague(votes: dict, seats: int) -> Counter:
+    """Give one seat after another to the highest quotient; of equals, to the lowest key."""
+    won = Counter()
+    for _ in range(seats):
+        won[min(votes, key=lambda key: (-Fraction(votes[key]) / (2 * won[key] + 1), key))] += 1
+    return won
+
+
+def spelling_variants(counts: Counter, min_length: int = 5, min_count: int = 3) -> list[tuple]:
+    """Every word with its form, root, count, near words and form's count, by trying every edit."""
+    counts = {word: n for word, n in counts.items() if len(word) >= min_length and n >= min_count}
+    letters, near, forms = ["", *set("".join(counts))], {}, {}
+    for word, n in counts.items():
+        edits = {
+            word[:at] + letter + word[at + replaced :]
+            for at in range(len(word) + 1)
+            for letter in letters
+            for replaced in (0, 1)
+        }
+        near[word] = {other for other in edits - {word} if other in counts}
+        best = min(near[word], key=lambda other: (-counts[other], other), default=None)
+        forms[word] = best if best and counts[best] >= 2 * n else None
+
+    def root(word: str) -> str:
+        return root(forms[word]) if forms[word] else word
+
+    return [
+        (word, forms[word], root(word), n, len(near[word]), counts.get(forms[word]))
+        for word, n in sorted(counts.items())
+    ]
