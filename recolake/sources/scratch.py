@@ -12,21 +12,23 @@ from recolake.sources.folders import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Computes rows once into a table, and returns a scan of it.
+Staging = Callable[[DataFrame], DataFrame]
+
 _DROP_FINISHED_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that the session names for checkpoints, which every executor can reach.
 
-    Only a single-machine session may leave it unset. It is then given the working folder that
-    its Hadoop settings name on the default file system.
+    Only a single-machine session may leave it unset. It is then given a folder in its warehouse.
     """
     context = spark.sparkContext
     path = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not path:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        path = spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir")
+        path = (Folder(spark, spark.conf.get("spark.sql.warehouse.dir")) / "checkpoints").path
     if not context.getCheckpointDir():
         context.setCheckpointDir(path)
     return Folder(spark, path)
@@ -84,7 +86,7 @@ def briefly_staged(
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_tables(spark: SparkSession) -> Iterator[Staging]:
     """A function that stages rows until the block ends, for the steps of a long operator.
 
     Each step's shuffle files go as soon as its table is written, since nothing reads them again.
