@@ -6,7 +6,6 @@ its gap cut again, and is in the end compared in tiles of two blocks. No pair is
 becomes a row: a tile reports a count and one best neighbour for each word.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,15 +16,13 @@ from recolake.llm.edit_tiles import GROUP, NEIGHBOURS, TILE, neighbours_in_tiles
 from recolake.operators.merge import union_all
 from recolake.operators.partitioning import join_exploded
 from recolake.session import fill_in_settings
-from recolake.sources.scratch import scratch_tables, stage
+from recolake.sources.scratch import Staging, scratch_tables, stage
 
 LETTER = r"[A-Za-zÀ-ÿ]"
 
 # A gap is cut into so many narrower ones.
 _GAPS = 3
 
-Staging = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class Spelling:
@@ -149,8 +146,9 @@ def group_spelling_variants(words: DataFrame, settings: Spelling = Spelling()) -
             .repartition(int(words.sparkSession.conf.get("spark.sql.shuffle.partitions")), "word")
         )
         dominated = F.col("best_n") >= settings.dominance * F.col("n")
+        neighbours = _neighbours(_tiles(vocabulary, settings, table))
         forms = table(
-            vocabulary.join(_neighbours(_tiles(vocabulary, settings, table)), "word", "left").select(
+            vocabulary.join(neighbours, "word", "left").select(
                 "word",
                 "n",
                 F.zeroifnull("n_near").alias("n_near"),

@@ -2,52 +2,34 @@
 
 See Ron, Singer and Tishby, "The power of amnesia", 1996. The root predicts from the counts of the
 whole vocabulary, and deeper nodes from exact counts of word sequences. Both are tables that grow
-with the corpus. Their frequent rows are broadcast, and texts are joined to the rest.
+with the corpus, and texts look their keys up in shards of them.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from math import ceil, log10
+from math import log10
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recolake.functions.vectors import as_lists, places_within
+from recolake.functions.vectors import places_within
 from recolake.llm.corpus import annotate, keyed
-from recolake.llm.words import (
-    GOLDEN_RATIO,
-    Words,
-    as_binaries,
-    as_structs,
-    changes,
-    flat_bytes,
-    list_sums,
-    mix,
-    ranges,
-    starts_of,
-    text_slices,
-    text_udf,
-)
-from recolake.sources.scratch import scratch_tables, stage
+from recolake.llm.stretches import Stretch, count_keys, look_up, packed, total_size
+from recolake.llm.words import GOLDEN_RATIO, list_sums, mix, starts_of
+from recolake.sources.scratch import Staging, scratch_tables, stage
 
-# The word that ends every text, and that is also the context of its first word.
-_BOUNDARY = 0
 # What the root adds to the count of every word, and of the one word that stands for unknown ones.
 _PSEUDO_COUNT = 0.5
-# A task counts this many occurrences at a time, and as many are added up in this many shards.
-_COUNTED_AT_ONCE = 1 << 20
-_SHARDS_PER_COUNT = 4
 # Divergences are added up in whole multiples of this, so that the order of terms does not matter.
 _DIVERGENCE_UNIT = 2.0**-54
-# A Bloom filter has a cell of 64 bits for so many keys, up to a limit. A key's lowest bits choose
-# its cell, and six bits from each of these places a bit in it.
-_KEYS_PER_CELL = 4
-_MAX_CELLS = 1 << 23
-_BIT_PLACES = (40, 46, 52)
+
+_SUMS = (
+    "doc struct<doc_id:bigint,text_hash:bigint>,"
+    " n_tokens bigint, n_known bigint, odds double, lift double"
+)
 
 
 @dataclass(frozen=True)
@@ -59,14 +41,10 @@ class TreeSettings:
     from its suffix (the G statistic) reaches ``min_divergence`` for each next word that it lists,
     or if a longer retained context ends with it. ``smoothing`` is the weight, in occurrences, that
     a context's prediction gives to that of its suffix.
-
-    What occurs at ``broadcast_share`` of all positions is sent to every task, which is at most
-    ``1 / broadcast_share`` sequences of each length. The rest is joined, to the same scores.
     """
 
     max_context: int = 3
     min_count: int = 4
-    broadcast_share: float = 1e-7
     min_divergence: float = 4.0
     smoothing: float = 20.0
 
@@ -75,10 +53,10 @@ class TreeSettings:
 class SuffixTree:
     """A fitted tree.
 
-    ``vocabulary`` has the ``count`` of every hashed ``word``. ``sequences`` has the ``key`` and
-    ``count`` of every retained context, alone and with each next word that it lists. Beside each
-    is its ``lift``: how much an occurrence raises the log10 probability of a text over what
-    shorter contexts give.
+    ``vocabulary`` has the ``count`` of every hashed ``word``. ``sequences`` has the ``key`` of
+    every retained context, alone and with each next word that it lists. Beside each is its
+    ``lift``: how much an occurrence raises the log10 probability of a text over what shorter
+    contexts give.
     """
 
     vocabulary: DataFrame
@@ -92,22 +70,6 @@ def _root_total(n_tokens: int, n_words: int) -> float:
     return n_tokens + _PSEUDO_COUNT * (n_words + 1)
 
 
-def _framed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's hashed words between two boundaries, and how many that makes for each."""
-    words = Words.between_spaces(texts)
-    lengths = words.per_text + 2
-    framed = np.full(lengths.sum(), _BOUNDARY, np.int64)
-    framed[ranges(starts_of(lengths) + 1, words.per_text)] = words.hashes().view(np.int64)
-    return framed, lengths
-
-
-def _places(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Where each wanted key is among the sorted ones, or -1. No task needs a hash table of them."""
-    codes, distinct = pd.factorize(wanted, sort=True)
-    places = np.searchsorted(keys, distinct)
-    return np.where(places < np.searchsorted(keys, distinct, "right"), places, -1)[codes]
-
-
 def _key_of(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
     """A sequence's hash, from those of all its words but the last, and of all but the first."""
     return mix(context.view(np.uint64) * GOLDEN_RATIO + suffix.view(np.uint64) + 1).view(np.int64)
@@ -121,91 +83,26 @@ def _walk(keys: np.ndarray, depth: int) -> Iterator[np.ndarray]:
         yield keys
 
 
-def _stretches(parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
-    """A stream of rows in stretches that can be counted at once."""
-    held, size = [], 0
-    for part in parts:
-        held.append(part)
-        if (size := size + len(part)) >= _COUNTED_AT_ONCE:
-            stretch, held, size = np.concatenate(held), [], 0
-            yield stretch
-    if size:
-        yield np.concatenate(held)
+def _count_words(stretches: DataFrame, size: int, table: Staging) -> DataFrame:
+    """The ``count`` of every ``word``. Of a text's two boundaries, only the last is a token."""
 
+    def occurrences(stretch: Stretch) -> list[np.ndarray]:
+        return [np.delete(stretch.tokens(), starts_of(stretch.lengths))]
 
-def _count_words(texts: DataFrame) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        framed = (_framed_words(part) for batch in batches for part in text_slices(batch["text"]))
-        tokens = (np.delete(words, starts_of(lengths)) for words, lengths in framed)
-        for stretch in _stretches(tokens):
-            words, counts = np.unique(stretch, return_counts=True)
-            yield pa.record_batch({"word": words, "count": counts})
+    return count_keys(stretches, size, occurrences, ["word"], np.asarray, 1, table).drop("key")
 
-    partial = texts.mapInArrow(count, "word bigint, count bigint")
-    return partial.groupBy("word").agg(F.sum("count").alias("count"))
-
-
-def _tally(
-    pairs: np.ndarray, counts: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For the distinct rows of a context and a suffix: their keys, a place of each, and totals."""
-    codes, keys = pd.factorize(_key_of(*pairs.T))
-    places = np.empty(len(keys), np.int64)
-    places[codes] = np.arange(len(codes))
-    return keys, places, np.bincount(codes, counts).astype(np.int64)
 
+def _count_sequences(
+    stretches: DataFrame, size: int, depth: int, least: int, table: Staging
+) -> DataFrame:
+    """The sequences of ``depth + 1`` words that occur ``least`` times, with their two parts."""
 
-def _count_sequences(texts: DataFrame, depth: int, n_tokens: int, least: int) -> DataFrame:
-    """The sequences of ``depth + 1`` words that occur ``least`` times, with their two parts.
+    def occurrences(stretch: Stretch) -> list[np.ndarray]:
+        *_, shorter = _walk(stretch.tokens(), depth - 1)
+        ends = np.flatnonzero(places_within(stretch.lengths) >= depth)
+        return [shorter[ends - 1], shorter[ends]]
 
-    Partial counts travel packed, a row for each shard, and the shards multiply with the corpus.
-    """
-    n_shards = _SHARDS_PER_COUNT * ceil(n_tokens / _COUNTED_AT_ONCE)
-
-    def occurrences(part: pa.Array) -> np.ndarray:
-        framed, lengths = _framed_words(part)
-        *_, shorter = _walk(framed, depth - 1)
-        ends = np.flatnonzero(places_within(lengths) >= depth)
-        return np.column_stack([shorter[ends - 1], shorter[ends]])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (occurrences(part) for batch in batches for part in text_slices(batch["text"]))
-        for pairs in _stretches(found):
-            keys, places, counts = _tally(pairs)
-            shards = (keys.view(np.uint64) % n_shards).astype(np.min_scalar_type(n_shards))
-            order = np.argsort(shards, kind="stable")
-            firsts = np.flatnonzero(changes(shards[order]))
-            sizes = np.diff(firsts, append=len(order))
-            yield pa.record_batch(
-                {
-                    "shard": shards[order[firsts]].astype(np.int64),
-                    "pairs": as_binaries(pairs.take(places[order], axis=0).ravel(), 2 * sizes),
-                    "counts": as_binaries(counts[order].astype(np.int32), sizes),
-                }
-            )
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, totals = np.empty((0, 2), np.int64), np.empty(0, np.int64)
-        for batch in batches:
-            pairs = np.vstack([pairs, flat_bytes(batch["pairs"])[0].view(np.int64).reshape(-1, 2)])
-            counts = flat_bytes(batch["counts"])[0].view(np.int32)
-            _, places, totals = _tally(pairs, np.append(totals, counts))
-            pairs = pairs.take(places, axis=0)
-        frequent = totals >= least
-        context, suffix = pairs[frequent].T
-        yield pa.record_batch(
-            {
-                "key": _key_of(context, suffix),
-                "context": context,
-                "suffix": suffix,
-                "count": totals[frequent],
-            }
-        )
-
-    partial = texts.mapInArrow(count, "shard bigint, pairs binary, counts binary")
-    return partial.groupBy("shard").applyInArrow(
-        add_up, "key bigint, context bigint, suffix bigint, count bigint"
-    )
+    return count_keys(stretches, size, occurrences, ["context", "suffix"], _key_of, least, table)
 
 
 def _as_level(counted: DataFrame, shorter: DataFrame, depth: int) -> DataFrame:
@@ -234,10 +131,7 @@ def _chances(seen: list[Column], root_total: float, smoothing: float) -> tuple[C
 
 
 def _lifts(
-    levels: list[DataFrame],
-    root_total: float,
-    settings: TreeSettings,
-    table: Callable[[DataFrame], DataFrame],
+    levels: list[DataFrame], root_total: float, settings: TreeSettings, table: Staging
 ) -> DataFrame:
     """Smooth every context's prediction, test it against its suffix's, and keep what passes.
 
@@ -245,7 +139,7 @@ def _lifts(
     one factor that restores the sum. Along a text's longest retained suffix these factors multiply.
     """
     nothing = levels[0].limit(0)
-    lifts = [nothing.select("key", F.col("seen_0").alias("count"), F.lit(0.0).alias("lift"))]
+    lifts = [nothing.select("key", F.lit(0.0).alias("lift"))]
     parents = nothing.select(F.col("key").alias("context"))
     for depth in range(len(levels) - 1, 0, -1):
         seen = [f"seen_{words}" for words in range(1, depth + 1)]
@@ -269,15 +163,13 @@ def _lifts(
         retained = table(
             contexts.join(parents.withColumn("needed", F.lit(True)), "context", "left")
             .where(F.col("needed") | (evidence >= settings.min_divergence * F.col("n_listed")))
-            .select("context", "parent", F.col(given[-1]).alias("count"), other.alias("other"))
+            .select("context", "parent", other.alias("other"))
         )
         listed = levels[depth].join(retained.select("context", "other"), "context")
-        lifts.append(retained.select("context", "count", F.log10("other")))
-        lifts.append(listed.select("key", seen[-1], F.log10(chance / inherited / F.col("other"))))
+        lifts.append(retained.select("context", F.log10("other")))
+        lifts.append(listed.select("key", F.log10(chance / inherited / F.col("other"))))
         parents = retained.select(F.col("parent").alias("context")).distinct()
-    return reduce(DataFrame.union, lifts).groupBy("key").agg(
-        F.max("count").alias("count"), F.sum("lift").alias("lift")
-    )
+    return reduce(DataFrame.union, lifts).groupBy("key").agg(F.sum("lift").alias("lift"))
 
 
 def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
@@ -285,112 +177,57 @@ def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) ->
 
     Tokens are the words between ASCII white space, with A-Z in lower case, and each text's end.
     """
-    spark, texts = docs.sparkSession, keyed(docs).select("text")
-    with scratch_tables(spark) as table:
-        vocabulary = stage(_count_words(texts))
+    with scratch_tables(docs.sparkSession) as table:
+        stretches = table(packed(keyed(docs)))
+        size = total_size(stretches)
+        vocabulary = stage(_count_words(stretches, size, table))
         n_tokens, n_words = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
         words = vocabulary.where(F.col("count") >= settings.min_count).toDF("key", "seen_0")
         levels = [words.withColumn("suffix", F.lit(None).cast("bigint"))]
         for depth in range(1, settings.max_context + 1):
-            counted = table(_count_sequences(texts, depth, n_tokens, settings.min_count))
+            counted = _count_sequences(stretches, size, depth, settings.min_count, table)
             levels.append(table(_as_level(counted, levels[-1], depth)))
         sequences = stage(_lifts(levels, _root_total(n_tokens, n_words), settings, table))
     return SuffixTree(vocabulary, n_tokens, n_words, sequences, settings)
 
 
-def _sorted_columns(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    keys, values = rows.toArrow().sort_by(rows.columns[0]).columns
-    return keys.to_numpy(), values.to_numpy()
-
-
-def _bloom_filter(sequences: DataFrame) -> np.ndarray:
-    """A filter that passes every key of the table. The fuller it is, the more others pass too."""
-    size = min(1 << (sequences.count() // _KEYS_PER_CELL).bit_length(), _MAX_CELLS)
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {at}) & 63))" for at in _BIT_PLACES)
-    by_cell = sequences.groupBy(F.col("key").bitwiseAND(size - 1).alias("cell"))
-    places, filled = _sorted_columns(by_cell.agg(F.bit_or(F.expr(bits))))
-    cells = np.zeros(size, np.int64)
-    cells[places] = filled
-    return cells
-
-
-def _may_hold(cells: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    bits = reduce(np.bitwise_or, (1 << ((keys >> at) & 63) for at in _BIT_PLACES))
-    return (cells.take(keys & (len(cells) - 1)) & bits) == bits
-
-
 def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     """Add each text's log10 probability under the tree (``score``) and its root (``base_score``).
 
     Also adds ``n_tokens``, which counts the end, so that an empty text has one, and ``n_known``,
-    those that occurred in training. Frequent words and sequences are looked up in the task. The
-    rare ones are joined to the tree's tables, except sequences that are certain not to be there.
+    those that occurred in training.
     """
-    frequent = F.col("count") >= ceil(tree.settings.broadcast_share * tree.n_tokens)
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (
-            _sorted_columns(tree.vocabulary.where(frequent)),
-            _sorted_columns(tree.sequences.where(frequent).select("key", "lift")),
-            _bloom_filter(tree.sequences),
-        )
-    )
+    # A word's odds against an unknown word are filed under its complement, beside the lifts.
+    odds = F.log10(F.col("count") / _PSEUDO_COUNT + 1)
+    entries = tree.sequences.union(tree.vocabulary.select(F.bitwise_not("word"), odds))
     max_context = tree.settings.max_context
 
-    def read(texts: pa.Array) -> pa.Array:
-        (known_words, word_counts), (known_keys, lifts), cells = shared.value
-        framed, lengths = _framed_words(texts)
-        keys = np.column_stack([*_walk(framed, max_context)])
-        # Both boundaries of a text have the same lift, which is due once.
-        inside = places_within(lengths)[:, None] >= np.maximum(np.arange(max_context + 1), 1)
-        possible = inside & _may_hold(cells, keys)
-        keys, n_possible = keys[possible], list_sums(possible.ravel(), lengths * (max_context + 1))
-        entries = _places(known_keys, keys)
-        n_found = list_sums(entries >= 0, n_possible)
-
-        tokens = np.delete(framed, starts_of(lengths))
-        words = _places(known_words, tokens)
-        n_frequent = list_sums(words >= 0, lengths - 1)
-        odds = np.log10(word_counts[words[words >= 0]] / _PSEUDO_COUNT + 1)
-        return as_structs(
-            n_tokens=lengths - 1,
-            n_frequent=n_frequent,
-            frequent_odds=list_sums(odds, n_frequent),
-            lift=list_sums(lifts[entries[entries >= 0]], n_found),
-            rare=as_lists(tokens[words < 0], lengths - 1 - n_frequent),
-            rare_keys=as_lists(keys[entries < 0], n_possible - n_found),
-        )
+    def keys_of(stretch: Stretch) -> np.ndarray:
+        _, *longer = _walk(stretch.tokens(), max_context)
+        return np.concatenate([~stretch.words, stretch.words, *longer])
+
+    def add_up(stretch: Stretch, values: np.ndarray) -> pa.Table:
+        of_words, longer = np.split(values, [2 * len(stretch.words)])
+        place = places_within(stretch.lengths)
+        # Both boundaries of a text have the same odds and lift, which are due once.
+        odds, lifts = of_words.reshape(2, -1).take(stretch.codes, axis=1) * (place > 0)
+        for depth, level in enumerate(longer.reshape(max_context, len(place)), 1):
+            lifts += level * (place >= depth)
+        terms = {"n_known": odds > 0, "odds": odds, "lift": lifts}
+        sums = {name: list_sums(own, stretch.lengths) for name, own in terms.items()}
+        return pa.table({"doc": stretch.docs, "n_tokens": stretch.lengths - 1} | sums)
 
-    fields = (
-        "n_tokens long, n_frequent long, frequent_odds double, lift double,"
-        " rare array<long>, rare_keys array<long>"
-    )
     with scratch_tables(docs.sparkSession) as table:
-        parts = keyed(docs).select("doc", text_udf(read, fields)("text").alias("part"))
-        parts = table(parts.select("doc", "part.*").dropDuplicates(["doc"]))
-        # A sum of decimals does not depend on the order in which its terms arrive.
-        odds = F.log10(F.col("count") / _PSEUDO_COUNT + 1).cast("decimal(18,14)")
-        of_rare = (
-            parts.select("doc", F.explode("rare").alias("word"))
-            .join(tree.vocabulary.select("word", odds.alias("odds")).hint("merge"), "word")
-            .groupBy("doc")
-            .agg(F.count("*").alias("n_rare"), F.sum("odds").cast("double").alias("rare_odds"))
-        )
-        rest = tree.sequences.where(~frequent).select("key", F.col("lift").cast("decimal(18,14)"))
-        of_rare_keys = table(
-            parts.select("doc", F.explode("rare_keys").alias("key"))
-            .join(rest.hint("merge"), "key")
-            .groupBy("doc")
-            .agg(F.sum("lift").cast("double").alias("rare_lift"))
-        )
-        sums = parts.drop("rare", "rare_keys")
-        findings = stage(sums.join(of_rare, "doc", "left").join(of_rare_keys, "doc", "left"))
+        stretches = table(packed(keyed(docs)))
+        sums = look_up(stretches, entries.toDF("key", "value"), keys_of, add_up, _SUMS, table)
+        findings = stage(sums.dropDuplicates(["doc"]))
 
     unknown = log10(_PSEUDO_COUNT / _root_total(tree.n_tokens, tree.n_words))
-    base = F.col("n_tokens") * unknown + F.col("frequent_odds") + F.zeroifnull("rare_odds")
+    base = F.col("n_tokens") * unknown + F.col("odds")
     results = {
         "n_tokens": F.col("n_tokens"),
-        "n_known": F.col("n_frequent") + F.zeroifnull("n_rare"),
+        "n_known": F.col("n_known"),
         "base_score": base,
-        "score": base + F.col("lift") + F.zeroifnull("rare_lift"),
+        "score": base + F.col("lift"),
     }
     return annotate(docs, findings, results)
