@@ -5,7 +5,8 @@ from string import whitespace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recolake.llm.corpus import annotate, ascii_lower, keyed, let
+from recolake.functions.binding import let
+from recolake.llm.corpus import annotate, ascii_lower, keyed
 from recolake.sources.scratch import scratch_tables, stage
 
 

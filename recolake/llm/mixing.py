@@ -16,7 +16,8 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recolake.llm.corpus import let, whole_text
+from recolake.functions.binding import let
+from recolake.llm.corpus import whole_text
 from recolake.operators.ordering import numbered, running_sums
 from recolake.session import fill_in_settings
 from recolake.sources.scratch import stage

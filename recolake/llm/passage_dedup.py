@@ -1,212 +1,192 @@
-"""Removing passages that stood earlier in the corpus, by hashing paragraphs, lines or sentences."""
+"""Removing lines or paragraphs that stood earlier in the corpus, in built-in functions only.
 
-import re
-from collections.abc import Callable, Iterator
-from hashlib import blake2b
-from zlib import crc32
+A text is exactly its units in a row. Their digests are grouped over the whole corpus, with partial
+minima first, so a unit that is in most documents costs no more than any other.
+"""
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recolake.llm.corpus import SPANS, annotate, keyed, without_spans
-from recolake.llm.words import text_udf
-from recolake.sources.scratch import scratch_tables, stage
+from recolake.functions.binding import let
+from recolake.llm.corpus import SPANS, annotate, keyed
+from recolake.sources.scratch import Staging, scratch_tables, stage
 
-# What ends a unit. The end belongs to the unit, so a text is exactly its units in a row.
+# For each kind of unit: the characters that its end can begin with, and the whole end.
 UNIT_ENDS = {
-    "paragraph": r"\n[^\S\n]*\n\s*",
-    "line": r"\n\s*",
-    "sentence": r"[.!?][^\w\s]{0,3}\s+|[\n。！？]\s*",
+    "paragraph": (r"\n", r"\n[^\S\n]*+\n\s*+"),
+    "line": (r"\n", r"\n\s*+"),
+    "sentence": (r".!?\n。！？", r"[.!?][^\p{L}\p{N}\s]{0,3}\s++|[\n。！？]\s*+"),
 }
 
-_WORD = re.compile(r"\S+\s*")
+# Where a piece of text starts and ends, in code points and in words.
+_EXTENT = ["start", "end", "word_start", "word_end"]
 
-_SPAN = pa.struct({"start": pa.int32(), "end": pa.int32()})
-_UNITS = "array<struct<start:int,end:int,n_words:int,before:int,after:int,digest:binary>>"
-_UNIT = pa.struct(
-    dict.fromkeys(["start", "end", "n_words", "before", "after"], pa.int32())
-    | {"digest": pa.binary()}
-)
-_NEIGHBOURS = "array<struct<start:int,step:int,word:int,neighbour:string>>"
-_NEIGHBOUR = pa.struct(
-    {"start": pa.int32(), "step": pa.int32(), "word": pa.int32(), "neighbour": pa.string()}
-)
 
+def _cut(unit: str) -> Column:
+    """The units of ``text``, each with its end. White space alone makes none."""
+    openers, end = UNIT_ENDS[unit]
+    pattern = rf"(?s)\G\s*+(?=.)(?:[^{openers}]++|(?!{end}).)*+(?:{end})?"
+    return F.regexp_extract_all("text", F.lit(pattern), 0)
 
-def _bounds(text: str, unit_end: re.Pattern) -> Iterator[tuple[int, int]]:
-    """The offsets of every unit that has words."""
-    start = 0
-    for end in [*(match.end() for match in unit_end.finditer(text)), len(text)]:
-        if text[start:end].strip():
-            yield start, end
-            start = end
 
+def _normalised(unit: Column | str) -> Column:
+    return F.trim(F.regexp_replace(F.lower(unit), r"\s(?:\s++|(?<! ))", " "))
 
-def _checksum(word: str) -> int:
-    return crc32(word.encode()) >> 1
 
+def _units(texts: DataFrame, unit: str) -> DataFrame:
+    """Each unit's ``position``, extent and ``digest``, and hashes of the words around it."""
+    in_order = Window.partitionBy("doc").orderBy("position")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    end, word_end = F.sum("chars").over(so_far), F.sum("words").over(so_far)
+    spaces = F.octet_length("plain") - F.octet_length(F.replace("plain", F.lit(" ")))
+    extent = end - F.col("chars"), end, word_end - F.col("words"), word_end
+    return (
+        texts.select("doc", F.posexplode(_cut(unit)).alias("position", "unit"))
+        .withColumn("plain", _normalised("unit"))
+        .select(
+            "doc",
+            "position",
+            F.length("unit").alias("chars"),
+            (spaces + 1).alias("words"),
+            F.unhex(F.md5("plain")).alias("digest"),
+            F.hash(F.substring_index("plain", " ", 1)).alias("first_word"),
+            F.hash(F.substring_index("plain", " ", -1)).alias("last_word"),
+        )
+        .select(
+            "doc",
+            "position",
+            "digest",
+            *(offset.cast("int").alias(name) for offset, name in zip(extent, _EXTENT)),
+            F.lag("last_word").over(in_order).alias("before"),
+            F.lead("first_word").over(in_order).alias("after"),
+        )
+    )
 
-def _units(text: str, unit_end: re.Pattern) -> Iterator[tuple[int, int, int, int, int, bytes]]:
-    """Each unit's offsets, number of words, checksums of the words around it, and own digest."""
-    bounds = [*_bounds(text, unit_end)]
-    folded = [[""], *(text[start:end].casefold().split() for start, end in bounds), [""]]
-    for (start, end), before, words, after in zip(bounds, folded, folded[1:], folded[2:]):
-        digest = blake2b(" ".join(words).encode(), digest_size=16).digest()
-        yield start, end, len(words), _checksum(before[-1]), _checksum(after[0]), digest
+
+def _merged(pieces: DataFrame, *more: Column) -> DataFrame:
+    """Each document's pieces, joined wherever they touch or overlap."""
+    in_order = Window.partitionBy("doc").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    outermost = (pick(name).alias(name) for pick, name in zip([F.min, F.max] * 2, _EXTENT))
+    return (
+        pieces.withColumn("detached", F.col("start") > reached)
+        .withColumn("run", F.count_if("detached").over(in_order))
+        .groupBy("doc", "run")
+        .agg(*outermost, *more)
+        .drop("run")
+    )
 
 
-def _runs(repeats: DataFrame) -> DataFrame:
-    """Adjoining repeated units, with ``n`` words together, and their ``first`` and ``last`` edge.
+def _repeated_runs(texts: DataFrame, unit: str, table: Staging) -> DataFrame:
+    """The runs of units that are not the earliest of their digest.
 
-    An edge has its unit's ``earliest`` occurrence, the ``step`` outwards, and the ``word`` there.
+    A run has a ``first`` or ``last`` edge if the word beyond it stands beside the earliest
+    occurrence too. An edge names the unit beyond it, both its ``own`` and the ``earlier`` one.
     """
-    in_order = Window.partitionBy("doc").orderBy("start")
-    # Adjoining units have the same amount of other text before them.
-    other_text = F.col("end") - F.sum(F.col("end") - F.col("start")).over(in_order)
-    backwards, forwards = (
-        F.struct("earliest", F.lit(step).alias("step"), F.col(word).alias("word"))
-        for step, word in [(-1, "before"), (1, "after")]
-    )
-    return (
-        repeats.withColumn("passage", other_text)
-        .groupBy("doc", "passage")
-        .agg(
-            F.min("start").alias("start"),
-            F.max("end").alias("end"),
-            F.sum("n_words").alias("n"),
-            F.min_by(backwards, "start").alias("first"),
-            F.max_by(forwards, "start").alias("last"),
+    rank, earliest = F.struct("doc", "position", "before", "after"), F.col("earliest")
+
+    def edge(step: int, word: str) -> Column:
+        own, earlier = (
+            F.struct(of["doc"].alias("doc"), (of["position"] + step).alias("position"))
+            for of in (rank, earliest)
         )
+        beyond = F.struct(F.lit(step).alias("step"), own.alias("own"), earlier.alias("earlier"))
+        return F.when(F.col(word) == earliest[word], beyond)
+
+    with scratch_tables(texts.sparkSession) as step_table:
+        with scratch_tables(texts.sparkSession) as large_table:
+            units = large_table(_units(texts, unit))
+            firsts = large_table(
+                units.groupBy("digest")
+                .agg(F.min(rank).alias("earliest"), F.count("*").alias("occurrences"))
+                .where("occurrences > 1")
+            )
+            later = units.join(firsts, "digest").where(rank != earliest)
+            edges = edge(-1, "before").alias("first"), edge(1, "after").alias("last")
+            repeats = step_table(later.select("doc", *_EXTENT, *edges))
+        outer = F.min_by("first", "start").alias("first"), F.max_by("last", "start").alias("last")
+        return table(_merged(repeats, *outer))
+
+
+def _extensions(runs: DataFrame, texts: DataFrame, table: Staging) -> DataFrame:
+    """Beyond each edge of a run of sentences, the words that agree with the earlier text."""
+    edges = runs.select("doc", *_EXTENT, F.inline(F.array_compact(F.array("first", "last"))))
+    wanted = (
+        edges.select(F.inline(F.array("own", "earlier")))
+        .groupBy("doc")
+        .agg(F.collect_set("position").alias("positions"))
     )
 
+    def picked(units: Column) -> Column:
+        return F.transform("positions", lambda position: F.struct(position, units[position]))
 
-def _passages(runs: DataFrame, min_words: int) -> DataFrame:
-    """Each document's ``spans`` of the runs that have enough words."""
-    return (
-        runs.where(F.col("n") >= min_words)
-        .groupBy("doc")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    sentences = table(
+        texts.join(wanted, "doc")
+        .select("doc", F.inline(let(_cut("sentence"), picked)).alias("position", "unit"))
+        .select(F.struct("doc", "position").alias("place"), "unit")
     )
 
+    def nearest_first(unit: str) -> Column:
+        words = F.regexp_extract_all(unit, F.lit(r"\S++\s*+"), 0)
+        return F.when(F.col("step") > 0, words).otherwise(F.reverse(words))
+
+    agreeing = F.zip_with("own", "earlier", lambda a, b: _normalised(a).eqNullSafe(_normalised(b)))
+    words = (F.array_position(F.array_append(agreeing, False), False) - 1).cast("int")
+
+    def outwards(start: str, end: str, amount: str) -> tuple[Column, Column]:
+        origin = F.when(F.col("step") > 0, F.col(end)).otherwise(F.col(start) - F.col(amount))
+        return origin.alias(start), (origin + F.col(amount)).alias(end)
 
-def _neighbours(
-    text: str, edges: list[dict], unit_end: re.Pattern
-) -> Iterator[tuple[int, int, int, str]]:
-    """For each edge: the checksum of the next word, and the next unit's words, nearest first."""
-    bounds = [*_bounds(text, unit_end)]
-    places = {start: place for place, (start, _) in enumerate(bounds)}
-    for edge in edges:
-        if 0 <= (place := places[edge["start"]] + edge["step"]) < len(bounds):
-            words = text[slice(*bounds[place])].casefold().split()[:: edge["step"]]
-            yield edge["start"], edge["step"], _checksum(words[0]), " ".join(words)
-
-
-def _extended_spans(
-    text: str, edges: list[dict], unit_end: re.Pattern, min_words: int
-) -> Iterator[tuple[int, int]]:
-    """The runs, each as far as the text agrees with its edges' neighbours, if long enough then."""
-    bounds = [*_bounds(text, unit_end)]
-    ends, starts, spans = dict(bounds), {end: start for start, end in bounds}, []
-    for edge in edges:
-        start, end = edge["start"], edge["end"]
-        if edge["neighbour"]:
-            forwards = edge["step"] > 0
-            beyond = (end, ends.get(end, end)) if forwards else (starts.get(start, start), start)
-            own = [*_WORD.finditer(text, *beyond)][:: edge["step"]]
-            for word, earlier in zip(own, edge["neighbour"].split()):
-                if word[0].rstrip().casefold() != earlier:
-                    break
-                start, end = min(start, word.start()), max(end, word.end())
-        spans.append((start, end))
-
-    merged = []
-    for start, end in sorted(spans):
-        if merged and start <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], end)
-        else:
-            merged.append([start, end])
-    for start, end in merged:
-        passage = text[start:end]
-        units = (passage[slice(*unit)] for unit in _bounds(passage, unit_end))
-        if sum(len(unit.split()) for unit in units) >= min_words:
-            yield start, end
-
-
-def _extended_passages(
-    runs: DataFrame,
-    texts: DataFrame,
-    unit_end: re.Pattern,
-    min_words: int,
-    table: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Each document's ``spans`` of the runs that have enough words once they are extended."""
-
-    @F.arrow_udf(_NEIGHBOURS)
-    def neighbours_of(part: pa.Array, edges: pa.Array) -> pa.Array:
-        rows = zip(part.to_pylist(), edges.to_pylist())
-        return pa.array([[*_neighbours(*row, unit_end)] for row in rows], pa.list_(_NEIGHBOUR))
-
-    @F.arrow_udf(SPANS)
-    def spans_of(part: pa.Array, edges: pa.Array) -> pa.Array:
-        rows = zip(part.to_pylist(), edges.to_pylist())
-        spans = [[*_extended_spans(*row, unit_end, min_words)] for row in rows]
-        return pa.array(spans, pa.list_(_SPAN))
-
-    def with_text(edges: DataFrame, *fields: str) -> DataFrame:
-        listed = edges.groupBy("doc").agg(F.collect_list(F.struct(*fields)).alias("edges"))
-        return texts.join(listed, "doc")
-
-    edges = table(runs.select("doc", "start", "end", F.inline(F.array("first", "last"))))
-    sources = with_text(edges.select("earliest.*", "step").distinct(), "start", "step")
-    neighbours = table(
-        sources.select("doc", F.inline(neighbours_of("text", "edges")))
-        .distinct()
-        .select(F.struct("doc", "start").alias("earliest"), "step", "word", "neighbour")
-    )
-    # Joining on the nearest word keeps a stock phrase's neighbour from going to all its repeats.
-    matched = table(edges.join(neighbours, ["earliest", "step", "word"], "left").drop("earliest"))
     return (
-        with_text(matched, "start", "end", "step", "neighbour")
-        .select("doc", spans_of("text", "edges").alias("spans"))
-        .distinct()
+        edges.join(sentences.toDF("own", "own_unit"), "own")
+        .join(sentences.toDF("earlier", "earlier_unit"), "earlier")
+        .withColumns({side: nearest_first(f"{side}_unit") for side in ("own", "earlier")})
+        .withColumn("words", words)
+        .withColumn("chars", F.length(F.array_join(F.slice("own", 1, F.col("words")), "")))
+        .select("doc", *outwards("start", "end", "chars"), *outwards(*_EXTENT[2:], "words"))
     )
 
 
+def _without(text: Column, spans: Column) -> Column:
+    """The text without the spans. It is cut at a fixed width, so finding an offset costs nothing."""
+    # The decoder takes a leading byte order mark for its own, so every piece is given one.
+    mark = F.lit("﻿".encode("utf-32-be"))
+
+    def kept(wide: Column) -> Column:
+        def piece(start: Column, end: Column) -> Column:
+            between = F.substring(wide, 4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(mark, between), "UTF-32")
+
+        ends = F.array_append(spans["start"], F.length(text))
+        return F.array_join(F.zip_with(F.array_prepend(spans["end"], 0), ends, piece), "")
+
+    return F.when(F.size(spans) == 0, text).otherwise(let(F.encode(text, "UTF-32"), kept))
+
+
 def remove_repeated_passages(
-    docs: DataFrame, unit: str = "sentence", min_words: int = 20
+    docs: DataFrame, unit: str = "line", min_words: int | None = 20
 ) -> DataFrame:
-    """Keep the earliest occurrence of every unit of text, and remove the passages that repeat it.
+    """Keep the earliest occurrence of every line, or other ``unit``, and remove all later ones.
 
-    A ``unit`` is a paragraph, a line, or a line cut further at its sentence ends, which also finds
-    a passage pasted into the middle of a line. Units are compared without regard to case and white
-    space, and ranked by ``doc_id``, then by a hash of the text, then by offset. Later occurrences
-    go where those in a row reach ``min_words``, so that a stock phrase alone stays.
+    Units are compared without regard to case and ASCII white space, and ranked by ``doc_id``, then
+    by a hash of the text, then by offset. A unit goes together with the white space after it.
 
-    A pasted passage may begin and end in mid-sentence. So repeated sentences are first extended
-    into the sentences beside them, by the words that stand beside their earliest occurrence too.
+    A passage that was pasted into the middle of a line has no line of its own. Unless ``min_words``
+    is None, sentences are therefore hashed too, and repeated ones are extended by the words that
+    also stand beside their earliest occurrence. Such a part of a unit goes only if it reaches
+    ``min_words``, so that a stock phrase stays.
 
     Adds ``removed``, the spans in code points of the original text, and ``kept_text``.
     """
-    unit_end, texts = re.compile(UNIT_ENDS[unit]), keyed(docs)
-
-    def cut(part: pa.Array) -> pa.Array:
-        return pa.array([[*_units(text, unit_end)] for text in part.to_pylist()], pa.list_(_UNIT))
-
-    rank = F.struct("doc", "start")
+    texts = keyed(docs).dropDuplicates(["doc"])
     with scratch_tables(docs.sparkSession) as table:
-        units = table(texts.select("doc", F.inline(text_udf(cut, _UNITS)("text"))))
-        earliest = table(
-            units.groupBy("digest")
-            .agg(F.min(rank).alias("earliest"), F.count("*").alias("occurrences"))
-            .where(F.col("occurrences") > 1)
-        )
-        repeats = units.join(earliest, "digest").where(rank != F.col("earliest"))
-        runs = _runs(repeats.drop("digest", "occurrences").distinct())
-        if unit == "sentence":
-            findings = stage(_extended_passages(runs, texts, unit_end, min_words, table))
-        else:
-            findings = stage(_passages(runs, min_words))
+        pieces = _repeated_runs(texts, unit, table).select("doc", *_EXTENT)
+        if min_words is not None:
+            runs = _repeated_runs(texts, "sentence", table)
+            extended = _merged(runs.select(pieces.columns).union(_extensions(runs, texts, table)))
+            long_enough = extended.where(F.col("word_end") - F.col("word_start") >= min_words)
+            pieces = _merged(pieces.union(long_enough))
+        listed = F.sort_array(F.collect_list(F.struct("start", "end")))
+        findings = stage(pieces.groupBy("doc").agg(listed.alias("spans")))
     spans = F.coalesce("spans", F.array().cast(SPANS))
-    results = {"removed": spans, "kept_text": without_spans(F.col("text"), spans)}
-    return annotate(docs, findings, results)
+    return annotate(docs, findings, {"removed": spans, "kept_text": _without(F.col("text"), spans)})

@@ -16,8 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recolake.functions.binding import let
 from recolake.functions.vectors import places_within
-from recolake.llm.corpus import SPANS, annotate, keyed, let, without_spans
+from recolake.llm.corpus import SPANS, annotate, keyed, without_spans
 from recolake.llm.suffix_arrays import anchored_runs, longest_previous_factors, suffix_array
 from recolake.llm.words import changes, flat_bytes, owners_of, ranges, slices, starts_of, text_udf
 from recolake.sources.scratch import scratch_tables, stage

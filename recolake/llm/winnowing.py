@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recolake.llm.corpus import let, whole_text
+from recolake.functions.binding import let
+from recolake.llm.corpus import whole_text
 
 # A run of letters and digits, or one ideograph: scripts that use those leave no gaps. Naming the
 # commonest letters first spares most characters the Unicode tables.
@@ -26,7 +27,7 @@ class Winnowing:
 
     Texts that share ``gram + window - 1`` consecutive tokens are sure to share a fingerprint
     within them, and a shared run shorter than ``gram`` is ignored. Tokens are the matches of
-    ``token_pattern`` in the lower-cased text.
+    ``token_pattern`` in the lower-cased text. In a text without any, every sign is a token.
     """
 
     gram: int = 5
@@ -42,7 +43,11 @@ class Winnowing:
 
         A text shorter than a gram, or than a window, counts as one. Without tokens it has none.
         """
-        tokens = F.regexp_extract_all(F.lower(text), F.lit(self.token_pattern), 0)
+        signs = F.regexp_extract_all(text, F.lit(r"\S"), 0)
+        tokens = let(
+            F.regexp_extract_all(F.lower(text), F.lit(self.token_pattern), 0),
+            lambda words: F.when(F.size(words) > 0, words).otherwise(signs),
+        )
         token_hashes = F.transform(tokens, lambda token: F.xxhash64(token))
         return let(let(token_hashes, self.gram_hashes), self.select)
 

@@ -4,7 +4,7 @@ import re
 from collections import Counter, defaultdict
 from fractions import Fraction
 from hashlib import sha256
-from itertools import combinations, groupby
+from itertools import combinations, groupby, takewhile
 from math import log, log10
 
 Doc = tuple[int | None, str | None]
@@ -70,6 +70,17 @@ def winnow(hashes: list[int], window: int) -> list[tuple[int, int]]:
     return [(place, hashes[place]) for place, _ in groupby(chosen)]
 
 
+def fingerprint_hashes(tokens: list[int], gram: int = 5, window: int = 4) -> set[int]:
+    """What winnowing keeps of hashed tokens, with every gram hashed from its start."""
+    grams = []
+    for start in range(max(len(tokens) - gram + 1, bool(tokens))):
+        value = 0
+        for token in tokens[start : start + gram]:
+            value = ((value << 1 | value >> 63) ^ token) % 2**64
+        grams.append(value - 2**64 * (value >= 2**63))
+    return {value for _, value in winnow(grams, window)}
+
+
 class SuffixTree:
     """A probabilistic suffix tree as dictionaries of word sequences."""
 
@@ -175,3 +186,46 @@ def spelling_variants(counts: Counter, min_length: int = 5, min_count: int = 3)
         (word, forms[word], root(word), n, len(near[word]), counts.get(forms[word]))
         for word, n in sorted(counts.items())
     ]
+
+
+UNIT_ENDS = {
+    "paragraph": r"\n[ \t\r]*\n\s*",
+    "line": r"\n\s*",
+    "sentence": r"[.!?](?:[^\w\s]|_){0,3}\s+|[\n。！？]\s*",
+}
+
+
+def _later_units(texts: list[str], unit: str) -> list[tuple]:
+    """Each repeated unit's row and bounds, and the units around it and around its earliest copy."""
+    earliest, later = {}, []
+    for row, text in enumerate(texts):
+        units = list(re.finditer(rf"(?s)\s*+(?=\S).*?(?:{UNIT_ENDS[unit]}|\Z)", text))
+        padded = ["", *(match[0] for match in units), ""]
+        for match, around in zip(units, zip(padded, padded[2:])):
+            if (key := tuple(match[0].lower().split())) in earliest:
+                later.append((row, *match.span(), around, earliest[key]))
+            earliest.setdefault(key, around)
+    return later
+
+
+def repeated_passages(texts: list[str], unit: str, min_words: int | None) -> list[list[tuple]]:
+    """For texts in corpus order, the spans of repeated units and of long repeats inside units."""
+
+    def agreeing(own: str, earlier: str, step: int) -> int:
+        pairs = zip(re.findall(r"\S+\s*", own)[::step], earlier.lower().split()[::step])
+        return sum(len(a) for a, _ in takewhile(lambda it: it[0].lower().split() == [it[1]], pairs))
+
+    def spans(marks: bytearray) -> list[tuple[int, int]]:
+        return [match.span() for match in re.finditer(b"x+", marks)]
+
+    marked = [bytearray(len(text)) for text in texts]
+    for row, start, end, own, earlier in _later_units(texts, "sentence") if min_words else []:
+        start, end = start - agreeing(own[0], earlier[0], -1), end + agreeing(own[1], earlier[1], 1)
+        marked[row][start:end] = b"x" * (end - start)
+    for text, marks in zip(texts, marked):
+        for start, end in spans(marks):
+            if len(text[start:end].split()) < min_words:
+                marks[start:end] = bytes(end - start)
+    for row, start, end, *_ in _later_units(texts, unit):
+        marked[row][start:end] = b"x" * (end - start)
+    return [spans(marks) for marks in marked]

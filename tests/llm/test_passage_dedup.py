@@ -1,5 +1,5 @@
 import random
-from itertools import groupby
+import time
 
 import pytest
 
@@ -50,22 +50,42 @@ def test_a_sentence_may_end_inside_quotes(spark):
     )[1][1] == "(Go on.) "
 
 
-@pytest.mark.parametrize(("unit", "end"), [("line", "\n"), ("paragraph", "\n \n")])
-def test_only_the_earliest_occurrence_stays(spark, unit, end):
-    chance = random.Random(9)
-    stock = [prose(chance, chance.randint(1, 9)) + ". more" for _ in range(150)]
-    docs = [[chance.choice(stock) + end for _ in range(chance.randrange(9))] for _ in range(60)]
-    seen, expected = set(), []
-    for doc_id, units in enumerate(docs):
-        repeats, spans, start = [own in seen or bool(seen.add(own)) for own in units], [], 0
-        for repeated, run in groupby(zip(repeats, units), key=lambda pair: pair[0]):
-            passage = "".join(own for _, own in run)
-            if repeated and len(passage.split()) >= 8:
-                spans.append((start, start + len(passage)))
-            start += len(passage)
-        expected.append((doc_id, spans, plain.without("".join(units), spans)))
+def test_a_repeated_line_goes_however_short_it_is(spark):
+    texts = ["Home\nOwn words.", "\ufeffFirst 😀\n HOME \n\n\ufeffHome is here.\nhome"]
+    result = remove_repeated_passages(documents(spark, enumerate(texts)))
+    assert rows(result, "doc_id", "removed", "kept_text") == [
+        (0, [], texts[0]),
+        (1, [(10, 17), (32, 36)], "\ufeffFirst 😀\n \ufeffHome is here.\n"),
+    ]
 
-    shuffled = documents(spark, chance.sample(list(enumerate(map("".join, docs))), len(docs)))
-    assert rows(
-        remove_repeated_passages(shuffled, unit, 8), "doc_id", "removed", "kept_text"
-    ) == expected
+
+@pytest.mark.parametrize(
+    ("unit", "min_words"), [("line", 20), ("line", None), ("paragraph", 8), ("sentence", None)]
+)
+def test_only_the_earliest_occurrence_stays(spark, unit, min_words):
+    chance, ends = random.Random(9), [". ", "!) ", ", ", ".\n", "\n \n", "?\t "]
+    stock = [prose(chance, chance.randint(1, 9)) + chance.choice(ends) for _ in range(150)]
+    texts = []
+    for _ in range(80):
+        words = chance.choice([*texts, ""]).split(" ")
+        pasted = " ".join(words[chance.randrange(len(words)) :][: chance.randrange(50)])
+        own = chance.choices(stock, k=chance.randrange(12))
+        own.insert(chance.randint(0, len(own)), chance.choice([pasted, pasted.upper()]) + " ")
+        texts.append("".join(own))
+    expected = [
+        (doc_id, spans, plain.without(texts[doc_id], spans))
+        for doc_id, spans in enumerate(plain.repeated_passages(texts, unit, min_words))
+    ]
+    shuffled = documents(spark, chance.sample(list(enumerate(texts)), len(texts)))
+    result = remove_repeated_passages(shuffled, unit, min_words)
+    assert rows(result, "doc_id", "removed", "kept_text") == expected
+
+
+def test_a_long_text_with_many_spans_is_reassembled_quickly(spark):
+    own = [f"Zéile {no} {'wort ' * 48}\n" for no in range(8000)]
+    docs = documents(spark, [(1, "Again\n"), (2, "Again\n".join(own))])
+    result = remove_repeated_passages(docs, min_words=None).where("doc_id = 2")
+    started = time.monotonic()
+    ((spans, kept),) = rows(result, "removed", "kept_text")
+    assert time.monotonic() - started < 15
+    assert (len(spans), kept) == (7999, "".join(own))

@@ -54,11 +54,20 @@ def test_a_shared_run_of_the_guaranteed_length_is_found_at_its_place(spark):
 
 def test_resemblance_runs_in_the_jvm(spark, capsys):
     text = prose(random.Random(6), 600)
-    pairs = [
-        (text, text.title()), (text, text[: len(text) // 2]), (text, ""), ("", "..."), ("漢字", "漢 字")
-    ]
+    pairs = [(text, text.title()), (text, text[: len(text) // 2]), (text, ""), ("", " \n")]
+    pairs += [("漢字", "漢 字"), ("", "..."), ("!!! ???", "😀 😀 😀")]
     sets = (hash_set(Winnowing().fingerprints(F.col(side))) for side in "ab")
     alike = frame(spark, "a string, b string", pairs).coalesce(1).select(resemblance(*sets))
-    assert [row[0] for row in alike.collect()] == [1, pytest.approx(0.5, abs=0.05), 0, 1, 1]
+    assert [row[0] for row in alike.collect()] == [1, pytest.approx(0.5, abs=0.05), 0, 1, 1, 0, 0]
     alike.explain()
     assert "Python" not in capsys.readouterr().out
+
+
+def test_whole_fingerprints_equal_a_plain_version(spark):
+    chance = random.Random(7)
+    texts = [prose(chance, length) for length in [*range(12), 300]]
+    words = frame(spark, "word string", {(word,) for text in texts for word in text.split()})
+    hash_of = dict(words.select("word", F.xxhash64("word")).collect())
+    docs = fingerprint_documents(documents(spark, enumerate(texts)))
+    for doc_id, found in docs.select("doc_id", hash_set(F.col("fingerprints"))).collect():
+        assert set(found) == plain.fingerprint_hashes([*map(hash_of.get, texts[doc_id].split())])
