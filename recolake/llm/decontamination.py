@@ -1,8 +1,8 @@
 """Finding documents that hold an item of a benchmark, word for word or paraphrased.
 
-Every passage of every document is compared with the benchmark's passages by their cosine in a
-latent semantic space, and every run of words with the benchmark's runs by its hash. Around each
-candidate of either search, the item's words are then looked for in order.
+Every passage of every document is searched for among the benchmark's passages by their cosine in
+one latent semantic space, and every run of words among the benchmark's runs by its hash. Around
+each candidate of either search, the item's words are then looked for in order.
 """
 
 from collections.abc import Iterator
@@ -11,38 +11,46 @@ from functools import reduce
 from math import ceil
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recolake.functions.vectors import places_within
 from recolake.llm.corpus import annotate, keyed, whole_text
-from recolake.llm.latent_space import (
-    PASSAGE_WORDS,
-    STRIDE,
-    Passages,
-    TfIdf,
-    gram_product,
-    inverse_frequencies,
-    passage_counts,
-    randomised_svd,
-    row_sums,
+from recolake.llm.latent_space import PASSAGE_WORDS, STRIDE, TERMS, LatentSpace, Passages
+from recolake.llm.words import (
+    GOLDEN_RATIO,
+    Words,
+    changes,
+    owners_of,
+    ranges,
+    slices,
+    starts_of,
+    text_udf,
 )
-from recolake.llm.words import GOLDEN_RATIO, Words, changes, owners_of, ranges, starts_of, text_udf
 from recolake.sources.scratch import scratch_tables, stage
 
 _LEAKS = "array<struct<overlap:double,answer_found:boolean,item_id:bigint>>"
 _LEAK = pa.struct({"overlap": pa.float64(), "answer_found": pa.bool_(), "item_id": pa.int64()})
 
+# Cosines are worked out for about so many pairs of passages at a time.
+_PAIRS_AT_ONCE = 1 << 13
+# Even the shortest item has a vector, which takes as much room as this much more text.
+_BYTES_PER_ITEM = 64
+
 
 @dataclass(frozen=True)
 class LeakSettings:
     """How candidates are retrieved and confirmed.
 
-    The benchmark is searched in blocks of about ``block_bytes``, each in its own space of ``rank``
-    dimensions. A space is fitted on its block and, with equal weight, on a sample of about
-    ``fit_passages`` passages of the corpus. Term frequencies and the search cover all documents.
+    The space has ``rank`` dimensions over at most ``max_terms`` terms. It is fitted on the whole
+    benchmark and, with equal weight, on a sample of about ``fit_passages`` passages of the corpus.
+    Term frequencies and the search cover all documents. A passage of the benchmark is filed in the
+    cells of its rarest terms, as many as make up ``cell_share`` of its weight. A passage of the
+    corpus probes the cells of all its terms.
+
+    Every task holds the index, which is about twelve times as large as the benchmark's text. So
+    there is one pass over the corpus for each ``block_bytes`` of that, which changes no result.
 
     An item's *overlap* is the share of its words, weighted by idf, in its longest common
     subsequence with the text around a candidate. It has leaked at ``min_overlap``, or at
@@ -52,7 +60,9 @@ class LeakSettings:
     """
 
     rank: int = 128
-    block_bytes: int = 100_000
+    max_terms: int = 1 << 15
+    cell_share: float = 0.6
+    block_bytes: int = 1 << 24
     fit_passages: int = 50_000
     min_cosine: float = 0.25
     min_overlap: float = 0.7
@@ -90,9 +100,13 @@ def _run_hashes(words: np.ndarray, length: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class RunIndex:
-    """The sorted ``hashes`` of the items' runs of words, each with its ``item`` and ``start``."""
+    """The sorted ``hashes`` of the items' runs of words, each with its ``item`` and ``start``.
+
+    ``occupied`` tells by the low bits of a hash whether searching for it is worth while.
+    """
 
     lengths: list[int]
+    occupied: np.ndarray
     hashes: np.ndarray
     item: np.ndarray
     start: np.ndarray
@@ -110,14 +124,17 @@ class RunIndex:
             hashes[own] = _run_hashes(items.words, length)[places[own]]
         order = np.argsort(hashes, kind="stable")
         order = order[changes(hashes[order], item[order])]
-        return cls(lengths, hashes[order], item[order], start[order])
+        occupied = np.zeros(4 << len(order).bit_length(), bool)
+        occupied[hashes % len(occupied)] = True
+        item, start = item[order].astype(np.int32), start[order].astype(np.int32)
+        return cls(lengths, occupied, hashes[order], item, start)
 
     def hits(self, texts: Passages) -> set[tuple[int, int, int]]:
         """The texts and items that share a run, each with the word where the item would begin."""
         firsts, found = starts_of(texts.per_text), {}
         for length in self.lengths:
             hashes = _run_hashes(texts.words, length)
-            places = np.flatnonzero(pd.Index(hashes).isin(self.hashes))
+            places = np.flatnonzero(self.occupied[hashes.view(np.int64) & len(self.occupied) - 1])
             low, high = (self.hashes.searchsorted(hashes[places], by) for by in ("left", "right"))
             runs, places = ranges(low, high - low), np.repeat(places, high - low)
             text = np.searchsorted(firsts, places, "right") - 1
@@ -131,68 +148,66 @@ class RunIndex:
 
 @dataclass(frozen=True)
 class BenchmarkIndex:
-    """One block of items, with their passages as vectors in a latent space, and their runs."""
+    """Items, with their passages as vectors in the latent space, and their runs.
+
+    The cell of term ``t`` holds the passages ``filed[cell_starts[t] : cell_starts[t + 1]]``.
+    """
 
     settings: LeakSettings
+    space: LatentSpace
     item_ids: list[int | None]
     items: list[np.ndarray]
     answers: list[np.ndarray]
     passages: Passages
-    tf_idf: TfIdf
-    term_vectors: np.ndarray
     passage_vectors: np.ndarray
+    cell_starts: np.ndarray
+    filed: np.ndarray
     runs: RunIndex
 
     @classmethod
-    def fit(
-        cls, block: DataFrame, sample: DataFrame, counts: np.ndarray, settings: LeakSettings
-    ) -> "BenchmarkIndex | None":
-        """Index a block of ``item_id``, ``text`` and ``answer``; nothing if it has no words."""
+    def of(cls, block: DataFrame, space: LatentSpace, settings: LeakSettings) -> "BenchmarkIndex":
+        """Index a block of ``item_id``, ``text`` and ``answer``."""
         rows = block.toArrow()
         passages = Passages.of(rows["text"].combine_chunks())
-        if not len(passages.terms):
-            return None
-        tf_idf = TfIdf.on_terms(inverse_frequencies(counts), passages.terms)
-        balance = len(passages.terms) / np.clip(counts[0], 1, settings.fit_passages)
-        fitted = block.select("text", F.lit(1.0).alias("weight")).union(
-            sample.select("text", F.lit(balance))
-        )
-        _, basis = randomised_svd(
-            lambda vectors: gram_product(
-                fitted, tf_idf, vectors
-            ), len(tf_idf.weights), settings.rank
-        )
-        term_vectors = (basis * tf_idf.weights[:, None]).astype(np.float32)
-        columns, scale = tf_idf.rows(passages)
-        vectors = row_sums(term_vectors, columns) * scale[:, None]
+        vectors = space.vectors(passages.terms)
         # Scaled so that a copy of a passage scores 1, however much of it the space retains.
         vectors /= np.maximum(np.square(vectors).sum(axis=1, keepdims=True), 1e-6)
 
+        cells = space.rarest(passages.terms, settings.cell_share)
+        filed, cells = np.nonzero(cells)[0], cells[cells > 0]
+        cell_starts = np.append(0, np.cumsum(np.bincount(cells, minlength=TERMS))).astype(np.int32)
+        filed = filed[np.argsort(cells, kind="stable")]
+
         items = _split(passages.words, passages.per_text)
         given = Words.without_punctuation(rows["answer"].combine_chunks())
         answers = [
             answer if len(answer) else item[-ceil(len(item) / 4) :]
             for item, answer in zip(items, _split(given.hashes(), given.per_text))
         ]
-        item_ids = rows["item_id"].to_pylist()
-        runs = RunIndex.of(passages, settings.min_run_words)
+        ids, runs = rows["item_id"].to_pylist(), RunIndex.of(passages, settings.min_run_words)
         return cls(
-            settings, item_ids, items, answers, passages, tf_idf, term_vectors, vectors, runs
+            settings, space, ids, items, answers, passages, vectors, cell_starts, filed, runs
         )
 
+    def probed(self, passages: Passages) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The pairs of a given and an indexed passage that meet in a cell, some at a time."""
+        firsts = self.cell_starts.take(passages.terms)
+        sizes = self.cell_starts.take(passages.terms + 1) - firsts
+        met, indexed = sizes.sum(axis=1), max(len(self.passage_vectors), 1)
+        for rows in slices(met, _PAIRS_AT_ONCE):
+            found = self.filed[ranges(firsts[rows].ravel(), sizes[rows].ravel())]
+            yield np.divmod(np.unique((owners_of(met[rows]) + rows.start) * indexed + found), indexed)
+
     def candidates(self, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a given and an indexed passage that are close in the space, and then in fact."""
-        columns, scale = self.tf_idf.rows(passages)
-        cosines = (row_sums(self.term_vectors, columns) * scale[:, None]) @ self.passage_vectors.T
-        close = np.flatnonzero(cosines >= self.settings.min_cosine)
-        given, indexed = np.divmod(close, len(self.passage_vectors))
-
-        own_columns, own_scale = self.tf_idf.rows(self.passages)
-        both = np.sort(np.hstack([columns[given], own_columns[indexed]]))
-        shared = self.tf_idf.weights.take(both[:, 1:] * (both[:, 1:] == both[:, :-1]))
-        exact = np.einsum("pt,pt->p", shared, shared) * scale[given] * own_scale[indexed]
-        confirmed = exact >= self.settings.min_cosine
-        return given[confirmed], indexed[confirmed]
+        least, found = self.settings.min_cosine, [np.zeros((2, 0), np.int64)]
+        for pairs in map(np.array, self.probed(passages)):
+            probing, of_pair = np.unique(pairs[0], return_inverse=True)
+            vectors = self.space.vectors(passages.terms[probing])[of_pair]
+            close = pairs[:, np.einsum("pr,pr->p", vectors, self.passage_vectors[pairs[1]]) >= least]
+            exact = self.space.tf_idf.cosines(passages.terms[close[0]], self.passages.terms[close[1]])
+            found.append(close[:, exact >= least])
+        return tuple(np.hstack(found))
 
     def _check(self, item: int, text: np.ndarray, start: int) -> Iterator[tuple[float, bool]]:
         """The overlap and whether the answer is there, if the item has leaked near ``start``."""
@@ -202,7 +217,7 @@ class BenchmarkIndex:
         slack = PASSAGE_WORDS + len(words) // 4
         nearby = text[max(start - slack, 0) : max(start + len(words) + len(answer) + slack, 0)]
         overlap, of_answer = (
-            common_subsequence_share(part, self.tf_idf.weigh(part), nearby)
+            common_subsequence_share(part, self.space.tf_idf.weigh(part), nearby)
             for part in (words, answer)
         )
         answered = bool(of_answer >= rules.min_overlap)
@@ -227,15 +242,16 @@ class BenchmarkIndex:
         return pa.array(leaks, pa.list_(_LEAK))
 
 
-def _blocks(benchmark: DataFrame, settings: LeakSettings) -> list[DataFrame]:
-    """The distinct items, dealt by hash into blocks that are small enough to broadcast."""
+def _distinct_items(benchmark: DataFrame) -> DataFrame:
     answer = whole_text("answer") if "answer" in benchmark.columns else F.lit("")
     item_id = F.col("item_id").cast("bigint")
-    items = stage(
-        benchmark.select(item_id, whole_text().alias("text"), answer.alias("answer")).distinct()
-    )
-    size = F.sum(F.octet_length("text") + F.octet_length("answer") + 1)
-    count = ceil(items.agg(F.zeroifnull(size)).first()[0] / settings.block_bytes)
+    return benchmark.select(item_id, whole_text().alias("text"), answer.alias("answer")).distinct()
+
+
+def _blocks(items: DataFrame, block_bytes: int) -> list[DataFrame]:
+    """The items, dealt by hash into blocks that are small enough to broadcast."""
+    size = F.sum(F.octet_length("text") + F.octet_length("answer") + _BYTES_PER_ITEM)
+    count = ceil(items.agg(F.zeroifnull(size)).first()[0] / block_bytes)
     return [items.where(F.pmod(F.xxhash64("*"), F.lit(count)) == block) for block in range(count)]
 
 
@@ -253,14 +269,12 @@ def find_benchmark_leaks(
     """
     spark, texts = docs.sparkSession, keyed(docs)
     with scratch_tables(spark) as table:
-        counts = passage_counts(texts)
-        one_in = max(ceil(counts[0] / settings.fit_passages), 1)
-        sample = table(texts.where(F.pmod(F.xxhash64("doc"), F.lit(one_in)) == 0).hint("rebalance"))
+        items = table(_distinct_items(benchmark))
+        space = LatentSpace.fit(texts, items, settings.rank, settings.max_terms, settings.fit_passages)
         found = [texts.limit(0).select("doc", F.inline(F.lit(None).cast(_LEAKS)))]
-        for block in _blocks(benchmark, settings):
-            if index := BenchmarkIndex.fit(block, sample, counts, settings):
-                leaks = text_udf(index.leaks, _LEAKS, 1 << 17)("text")
-                found.append(table(texts.select("doc", F.inline(leaks))))
+        for block in _blocks(items, settings.block_bytes):
+            search = text_udf(BenchmarkIndex.of(block, space, settings).leaks, _LEAKS)
+            found.append(table(texts.select("doc", F.inline(search("text")))))
         best = F.max(F.struct("overlap", "answer_found", "item_id"))
         findings = stage(
             reduce(DataFrame.union, found)
