@@ -21,18 +21,25 @@ UNSEEN = {
     *"button label select".split(),
 }
 
-# Words in a tag, class, id or role that mark what surrounds an article, and the article itself.
+# Words in a tag, class, id or role that hint at what surrounds an article, and the article itself.
 FURNITURE_WORDS = {
     *"nav navbar navigation menu breadcrumb breadcrumbs pager pagination search".split(),
     *"header masthead banner footer contentinfo aside sidebar complementary widget related".split(),
     *"notice cookie cookies consent alert dialog modal popup newsletter subscribe".split(),
     *"ad ads advert adverts advertisement promo sponsor sponsored share social".split(),
-    *"comment comments reply replies discussion".split(),
+    *"comment comments reply replies".split(),
 }
 ARTICLE_WORDS = {*"article main content entry post story".split()}
 # A name with one of these, such as has-sidebar, describes a page and marks nothing.
 QUALIFYING_WORDS = {*"has with no without layout category tag".split()}
 
+# What a path's weight is multiplied by for a name of nothing but furniture words, and for a form,
+# which may as well wrap a whole page.
+FURNITURE_WEIGHT = 1 / 16
+FORM_WEIGHT = 1 / 4
+
+_HEADING_LEVELS = {f"h{level}": level for level in range(1, 7)}
+
 # The open elements that a start tag closes, since their end tags may be left out.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"td", "th", "tr"}}
 _CLOSES |= {"td": {"td", "th"}, "th": {"td", "th"}}
@@ -57,6 +64,8 @@ class Place(NamedTuple):
     ``path`` numbers the chain of block tags and their classes from the root. ``container`` numbers
     the nearest element that groups blocks, which may be ``named``, and ``outer`` the one around it.
     ``article`` is 1 within something named like an article, and 2 within an ``<article>``.
+    ``weight`` is below 1 if names on the path hint at furniture, and ``part`` numbers the nearest
+    element with such a name. ``heading`` is the level of the enclosing one.
     """
 
     tag: str = ""
@@ -65,9 +74,9 @@ class Place(NamedTuple):
     outer: int = 0
     named: bool = False
     article: int = 0
-    furniture: bool = False
-    in_form: bool = False
-    headline: bool = False
+    weight: float = 1.0
+    part: int = 0
+    heading: int = 0
     link: bool = False
     unseen: bool = False
 
@@ -123,21 +132,21 @@ class _BlockCutter:
 
     def _place(self, tag: str, attributes: dict[str, str]) -> Place:
         around = self._open[-1]
-        names = " ".join(filter(None, map(attributes.get, ("class", "id", "role")))).split()
-        marks = [tag] * (tag in FURNITURE_WORDS) + names
-        marked = any(_marks_furniture(name, around.article == 2) for name in marks)
         hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
         place = {"tag": tag, "unseen": bool(around.unseen or hidden or tag in UNSEEN)}
         if tag not in PROSE and tag not in CONTAINERS:
-            place["unseen"] |= marked
             return around._replace(**place, link=around.link or "href" in attributes)
 
         step = around.path, tag, attributes.get("class")
         place["path"] = self._paths.setdefault(step, len(self._paths) + 1)
-        place["headline"] = around.headline or tag == "h1"
-        place["in_form"] = around.in_form or tag == "form"
+        place["heading"] = around.heading or _HEADING_LEVELS.get(tag, 0)
+        # The id of a heading or paragraph is an anchor, and is named after what it says.
+        naming = ("class", "id", "role") if tag in CONTAINERS else ("class", "role")
+        names = " ".join(filter(None, map(attributes.get, naming))).split()
+        weight = min(_weight_of(name, around.article == 2) for name in [tag, *names])
         # A page has one main element, so whatever is around it is only a wrapper.
-        place["furniture"] = tag != "main" and (around.furniture or marked)
+        place["weight"] = 1.0 if tag == "main" else around.weight * weight
+        place["part"] = next(self._containers) if weight < 1 else around.part
         # Within an article, these only divide it.
         dividing = [set(), {"section"}, CONTAINERS - {"article"}][around.article]
         if tag in CONTAINERS - dividing:
@@ -152,11 +161,14 @@ class _BlockCutter:
         return around._replace(**place)
 
 
-def _marks_furniture(name: str, in_article: bool) -> bool:
+def _weight_of(name: str, in_article: bool) -> float:
+    """The more of a name's words are furniture words, the less a path through it weighs."""
     words = {word.lower() for word in _NAME_WORDS.findall(name)}
     # The header of an article holds its headline.
     harmless = {"header"} if in_article or words & (ARTICLE_WORDS - {"main"}) else set()
-    return bool(words & FURNITURE_WORDS - harmless) and not words & QUALIFYING_WORDS
+    if not (hints := words & FURNITURE_WORDS - harmless) or words & QUALIFYING_WORDS:
+        return FORM_WEIGHT if name == "form" else 1.0
+    return FURNITURE_WEIGHT ** ((len(hints) / len(words)) ** 3)
 
 
 def text_blocks(html: str) -> list[Block]:

@@ -3,6 +3,9 @@
 An article's blocks share a few paths from the root, and those carry long, punctuated text (Wu, Li,
 Hu and Wu, "Web news extraction via path ratios", 2013). Every page is judged by itself, so nothing
 is shuffled; a task scores the blocks of many pages together.
+
+Every visible block is scored. Tags and names only weight a path against the others of its page, so
+one that wraps the whole article costs nothing.
 """
 
 import re
@@ -13,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from recolake.llm.corpus import whole_text
-from recolake.llm.html_blocks import Place, text_blocks
+from recolake.llm.html_blocks import FURNITURE_WEIGHT, Place, text_blocks
 from recolake.llm.words import text_udf
 from recolake.session import fill_in_settings
 
@@ -23,8 +26,10 @@ THRESHOLD = 0.6
 
 # What a path's score is multiplied by if it is not, weakly or surely marked as an article, and if
 # it follows a headline.
-_ARTICLE_FACTORS = np.array([1, 4, 100])
+_ARTICLE_FACTORS = np.array([1, 2, 10])
 _HEADLINE_FACTOR = 4
+# On a page with nothing better, what is named like furniture must still score this much.
+_LEAST_FOR_FURNITURE = 2.5
 # The Gaussian weights of the blocks that stand one and two places away.
 _KERNEL = {distance: np.exp(-(distance**2) / 2) for distance in (-2, -1, 1, 2)}
 
@@ -40,29 +45,27 @@ def _blocks(pages: pa.Array) -> pd.DataFrame:
     )
 
 
-def _candidates(blocks: pd.DataFrame) -> pd.DataFrame:
-    """The blocks that are no furniture. A form is, unless it wraps the whole page."""
-    in_form = blocks["in_form"] & ~blocks.groupby("page")["in_form"].transform("all")
-    blocks = blocks[~blocks["furniture"] & ~in_form]
-    # A nameless element around a single block only wraps it.
+def _unwrapped(blocks: pd.DataFrame) -> pd.DataFrame:
+    """A nameless element around a single block only wraps it, and is not its container."""
     lone = ~blocks["named"] & (blocks.groupby(["page", "container"])["path"].transform("size") == 1)
     return blocks.assign(container=blocks["container"].mask(lone, blocks["outer"]))
 
 
-def _path_scores(blocks: pd.DataFrame) -> tuple[pd.Series, pd.Series]:
-    """For each block, the fused ratios of its path, and whether both are mostly links.
+def _path_ratios(blocks: pd.DataFrame) -> tuple[pd.Series, pd.Series, pd.Series]:
+    """For each block: its path's fused ratio and blocks per container, and a factor for links.
 
-    The ratios are the path's plain text and its punctuation for each container that holds it, so
-    one article outweighs a thread of comments that is longer altogether. Nameless containers have
-    no path of their own, and are told apart by their place.
+    The ratios are the path's plain text and its punctuation for each block. Nameless containers
+    have no path of their own, and are told apart by their place. The factor is below 1 if both
+    the path and the block are mostly links.
     """
     paths = blocks.groupby(["page", "path", blocks["container"].mask(blocks["named"], 0)])
-    totals = paths[["chars", "link_chars", "marks"]].transform("sum")
-    containers = paths["container"].transform("nunique")
-    text_ratio = 1 + (totals["chars"] - totals["link_chars"]) / containers
-    punctuation_ratio = 1 + totals["marks"] / containers
-    links = [sizes["link_chars"] > sizes["chars"] / 2 for sizes in (totals, blocks)]
-    return np.sqrt(text_ratio * punctuation_ratio), links[0] & links[1]
+    means = paths[["chars", "link_chars", "marks"]].transform("mean")
+    text_ratio, punctuation_ratio = 1 + means["chars"] - means["link_chars"], 1 + means["marks"]
+    in_a_row = paths["container"].transform("size") / paths["container"].transform("nunique")
+    links = [sizes["link_chars"] > sizes["chars"] / 2 for sizes in (means, blocks)]
+    menu = links[0] & links[1] & (blocks["heading"] == 0)
+    unlinked = (text_ratio / (1 + means["chars"])).where(menu, 1)
+    return np.sqrt(text_ratio * punctuation_ratio), in_a_row, unlinked
 
 
 def _neighbours(blocks: pd.DataFrame, values: pd.Series, distance: int) -> pd.Series:
@@ -70,33 +73,46 @@ def _neighbours(blocks: pd.DataFrame, values: pd.Series, distance: int) -> pd.Se
     return values.astype(float).groupby(blocks["page"]).shift(distance, fill_value=0)
 
 
-def _content(blocks: pd.DataFrame, threshold: float) -> pd.Series:
-    """Which blocks belong to their page's main text."""
-    scores, mostly_links = _path_scores(blocks)
-    container, path = ([blocks["page"], blocks[name]] for name in ("container", "path"))
-    headed = _neighbours(blocks, blocks["headline"], 1).groupby(container).transform("max")
-    headed = headed.groupby(path).transform("max").where(blocks["named"], headed)
-    scores *= _ARTICLE_FACTORS[blocks["article"].to_numpy(int)] * _HEADLINE_FACTOR**headed
-
-    # Smooth over the paths of a container, so that headings and lists go with their paragraphs.
-    scores = (scores * ~mostly_links).groupby(container).transform("max")
-    # Smooth along the page, for blocks that have a container of their own amid the article.
+def _smoothed(blocks: pd.DataFrame, scores: pd.Series) -> pd.Series:
+    """Raise each block to what its surroundings score."""
+    # Over the paths of a container, so that headings and lists go with their paragraphs.
+    scores = scores.groupby([blocks["page"], blocks["container"]]).transform("max")
+    # Along the page, for blocks that have a container of their own amid the article.
     around = sum(
         weight
         * _neighbours(blocks, scores, distance)
         * (_neighbours(blocks, blocks["container"], distance) == blocks["outer"])
         for distance, weight in _KERNEL.items()
     )
-    scores = np.maximum(scores, around / sum(_KERNEL.values())) * ~mostly_links
-    scores = np.maximum(scores, _neighbours(blocks, scores, -1) * blocks["headline"])
-    return (scores > 0) & (scores >= threshold * scores.groupby(blocks["page"]).transform("max"))
+    return np.maximum(scores, around / sum(_KERNEL.values()))
+
+
+def _shares_of_best(blocks: pd.DataFrame) -> pd.Series:
+    """Each block's fused, weighted and smoothed score, as a share of the best on its page."""
+    ratio, in_a_row, unlinked = _path_ratios(blocks)
+    page, weight, headline = blocks["page"], blocks["weight"], blocks["heading"] == 1
+    headed = _neighbours(blocks, headline, 1).groupby([page, blocks["container"]]).transform("max")
+    headed = headed.groupby([page, blocks["path"]]).transform("max").where(blocks["named"], headed)
+    # Blocks in a row count for more, so one article outweighs a longer thread of comments.
+    own = ratio * np.sqrt(in_a_row) * weight * unlinked
+    own *= _ARTICLE_FACTORS[blocks["article"].to_numpy(int)] * _HEADLINE_FACTOR**headed
+    best = own.groupby(page).transform("idxmax").to_numpy(int)
+
+    # Smoothing lifts a part that is named like furniture only as far as its ratio bears out.
+    of_part = (ratio * weight).groupby([page, blocks["part"]]).transform("max")
+    likeness = (of_part / (ratio * weight).to_numpy()[best]).clip(upper=1)
+    scores = _smoothed(blocks, own) * unlinked
+    scores = np.maximum(scores, _neighbours(blocks, scores, -1) * headline)
+    scores *= likeness.where(weight < weight.to_numpy()[best], 1)
+    least = (weight.to_numpy()[best] <= FURNITURE_WEIGHT) * _LEAST_FOR_FURNITURE / THRESHOLD
+    return (scores / np.maximum(own.to_numpy()[best], least)).fillna(0)
 
 
 def main_texts(pages: pa.Array, threshold: float = THRESHOLD) -> pa.Array:
     """The main text of each page."""
     blocks = _blocks(pages)
-    if len(blocks) and len(blocks := _candidates(blocks)):
-        blocks = blocks[_content(blocks, threshold)]
+    if len(blocks):
+        blocks = blocks[_shares_of_best(_unwrapped(blocks)) >= threshold]
     parts = [[] for _ in range(len(pages))]
     for page, text in zip(blocks["page"], blocks["text"]):
         parts[page].append(text)

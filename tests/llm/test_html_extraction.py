@@ -1,6 +1,9 @@
 """The pages, their adverts and their reader comments are made up for the tests."""
 
+import re
+
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from recolake.llm.html_extraction import extract_main_text, main_texts
@@ -31,6 +34,14 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<td>{CHATTER}<tr><td>Imprint.</table>",
     "all in a form": f"<form><nav>{LINKS}</nav><div>{BODY}</div><footer>Imprint.</footer></form>",
     "bare": f"{LINKS}{BODY}",
+    "misleading wrapper": f"""<div class="content-sidebar-wrap"><article>{BODY}</article>
+        <aside>{CHATTER}</aside></div><div>All rights reserved, 2020.</div>""",
+    "misleading class": f'<nav>{LINKS}</nav><article class="post comments-open">{BODY}</article>',
+    "misleading name": f'<div class="a">{LINKS}</div><div class="sidebar">{BODY}</div>',
+    "article in a form": f"<form>{LINKS}<article>{BODY}</article></form><footer>{FIRST}</footer>",
+    "advert amid plain text": f"""<div class="c"><h1>Flood</h1><p>{FIRST}</p><h2>After</h2>
+        <div class="ad-slot">Buy, now!</div><p>{SECOND}<p>{THIRD}<ul><li>One<li>Two</ul></div>
+        <div class="comments-area">{CHATTER * 30}</div>""",
 }
 
 
@@ -75,8 +86,40 @@ def test_the_article_is_found_in_any_layout(spark):
         ("<style>p {}</style><script>never closed", ""),
         ("<![odd[ x ]]><p title='a>b'>&#xD800;<svg/> &#" + "1" * 9000, "\ufffd \ufffd"),
         ('<p>cut off<a x="' * 2 + "<a " * 50_000, "cut off"),
+        (
+            f'<article><p>{FIRST}<section id="discussion"><h2>Discussion</h2><p>So.</section>',
+            f"{FIRST} Discussion So.",
+        ),
+        (
+            f'<article><p>{THIRD}<section id="related-work"><h2 id="search">On</h2><p>{FIRST}',
+            f"{THIRD} On {FIRST}",
+        ),
+        ('<p>The <span class="search-hit">river</span> rose.</p>', "The river rose."),
+        (
+            f'<article><p>{FIRST}</p><h2><a href="#x">Aftermath</a></h2><p>{THIRD}</p></article>',
+            f"{FIRST} Aftermath {THIRD}",
+        ),
     ],
-    ids=range(14),
+    ids=range(18),
 )
 def test_small_pages(html, text):
     assert extracted(html) == text
+
+
+def test_no_name_rules_a_block_out_before_its_ratio_is_seen():
+    page = pa.array([LAYOUTS["semantic"]])
+    everything = " ".join(re.sub("<label>.*</label>|<[^>]*>", " ", LAYOUTS["semantic"]).split())
+    assert main_texts(page, threshold=0).to_pylist() == [everything]
+
+
+def test_the_ratios_find_the_article_without_any_telling_name(sample_dir):
+    pages = pq.read_table(f"{sample_dir}/pages.parquet")["html"].to_pylist()
+    expected = main_texts(pa.array(pages)).to_pylist()
+    scrambled = [re.sub(r'class="(\w+)"', r'class="zq\1x"', page) for page in pages]
+    assert main_texts(pa.array(scrambled)).to_pylist() == expected
+
+    def as_division(tag: re.Match) -> str:
+        return "</div>" if tag[1] else f'<div class="c{len(tag[2])}">'
+
+    plain = pa.array([re.sub("<(/?)(article|nav|footer)>", as_division, page) for page in scrambled])
+    assert sum(map(str.__eq__, main_texts(plain).to_pylist(), expected)) >= 0.95 * len(pages)
