@@ -5,9 +5,9 @@ keys to the shard that owns it, all keys for one shard in one row. So a key that
 its shard eight bytes for each stretch, and nothing is broadcast, whatever the size of the corpus.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from itertools import islice
 from math import ceil
 
 import numpy as np
@@ -16,17 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recolake.llm.words import (
-    SLICE_BYTES,
-    Words,
-    as_binaries,
-    changes,
-    flat_bytes,
-    list_sums,
-    ranges,
-    slices,
-    starts_of,
-)
+from recolake.llm.words import Words, as_binaries, changes, flat_bytes, ranges, slices, starts_of
 from recolake.operators.merge import union_all
 from recolake.sources.scratch import Staging
 
@@ -36,9 +26,12 @@ BOUNDARY = 0
 STRETCH_TOKENS = 1 << 18
 KEYS_PER_SHARD = 1 << 20
 
-# A look-up works through the stretches in turns, and needs the shuffle space of only one. Their
-# number is odd, so that it divides the stretches' ids evenly. A small corpus needs fewer.
-_MAX_TURNS = 5
+# Stretches are stored in so many lots. A look-up works through those in turns, and so needs the
+# shuffle space of only one. A small corpus has several lots in a turn.
+_LOTS = 8
+
+# Gives the value of each key, or NaN if it has none.
+Finder = Callable[[np.ndarray], np.ndarray]
 
 _PACKED = (
     "docs array<struct<doc_id:bigint,text_hash:bigint>>, size bigint,"
@@ -103,7 +96,7 @@ def packed(texts: DataFrame) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
-            for rows in slices(flat_bytes(batch["text"])[1] + 64, min(SLICE_BYTES, wanted)):
+            for rows in slices(flat_bytes(batch["text"])[1] + 64, wanted):
                 held.append((batch["doc"][rows], *_framed_words(batch["text"][rows])))
                 if sum(len(tokens) for _, tokens, _ in held) >= wanted:
                     yield as_row(held)
@@ -111,7 +104,8 @@ def packed(texts: DataFrame) -> DataFrame:
         if held:
             yield as_row(held)
 
-    return texts.mapInArrow(pack, _PACKED).withColumn("stretch", F.monotonically_increasing_id())
+    places = {"stretch": F.monotonically_increasing_id(), "lot": F.spark_partition_id() % _LOTS}
+    return texts.mapInArrow(pack, _PACKED).withColumns(places)
 
 
 def total_size(stretches: DataFrame) -> int:
@@ -123,76 +117,86 @@ def _shard_count(spark: SparkSession, keys: int) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), ceil(keys / KEYS_PER_SHARD))
 
 
-def _in_runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """An order of the keys by their high bits, and which places in it begin a run of equal keys.
+def _firsts(keys: np.ndarray) -> np.ndarray:
+    """Sort the keys in place, and tell where each distinct one begins."""
+    keys.sort()
+    return np.flatnonzero(changes(keys))
 
-    Sorting keys with their positions in the low bits is several times faster than an indirect
-    sort. If two keys agree in all other bits, either may get several runs.
-    """
-    low = np.uint64((1 << len(keys).bit_length()) - 1)
-    tagged = keys.view(np.uint64) & ~low | np.arange(len(keys), dtype=np.uint64)
-    tagged.sort()
-    order = (tagged & low).view(np.int64)
-    return order, changes(keys.take(order))
 
+def _by_shard(shards: int, keys: np.ndarray, **more: np.ndarray) -> pa.RecordBatch:
+    """Sorted keys and their columns, in one row for each shard. A shard is a range of keys."""
+    borders = np.arange(shards, dtype=np.uint64) * np.uint64((2**64 - 1) // shards) + 2**63
+    sizes = np.diff(np.searchsorted(keys, borders.view(np.int64)), append=len(keys))
+    filled = np.flatnonzero(sizes)
+    cut = {name: as_binaries(own, sizes[filled]) for name, own in {"keys": keys, **more}.items()}
+    return pa.record_batch({"shard": filled.astype(np.int32)} | cut)
 
-def _by_shard(keys: np.ndarray, shards: int, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """The columns in one row for each shard, given their keys in the order of ``_in_runs``."""
-    owners = (keys.view(np.uint64) >> 32) * np.uint64(shards) >> 32
-    firsts = np.flatnonzero(changes(owners))
-    sizes = np.diff(firsts, append=len(keys))
-    cut = {name: as_binaries(values, sizes) for name, values in columns.items()}
-    return pa.record_batch({"shard": owners[firsts].astype(np.int32)} | cut)
+
+def _sent(
+    stretches: DataFrame, keys_of: Callable[[Stretch], np.ndarray], shards: int, counted: bool
+) -> DataFrame:
+    """What each ``stretch`` has for each ``shard``: its distinct ``keys``, and their ``counts``."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, stretch in Stretch.all_of(batches):
+            firsts = _firsts(keys := keys_of(stretch))
+            more = {"counts": np.diff(firsts, append=len(keys)).astype(np.int32)} if counted else {}
+            rows = _by_shard(shards, keys.take(firsts), **more)
+            yield rows.add_column(0, "stretch", pa.repeat(number, len(rows)))
+
+    returns = "stretch bigint, shard int, keys binary" + ", counts binary" * counted
+    return stretches.mapInArrow(send, returns)
+
+
+def _tally(held: list[tuple[np.ndarray, ...]], least: int) -> tuple[np.ndarray, ...]:
+    """Of keys, counts and stretches: each key that occurs often enough, its total and first."""
+    keys, counts, stretches = map(np.concatenate, zip(*held))
+    firsts = _firsts(ordered := keys.copy())
+    distinct, totals = ordered.take(firsts), np.diff(firsts, append=len(keys))
+    repeated = np.flatnonzero(counts > 1)
+    np.add.at(totals, np.searchsorted(distinct, keys[repeated]), counts[repeated] - np.int64(1))
+    frequent = np.flatnonzero(totals >= least)
+    # The extra entry takes the stretches of all other keys.
+    first = np.full(len(frequent) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(first, pd.Index(distinct[frequent]).get_indexer(keys), stretches)
+    return distinct[frequent], totals[frequent], first[:-1]
 
 
 def count_keys(
-    stretches: DataFrame,
-    size: int,
-    occurrences: Callable[[Stretch], Sequence[np.ndarray]],
-    parts: Sequence[str],
-    key_of: Callable[..., np.ndarray],
-    least: int,
-    table: Staging,
+    stretches: DataFrame, size: int, keys_of: Callable[[Stretch], np.ndarray], least: int = 1
 ) -> DataFrame:
-    """Each ``key`` that occurs ``least`` times in stretches of this size, with parts and ``count``.
+    """Each ``key`` that occurs ``least`` times in stretches of this ``total_size``.
 
-    ``occurrences`` gives a column for each of the ``parts``, and ``key_of`` hashes those. There is
-    a turn for each part, which counts its share of the keys, so a key's width costs no disk.
+    It comes with its ``count``, and with the first ``stretch`` that can tell what it stands for.
     """
-    shards = _shard_count(stretches.sparkSession, size)
-
-    def count(turn: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, stretch in Stretch.all_of(batches):
-            keys = key_of(*(columns := occurrences(stretch)))
-            due = np.flatnonzero(keys.astype(np.uint8) % len(parts) == turn)
-            order, begins = _in_runs(keys.take(due))
-            firsts = np.flatnonzero(begins)
-            chosen, counts = due[order[firsts]], np.diff(firsts, append=len(due)).astype(np.int32)
-            distinct = {name: values.take(chosen) for name, values in zip(parts, columns)}
-            yield _by_shard(keys.take(chosen), shards, distinct | {"count": counts})
-
-    def tally(held: list[list[np.ndarray]]) -> list[np.ndarray]:
-        *columns, counts = map(np.concatenate, zip(*held))
-        codes, keys = pd.factorize(key_of(*columns))
-        chosen = np.empty(len(keys), np.int64)
-        chosen[codes] = np.arange(len(codes))
-        return [*(values[chosen] for values in columns), np.bincount(codes, counts).astype(int)]
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
-            columns = [_numbers(batch[name]) for name in parts]
-            held.append([*columns, _numbers(batch["count"], np.int32)])
-            if sum(len(counts) for *_, counts in held[1:]) > KEYS_PER_SHARD:
-                held = [tally(held)]
-        totals = tally(held)
-        *columns, counts = (values[totals[-1] >= least] for values in totals)
-        yield pa.record_batch([key_of(*columns), *columns, counts], ["key", *parts, "count"])
+            counts, sizes = flat_bytes(batch["counts"])
+            senders = np.repeat(batch["stretch"].to_numpy(), sizes // 4)
+            held.append((_numbers(batch["keys"]), counts.view(np.int32), senders))
+            if sum(len(keys) for keys, *_ in held[1:]) > 2 * KEYS_PER_SHARD:
+                held = [_tally(held, 1)]
+        yield pa.record_batch([*_tally(held, least)], ["key", "count", "stretch"])
+
+    sent = _sent(stretches, keys_of, _shard_count(stretches.sparkSession, size), counted=True)
+    return sent.groupBy("shard").applyInArrow(add_up, "key bigint, count bigint, stretch bigint")
+
+
+def revisit(
+    stretches: DataFrame,
+    rows: DataFrame,
+    work: Callable[[Stretch, pa.Table], pa.Table],
+    returns: str,
+) -> DataFrame:
+    """Apply ``work`` to each stretch and the rows that name it as their ``stretch``."""
+
+    def apply(own: pa.Table, addressed: pa.Table) -> pa.Table:
+        ((_, stretch),) = Stretch.all_of(own.to_batches())
+        return work(stretch, addressed)
 
-    sent = ", ".join(["shard int", *(f"{name} binary" for name in [*parts, "count"])])
-    counted = ", ".join(f"{name} bigint" for name in ["key", *parts, "count"])
-    turns = (stretches.mapInArrow(partial(count, turn), sent) for turn in range(len(parts)))
-    return union_all(table(rows.groupBy("shard").applyInArrow(add_up, counted)) for rows in turns)
+    return stretches.groupBy("stretch").cogroup(rows.groupBy("stretch")).applyInArrow(apply, returns)
 
 
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,16 +210,15 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if stored == len(batch):
                 continue
             index, values = pd.Index(np.concatenate(keys)), np.concatenate(values)
-        asked = batch[stored:]
-        wanted, sizes = flat_bytes(asked["keys"])
-        places, counts = index.get_indexer(wanted.view(np.int64)), sizes // 8
-        found = places >= 0
+        wanted, sizes = flat_bytes(batch["keys"][stored:])
+        places = index.get_indexer(wanted := wanted.view(np.int64))
+        found = np.flatnonzero(places >= 0)
+        counts = np.diff(np.searchsorted(found, np.cumsum(sizes // 8)), prepend=0)
         yield pa.record_batch(
             {
-                "stretch": asked["stretch"],
-                "shard": asked["shard"],
-                "found": as_binaries(found.view(np.uint8), counts),
-                "values": as_binaries(values[places[found]], list_sums(found, counts)),
+                "stretch": batch["stretch"][stored:],
+                "keys": as_binaries(wanted.take(found), counts),
+                "values": as_binaries(values.take(places.take(found)), counts),
             }
         )
 
@@ -224,52 +227,40 @@ def look_up(
     stretches: DataFrame,
     entries: DataFrame,
     keys_of: Callable[[Stretch], np.ndarray],
-    finish: Callable[[Stretch, np.ndarray], pa.Table],
+    finish: Callable[[Stretch, Finder], pa.Table],
     returns: str,
     table: Staging,
 ) -> DataFrame:
-    """Have ``finish`` work on each stretch with the value of each of its keys; 0 if there is none.
+    """Have ``finish`` work on each stretch with the entries of its keys at hand.
 
     ``entries`` has a distinct ``key`` and its ``value``. ``table`` stores the steps.
     """
     shards = _shard_count(stretches.sparkSession, entries.count())
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, values = batch["key"].to_numpy(), batch["value"].to_numpy()
-            order, _ = _in_runs(keys)
-            yield _by_shard(keys[order], shards, {"keys": keys[order], "values": values[order]})
+        while some := list(islice(batches, 32)):
+            keys, values = (column.to_numpy() for column in pa.concat_batches(some).columns)
+            order = np.argsort(keys)
+            yield _by_shard(shards, keys[order], values=values[order])
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, stretch in Stretch.all_of(batches):
-            order, begins = _in_runs(keys := keys_of(stretch))
-            distinct = keys.take(order[begins])
-            rows = _by_shard(distinct, shards, {"keys": distinct})
-            yield rows.append_column("stretch", pa.repeat(number, len(rows)))
-
-    def apply(own: pa.Table, answers: pa.Table) -> pa.Table:
-        ((_, stretch),), answers = Stretch.all_of(own.to_batches()), answers.sort_by("shard")
-        order, begins = _in_runs(keys_of(stretch))
-        found = _numbers(answers["found"], bool)
-        of_distinct, values = np.zeros(len(found)), np.empty(len(order))
-        of_distinct[found] = _numbers(answers["values"], np.float64)
-        values[order] = of_distinct.take(np.cumsum(begins) - 1)
-        return finish(stretch, values)
+    def work(stretch: Stretch, answers: pa.Table) -> pa.Table:
+        index = pd.Index(_numbers(answers["keys"]))
+        values = np.append(_numbers(answers["values"], np.float64), np.nan)
+        return finish(stretch, lambda keys: values.take(index.get_indexer(keys)))
 
     dealt = table(entries.mapInArrow(deal, "shard int, keys binary, values binary"))
 
-    def finished(part: DataFrame) -> DataFrame:
+    def finished(lots: range) -> DataFrame:
+        due = stretches.where(F.col("lot").isin(*lots))
         answers = (
-            part.mapInArrow(ask, "shard int, keys binary, stretch bigint")
+            _sent(due, keys_of, shards, counted=False)
             .unionByName(dealt, allowMissingColumns=True)
             .repartitionById(shards, "shard")
             .sortWithinPartitions("shard", F.asc_nulls_first("stretch"))
             .groupBy("shard")
-            .applyInArrow(_answer, "stretch bigint, shard int, found binary, values binary")
+            .applyInArrow(_answer, "stretch bigint, keys binary, values binary")
         )
-        answered = part.groupBy("stretch").cogroup(answers.groupBy("stretch"))
-        return answered.applyInArrow(apply, returns)
+        return table(revisit(due, answers, work, returns))
 
-    turns = min(total_size(stretches) // (4 * KEYS_PER_SHARD) | 1, _MAX_TURNS)
-    parts = (stretches.where(F.col("stretch") % turns == turn) for turn in range(turns))
-    return union_all(table(finished(part)) for part in parts)
+    turns = min(1 << (total_size(stretches) // (4 * KEYS_PER_SHARD)).bit_length(), _LOTS)
+    return union_all(finished(range(turn, _LOTS, turns)) for turn in range(turns))

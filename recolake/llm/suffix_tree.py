@@ -7,18 +7,21 @@ with the corpus, and texts look their keys up in shards of them.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
+from itertools import islice, pairwise
 from math import log10
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recolake.functions.vectors import places_within
 from recolake.llm.corpus import annotate, keyed
-from recolake.llm.stretches import Stretch, count_keys, look_up, packed, total_size
-from recolake.llm.words import GOLDEN_RATIO, list_sums, mix, starts_of
+from recolake.llm.stretches import Finder, Stretch, count_keys, look_up, packed, revisit, total_size
+from recolake.llm.words import GOLDEN_RATIO, list_sums
+from recolake.operators.merge import union_all
 from recolake.sources.scratch import Staging, scratch_tables, stage
 
 # What the root adds to the count of every word, and of the one word that stands for unknown ones.
@@ -70,39 +73,51 @@ def _root_total(n_tokens: int, n_words: int) -> float:
     return n_tokens + _PSEUDO_COUNT * (n_words + 1)
 
 
-def _key_of(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
-    """A sequence's hash, from those of all its words but the last, and of all but the first."""
-    return mix(context.view(np.uint64) * GOLDEN_RATIO + suffix.view(np.uint64) + 1).view(np.int64)
-
-
 def _walk(keys: np.ndarray, depth: int) -> Iterator[np.ndarray]:
-    """From hashed words: the key of each with none, one and up to ``depth`` words before it."""
+    """From hashed words: the key of each with none, one and up to ``depth`` words before it.
+
+    A sequence's key is a polynomial hash, from those of all its words but the last and the first.
+    """
     yield keys
     for _ in range(depth):
-        keys = _key_of(np.roll(keys, 1), keys)
-        yield keys
+        longer = np.roll(keys, 1)
+        longer += 1
+        longer *= GOLDEN_RATIO.view(np.int64)
+        longer += keys
+        yield (keys := longer)
 
 
-def _count_words(stretches: DataFrame, size: int, table: Staging) -> DataFrame:
-    """The ``count`` of every ``word``. Of a text's two boundaries, only the last is a token."""
+def _ends(stretch: Stretch, depth: int) -> np.ndarray:
+    """Where a token has so many words before it in its text. Its first boundary is no token."""
+    return places_within(stretch.lengths) >= max(depth, 1)
 
-    def occurrences(stretch: Stretch) -> list[np.ndarray]:
-        return [np.delete(stretch.tokens(), starts_of(stretch.lengths))]
 
-    return count_keys(stretches, size, occurrences, ["word"], np.asarray, 1, table).drop("key")
+def _keys_at(depth: int, stretch: Stretch) -> np.ndarray:
+    *_, keys = _walk(stretch.tokens(), depth)
+    return keys[_ends(stretch, depth)]
 
 
-def _count_sequences(
-    stretches: DataFrame, size: int, depth: int, least: int, table: Staging
-) -> DataFrame:
-    """The sequences of ``depth + 1`` words that occur ``least`` times, with their two parts."""
+def _with_parts(max_context: int, stretch: Stretch, counted: pa.Table) -> pa.Table:
+    """Find counted sequences in a stretch, which tells their ``context`` and ``suffix``."""
+    index, parts = pd.Index(counted["key"].to_numpy()), np.zeros((2, len(counted)), np.int64)
+    for shorter, keys in pairwise(_walk(stretch.tokens(), max_context)):
+        ends = np.flatnonzero((rows := index.get_indexer(keys)) >= 0)
+        parts[:, rows[ends]] = shorter[ends - 1], shorter[ends]
+    known = counted.select(["depth", "key", "count"])
+    return known.append_column("context", [parts[0]]).append_column("suffix", [parts[1]])
 
-    def occurrences(stretch: Stretch) -> list[np.ndarray]:
-        *_, shorter = _walk(stretch.tokens(), depth - 1)
-        ends = np.flatnonzero(places_within(stretch.lengths) >= depth)
-        return [shorter[ends - 1], shorter[ends]]
 
-    return count_keys(stretches, size, occurrences, ["context", "suffix"], _key_of, least, table)
+def _count_sequences(
+    stretches: DataFrame, size: int, settings: TreeSettings, table: Staging
+) -> DataFrame:
+    """The sequences of two and more words that occur often enough, with their ``depth``."""
+    counted = union_all(
+        table(count_keys(stretches, size, partial(_keys_at, depth), settings.min_count))
+        .withColumn("depth", F.lit(depth))
+        for depth in range(1, max(settings.max_context, 1) + 1)
+    )
+    returns = "depth int, key bigint, count bigint, context bigint, suffix bigint"
+    return table(revisit(stretches, counted, partial(_with_parts, settings.max_context), returns))
 
 
 def _as_level(counted: DataFrame, shorter: DataFrame, depth: int) -> DataFrame:
@@ -169,7 +184,8 @@ def _lifts(
         lifts.append(retained.select("context", F.log10("other")))
         lifts.append(listed.select("key", F.log10(chance / inherited / F.col("other"))))
         parents = retained.select(F.col("parent").alias("context")).distinct()
-    return reduce(DataFrame.union, lifts).groupBy("key").agg(F.sum("lift").alias("lift"))
+    named = union_all(rows.toDF("key", "lift") for rows in lifts)
+    return named.groupBy("key").agg(F.sum("lift").alias("lift"))
 
 
 def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
@@ -180,13 +196,15 @@ def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) ->
     with scratch_tables(docs.sparkSession) as table:
         stretches = table(packed(keyed(docs)))
         size = total_size(stretches)
-        vocabulary = stage(_count_words(stretches, size, table))
+        counted = count_keys(stretches, size, partial(_keys_at, 0))
+        vocabulary = stage(counted.select(F.col("key").alias("word"), "count"))
         n_tokens, n_words = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
         words = vocabulary.where(F.col("count") >= settings.min_count).toDF("key", "seen_0")
         levels = [words.withColumn("suffix", F.lit(None).cast("bigint"))]
+        counted = _count_sequences(stretches, size, settings, table)
         for depth in range(1, settings.max_context + 1):
-            counted = _count_sequences(stretches, size, depth, settings.min_count, table)
-            levels.append(table(_as_level(counted, levels[-1], depth)))
+            own = counted.where(F.col("depth") == depth).drop("depth")
+            levels.append(table(_as_level(own, levels[-1], depth)))
         sequences = stage(_lifts(levels, _root_total(n_tokens, n_words), settings, table))
     return SuffixTree(vocabulary, n_tokens, n_words, sequences, settings)
 
@@ -206,13 +224,18 @@ def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
         _, *longer = _walk(stretch.tokens(), max_context)
         return np.concatenate([~stretch.words, stretch.words, *longer])
 
-    def add_up(stretch: Stretch, values: np.ndarray) -> pa.Table:
-        of_words, longer = np.split(values, [2 * len(stretch.words)])
-        place = places_within(stretch.lengths)
+    def add_up(stretch: Stretch, find: Finder) -> pa.Table:
         # Both boundaries of a text have the same odds and lift, which are due once.
-        odds, lifts = of_words.reshape(2, -1).take(stretch.codes, axis=1) * (place > 0)
-        for depth, level in enumerate(longer.reshape(max_context, len(place)), 1):
-            lifts += level * (place >= depth)
+        odds, lifts = (
+            np.nan_to_num(find(keys)).take(stretch.codes) * _ends(stretch, 0)
+            for keys in (~stretch.words, stretch.words)
+        )
+        # Every token goes down the tree as far as its longest suffix there.
+        going_on = np.arange(len(lifts))
+        for depth, keys in islice(enumerate(_walk(stretch.tokens(), max_context)), 1, None):
+            found = find(keys.take(going_on))
+            in_tree = ~np.isnan(found) & _ends(stretch, depth).take(going_on)
+            lifts[going_on := going_on[in_tree]] += found[in_tree]
         terms = {"n_known": odds > 0, "odds": odds, "lift": lifts}
         sums = {name: list_sums(own, stretch.lengths) for name, own in terms.items()}
         return pa.table({"doc": stretch.docs, "n_tokens": stretch.lengths - 1} | sums)
