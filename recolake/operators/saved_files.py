@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recolake.functions.json_shape import json_shape, json_structure
+from recolake.operators.json_shapes import json_shapes
 from recolake.operators.partitioning import spread
 
 JSON_KINDS = ("game", "tag", "staff_reviews")
@@ -15,15 +15,6 @@ def of_kind(files: DataFrame, *kinds: str) -> DataFrame:
 
 
 def shape_counts(files: DataFrame) -> DataFrame:
-    """How many of the JSON files of each kind have each key structure.
-
-    Files are first grouped by their inferred schema, and only one of each group is walked through.
-    """
-    return (
-        of_kind(files, *JSON_KINDS)
-        .groupBy("file_kind", F.sha2(json_structure("file_text"), 256))
-        .agg(F.count("*").alias("files"), F.first("file_text").alias("example"))
-        .select("file_kind", "files", json_shape("example").alias("shape"))
-        .groupBy("file_kind", "shape")
-        .agg(F.sum("files").alias("file_count"))
-    )
+    """How many of the JSON files of each kind have each key structure."""
+    shapes = json_shapes(of_kind(files, *JSON_KINDS), "file_text", ["file_id", "file_kind"])
+    return shapes.groupBy("file_kind", "shape").agg(F.count("*").alias("file_count"))
