@@ -1,12 +1,9 @@
 """Cleaning titles and names, and turning them into keys that can be compared."""
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from recolake.session import ship_with_tasks
+from recolake.functions.characters import without_marks
 
 TRADEMARK_SIGNS = "®™"
 
@@ -30,12 +27,6 @@ def clean_title(title: Column | str) -> Column:
     return F.trim(F.translate(title, TRADEMARK_SIGNS, ""))
 
 
-@F.arrow_udf(StringType())
-def without_marks(texts: pa.Array) -> pa.Array:
-    """Decompose texts canonically and drop the combining marks. Spark has no built-in for it."""
-    return pc.replace_substring_regex(pc.utf8_normalize(texts, "NFD"), r"\p{M}+", "")
-
-
 def folded_key(text: Column | str) -> Column:
     """A key under which texts are equal whatever their case, accents and trailing spaces."""
     return F.rtrim(F.lower(without_marks(text)))
@@ -55,6 +46,3 @@ def title_key(title: Column | str) -> Column:
 def alias_key(alias: Column | str) -> Column:
     """The key of an alias. It keeps all punctuation but colons, so it matches more strictly."""
     return _stripped(F.replace(F.lower(alias), F.lit(":"), F.lit("")))
-
-
-ship_with_tasks(__name__)

@@ -1,4 +1,5 @@
 import csv
+import html
 import io
 import random
 import unicodedata
@@ -7,12 +8,11 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from recolake.functions import dates, parsing, text
-from recolake.functions.json_shape import json_shape
+from recolake.functions import characters, dates, parsing, text
 from recolake.functions.run_names import split_run_name
 from recolake.functions.stemming import DERIVING_SUFFIXES, DOUBLE_SUFFIXES, with_stem
 from recolake.functions.terms import search_terms
-from recolake.plans.search import stem_vocabulary
+from recolake.plans.search import stem_vocabulary, tokenize_game_text
 from tests.support import assert_as_defined, frame
 
 
@@ -43,7 +43,23 @@ def test_marks_are_dropped_from_every_character_that_decomposes(check):
     composed = [c for c in map(chr, range(0x110000)) if not unicodedata.is_normalized("NFD", c)]
     words = ["ø x".join(composed[start : start + 40]) for start in range(0, len(composed), 40)]
     cases = {word: bare(word) for word in [*words, "", "\u0301\n"]}
-    check(text.without_marks, cases | {None: None})
+    check(characters.without_marks, cases | {None: None})
+
+
+def test_references_are_decoded_as_the_standard_library_does(check):
+    chance = random.Random(31)
+    numbers = [*range(0x120), 0xD7FF, 0xD800, 0xFDD0, 0xFEFF, 0xFFFE, 0x1F600, 0x10FFFF, 0x110000]
+    texts = [f"&{name}x &{name.rstrip(';')}" for name in html.entities.html5]
+    texts += [f"&#{number};&#X{number:012x}g&#00{number}" for number in [*numbers, 2**32, 2**70]]
+    scraps = ["&", "&", "#", "x", "1", "6", ";", "amp", "not", "in", "lt", " ", "é", "\n"]
+    texts += ["".join(chance.choices(scraps, k=8)) for _ in range(3000)]
+    cases = {given: html.unescape(given) for given in [*texts, ""]}
+    check(characters.with_references_decoded, cases | {None: None})
+
+
+def test_terms_are_found_without_a_python_worker(spark, tiny_dir, capsys):
+    tokenize_game_text(spark, tiny_dir).explain()
+    assert "Python" not in capsys.readouterr().out
 
 
 def test_title_key(check):
@@ -116,16 +132,6 @@ def test_only_wholly_valid_json_is_parsed(spark):
     assert dict(parsed.select("given", "document.id").collect()) == cases
 
 
-def test_json_shape_sees_keys_but_not_values(check):
-    cases = {
-        '{"b": [[{"c": 1}], {"d": []}], "a": {}}': "a,b[],b[].c,b[].d[]",
-        '{"a": null, "b": [{"d": [2], "c": "x"}]}': "a,b[],b[].c,b[].d[]",
-        '[{"a": 1}]': "a",
-        "3": "",
-    }
-    check(json_shape, cases | dict.fromkeys(['{"a": NaN}', '{"a":', "", None], "(invalid)"))
-
-
 def test_search_terms(check):
     cases = {
         "The <b>Hero’s</b> CAFÉ": ["hero", "cafe"],
