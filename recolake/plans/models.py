@@ -1,6 +1,7 @@
 """Jobs that train the production model and turn it into stored recommendations."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from recolake.operators.block_ranking import LIST_LENGTH
 from recolake.operators.merge import present, upsert, upsert_outcomes
 from recolake.operators.nearby_games import nearly_best_games
 from recolake.operators.popularity import most_popular, stats_by_game
-from recolake.operators.ratings import MIN_TRAINING_RATINGS, RATING_KEY
+from recolake.operators.ratings import MIN_TRAINING_RATINGS
 from recolake.operators.serving import lists_per_user
 from recolake.operators.top_games import best_games
 from recolake.plans.site_writes import replay_site_writes
@@ -83,7 +84,7 @@ def train_hybrid_model(
     """Fit and save a model in which tags rate their games too, so that like games lie close."""
     work = Workspace(spark, data_dir, output_dir)
     training = _training_set(spark, data_dir, source, min_ratings, tag_kinds)
-    return save_model(als.fit(training, settings), work.output / "model")
+    return als.fit(training, settings, store=partial(save_model, folder=work.output / "model"))
 
 
 @job
@@ -104,7 +105,8 @@ def refit_saved_model(
     start = als.vectors_of(saved_model(spark, data_dir, model_dir), "game")
     frequent = ratings.with_min_ratings(RatingSource().read(spark, data_dir), min_ratings)
     taken = stage(present(frequent, start, ["game_id"]))
-    return als.predict(taken, save_model(als.refit(taken, start, settings), work.output / "model"))
+    model = als.refit(taken, start, settings, partial(save_model, folder=work.output / "model"))
+    return als.predict(taken, model)
 
 
 @job
@@ -201,7 +203,7 @@ def recommend_for_recent_raters(
         ratings.due_users(current, work.read("ratings"), als.vectors_of(model, "user"), min_ratings)
     )
     usable = present(present(current, due, ["user_id"]), games, ["game_id"])
-    users = stage(als.fold_in(stage(usable.select(*RATING_KEY, "rating")), games))
+    users = als.fold_in(usable, games)
 
     def save_vectors() -> None:
         fresh = users.select(F.lit("user"), "user_id", F.col("features").cast("array<float>"))

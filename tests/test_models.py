@@ -1,9 +1,12 @@
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
+from recolake.functions.equations import Equations
 from recolake.operators import als, least_squares
 from recolake.operators.als import AlsSettings
 from recolake.operators.ratings import training_set
@@ -11,7 +14,8 @@ from recolake.plans import models
 from recolake.session import MAX_GROUP_ROWS
 from recolake.sources.folders import Folder
 from recolake.sources.models import load_model
-from tests.support import frame, lines, post, rows, written
+from recolake.sources.scratch import shared_folder, stage
+from tests.support import file_states, frame, lines, post, rows, written
 
 REG = 0.1
 
@@ -84,6 +88,36 @@ def test_a_model_is_the_same_however_it_is_split_or_grouped(spark, planted, sett
         np.testing.assert_allclose(fitted(training, blocks=3), alone, atol=1e-5)
 
 
+def test_condensed_parts_solve_like_all_their_ratings():
+    chance, ids, parts = np.random.default_rng(5), np.array([7, -1, 3]), []
+    for counts in np.array([[500, 1, 5], [900, 1, 2]]):
+        parts.append(Equations(ids, counts, counts, chance.normal(size=(counts.sum(), 5))))
+    whole, condensed = Equations.merged(parts), Equations.merged([it.condensed() for it in parts])
+    assert list(condensed.sizes) == [2, 7, 10]
+    for own, vector in zip(np.split(whole.rows, whole.sizes.cumsum()), condensed.solutions(REG)):
+        fixed, penalty = own[:, :-1], REG * len(own) * np.eye(4)
+        np.testing.assert_allclose((fixed.T @ fixed + penalty) @ vector, fixed.T @ own[:, -1])
+
+
+def test_split_tags_and_users_of_one_id_stay_apart(spark, planted, settings, monkeypatch):
+    rated = frame(spark, "user_id bigint, game_id bigint, rating int", records(planted))
+    by_tags = rated.selectExpr("'genre' AS tag_kind", "user_id AS tag_id", "game_id", "1 AS rating")
+    training, few = training_set(rated, by_tags), AlsSettings(iterations=2, rank=3)
+    expected = [(*row[:2], pytest.approx(row[2], abs=1e-5)) for row in rows(als.fit(training, few))]
+    # Blocks so small that owners condense what they hold while reports are still coming in.
+    monkeypatch.setattr(least_squares, "_NUMBERS_PER_BLOCK", 40)
+    with settings({MAX_GROUP_ROWS: 16}):
+        assert rows(als.fit(training, AlsSettings(iterations=2, rank=3, blocks=3))) == expected
+
+
+def test_a_fit_leaves_nothing_but_its_model(spark, tables, planted, output):
+    shared = Path(shared_folder(spark).path.removeprefix("file:"))
+    before, data = file_states(shared), tables(ratings=records(planted))
+    settings = AlsSettings(iterations=4, rank=2, checkpoint_interval=1)
+    assert models.train_factor_model(spark, data, output, settings=settings).count() == 70
+    assert file_states(shared) == before
+
+
 def test_recent_raters_get_the_lists_of_their_exact_vectors(spark, tables, output, any_group_limit):
     chance = np.random.default_rng(3)
     games = dict(enumerate(chance.normal(size=(25, 3)).astype("f4").astype(float)))
@@ -147,22 +181,22 @@ def test_a_refit_equals_plain_alternation(spark, tables, planted, any_group_limi
     ]
 
 
-def test_a_refit_survives_the_loss_of_its_cached_blocks(spark, planted, monkeypatch):
-    cached, real_stage, lost = spark.sparkContext._jsc.getPersistentRDDs, least_squares.stage, []
+def test_a_refit_survives_the_loss_of_its_cached_blocks(spark, planted):
+    cached, lost = spark.sparkContext._jsc.getPersistentRDDs, []
     cached_before = set(cached())
 
     def loses_blocks(vectors):
         for key in set(cached()) - cached_before:
             lost.append(key)
             spark.sparkContext._jsc.env().blockManager().master().removeRdd(key, True)
-        return real_stage(vectors)
+        return stage(vectors)
 
-    monkeypatch.setattr(least_squares, "stage", loses_blocks)
     start = {game: [1.0, number / 8] for number, game in enumerate(IDS[:30])}
     model = als.refit(
         frame(spark, "ratings", records(planted)),
         frame(spark, "game_id bigint, features array<float>", start.items()),
         AlsSettings(iterations=1, blocks=3),
+        loses_blocks,
     )
     assert lost and set(cached()) <= cached_before
     games = solved(planted, "game_id", "user_id", solved(planted, "user_id", "game_id", start))
