@@ -16,6 +16,8 @@ _BYTES_PER_CORE = 32 << 20
 # A tile of a many-to-many join has about this many rows of either side.
 _TILE_SIDE = 256
 
+_STATIC_COPIES = 16
+
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a scan of a few small files over all cores, ahead of heavy work on each row.
@@ -66,6 +68,21 @@ def join_exploded(
     return rows.join(staged.hint("broadcast" if small else "merge"), list(keys), how)
 
 
+def join_static(rows: DataFrame, staged: DataFrame, key: str) -> DataFrame:
+    """Join rows, which may be a stream, to a staged table.
+
+    Spark splits no hot key ahead of a stream's state. So unless the table is small enough to
+    broadcast, a stream's rows are dealt over several copies of it.
+    """
+    if not rows.isStreaming:
+        return rows.join(staged, key)
+    if is_broadcastable(staged):
+        return rows.join(staged.hint("broadcast"), key)
+    copies = staged.withColumn("_copy", F.explode(F.lit(list(range(_STATIC_COPIES)))))
+    dealt = rows.withColumn("_copy", F.pmod(F.hash("*"), _STATIC_COPIES))
+    return dealt.join(copies.hint("merge"), [key, "_copy"]).drop("_copy")
+
+
 def is_broadcastable(rows: DataFrame) -> bool:
     """Whether the rows come from files whose measured size allows a broadcast."""
     files = InputFiles(rows)

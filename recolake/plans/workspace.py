@@ -7,7 +7,7 @@ from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 from itertools import count, groupby, zip_longest
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recolake.operators.merge import absent, exceeding, union_all
@@ -15,7 +15,7 @@ from recolake.sources.exports import export_delimited
 from recolake.sources.folders import Folder, InputFiles
 from recolake.sources.inputs import locate_table, read_table
 from recolake.sources.scratch import briefly_staged, fresh_folder
-from recolake.sources.table import Table, bucket_of
+from recolake.sources.table import Table
 
 _LOG = logging.getLogger(__name__)
 
@@ -26,9 +26,9 @@ Conversion = Callable[[DataFrame], DataFrame]
 BYTES_PER_SLICE = 1 << 40
 MAX_SLICES = 16
 
-# A table that a stream keeps current has buckets of about this size, which its marker lists.
-BYTES_PER_BUCKET = 32 << 20
-MIN_BUCKETS, MAX_BUCKETS = 4, 65_536
+
+def _slice_of(key: str, slices: int) -> Column:
+    return F.pmod(F.xxhash64(key), slices)
 
 
 @dataclass(frozen=True)
@@ -49,7 +49,7 @@ class Slice:
         """The rows that belong to this slice."""
         if self.count == 1:
             return rows
-        return rows.where(bucket_of(self.key, self.count) == self.index)
+        return rows.where(_slice_of(self.key, self.count) == self.index)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> Folder:
@@ -77,33 +77,14 @@ class Workspace:
         except FileNotFoundError:
             return False
 
-    def table(
-        self,
-        name: str,
-        keys: Sequence[str] = (),
-        initial: DataFrame | None = None,
-        buckets: int = 1,
-    ) -> Table:
+    def table(self, name: str, keys: Sequence[str] = (), initial: DataFrame | None = None) -> Table:
         """An output table."""
-        return Table(self.output / name, keys, initial, buckets=buckets)
+        return Table(self.output / name, keys, initial)
 
     def continued(self, name: str, keys: Sequence[str]) -> Table:
         """The output table that carries on the input table of the same name."""
         return self.table(name, keys, self.read(name))
 
-    def live_table(
-        self, name: str, keys: Sequence[str], sized_like: str, initial: DataFrame | None = None
-    ) -> Table:
-        """An output table for a stream, with buckets enough for the input ``sized_like``.
-
-        What it starts with is laid out in those buckets once, ahead of the first batch.
-        """
-        buckets = min(max(self._size(sized_like) // BYTES_PER_BUCKET, MIN_BUCKETS), MAX_BUCKETS)
-        table = self.table(name, keys, initial, buckets)
-        if initial is not None:
-            table.replace(table.read(), "start")
-        return table
-
     def build_once(self, name: str, label: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Fill an output table with what ``build`` returns, unless that is its latest label."""
         table = self.table(name)
@@ -144,7 +125,7 @@ def dealt_out(rows: DataFrame, slices: Sequence[Slice]) -> Iterator[list[DataFra
     if len(slices) <= 1:
         yield [part.of(rows) for part in slices]
         return
-    numbered = rows.withColumn("slice", bucket_of(slices[0].key, slices[0].count))
+    numbered = rows.withColumn("slice", _slice_of(slices[0].key, slices[0].count))
     wanted = numbered.where(F.col("slice").isin([part.index for part in slices]))
     with briefly_staged(rows.sparkSession, wanted, partition_by="slice") as dealt:
         yield [dealt.where(F.col("slice") == part.index).drop("slice") for part in slices]
@@ -154,7 +135,6 @@ def upsert_in_slices(
     table: Table, slices: Sequence[Slice], source: DataFrame, convert: Conversion
 ) -> DataFrame:
     """Convert and upsert the slices of ``source`` that the table lacks, and return the table."""
-    table.buckets = len(slices)
     attempt = _attempt(table, slices[0].work)
     pending = _unfinished(table, [replace(part, work=attempt) for part in slices])
     with dealt_out(source, pending) as sources:
@@ -176,7 +156,6 @@ def load_in_slices(
     A stored row wins, unless the new one is greater in the column ``greatest``. What is written
     also goes to ``dump`` as comma-separated files, for bulk loaders; later files win there.
     """
-    table.buckets = len(slices)
     pending = _unfinished(table, slices)
     with ExitStack() as stack:
         sources = stack.enter_context(dealt_out(source, pending))

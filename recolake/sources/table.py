@@ -1,46 +1,22 @@
 """Parquet output tables that can be replaced, added to and upserted by key."""
 
 import json
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from recolake.operators import merge
 from recolake.sources.folders import Folder
-from recolake.sources.scratch import briefly_staged
-from recolake.sources.versions import ADDED, CHANGED, FULL, Version, Versions
-
-# Up to this many buckets, every task writes a file to each, which saves a shuffle.
-_FEW_BUCKETS = 16
-
-
-def bucket_of(key: str, buckets: int) -> Column:
-    """Which of so many buckets a row falls in, by the hash of one column."""
-    return F.pmod(F.xxhash64(key), buckets)
-
-
-@dataclass(frozen=True)
-class _Contents:
-    """What a version's marker says: the folders that then make up the table, and their buckets."""
-
-    schema: dict
-    keys: list[str]
-    partition_by: list[str]
-    buckets: int
-    stored: dict[str, int] = field(default_factory=dict)
-    changed: dict[str, int] = field(default_factory=dict)
+from recolake.sources.versions import ADDED, CHANGED, FULL, PARTITION, Version, Versions
 
 
 class Table:
-    """Stored rows, which are never rewritten, and changed rows, which stand in for them by key.
+    """A partitioned Parquet folder to which every write appends its own rows, and nothing else.
 
-    Both lie in ``buckets`` by the first key; a table keeps the number of its first or latest full
-    write. A look-up reads only the buckets of its keys, and an upsert rewrites only the changed
-    rows of those. ``initial`` is what the table holds before its first write. A write under a
-    label that is already finished does nothing.
+    A reader takes the latest row of each key from the finished writes since the last full one.
+    ``initial`` is what the table holds before its first write. A write under a label that is
+    already finished does nothing.
     """
 
     def __init__(
@@ -49,14 +25,11 @@ class Table:
         keys: Sequence[str] = (),
         initial: DataFrame | None = None,
         partition_by: Sequence[str] = (),
-        buckets: int = 1,
     ):
-        self.spark = folder.spark
         self.versions = Versions(folder)
         self.keys = list(keys)
         self.initial = initial
         self.partition_by = list(partition_by)
-        self.buckets = buckets
 
     def exists(self) -> bool:
         """Whether there is anything to read, written or initial."""
@@ -66,121 +39,65 @@ class Table:
         """Whether the write with this label has finished."""
         return self.versions.labelled(label) is not None
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._current(self._contents(), lambda rows: rows)
-
-    def look_up(
-        self, wanted: DataFrame, on: Sequence[str] | None = None, unchanged: bool = False
-    ) -> DataFrame:
-        """The current rows that agree with a ``wanted`` row on the key, or on its first columns.
+    def read(self, pick: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows. ``pick`` may narrow them by key before the latest are chosen."""
+        if not (versions := self.versions.current()):
+            if self.initial is None:
+                raise FileNotFoundError(f"no table at {self.versions.folder.path}")
+            return pick(self.initial)
+        stored = pick(self._scan([it for it in versions if it.kind != CHANGED])).drop(PARTITION)
+        if not (changes := [it for it in versions if it.kind == CHANGED]):
+            return stored
+        keys, changed = json.loads(changes[-1].note())["keys"], pick(self._scan(changes))
+        latest = merge.last_per_key(changed, keys, [PARTITION]) if changes[1:] else changed
+        return merge.upsert(stored, latest.drop(PARTITION), keys)
 
-        With ``unchanged``, they are the stored rows as they were before any upsert.
-        """
-        if contents := self._contents():
-            buckets = self._buckets_of(wanted, contents)
-            changed = {} if unchanged else _within(contents.changed, buckets)
-            contents = replace(contents, stored=_within(contents.stored, buckets), changed=changed)
-        return self._current(contents, lambda rows: merge.present(rows, wanted, on or self.keys))
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """The current rows whose key a ``wanted`` row has."""
+        return self.read(lambda rows: merge.present(rows, wanted, self.keys))
 
     def written(self, label: str) -> DataFrame:
-        """The rows in the files of the finished write with this label."""
-        return self._rows_of(self.versions.labelled(label))
+        """The rows of the finished write with this label."""
+        return self._scan([self.versions.labelled(label)]).drop(PARTITION)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
-        empty = _Contents(rows.schema.jsonValue(), self.keys, self.partition_by, self.buckets)
-        return self._rows_of(self._write(rows, empty, FULL, label))
+        return self._scan([self._write(rows, FULL, label)]).drop(PARTITION)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Store ``rows``, one per key, in place of the rows with the same key."""
-        if self.has(label) or not (contents := self._started(rows, label)):
-            return
-        if not contents.changed:
-            self._write(rows, contents, CHANGED, label)
-            return
-        with briefly_staged(self.spark, rows) as rows:
-            outdated = _within(contents.changed, self._buckets_of(rows, contents))
-            rows = merge.upsert(self._scan(outdated, contents), rows, self.keys)
-            untouched = dict(contents.changed.items() - outdated.items())
-            self._write(rows, replace(contents, changed=untouched), CHANGED, label)
+        self._write(rows, CHANGED if self._started() else FULL, label)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Store ``rows``, whose keys the caller knows to be new."""
-        if contents := self._started(rows, label):
-            self._write(rows, contents, ADDED, label)
+        self._write(rows, ADDED if self._started() else FULL, label)
 
     def insert_absent(self, rows: DataFrame, label: str | None = None) -> None:
         """Store those of ``rows``, one per key, whose key is not stored yet."""
         self.append(merge.absent(rows, self.read(), self.keys) if self.exists() else rows, label)
 
-    def _contents(self, version: Version | None = None) -> _Contents | None:
-        version = version or self.versions.newest()
-        return version and _Contents(**json.loads(version.note()))
+    def compact(self, beyond: int = 1) -> None:
+        """Write the current rows as one, if readers have to combine more than so many writes."""
+        if len(versions := self.versions.current()) > beyond:
+            self.partition_by = json.loads(versions[-1].note())["partition_by"]
+            self.replace(self.read())
 
-    def _started(self, rows: DataFrame, label: str | None) -> _Contents | None:
-        """What ``rows`` are to be added to. If that is nothing, they become the table instead."""
-        if not self.exists():
-            self.replace(rows, label)
-            return None
-        if not self.versions.newest():
+    def _started(self) -> bool:
+        if self.initial is not None and not self.versions.newest():
             self.replace(self.initial)
-        contents = self._contents()
-        return replace(contents, keys=self.keys or contents.keys)
-
-    def _buckets_of(self, rows: DataFrame, contents: _Contents) -> set[int]:
-        if contents.buckets == 1:
-            return {0}
-        found = rows.select(bucket_of(contents.keys[0], contents.buckets)).distinct()
-        return {bucket for (bucket,) in found.collect()}
-
-    def _current(
-        self, contents: _Contents | None, pick: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        if not contents:
-            if self.initial is None:
-                raise FileNotFoundError(f"no table at {self.versions.folder.path}")
-            return pick(self.initial)
-        rows = pick(self._scan(contents.stored, contents))
-        if rivals := _within(contents.changed, set(contents.stored.values())):
-            rows = merge.absent(rows, self._scan(rivals, contents), contents.keys)
-        if contents.changed:
-            rows = rows.union(pick(self._scan(contents.changed, contents)))
-        return rows
-
-    def _write(self, rows: DataFrame, before: _Contents, kind: str, label: str | None) -> Version:
+        return self.exists()
+
+    def _write(self, rows: DataFrame, kind: str, label: str | None) -> Version:
         def write(folder: Folder) -> str:
-            name = folder.path.rpartition("/")[2]
-            if before.buckets == 1:
-                rows.write.parquet(folder.path, partitionBy=before.partition_by or None)
-                made = {name: 0}
-            else:
-                dealt = rows.withColumn("bucket", bucket_of(before.keys[0], before.buckets))
-                if before.buckets > _FEW_BUCKETS:
-                    dealt = dealt.hint("rebalance", "bucket")
-                dealt.write.parquet(folder.path, partitionBy=["bucket", *before.partition_by])
-                made = {f"{name}/{entry}": int(entry.partition("=")[2]) for entry in folder.names()}
-            after = asdict(before)
-            after["changed" if kind == CHANGED else "stored"] |= made
-            return json.dumps(after)
+            rows.write.parquet(folder.path, partitionBy=self.partition_by or None)
+            layout = {"keys": self.keys, "partition_by": self.partition_by}
+            return json.dumps({"schema": rows.schema.jsonValue(), **layout})
 
         return self.versions.add(write, kind, label)
 
-    def _rows_of(self, version: Version) -> DataFrame:
-        contents, name = self._contents(version), version.folder.path.rpartition("/")[2]
-        folders = [path for path in contents.stored | contents.changed if path.startswith(name)]
-        return self._scan(folders, contents)
-
-    def _scan(self, folders: Collection[str], contents: _Contents) -> DataFrame:
-        schema = StructType.fromJson(contents.schema)
-        paths = [(self.versions.folder / name).path for name in sorted(folders)]
-        if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
-        # Spark finds partition columns only under a single root.
-        roots = [[path] for path in paths] if contents.partition_by else [paths]
-        scans = (self.spark.read.schema(schema).parquet(*each) for each in roots)
-        return merge.union_all(scans).select(schema.names)
-
-
-def _within(folders: dict[str, int], buckets: set[int]) -> dict[str, int]:
-    return {path: bucket for path, bucket in folders.items() if bucket in buckets}
+    def _scan(self, versions: Sequence[Version]) -> DataFrame:
+        root = self.versions.folder
+        schema = StructType.fromJson(json.loads(versions[-1].note())["schema"])
+        reader = root.spark.read.schema(schema.add(PARTITION, "string"))
+        paths = (version.folder.path for version in versions)
+        return reader.option("basePath", root.path).parquet(*paths).select(schema.names)

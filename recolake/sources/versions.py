@@ -18,7 +18,10 @@ _LOG = logging.getLogger(__name__)
 FULL, ADDED, CHANGED = "full", "added", "changed"
 MARKER = "_FINISHED"
 
-_NAME = re.compile(r"v(?P<number>\d+)-(?P<kind>[a-z]+)(?:-(?P<label>.+))?")
+# A version's folder is a partition of this name to Spark, whose values sort in order of writing.
+PARTITION = "version"
+
+_NAME = re.compile(rf"{PARTITION}=(?P<number>\d+)-(?P<kind>[a-z]+)(?:-(?P<label>.+))?")
 
 
 @dataclass(frozen=True)
@@ -61,6 +64,15 @@ class Versions:
         """The latest finished version, if there is one."""
         return next(filter(Version.is_finished, reversed(self._started())), None)
 
+    def current(self) -> list[Version]:
+        """The finished versions from the last full one on, oldest first."""
+        found = []
+        for version in filter(Version.is_finished, reversed(self._started())):
+            found.append(version)
+            if version.kind == FULL:
+                break
+        return found[::-1]
+
     def labels(self) -> list[str]:
         """The labels of all finished versions, oldest first."""
         return [each.label for each in self._started() if each.label and each.is_finished()]
@@ -84,7 +96,7 @@ class Versions:
             return finished
         started, self._known = self._started(), []
         number = started[-1].number + 1 if started else 1
-        folder = self.folder / "-".join(filter(None, [f"v{number:06d}", kind, label]))
+        folder = self.folder / "-".join(filter(None, [f"{PARTITION}={number:09d}", kind, label]))
         if folder.exists():
             return self.add(write, kind, label)
         folder.write_note(MARKER, write(folder) or "")

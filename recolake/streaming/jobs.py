@@ -3,28 +3,31 @@
 They run the batch operators on a stream. An aggregation keeps its state in Spark's state store and
 emits only the keys that a batch changed, which are upserted. There is no watermark, since a row
 counts however late it is. Joins on keys that may be hot are left to the batch writers, where Spark
-can split them; within a stateful stream it cannot. The tables lie in buckets, so a batch reads
-and writes only those of its own keys.
+can split them; within a stateful stream it cannot. What a table began with is put into the state
+once, so a batch appends its own rows to a table without reading it.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from recolake.operators import catalog, playtimes, popularity, reports, site_writes
 from recolake.operators.measures import RUN
-from recolake.operators.merge import absent, present, union_all
-from recolake.operators.partitioning import is_broadcastable, key_set
+from recolake.operators.merge import absent, present, upsert
+from recolake.operators.partitioning import is_broadcastable, join_static, key_set
 from recolake.operators.ratings import RATING_KEY
 from recolake.plans import site_writes as site
-from recolake.plans.catalog import GAME_SUMMARY, marked
+from recolake.plans.catalog import GAME_SUMMARY, game_table, marked
 from recolake.plans.workspace import Workspace
 from recolake.registry import job
 from recolake.session import concurrently
-from recolake.sources.scratch import briefly_staged, stage
-from recolake.sources.table import Table
+from recolake.sources.scratch import stage
+from recolake.streaming.rating_state import changed_ratings
 from recolake.streaming.runner import Pace, Streams
 
+# A table that every batch reads is compacted after so many batches.
+_MAX_UNCOMPACTED = 32
+
+_RATED = [*RATING_KEY, "rating"]
+
 
 @job
 def stream_rating_posts(
@@ -32,22 +35,18 @@ def stream_rating_posts(
 ) -> DataFrame:
     """Keep the ratings table current as posted ratings arrive, and list the rejected posts."""
     work = Workspace(spark, data_dir, output_dir)
-    table, games = _live_ratings(work), work.read("games")
-    rejects = work.live_table("rejected_posts", ["request_id"], "site_requests")
+    table, rejects = work.continued("ratings", RATING_KEY), site.reject_table(work)
+    games = work.read("games")
 
-    def apply_posts(latest: DataFrame, label: str) -> None:
-        # Only the starting rows keep their creation time: a late post may predate a new pair's.
-        started_with = table.look_up(latest, unchanged=True)
-        accepted = present(latest, games, ["game_id"])
-        table.upsert(site_writes.post_changes(accepted, started_with), label)
+    def apply_posts(changed: DataFrame, label: str) -> None:
+        table.upsert(present(changed, games, ["game_id"]).drop("stored_rating"), label)
 
     def report_rejects(posts: DataFrame, label: str) -> None:
         rejects.upsert(site_writes.rejected_posts(posts, games), label)
 
     with Streams(work, pace) as streams:
-        posts = site_writes.posts(streams.read("site_requests"))
-        streams.start("posts", site_writes.latest_posts(posts), apply_posts)
-        streams.start("rejects", posts, report_rejects)
+        streams.start("rejects", site_writes.posts(streams.read("site_requests")), report_rejects)
+        streams.start("posts", changed_ratings(streams.seed(table), _posts(streams)), apply_posts)
     return table.read()
 
 
@@ -55,25 +54,29 @@ def stream_rating_posts(
 def stream_game_stats(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep every game's statistics current by the differences that posted ratings make."""
-    work = Workspace(spark, data_dir, output_dir)
-    stored, games = work.read("ratings").select(*RATING_KEY, "rating"), work.read("games")
-    counted = work.live_table("counted_ratings", RATING_KEY, "ratings", stored)
-    stats = work.live_table(
-        "live_game_stats", ["game_id"], "games", popularity.stats_by_game(stored)
-    )
-
-    def apply_posts(latest: DataFrame, label: str) -> None:
-        changes = present(latest, games, ["game_id"]).select(stored.columns)
-        before = stats.look_up(key_set(latest, stats.keys, staged=False))
-        updated = popularity.stats_after(before, counted.look_up(latest), changes)
-        # Statistics go first, so that a replay never compares the batch with itself.
-        stats.upsert(updated, label)
-        counted.upsert(changes, label)
+    """Keep every game's statistics current by the differences that posted ratings make.
 
+    A post replaces an earlier post, which is looked up, or else the stored rating in its state.
+    """
+    work = Workspace(spark, data_dir, output_dir)
+    stored, games = work.table("starting_ratings", initial=work.read("ratings")), work.read("games")
     with Streams(work, pace) as streams:
-        posts = site_writes.posts(streams.read("site_requests"))
-        streams.start("stats", site_writes.latest_posts(posts), apply_posts)
+        changed = changed_ratings(streams.seed(stored), _posts(streams))
+        stats = work.table("live_game_stats", ["game_id"], popularity.stats_by_game(stored.read()))
+        posted = work.table("counted_posts", RATING_KEY, _no_rows(changed.select(*_RATED)))
+
+        def apply_posts(batch: DataFrame, label: str) -> None:
+            changes = present(batch, games, ["game_id"]).select(*_RATED)
+            at_start = batch.select(*RATING_KEY, "stored_rating").toDF(*_RATED)
+            counted = upsert(at_start, posted.look_up(batch), RATING_KEY)
+            before = stats.look_up(key_set(batch, stats.keys, staged=False))
+            # Statistics go first, so that a replay never compares the batch with itself.
+            stats.upsert(popularity.stats_after(before, counted, changes), label)
+            posted.upsert(changes, label)
+            for table in (stats, posted):
+                table.compact(_MAX_UNCOMPACTED)
+
+        streams.start("stats", changed, apply_posts)
     return stats.read()
 
 
@@ -83,34 +86,21 @@ def stream_library_imports(
 ) -> DataFrame:
     """Apply imported libraries to the playtime and ratings tables, against fixed cut points."""
     work = Workspace(spark, data_dir, output_dir)
-    table = _live_ratings(work)
-    user_playtimes, imported = (
-        work.live_table(name, ["user_id", "app_id"], "ratings")
-        for name in ("user_playtimes", "imported_entries")
-    )
+    table, minutes = work.continued("ratings", RATING_KEY), site.playtime_table(work)
     apps, scales = concurrently(
         spark, lambda: stage(site.known_apps(work)), lambda: site.import_scales(work)
     )
 
-    def rate(known: DataFrame, label: str) -> None:
-        # A game's rating depends on all its apps, some of which may have come in earlier batches.
-        imported.upsert(known, label)
-        users = key_set(known, ["user_id"], staged=False)
-        rated = site_writes.rated_entries(imported.look_up(users, ["user_id"]), scales)
-        estimates = site_writes.latest_estimates(rated)
-        own_ratings = table.look_up(users, ["user_id"])
-        table.upsert(site_writes.estimate_changes(estimates, own_ratings), label)
-
-    def apply_entries(latest: DataFrame, label: str) -> None:
-        known = present(latest, apps, ["app_id"])
-        minutes = known.select(*user_playtimes.keys, "playtime")
-        concurrently(
-            spark, lambda: user_playtimes.upsert(minutes, label), lambda: rate(known, label)
-        )
+    def store_playtimes(latest: DataFrame, label: str) -> None:
+        minutes.upsert(present(latest, apps, ["app_id"]).select(*minutes.keys, "playtime"), label)
 
     with Streams(work, pace) as streams:
-        entries = site_writes.library_elements(streams.read("site_requests")).dropna()
-        streams.start("libraries", site_writes.latest_entries(entries), apply_entries)
+        entries = _entries(streams)
+        streams.start("playtimes", site_writes.latest_entries(entries), store_playtimes)
+        # An import treats an earlier estimate like no rating, so those need no state.
+        given = streams.seed(table).where("NOT estimated")
+        changed = changed_ratings(given, rated=site_writes.rated_entries(entries, scales))
+        streams.start("estimates", changed.drop("stored_rating"), table.upsert)
     return table.read()
 
 
@@ -118,40 +108,14 @@ def stream_library_imports(
 def stream_site_writes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep one ratings table current from posts and imports together, as if in time order.
-
-    A late post decides anew which imports came before it, so no summary of them would do as state.
-    The writes are logged instead, and the pairs that a batch touches are replayed from the logs.
-    """
+    """Keep one ratings table current from posts and imports together, as if in time order."""
     work = Workspace(spark, data_dir, output_dir)
-    table, games, scales = _live_ratings(work), work.read("games"), site.import_scales(work)
-    post_log = work.live_table("post_log", [*RATING_KEY, "request_id"], "ratings")
-    import_log = work.live_table("import_log", [*post_log.keys, "app_id", "rating"], "ratings")
-
-    def apply_writes(requests: DataFrame, label: str) -> None:
-        posts = present(site_writes.posts(requests).where("rejection IS NULL"), games, ["game_id"])
-        rated = site_writes.rated_entries(site_writes.library_elements(requests).dropna(), scales)
-        with (
-            briefly_staged(spark, posts.distinct()) as posts,
-            briefly_staged(spark, rated.distinct()) as rated,
-        ):
-            concurrently(
-                spark, partial(post_log.upsert, posts, label), partial(
-                    import_log.upsert, rated, label
-                )
-            )
-            pairs = union_all(writes.select(*RATING_KEY) for writes in (posts, rated))
-            touched = key_set(pairs, RATING_KEY, staged=False)
-            changes = site_writes.replayed_changes(
-                site_writes.latest_posts(post_log.look_up(touched, RATING_KEY)),
-                import_log.look_up(touched, RATING_KEY),
-                table.look_up(touched, unchanged=True),
-            )
-            table.upsert(changes, label)
-
+    table, scales = work.continued("ratings", RATING_KEY), site.import_scales(work)
     with Streams(work, pace) as streams:
-        writes = streams.read("site_requests").where("endpoint IN ('rate', 'library')")
-        streams.start("writes", writes, apply_writes)
+        posts = join_static(_posts(streams), stage(work.read("games").select("game_id")), "game_id")
+        rated = site_writes.rated_entries(_entries(streams), scales)
+        changed = changed_ratings(streams.seed(table), posts, rated)
+        streams.start("writes", changed.drop("stored_rating"), table.upsert)
     return table.read()
 
 
@@ -161,11 +125,11 @@ def stream_game_records(
 ) -> DataFrame:
     """Grow the catalogue as saved records arrive. An earlier file that comes late still wins."""
     work = Workspace(spark, data_dir, output_dir)
-    table = work.live_table("games", ["game_id"], "games", marked(work.read("games"), added=False))
+    table, stored = game_table(work), work.read("games")
 
     def add_games(earliest: DataFrame, label: str) -> None:
-        stored = table.look_up(earliest, unchanged=True).where("NOT added")
-        table.upsert(marked(absent(earliest, stored, ["game_id"]), added=True), label)
+        known = present(stored, earliest, ["game_id"])
+        table.upsert(marked(absent(earliest, known, ["game_id"]), added=True), label)
 
     with Streams(work, pace) as streams:
         records = catalog.game_records(streams.read("saved_files"))
@@ -186,7 +150,7 @@ def stream_app_counts(
         if is_broadcastable(games):
             dump = present(dump, games.hint("broadcast"), ["app_id"])
         counts = playtimes.running_audience(dump)
-        table = work.live_table("app_counts", ["app_id"], "app_listings", _no_rows(counts))
+        table = work.table("app_counts", ["app_id"], _no_rows(counts))
 
         def store_counts(changed: DataFrame, label: str) -> None:
             table.upsert(present(changed, games, ["app_id"]), label)
@@ -204,15 +168,17 @@ def stream_measure_reports(
     with Streams(work, pace) as streams:
         files = streams.read("saved_files").where("file_kind = 'report'")
         averages = reports.line_averages(reports.user_lines(files.dropDuplicates(["file_id"])))
-        table = work.live_table(
-            "run_averages", [*RUN, "measure_name"], "saved_files", _no_rows(averages)
-        )
+        table = work.table("run_averages", [*RUN, "measure_name"], _no_rows(averages))
         streams.start("averages", averages, table.upsert)
     return table.read()
 
 
-def _live_ratings(work: Workspace) -> Table:
-    return work.live_table("ratings", RATING_KEY, "ratings", work.read("ratings"))
+def _posts(streams: Streams) -> DataFrame:
+    return site_writes.posts(streams.read("site_requests")).where("rejection IS NULL")
+
+
+def _entries(streams: Streams) -> DataFrame:
+    return site_writes.library_elements(streams.read("site_requests")).dropna()
 
 
 def _no_rows(stream: DataFrame) -> DataFrame:

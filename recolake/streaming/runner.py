@@ -9,6 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from recolake.plans.workspace import Workspace
 from recolake.sources.inputs import stream_table
 from recolake.sources.scratch import briefly_staged
+from recolake.sources.table import Table
+
+_START = "start"
 
 # Takes a batch's changed rows, and a label that is the same whenever that batch is replayed.
 BatchWriter = Callable[[DataFrame, str], None]
@@ -49,6 +52,12 @@ class Streams:
         """An input table as a stream."""
         return stream_table(self.work.spark, self.work.data_dir, name, self.pace.files_per_batch)
 
+    def seed(self, table: Table) -> DataFrame:
+        """The rows that a table began with, as a stream that has them all in its first batch."""
+        schema = table.replace(table.read(), _START).schema
+        folder = table.versions.labelled(_START).folder
+        return self.work.spark.readStream.schema(schema).parquet(folder.path)
+
     def start(self, name: str, rows: DataFrame, write: BatchWriter) -> None:
         """Hand each batch's new or updated rows to ``write``, resuming from saved progress."""
 

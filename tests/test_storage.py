@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from recolake.operators.ordering import numbered
 from recolake.plans.serving import age_rating_groups
+from recolake.plans.transfers import compact_table
 from recolake.session import SCALE_SETTINGS, broadcast_limit
 from recolake.sources import exports, scratch
 from recolake.sources.folders import Folder
@@ -53,7 +54,7 @@ def test_a_label_is_written_once(folder, pairs):
 def test_an_unfinished_write_is_ignored_and_redone(folder, output, pairs):
     table = Table(folder, ["key"])
     table.replace(pairs(a=1))
-    pairs(a=666).write.parquet(str(output / "v000002-changed-next"))
+    pairs(a=666).write.parquet(str(output / "version=000000002-changed-next"))
     assert rows(table.read()) == [("a", 1)] and not table.has("next")
     table.upsert(pairs(b=2), "next")
     assert rows(table.read()) == [("a", 1), ("b", 2)]
@@ -67,28 +68,26 @@ def test_replacing_deletes_nothing(folder, output, pairs):
     assert before.items() < file_states(output).items()
 
 
-def test_one_key_costs_one_bucket(spark, folder, output, pairs):
-    table = Table(folder, ["key"], buckets=20)
-    everything = {f"k{no}": no for no in range(200)}
-    table.replace(pairs(**dict.fromkeys(everything, 0)))
-    table.upsert(pairs(**everything))
-    found = table.look_up(pairs(k7=0))
-    assert rows(found) == [("k7", 7)] and rows(table.look_up(found, unchanged=True)) == [("k7", 0)]
-    (bucket,) = {Path(path).parent.name for path in found.inputFiles()}
-
+def test_an_upsert_reads_and_rewrites_nothing(folder, output, pairs):
+    table = Table(folder, ["key"], initial=pairs(a=9, z=9))
+    table.upsert(pairs(a=0, b=0))
+    for path in file_states(output):
+        path.write_text("corrupted on purpose: reading this file would fail")
     before = file_states(output)
-    table.upsert(pairs(k7=-1))
-    assert {path.parent.name for path in file_states(output).keys() - before} == {bucket}
-    assert dict(rows(written(spark, output))) == everything | {"k7": -1}
+    table.upsert(pairs(b=1), "change")
+    assert rows(table.written("change")) == [("b", 1)]
+    assert before.items() < file_states(output).items()
 
 
-def test_changes_do_not_pile_up_and_stored_rows_are_never_rewritten(folder, pairs):
+def test_writes_are_partitions_to_any_reader_and_can_be_compacted(spark, folder, output, pairs):
     table = Table(folder, ["key"], initial=pairs(a=9, z=9))
     for step, key in enumerate("abab"):
         table.upsert(pairs(**{key: step}))
-    assert rows(table.read()) == [("a", 2), ("b", 3), ("z", 9)]
-    folders = {Path(path).parent.name for path in table.read().inputFiles()}
-    assert folders == {"v000001-full", "v000005-changed"}
+    assert rows(table.look_up(pairs(b=0, z=0))) == [("b", 3), ("z", 9)]
+    latest = spark.read.parquet(str(output)).groupBy("key").agg(F.max_by("value", "version"))
+    compacted = compact_table(spark, str(output))
+    assert rows(latest) == rows(compacted) == [("a", 2), ("b", 3), ("z", 9)]
+    assert {Path(path).parent.name for path in compacted.inputFiles()} == {"version=000000006-full"}
 
 
 def test_an_empty_partitioned_table_keeps_its_columns(folder, pairs):
