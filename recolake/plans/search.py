@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from recolake.operators import autocomplete, documents, facets, relevance, serving, text_index
 from recolake.operators.catalog import earliest_games, game_records
+from recolake.operators.identity import next_free_id
 from recolake.operators.merge import absent
 from recolake.operators.popularity import STATS, stats_by_game
 from recolake.plans.search_index import Catalogue, SearchIndex
@@ -66,14 +67,15 @@ def stem_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | None =
 def build_term_index(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the inverted index of games' texts and tags, sorted so that a stem is found quickly.
+    """Write the inverted index of games' texts and tags, partitioned for looking stems up.
 
     Each stem of a field comes with its count there, the field's length, and the number of games
     that have it in that field. The search jobs take the output folder as their ``index_dir``.
     """
     work = Workspace(spark, data_dir, output_dir)
-    built = documents.search_documents(*map(work.read, CATALOG_TABLES), distinct_aliases=False)
-    return SearchIndex(work.output).rebuild(built)
+    index = SearchIndex(work.output)
+    index.rebuild(_full_documents(spark, data_dir))
+    return index.terms()
 
 
 @job
@@ -101,6 +103,40 @@ def grow_search_index(
     return ranked.join(stored, "game_id", "left").fillna(True).select(*ranked.columns, "added")
 
 
+@job
+def refresh_search_index(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    changed_dir: str | None = None,
+) -> DataFrame:
+    """Index stored games anew whose texts or tags have changed, and return the whole index.
+
+    The changed catalogue is the one in ``changed_dir``, or else the stored one with the details,
+    aliases and tags of the saved records. The index in the output folder is first built if it isn't
+    there. Only games whose document differs from the indexed one are analysed. ``refreshed`` marks
+    those whose document differs from the stored catalogue's.
+    """
+    work = Workspace(spark, data_dir, output_dir)
+
+    def changed_documents() -> DataFrame:
+        if changed_dir:
+            return stage(_full_documents(spark, changed_dir))
+        games, links, tags = map(work.read, CATALOG_TABLES)
+        records = stage(game_records(work.read("saved_files")))
+        first_new_id = next_free_id(tags.select("tag_id"), work.read("ratings").select("user_id"))
+        return stage(documents.updated_documents(records, games, links, tags, first_new_id))
+
+    index, changed = concurrently(
+        spark, lambda: _stored_index(spark, data_dir, work.output), changed_documents
+    )
+    index.refresh(changed)
+    altered = documents.differing(changed, _full_documents(spark, data_dir))
+    marks = altered.select("game_id", F.lit(True).alias("refreshed"))
+    return index.terms().join(stage(marks), "game_id", "left").fillna(False)
+
+
 @job
 def score_search_queries(
     spark: SparkSession,
@@ -179,6 +215,17 @@ def read_game_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     return facets.game_facets(*read_tables(spark, data_dir, *CATALOG_TABLES))
 
 
+def logged_results(spark: SparkSession, data_dir: str, game_facets: DataFrame) -> DataFrame:
+    """Every logged search with the ``place`` of each game that it finds in the catalogue."""
+    catalogue = _searched(spark, data_dir, None)
+    return _search_results(catalogue, _searches(spark, data_dir), game_facets)
+
+
+def _full_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = read_tables(spark, data_dir, *CATALOG_TABLES)
+    return documents.search_documents(*tables, distinct_aliases=False)
+
+
 def _analysed_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_index.analysed(text_index.text_fields(read_table(spark, data_dir, "games")))
 

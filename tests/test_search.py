@@ -1,6 +1,7 @@
 import math
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
 from recolake.operators import relevance, text_index
@@ -116,6 +117,53 @@ def test_a_grown_index_scores_like_one_built_afresh(spark, tables, tmp_path, out
     assert file_states(output) == finished
 
 
+def test_a_search_reads_only_the_files_of_its_stem(spark, tables, output):
+    games = [(no, f"Dragon word{no}") for no in range(40)]
+    data = tables(games=games, site_requests=[request(1, "search", q="dragons")])
+    search.build_term_index(spark, data, output)
+    files = file_states(output / "term_index")
+    (own,) = {path.parent for path in files if "dragon" in pq.read_table(path)["stem"].to_pylist()}
+    others = [path for path in files if path.parent != own]
+    for path in others:
+        path.write_text("corrupted on purpose: reading this file would fail")
+    assert len(others) >= 7 and search.search_stored_index(spark, data, output).count() == 40
+
+
+def test_a_refreshed_index_is_like_one_built_afresh(spark, tables, tmp_path, output, monkeypatch):
+    only_war = [{"facet": "theme", "wanted": "War"}]
+    searches = [request(no, "search", q=q) for no, q in enumerate(["dragon", "farm", "War", "sea"])]
+    shared = {
+        "site_requests": [*searches, request(9, "search", q="dragon", facets=only_war)],
+        "catalog_tags": [(1, 5, "theme", "War")],
+    }
+    games = [(1, "Dragon", ["Sea", "Sea"]), (2, "Farm", ["Dragon Farm"]), (3, "Sea"), (4, "Dragon")]
+    data = tables(games=games, game_links=[(2, "theme", 1)], **shared)
+    search.build_term_index(spark, data, output)
+    real, analysed = text_index.document_fields, []
+
+    def watched(documents):
+        analysed.extend(rows(documents, "game_id"))
+        return real(documents)
+
+    monkeypatch.setattr(text_index, "document_fields", watched)
+    for step, name in enumerate(["Old Farm", "Dragon Sea"]):
+        games[1:3] = [(2, name), (3, "The")]
+        changed = add_files(tmp_path / name, games=games, game_links=[(4, "theme", 1)], **shared)
+        if step == 0:
+            with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+                patch.setattr(text_index, "field_totals", lambda _: 1 / 0)
+                search.refresh_search_index(spark, data, output, changed_dir=changed)
+    refreshed = search.refresh_search_index(spark, data, output, changed_dir=changed)
+    assert analysed == [(2,), (3,), (4,), (2,)]
+    assert set(rows(refreshed, "game_id", "refreshed")) == {(1, False), (2, True), (4, True)}
+    assert_as_defined(refreshed.drop("refreshed"), "build_term_index", changed)
+    assert_as_defined(search.search_stored_index(spark, data, output), "search_games", changed)
+
+    finished = file_states(output)
+    search.refresh_search_index(spark, data, output, changed_dir=changed)
+    assert file_states(output) == finished
+
+
 def test_prefixes_are_plain_text(spark, tables):
     long_name = "A Very Long Name Indeed"
     names = ["Foo One", "fOO_two", "Éfoo", f"{long_name} I", f"{long_name} II"]
