@@ -1,7 +1,8 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from recolake.operators import nearby_games, top_games
+from recolake.operators import cones, nearby_games, top_games
 from recolake.operators.nearby_games import nearly_best_games
 from recolake.operators.top_games import best_games
 from recolake.plans.models import approx_recommendations
@@ -63,6 +64,31 @@ def test_users_skip_blocks_that_cannot_beat_their_list(spark, monkeypatch):
     assert visits == [20, 0]
 
 
+def test_cones_spare_more_pairs_than_radii_alone_and_lose_no_game():
+    chance = np.random.default_rng(14)
+    users, games = (np.rint(chance.normal(9, 99, (count, 4))) for count in (60, 50_000))
+    users[0], games[::50] = 0, games[np.argmax(games @ users[1])]
+    seen = [np.argsort(-games @ taste)[: 7 * user] for user, taste in enumerate(users)]
+    visits = pa.record_batch({"features": list(users), "seen": seen, "floor": [-np.inf] * 60})
+    pairs = {(user, game) for user, own in enumerate(seen) for game in own}
+    expected = brute_force(users, games, 10, pairs)
+
+    class Counting(cones.ConedBlock):
+        pairs = 0
+
+        def part_scores(self, tastes, part):
+            self.pairs += len(tastes) * len(part)
+            return super().part_scores(tastes, part)
+
+    table = pa.table({"game_id": np.arange(len(games)), "features": list(games)})
+    by_cone, by_radius = Counting(table, 10), Counting(table, 10)
+    by_radius.openings[:] = np.pi
+    for block in (by_cone, by_radius):
+        owners, listed = block.best(visits)
+        assert list(zip(owners, *listed.values())) == expected
+    assert by_cone.pairs < min(0.75 * by_radius.pairs, 0.25 * len(users) * len(games))
+
+
 @pytest.mark.parametrize("search", [best_games, nearly_best_games])
 def test_few_or_no_vectors(spark, search):
     one, none = np.ones((1, 2)), np.ones((0, 2))
