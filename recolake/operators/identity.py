@@ -3,11 +3,14 @@
 A rater is a ``rater_kind`` with a ``rater_key``, and the id map gives it a ``shared_id``.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recolake.operators.merge import union_all
+from recolake.operators.merge import first_per_key, union_all
 from recolake.operators.ordering import numbered
+from recolake.sources.scratch import stage
 
 REVIEWER = "reviewer"
 ACCOUNT = "account"
@@ -31,10 +34,55 @@ def new_ids(raters: DataFrame, first_id: int = 1) -> DataFrame:
 
     Tags come first, then reviewers, then accounts, and keys that are numbers go in numeric order.
     """
+    return numbered(raters, _sequence_order(), "shared_id", first_id)
+
+
+def _sequence_order() -> list[Column]:
     kind, key = F.col("rater_kind"), F.col("rater_key")
     number = F.when(kind != REVIEWER, key.try_cast("bigint"))
-    order = [kind == ACCOUNT, kind == REVIEWER, kind, number, key]
-    return numbered(raters, order, "shared_id", first_id)
+    return [kind == ACCOUNT, kind == REVIEWER, kind, number, key]
+
+
+def _is_tag() -> Column:
+    return ~F.col("rater_kind").isin(SITE_USER, REVIEWER, ACCOUNT)
+
+
+def clashes(id_map: DataFrame) -> DataFrame:
+    """The holders of every id that has several, each with its ``claim`` on it; 1 is the best.
+
+    Site users come first, since sessions and links name them, and then the order of ``new_ids``.
+    An id has at most one holder from each load, so its holders are few.
+    """
+    holders = Window.partitionBy("shared_id")
+    by_claim = holders.orderBy(F.col("rater_kind") != SITE_USER, *_sequence_order())
+    counted = {"claim": F.row_number().over(by_claim), "holders": F.count("*").over(holders)}
+    return id_map.withColumns(counted).where("holders > 1").drop("holders")
+
+
+def settled_clashes(id_map: DataFrame) -> DataFrame:
+    """The ``clashes`` with ``old_id`` and ``new_id``. All but the best claim get unused ids."""
+    holders = stage(clashes(id_map).withColumnRenamed("shared_id", "old_id"))
+    first_id = next_free_id(id_map.select("shared_id"))
+    movers = numbered(holders.where("claim > 1"), ["old_id", "claim"], "new_id", first_id)
+    return holders.where("claim = 1").withColumn("new_id", F.col("old_id")).unionByName(movers)
+
+
+def row_moves(settled: DataFrame, kind: str | None = None) -> DataFrame:
+    """The movers whose rows are in a table of one ``kind`` of rater, or else in one of tags.
+
+    Such rows name only an id, so they go with the best claim that this kind has on it.
+    """
+    own = settled.where(F.col("rater_kind") == kind if kind else _is_tag())
+    return first_per_key(own, ["old_id"], ["claim"]).where("old_id != new_id")
+
+
+def with_moved_ids(
+    rows: DataFrame, id_column: str, moves: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
+    """All rows, with the ``new_id`` of the move that agrees in its ``old_id`` and in ``by``."""
+    renumbering = moves.select(*by, F.col("old_id").alias(id_column), "new_id")
+    met = rows.join(renumbering, [*by, id_column], "left")
+    return met.withColumn(id_column, F.coalesce("new_id", id_column)).select(rows.columns)
 
 
 def with_user_ids(rows: DataFrame, id_map: DataFrame) -> DataFrame:

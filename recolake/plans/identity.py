@@ -1,21 +1,25 @@
 """Jobs that give raters their user ids, and move data under those ids."""
 
+import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recolake.operators import identity, playtimes
 from recolake.operators.catalog import TAG_KEY, game_records, tag_links, tag_mentions
-from recolake.operators.merge import absent, union_all
+from recolake.operators.merge import absent, first_per_key, union_all
 from recolake.operators.ratings import rating_counts
 from recolake.operators.reviews import all_reviews
-from recolake.plans.workspace import Workspace
+from recolake.plans.workspace import Conversion, Workspace
 from recolake.registry import job
 from recolake.session import concurrently
 from recolake.sources.scratch import stage, stage_all
 from recolake.sources.table import Table
 
+_LOG = logging.getLogger(__name__)
+
 # The input tables that hold ids of the sequence, and their columns.
 _STORED_IDS = {"ratings": "user_id", "catalog_tags": "tag_id"}
 
@@ -61,27 +65,63 @@ def extend_shared_ids(
 
     Each load is one write to the id map, so no id changes, is skipped or is given twice, in
     whatever order the loads run and however often. Returns the map, with the new raters ``added``.
+    Ids that several raters held already are listed in ``id_clashes``, for ``repair_id_clashes``.
     """
     work = Workspace(spark, data_dir, output_dir)
     if unknown := set(loads) - set(_LOADS):
         raise ValueError(f"unknown loads: {', '.join(sorted(unknown))}")
-    users = union_all(work.read(name).select("user_id") for name in ("ratings", "site_requests"))
-    stored = [
-        identity.as_raters(work.read("catalog_tags"), F.col("tag_kind"), "source_id"),
-        identity.as_raters(users.dropna().distinct(), identity.SITE_USER, "user_id"),
-    ]
     stored, *arrivals = stage_all(
-        union_all(
-            raters.select(*identity.RATER, F.col(own_id).alias("shared_id"))
-            for raters, own_id in zip(stored, ("tag_id", "user_id"), strict=True)
-        ),
-        *(_LOADS[load](work).select(*identity.RATER) for load in loads),
+        _stored_raters(work), *(_LOADS[load](work).select(*identity.RATER) for load in loads)
     )
     _id_table(work).insert_absent(stored)
     for raters in arrivals:
         register(work, raters)
+    id_map = _id_table(work).read()
+    if holders := work.table("id_clashes").replace(identity.clashes(id_map)).count():
+        _LOG.warning("%d raters share their id with another; see id_clashes", holders)
     known = stored.select(*identity.RATER, F.lit(False).alias("added"))
-    return _id_table(work).read().join(known, identity.RATER, "left").fillna(True)
+    return id_map.join(known, identity.RATER, "left").fillna(True)
+
+
+@job
+def repair_id_clashes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Find ids that separate loads gave to several raters, and move all but one to free ids.
+
+    ``data_dir`` lists the loads' output folders ahead of the stored tables. All their id maps
+    count, and a rater that several know has the id of the first. Site users keep their ids, and
+    tags go before reviewers and accounts. Writes the whole id map, the tags, their links and the
+    accounts' playtimes under the new ids. Returns each holder of a clashing id, with the number of
+    its ``moved_rows``.
+    """
+    work, rater = Workspace(spark, data_dir, output_dir), identity.RATER
+    loads = (Workspace(spark, folder, work.output.path) for folder in str(data_dir).split(","))
+    maps = [load.read("id_map") for load in loads if load.has_input("id_map")]
+    held = union_all(
+        rows.select(*rater, "shared_id", F.lit(place).alias("place"))
+        for place, rows in enumerate([*maps, _stored_raters(work)])
+    )
+    id_map = stage(first_per_key(held, rater, ["place"]).drop("place"))
+    settled = stage(identity.settled_clashes(id_map))
+
+    def move(name: str, id_column: str, kind: str | None, counted: Conversion) -> DataFrame:
+        rows, moves = work.read(name), stage(identity.row_moves(settled, kind))
+        work.table(name).replace(identity.with_moved_ids(rows, id_column, moves))
+        moved = counted(rows).select(F.col(id_column).alias("old_id")).join(moves, "old_id")
+        return moved.groupBy(*rater).agg(F.count("*").alias("moved_rows"))
+
+    def move_raters() -> None:
+        tags = identity.as_raters(work.read("catalog_tags"), F.col("tag_kind"), "source_id")
+        tags = identity.with_moved_ids(tags, "tag_id", settled, rater)
+        work.table("catalog_tags").replace(tags.drop(*rater))
+        _id_table(work).replace(identity.with_moved_ids(id_map, "shared_id", settled, rater))
+
+    steps = [move_raters, partial(move, "game_links", "tag_id", None, tag_links)]
+    if work.has_input("user_playtimes"):
+        steps.append(partial(move, "user_playtimes", "user_id", identity.ACCOUNT, lambda it: it))
+    _, *counts = concurrently(spark, *steps)
+    return settled.drop("claim").join(union_all(counts), rater, "left").fillna(0, "moved_rows")
 
 
 @job
@@ -152,6 +192,19 @@ def _id_table(work: Workspace) -> Table:
     return work.table("id_map", identity.RATER)
 
 
+def _stored_raters(work: Workspace) -> DataFrame:
+    """The stored tags and the site's users, with the ids that they hold."""
+    users = union_all(work.read(name).select("user_id") for name in ("ratings", "site_requests"))
+    stored = {
+        "tag_id": identity.as_raters(work.read("catalog_tags"), F.col("tag_kind"), "source_id"),
+        "user_id": identity.as_raters(users.dropna().distinct(), identity.SITE_USER, "user_id"),
+    }
+    return union_all(
+        raters.select(*identity.RATER, F.col(own_id).alias("shared_id"))
+        for own_id, raters in stored.items()
+    )
+
+
 def _admit(work: Workspace, accounts: DataFrame) -> DataFrame:
     raters = identity.as_raters(accounts, identity.ACCOUNT, "account_id")
     return identity.account_ids(register(work, raters))

@@ -47,3 +47,32 @@ def test_loads_continue_the_sequence_in_any_order_and_only_once(spark, raters, t
 
 def test_playtimes_move_under_the_ids_of_admitted_accounts(spark, raters):
     assert rows(identity.migrate_playtimes(spark, raters)) == [(3, app, app) for app in range(6)]
+
+
+def test_an_id_that_was_given_twice_is_reported(spark, raters, tables, output, caplog):
+    tables(site_requests=[request(1, "game", user_id=3)])
+    identity.admit_accounts(spark, raters, output)
+    identity.extend_shared_ids(spark, raters, output, loads=[])
+    reported = rows(written(spark, output / "id_clashes"))
+    assert reported == [("account", "900", 3, 2), ("user", "3", 3, 1)]
+    assert "2 raters share their id" in caplog.text
+
+
+def test_clashing_raters_move_once_and_with_their_rows(spark, raters, tables, tmp_path, output):
+    links = [(1, "theme", 1, None), (1, "app", None, 3)]
+    tables(site_requests=[request(no, "game", user_id=no) for no in (1, 3, 7)], game_links=links)
+    catalog.rekey_tag_links(spark, raters, tmp_path / "tags")
+    identity.migrate_playtimes(spark, raters, tmp_path / "accounts")
+    loads = f"{tmp_path / 'tags'},{tmp_path / 'accounts'},{raters}"
+    assert rows(identity.repair_id_clashes(spark, loads, output)) == [
+        *[("account", "900", 3, 10, 6), ("theme", "7", 1, 8, 1), ("theme", "8", 3, 9, 1)],
+        *[("user", "1", 1, 1, 0), ("user", "3", 3, 3, 0)],
+    ]
+    assert rows(written(spark, output / "catalog_tags"), "source_id", "tag_id") == [(7, 8), (8, 9)]
+    moved_links = rows(written(spark, output / "game_links"), "tag_id", "app_id")
+    assert moved_links == [(None, 3), (8, None), (9, None)]
+    assert rows(written(spark, output / "user_playtimes")) == [(10, app, app) for app in range(6)]
+
+    assert identity.repair_id_clashes(spark, f"{output},{loads}").isEmpty()
+    extended = identity.extend_shared_ids(spark, raters, output)
+    assert rows(extended, "shared_id") == [(no,) for no in (1, 2, 3, 7, 8, 9, 10, 11)]
