@@ -196,17 +196,19 @@ class BenchmarkIndex:
         met, indexed = sizes.sum(axis=1), max(len(self.passage_vectors), 1)
         for rows in slices(met, _PAIRS_AT_ONCE):
             found = self.filed[ranges(firsts[rows].ravel(), sizes[rows].ravel())]
-            yield np.divmod(np.unique((owners_of(met[rows]) + rows.start) * indexed + found), indexed)
+            given = rows.start + owners_of(met[rows])
+            yield np.divmod(np.unique(given * indexed + found), indexed)
 
     def candidates(self, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a given and an indexed passage that are close in the space, and then in fact."""
         least, found = self.settings.min_cosine, [np.zeros((2, 0), np.int64)]
-        for pairs in map(np.array, self.probed(passages)):
-            probing, of_pair = np.unique(pairs[0], return_inverse=True)
+        for given, indexed in self.probed(passages):
+            probing, of_pair = np.unique(given, return_inverse=True)
             vectors = self.space.vectors(passages.terms[probing])[of_pair]
-            close = pairs[:, np.einsum("pr,pr->p", vectors, self.passage_vectors[pairs[1]]) >= least]
-            exact = self.space.tf_idf.cosines(passages.terms[close[0]], self.passages.terms[close[1]])
-            found.append(close[:, exact >= least])
+            close = np.einsum("pr,pr->p", vectors, self.passage_vectors[indexed]) >= least
+            given, indexed = pairs = np.array([given[close], indexed[close]])
+            exact = self.space.tf_idf.cosines(passages.terms[given], self.passages.terms[indexed])
+            found.append(pairs[:, exact >= least])
         return tuple(np.hstack(found))
 
     def _check(self, item: int, text: np.ndarray, start: int) -> Iterator[tuple[float, bool]]:
@@ -270,7 +272,9 @@ def find_benchmark_leaks(
     spark, texts = docs.sparkSession, keyed(docs)
     with scratch_tables(spark) as table:
         items = table(_distinct_items(benchmark))
-        space = LatentSpace.fit(texts, items, settings.rank, settings.max_terms, settings.fit_passages)
+        space = LatentSpace.fit(
+            texts, items, settings.rank, settings.max_terms, settings.fit_passages
+        )
         found = [texts.limit(0).select("doc", F.inline(F.lit(None).cast(_LEAKS)))]
         for block in _blocks(items, settings.block_bytes):
             search = text_udf(BenchmarkIndex.of(block, space, settings).leaks, _LEAKS)

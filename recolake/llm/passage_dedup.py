@@ -148,9 +148,9 @@ def _extensions(runs: DataFrame, texts: DataFrame, table: Staging) -> DataFrame:
 
 
 def _without(text: Column, spans: Column) -> Column:
-    """The text without the spans. It is cut at a fixed width, so finding an offset costs nothing."""
+    """The text without the spans. In an encoding of fixed width, no offset has to be sought."""
     # The decoder takes a leading byte order mark for its own, so every piece is given one.
-    mark = F.lit("﻿".encode("utf-32-be"))
+    mark = F.lit("\ufeff".encode("utf-32-be"))
 
     def kept(wide: Column) -> Column:
         def piece(start: Column, end: Column) -> Column:

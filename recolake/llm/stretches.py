@@ -196,7 +196,8 @@ def revisit(
         ((_, stretch),) = Stretch.all_of(own.to_batches())
         return work(stretch, addressed)
 
-    return stretches.groupBy("stretch").cogroup(rows.groupBy("stretch")).applyInArrow(apply, returns)
+    together = stretches.groupBy("stretch").cogroup(rows.groupBy("stretch"))
+    return together.applyInArrow(apply, returns)
 
 
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -121,5 +121,5 @@ def test_the_ratios_find_the_article_without_any_telling_name(sample_dir):
     def as_division(tag: re.Match) -> str:
         return "</div>" if tag[1] else f'<div class="c{len(tag[2])}">'
 
-    plain = pa.array([re.sub("<(/?)(article|nav|footer)>", as_division, page) for page in scrambled])
+    plain = pa.array([re.sub("<(/?)(article|nav|footer)>", as_division, it) for it in scrambled])
     assert sum(map(str.__eq__, main_texts(plain).to_pylist(), expected)) >= 0.95 * len(pages)

@@ -1,9 +1,12 @@
+import random
+from collections import defaultdict
+
 import duckdb
 
 from recolake.definitions import definition
 from recolake.llm.line_dedup import drop_common_lines
 from recolake.llm.queries import common_line_report
-from tests.llm.corpus import documents
+from tests.llm.corpus import documents, prose
 from tests.support import assert_same_rows, rows
 
 
@@ -25,6 +28,33 @@ def test_a_common_line_stays_only_in_the_highest_document(spark):
     ]
 
 
+def test_dropped_lines_equal_those_of_a_plain_version(spark):
+    chance, holders = random.Random(4), defaultdict(set)
+    stock = [prose(chance, 9)[: chance.randint(38, 42)] for _ in range(40)]
+    dressings = [str, str, str.upper, " {}\t\r".format, "{}\xa0".format]
+    docs = [
+        (no, [chance.choice(dressings)(line) for line in chance.choices(stock, k=1 + no % 9)])
+        for no in range(70)
+    ]
+
+    def key(line: str) -> str:
+        return line.encode().strip().lower().decode()
+
+    def stays(doc_id: int, line: str) -> bool:
+        held_by = holders[key(line)]
+        return len(key(line)) < 40 or len(held_by) < 5 or doc_id == max(held_by)
+
+    for doc_id, lines in docs:
+        for line in lines:
+            holders[key(line)].add(doc_id)
+    kept = [[line for line in lines if stays(doc_id, line)] for doc_id, lines in docs]
+    found = drop_common_lines(documents(spark, [(no, "\n".join(lines)) for no, lines in docs]))
+    assert rows(found, "doc_id", "n_lines", "n_dropped", "kept_text") == [
+        (no, len(lines), len(lines) - len(kept[no]), "\n".join(kept[no])) for no, lines in docs
+    ]
+    assert 0 < sum(map(len, kept)) < sum(len(lines) for _, lines in docs)
+
+
 def test_the_report_is_as_its_sql_states(spark, sample_dir):
     database = duckdb.connect()
     database.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")

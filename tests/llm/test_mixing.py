@@ -52,7 +52,8 @@ def test_each_source_comes_within_a_block_of_its_target(mixed):
     targets = plain.capped_shares(WEIGHTS, caps, 1.5 * sizes.total())
     assert len(found) == len(DOCS) and {"tiny"} < {s for s in caps if taken[s] == caps[s]} < {*caps}
     for row in found:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert abs(taken[row.source] - row.target) <= MIX.block_words
 
 
@@ -86,8 +87,8 @@ def test_only_the_seed_changes_what_is_taken(spark, mixed):
 
 
 def test_odd_rows_and_weights(spark):
-    docs = [*[(1, "a b", "kept")] * 3, (2, "c", "unweighted"), (3, "d", "negative"), (4, "e", "nan")]
-    weights = [("kept", 0.0), ("kept", 1.0), ("negative", -1.0), ("nan", float("nan")), ("gone", 9.0)]
+    docs = [*[(1, "a b", "kept")] * 3, (2, "c", "unweighted"), (3, "d", "minus"), (4, "e", "nan")]
+    weights = [("kept", 0.0), ("kept", 1.0), ("minus", -1.0), ("nan", float("nan")), ("gone", 9.0)]
     clashing = dict.fromkeys(["key", "lane", "offset", "a.b", "Taken"], F.lit("own"))
     docs, weights = frame(spark, COLUMNS, docs).withColumns(clashing), weights_of(spark, weights)
     assert rows(mix_sources(docs, weights), "doc_id", "source_size", "taken", "key", "`a.b`") == [

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from recolake.llm.bpe import BytePairCodec, decode_documents, encode_documents
 from recolake.llm.decontamination import find_benchmark_leaks
 from recolake.llm.html_extraction import extract_main_text
+from recolake.llm.infilling import fill_in_middle
 from recolake.llm.line_dedup import drop_common_lines
 from recolake.llm.near_dedup import group_near_duplicates
 from recolake.llm.passage_dedup import remove_repeated_passages
@@ -74,6 +75,7 @@ OPERATORS = {
     remove_repeated_passages: ("removed", [], lambda spans: spans == []),
     tokenized: ("decoded_text", "", LONG.__eq__),
     with_page_text: ("main_text", "", LONG.__eq__),
+    fill_in_middle: ("n", 0, len(LONG).__eq__),
 }
 
 

@@ -1,16 +1,21 @@
 """The whole-table reports, against plain versions on the sample tables."""
 
 import html
+import os
 import re
 import zlib
+from array import array
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from hashlib import sha256
 
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 from recolake.llm import queries
 from recolake.llm.__main__ import main
+from recolake.llm.mixing import Mix
 from recolake.llm.suffix_tree import TreeSettings
 from tests.llm import plain
 from tests.support import rows
@@ -24,6 +29,9 @@ REPORTS = [
     queries.repeated_passage_report,
     queries.token_round_trip,
     queries.page_texts,
+    queries.infilling_examples,
+    queries.source_mix,
+    queries.spelling_variants,
 ]
 
 
@@ -50,6 +58,10 @@ def docs(table) -> list[tuple]:
     return table("documents", "doc_id", "text")
 
 
+def digest(text: str) -> str:
+    return sha256(text.encode()).hexdigest()
+
+
 def fold(doc_id: int, folds: int) -> int:
     return zlib.crc32(str(doc_id).encode()) % folds
 
@@ -93,21 +105,52 @@ def test_toxicity_scores(result_of, docs, table):
         0 <= score <= 1 and predicted == (score >= 0.7) for _, _, score, predicted, *_ in found
     )
     assert sum(row[3] == labels.get(row[0]) for row in found) > 0.85 * len(labels)
+    of_toxic = [row[3] for row in found if labels.get(row[0]) == 1]
+    assert sum(of_toxic) >= 0.5 * len(of_toxic) > 0
 
 
 def test_repeated_passage_report(result_of, docs):
-    seen = set()
-    for (_, text), row in zip(docs, result_of(queries.repeated_passage_report), strict=True):
-        _, n_chars, n_removed, n_spans, spans, kept = row
-        assert (n_chars, n_spans, kept) == (len(text), len(spans), plain.without(text, spans))
-        assert n_removed == len(text) - len(kept)
-        assert not kept or text not in seen or len(text.split()) < 20
-        seen.add(text)
+    expected, texts = [], [text for _, text in docs]
+    for (doc_id, text), spans in zip(docs, plain.repeated_passages(texts, "line", 20)):
+        kept = plain.without(text, spans)
+        expected.append((doc_id, len(text), len(text) - len(kept), len(spans), spans, kept))
+    assert result_of(queries.repeated_passage_report) == expected
 
 
 def test_token_round_trip(result_of, docs):
-    digests = [sha256(text.encode()).hexdigest() for _, text in docs]
-    assert [row[3] for row in result_of(queries.token_round_trip)] == digests
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    expected = []
+    for doc_id, text in docs:
+        ids = array("I", tokenizer.encode(text, add_special_tokens=False).ids)
+        expected.append((doc_id, len(ids), sha256(ids).hexdigest(), digest(text)))
+    assert result_of(queries.token_round_trip) == expected
+
+
+def test_infilling_examples(result_of, docs):
+    expected = []
+    for doc_id, text in docs:
+        *cuts, output = plain.infilling_example(doc_id, text)
+        expected.append((doc_id, *cuts, digest(output), digest(text)))
+    assert result_of(queries.infilling_examples) == expected
+
+
+def test_source_mix(result_of, table):
+    docs, sizes, taken = table("documents", "doc_id", "text", "source"), Counter(), Counter()
+    for _, text, source in docs:
+        sizes[source] += len(plain.words(text))
+    weights = {source: [3, 1, 2][place % 3] for place, source in enumerate(sorted(sizes))}
+    targets = plain.capped_shares(weights, sizes + sizes, 1.5 * sizes.total())
+    for (doc_id, text, source), row in zip(docs, result_of(queries.source_mix), strict=True):
+        size, target = len(plain.words(text)), pytest.approx(targets[source])
+        assert row[:4] == (doc_id, size, sizes[source], target) and row[4] <= 2 * size
+        taken[source] += row[4]
+    assert taken == pytest.approx(targets, abs=Mix.block_words)
+
+
+def test_spelling_variants(result_of, docs):
+    texts = (text.encode().lower().decode() for _, text in docs)
+    counts = Counter(run for text in texts for run in re.findall("[a-zÀ-ÿ]+", text))
+    assert result_of(queries.spelling_variants) == plain.spelling_variants(counts)
 
 
 def test_page_texts(result_of, table):

@@ -37,6 +37,27 @@ def test_gradients_equal_finite_differences():
         values -= 1e-3 * gradient / slope
 
 
+def test_scores_equal_a_plain_forward_pass(spark):
+    chance = random.Random(11)
+    texts = [prose(chance, length) for length in [0, 1, 2, 3, 9, 40, 500]]
+    network = text_cnn.train(slots_of(texts), np.arange(len(texts)) % 2, NetworkSettings(steps=20))
+    network.embeddings[:] = np.random.default_rng(2).normal(size=network.embeddings.shape)
+
+    def score(text: str | None) -> float:
+        blanks = [np.zeros(network.embeddings.shape[1])] * network.width
+        words = [network.embeddings[slots].sum(axis=0) for slots in slots_of([text or ""])[0]]
+        padded, total = [*blanks, *words, *blanks], network.bias[0]
+        windows = [np.concatenate(padded[at:][: network.width]) for at in range(len(words) + 4)]
+        for pattern, bias, weight in zip(network.filters, network.filter_bias, network.weights):
+            total += weight * max(0, *(pattern @ window + bias for window in windows))
+        return 1 / (1 + np.exp(-total))
+
+    docs = list(enumerate([*texts, None, " \n", texts[4]]))
+    found = rows(toxicity.score_toxicity(documents(spark, docs), network), "doc_id", "score")
+    assert found == [(no, pytest.approx(score(text), abs=1e-6)) for no, text in docs]
+    assert len({value for _, value in found}) == len(texts)
+
+
 def test_wide_filters_learn_what_only_word_order_tells():
     chance, labels = random.Random(12), np.arange(600) % 2
     texts = [
