@@ -1,68 +1,26 @@
-"""Removing lines or paragraphs that stood earlier in the corpus, in built-in functions only.
+"""Removing lines or paragraphs that stood earlier in the corpus.
 
 A text is exactly its units in a row. Their digests are grouped over the whole corpus, with partial
 minima first, so a unit that is in most documents costs no more than any other.
 """
 
+from string import whitespace
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recolake.functions.binding import let
 from recolake.llm.corpus import SPANS, annotate, keyed
+from recolake.llm.text_units import UNITS, Units, pick_units
+from recolake.llm.words import SLICE_BYTES, flat_bytes, slices, text_udf
+from recolake.operators.merge import union_all
 from recolake.sources.scratch import Staging, scratch_tables, stage
 
-# For each kind of unit: the characters that its end can begin with, and the whole end.
-UNIT_ENDS = {
-    "paragraph": (r"\n", r"\n[^\S\n]*+\n\s*+"),
-    "line": (r"\n", r"\n\s*+"),
-    "sentence": (r".!?\n。！？", r"[.!?][^\p{L}\p{N}\s]{0,3}\s++|[\n。！？]\s*+"),
-}
-
 # Where a piece of text starts and ends, in code points and in words.
 _EXTENT = ["start", "end", "word_start", "word_end"]
 
 
-def _cut(unit: str) -> Column:
-    """The units of ``text``, each with its end. White space alone makes none."""
-    openers, end = UNIT_ENDS[unit]
-    pattern = rf"(?s)\G\s*+(?=.)(?:[^{openers}]++|(?!{end}).)*+(?:{end})?"
-    return F.regexp_extract_all("text", F.lit(pattern), 0)
-
-
-def _normalised(unit: Column | str) -> Column:
-    return F.trim(F.regexp_replace(F.lower(unit), r"\s(?:\s++|(?<! ))", " "))
-
-
-def _units(texts: DataFrame, unit: str) -> DataFrame:
-    """Each unit's ``position``, extent and ``digest``, and hashes of the words around it."""
-    in_order = Window.partitionBy("doc").orderBy("position")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    end, word_end = F.sum("chars").over(so_far), F.sum("words").over(so_far)
-    spaces = F.octet_length("plain") - F.octet_length(F.replace("plain", F.lit(" ")))
-    extent = end - F.col("chars"), end, word_end - F.col("words"), word_end
-    return (
-        texts.select("doc", F.posexplode(_cut(unit)).alias("position", "unit"))
-        .withColumn("plain", _normalised("unit"))
-        .select(
-            "doc",
-            "position",
-            F.length("unit").alias("chars"),
-            (spaces + 1).alias("words"),
-            F.unhex(F.md5("plain")).alias("digest"),
-            F.hash(F.substring_index("plain", " ", 1)).alias("first_word"),
-            F.hash(F.substring_index("plain", " ", -1)).alias("last_word"),
-        )
-        .select(
-            "doc",
-            "position",
-            "digest",
-            *(offset.cast("int").alias(name) for offset, name in zip(extent, _EXTENT)),
-            F.lag("last_word").over(in_order).alias("before"),
-            F.lead("first_word").over(in_order).alias("after"),
-        )
-    )
-
-
 def _merged(pieces: DataFrame, *more: Column) -> DataFrame:
     """Each document's pieces, joined wherever they touch or overlap."""
     in_order = Window.partitionBy("doc").orderBy("start", "end")
@@ -95,13 +53,14 @@ def _repeated_runs(texts: DataFrame, unit: str, table: Staging) -> DataFrame:
 
     with scratch_tables(texts.sparkSession) as step_table:
         with scratch_tables(texts.sparkSession) as large_table:
-            units = large_table(_units(texts, unit))
+            hashed = text_udf(lambda part: Units.of(part, unit).hashed(), UNITS)
+            units = large_table(texts.select("doc", F.inline(hashed("text"))))
             firsts = large_table(
-                units.groupBy("digest")
+                units.groupBy("digest", "check")
                 .agg(F.min(rank).alias("earliest"), F.count("*").alias("occurrences"))
                 .where("occurrences > 1")
             )
-            later = units.join(firsts, "digest").where(rank != earliest)
+            later = units.join(firsts, ["digest", "check"]).where(rank != earliest)
             edges = edge(-1, "before").alias("first"), edge(1, "after").alias("last")
             repeats = step_table(later.select("doc", *_EXTENT, *edges))
         outer = F.min_by("first", "start").alias("first"), F.max_by("last", "start").alias("last")
@@ -117,20 +76,27 @@ def _extensions(runs: DataFrame, texts: DataFrame, table: Staging) -> DataFrame:
         .agg(F.collect_set("position").alias("positions"))
     )
 
-    def picked(units: Column) -> Column:
-        return F.transform("positions", lambda position: F.struct(position, units[position]))
+    @F.arrow_udf("array<string>")
+    def picked(whole: pa.Array, positions: pa.Array) -> pa.Array:
+        parts = slices(flat_bytes(whole)[1], SLICE_BYTES)
+        return pa.concat_arrays([pick_units(whole[it], positions[it], "sentence") for it in parts])
 
+    units = F.arrays_zip("positions", picked("text", "positions"))
     sentences = table(
         texts.join(wanted, "doc")
-        .select("doc", F.inline(let(_cut("sentence"), picked)).alias("position", "unit"))
+        .select("doc", F.inline_outer(units).alias("position", "unit"))
         .select(F.struct("doc", "position").alias("place"), "unit")
+        .distinct()
     )
 
     def nearest_first(unit: str) -> Column:
         words = F.regexp_extract_all(unit, F.lit(r"\S++\s*+"), 0)
         return F.when(F.col("step") > 0, words).otherwise(F.reverse(words))
 
-    agreeing = F.zip_with("own", "earlier", lambda a, b: _normalised(a).eqNullSafe(_normalised(b)))
+    def agree(own: Column, earlier: Column) -> Column:
+        return F.equal_null(*(F.lower(F.btrim(word, F.lit(whitespace))) for word in (own, earlier)))
+
+    agreeing = F.zip_with("own", "earlier", agree)
     words = (F.array_position(F.array_append(agreeing, False), False) - 1).cast("int")
 
     def outwards(start: str, end: str, amount: str) -> tuple[Column, Column]:
@@ -164,7 +130,7 @@ def _without(text: Column, spans: Column) -> Column:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, unit: str = "line", min_words: int | None = 20
+    docs: DataFrame, unit: str | None = "line", min_words: int | None = 20
 ) -> DataFrame:
     """Keep the earliest occurrence of every line, or other ``unit``, and remove all later ones.
 
@@ -174,19 +140,20 @@ def remove_repeated_passages(
     A passage that was pasted into the middle of a line has no line of its own. Unless ``min_words``
     is None, sentences are therefore hashed too, and repeated ones are extended by the words that
     also stand beside their earliest occurrence. Such a part of a unit goes only if it reaches
-    ``min_words``, so that a stock phrase stays.
+    ``min_words``, so that a stock phrase stays. Without a ``unit``, nothing but such passages goes.
 
     Adds ``removed``, the spans in code points of the original text, and ``kept_text``.
     """
-    texts = keyed(docs).dropDuplicates(["doc"])
+    if unit is None and min_words is None:
+        raise ValueError("either a unit or a least number of words is needed")
+    texts = keyed(docs)
     with scratch_tables(docs.sparkSession) as table:
-        pieces = _repeated_runs(texts, unit, table).select("doc", *_EXTENT)
+        pieces = [_repeated_runs(texts, unit, table).select("doc", *_EXTENT)] if unit else []
         if min_words is not None:
             runs = _repeated_runs(texts, "sentence", table)
-            extended = _merged(runs.select(pieces.columns).union(_extensions(runs, texts, table)))
-            long_enough = extended.where(F.col("word_end") - F.col("word_start") >= min_words)
-            pieces = _merged(pieces.union(long_enough))
-        listed = F.sort_array(F.collect_list(F.struct("start", "end")))
-        findings = stage(pieces.groupBy("doc").agg(listed.alias("spans")))
+            extended = _merged(runs.select("doc", *_EXTENT).union(_extensions(runs, texts, table)))
+            pieces.append(extended.where(F.col("word_end") - F.col("word_start") >= min_words))
+        listed = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
+        findings = stage(_merged(union_all(pieces)).groupBy("doc").agg(listed))
     spans = F.coalesce("spans", F.array().cast(SPANS))
     return annotate(docs, findings, {"removed": spans, "kept_text": _without(F.col("text"), spans)})

@@ -188,23 +188,27 @@ def spelling_variants(counts: Counter, min_length: int = 5, min_count: int = 3)
     ]
 
 
-UNIT_ENDS = {
-    "paragraph": r"\n[ \t\r]*\n\s*",
-    "line": r"\n\s*",
-    "sentence": r"[.!?](?:[^\w\s]|_){0,3}\s+|[\n。！？]\s*",
-}
+def units(text: str, unit: str) -> list[str]:
+    """The text cut after every word that ends a unit, and after the white space that follows."""
+    ends = {"paragraph": rb"\n\s*\n", "line": rb"\n", "sentence": rb"\n|[.!?][^a-z0-9\s]{0,3}\s"}
+    found = [""]
+    for word in re.findall(r"(?a)\s*(?:[^\s。！？]*[。！？]|\S+)\s*", text):
+        found[-1] += word
+        wide_stop = unit == "sentence" and re.search("[。！？]", word)
+        found += [""] * bool(wide_stop or re.search(ends[unit], word.lower().encode().lstrip()))
+    return [own for own in found if own]
 
 
 def _later_units(texts: list[str], unit: str) -> list[tuple]:
     """Each repeated unit's row and bounds, and the units around it and around its earliest copy."""
     earliest, later = {}, []
     for row, text in enumerate(texts):
-        units = list(re.finditer(rf"(?s)\s*+(?=\S).*?(?:{UNIT_ENDS[unit]}|\Z)", text))
-        padded = ["", *(match[0] for match in units), ""]
-        for match, around in zip(units, zip(padded, padded[2:])):
-            if (key := tuple(match[0].lower().split())) in earliest:
-                later.append((row, *match.span(), around, earliest[key]))
+        padded, start = ["", *units(text, unit), ""], 0
+        for own, *around in zip(padded[1:], padded, padded[2:]):
+            if (key := tuple(words(own.lower()))) in earliest:
+                later.append((row, start, start + len(own), around, earliest[key]))
             earliest.setdefault(key, around)
+            start += len(own)
     return later
 
 

@@ -1,13 +1,26 @@
 import random
 import time
 
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from recolake.llm.passage_dedup import remove_repeated_passages
+from recolake.llm.text_units import LINE_FEEDS, Units
 from tests.llm import plain
 from tests.llm.corpus import documents, prose
 from tests.support import rows
 
+TEXTS = st.text("aZ1ÉȺ😀.!”)。？ \n\t\xa0", max_size=30)
+
+
+@given(st.lists(TEXTS, min_size=1), st.sampled_from([*LINE_FEEDS]))
+def test_a_batch_is_cut_like_each_text_alone(texts, unit):
+    found = Units.of(pa.array(texts), unit).hashed().to_pylist()
+    cut = [[text[own["start"] : own["end"]] for own in units] for text, units in zip(texts, found)]
+    assert cut == [plain.units(text, unit) for text in texts]
+
 
 def test_a_passage_pasted_into_a_line_goes_but_a_stock_phrase_stays(spark):
     texts = [
