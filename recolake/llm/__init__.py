@@ -8,6 +8,9 @@ with the results added. These rules hold for all of them:
 - A null ``doc_id`` is an id like any other, and sorts first.
 - A result column replaces an input column of its name. Other columns pass through untouched.
 - An empty table gives an empty result.
+
+Two operators say in their own docstrings how they differ: in a mix of sources every repeated row
+counts for itself, and spelling variants have one row for each word.
 """
 
 from recolake.session import ship_with_tasks

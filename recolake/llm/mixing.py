@@ -137,12 +137,33 @@ def _source_quotas(lanes: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
     return stage(apportion(parties).select("key", "source_size", "target", quota))
 
 
-def _shard_of(seat: Column, shards: int) -> Column:
-    """A shard holds the seats of one band of quotients, which gives it a quota of each source."""
-    return F.floor((2 * seat + 1).cast("double") * shards / (2 * F.col("quota")))
+def _shard_of(seat: Column) -> Column:
+    """The shard of a source's seat. A shard holds the seats of one band of quotients."""
+    return F.floor((seat + 0.5) * F.col("n_shards") / F.col("quota"))
 
 
-def _pieces(mix: Mix, shards: int) -> Column:
+def shard_quotas(mixed: DataFrame) -> DataFrame:
+    """From ``mix_sources``: how many ``blocks`` each ``source`` has in each ``shard``, if any.
+
+    These are the seats whose quotients fall in the shard's band, whichever blocks then fill them.
+    """
+
+    def seats_before(shard: Column) -> Column:
+        return F.ceil(shard.cast("double") * F.col("quota") / F.col("n_shards") - 0.5)
+
+    step = F.col("step")
+    shard = F.when(F.col("quota") < F.col("n_shards"), _shard_of(step)).otherwise(step)
+    blocks = seats_before(shard + 1) - seats_before(shard)
+    return (
+        mixed.select("source", "quota", "n_shards")
+        .where("quota > 0")
+        .distinct()
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.least("quota", "n_shards") - 1)))
+        .select("source", shard.alias("shard"), blocks.alias("blocks"))
+    )
+
+
+def _pieces(mix: Mix) -> Column:
     """The parts of a document, at ``offset`` in its source, that lie in seated blocks."""
     width, offset, size = mix.block_words, F.col("offset"), F.col("size")
     whole_blocks = F.expr(f"source_size div {width}")
@@ -158,7 +179,7 @@ def _pieces(mix: Mix, shards: int) -> Column:
         return F.transform(
             F.coalesce(seats, F.array()),
             lambda seat: F.struct(
-                _shard_of(seat, shards).alias("shard"),
+                _shard_of(seat).alias("shard"),
                 seat.alias("seat"),
                 F.greatest(-start, F.lit(0)).alias("place"),
                 F.greatest(start, F.lit(0)).alias("start"),
@@ -175,9 +196,10 @@ def mix_sources(
 ) -> DataFrame:
     """Decide which words of each row the mix takes, for the ``weight`` of each ``source``.
 
-    Adds ``size``, which is the words of ``text`` unless it is given, its source's ``source_size``
-    and ``target``, the words ``taken`` with repeats counted, and their ``pieces``: half-open spans
-    of words, each with its ``shard``, its block's ``seat`` and its ``place`` in that block.
+    Adds ``size``, which is the words of ``text`` unless it is given; its source's ``source_size``,
+    ``target`` in words and ``quota`` of blocks; the mix's ``n_shards``; the words ``taken``, with
+    repeats counted; and their ``pieces``. Those are half-open spans of words, each with its
+    ``shard``, its block's ``seat`` and its ``place`` in that block.
 
     A null source is a source like any other. One without a weight above zero is not taken, and of
     several weights the greatest counts. If the weighted sources are too small for the total, each
@@ -206,10 +228,11 @@ def mix_sources(
     placed = (
         rows.join(stage(lane_ends.join(quotas, "key")), ["key", "lane"])
         .withColumn("offset", F.col("lane_end") - F.col("words") + in_lane)
-        .withColumn("pieces", _pieces(mix, shards))
+        .withColumn("n_shards", F.lit(shards).cast("bigint"))
+        .withColumn("pieces", _pieces(mix))
         .withColumn("taken", F.expr("aggregate(pieces, 0L, (sum, it) -> sum + it.end - it.start)"))
     )
-    results = ["size", "source_size", "target", "taken", "pieces"]
+    results = ["size", "source_size", "target", "quota", "n_shards", "taken", "pieces"]
     kept = {
         alias: name for alias, name in zip(travelling, docs.columns) if name.lower() not in results
     }

@@ -4,7 +4,14 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from recolake.llm.mixing import Mix, apportion, cycled_weights, mix_sources, mixed_texts
+from recolake.llm.mixing import (
+    Mix,
+    apportion,
+    cycled_weights,
+    mix_sources,
+    mixed_texts,
+    shard_quotas,
+)
 from tests.llm import plain
 from tests.llm.corpus import prose
 from tests.support import frame, rows
@@ -72,6 +79,8 @@ def test_blocks_are_equal_and_every_shard_has_its_share_of_each_source(mixed):
     in_shard = Counter((shard, source) for shard, source, _ in blocks)
     shards = {shard for shard, _ in in_shard}
     assert shards == set(range(-(-len(blocks) // MIX.shard_blocks)))
+    planned = rows(shard_quotas(mixed), "shard", "source", "blocks")
+    assert {row[:2]: row[2] for row in planned} == in_shard
     for shard in shards:
         assert all(abs(in_shard[shard, own] - quotas[own] / len(shards)) < 1 for own in quotas)
 
