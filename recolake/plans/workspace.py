@@ -137,9 +137,12 @@ def upsert_in_slices(
     """Convert and upsert the slices of ``source`` that the table lacks, and return the table."""
     attempt = _attempt(table, slices[0].work)
     pending = _unfinished(table, [replace(part, work=attempt) for part in slices])
+    # Slices share no key, so readers of a table that has nothing else need not compare their rows.
+    earlier = {(version.label or "").partition("-")[0] for version in table.versions.current()}
+    store = table.append if table.initial is None and earlier <= {attempt} else table.upsert
     with dealt_out(source, pending) as sources:
         for part, rows in zip(pending, sources):
-            table.upsert(convert(rows), part.label)
+            store(convert(rows), part.label)
     return table.read()
 
 

@@ -97,7 +97,7 @@ class Table:
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         root = self.versions.folder
-        schema = StructType.fromJson(json.loads(versions[-1].note())["schema"])
+        schema = StructType.fromJson(json.loads(versions[0].note())["schema"])
         reader = root.spark.read.schema(schema.add(PARTITION, "string"))
         paths = (version.folder.path for version in versions)
         return reader.option("basePath", root.path).parquet(*paths).select(schema.names)

@@ -19,7 +19,7 @@ FULL, ADDED, CHANGED = "full", "added", "changed"
 MARKER = "_FINISHED"
 
 # A version's folder is a partition of this name to Spark, whose values sort in order of writing.
-PARTITION = "version"
+PARTITION = "table_version"
 
 _NAME = re.compile(rf"{PARTITION}=(?P<number>\d+)-(?P<kind>[a-z]+)(?:-(?P<label>.+))?")
 

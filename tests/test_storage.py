@@ -54,7 +54,7 @@ def test_a_label_is_written_once(folder, pairs):
 def test_an_unfinished_write_is_ignored_and_redone(folder, output, pairs):
     table = Table(folder, ["key"])
     table.replace(pairs(a=1))
-    pairs(a=666).write.parquet(str(output / "version=000000002-changed-next"))
+    pairs(a=666).write.parquet(str(output / "table_version=000000002-changed-next"))
     assert rows(table.read()) == [("a", 1)] and not table.has("next")
     table.upsert(pairs(b=2), "next")
     assert rows(table.read()) == [("a", 1), ("b", 2)]
@@ -84,10 +84,11 @@ def test_writes_are_partitions_to_any_reader_and_can_be_compacted(spark, folder,
     for step, key in enumerate("abab"):
         table.upsert(pairs(**{key: step}))
     assert rows(table.look_up(pairs(b=0, z=0))) == [("b", 3), ("z", 9)]
-    latest = spark.read.parquet(str(output)).groupBy("key").agg(F.max_by("value", "version"))
+    latest = spark.read.parquet(str(output)).groupBy("key").agg(F.max_by("value", "table_version"))
     compacted = compact_table(spark, str(output))
     assert rows(latest) == rows(compacted) == [("a", 2), ("b", 3), ("z", 9)]
-    assert {Path(path).parent.name for path in compacted.inputFiles()} == {"version=000000006-full"}
+    folders = {Path(path).parent.name for path in compacted.inputFiles()}
+    assert folders == {"table_version=000000006-full"}
 
 
 def test_an_empty_partitioned_table_keeps_its_columns(folder, pairs):

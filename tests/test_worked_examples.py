@@ -10,10 +10,11 @@ from recolake.plans import (
     experiments,
     linking,
     popularity,
+    search,
     serving,
     site_writes,
 )
-from tests.support import library, request, response, rows, saved
+from tests.support import at, library, request, response, rows, saved
 
 # User 3 and game 40 occur in one fold only, so they are no targets.
 QRELS = [
@@ -170,3 +171,43 @@ def test_files_of_one_schema_but_other_shapes_are_told_apart(spark, tables):
         **{"a": 3, "A": 1, "": 1, "(invalid)": 6},
         **{"a[],a[].b": 1, "a[],a[].c": 1, "a,a.b,a.c": 1},
     }
+
+
+def test_a_saved_model_scores_judged_pairs_and_ranks_unseen_targets(spark, tables):
+    data = tables(
+        qrels=[(1, 10, 5, 1), (1, 11, 4, 2), (2, 11, 3, 1), (2, 10, 2, 2), (3, 12, 1, 1)]
+        + [(3, 13, 1, 2), (4, 12, 1, 2)],
+        model_factors=[(1, None, [1, 2])]
+        + [(None, 10, [3, 0]), (None, 11, [1, 4]), (None, 12, [0, 3])],
+    )
+    scored = experiments.score_held_out_pairs(spark, data)
+    assert rows(scored) == [(1, 10, 1, 5, 3), (1, 11, 2, 4, 9)]
+    ranked = experiments.rank_unseen_candidates(spark, data)
+    assert rows(ranked, "fold", "user_id", "list_rank", "game_id", "score") == [
+        *[(1, 1, 0, 12, 6), (1, 1, 1, 10, 3)],
+        *[(2, 1, 0, 11, 9), (2, 1, 1, 12, 6)],
+    ]
+
+
+def test_terms_are_counted_by_field(spark, tables):
+    game = {"game_id": 1, "game_name": "The Café’s Café", "aliases": ["Cafe", None, "A & B"]}
+    game["description"] = "<p>Caf&eacute;<script>cafe</script>&nbsp;of 2</p>"
+    assert rows(search.tokenize_game_text(spark, tables(games=[game]))) == [
+        *[(1, "aliases", "b", 1), (1, "aliases", "cafe", 1)],
+        *[(1, "description", "2", 1), (1, "description", "cafe", 1), (1, "game_name", "cafe", 2)],
+    ]
+
+
+def test_searches_and_histories_are_cut_into_pages(spark, tables):
+    pages = [("search", 2), ("search", 3), ("history", 2), ("history", 0)]
+    data = tables(
+        games=[(game, "Dragon") for game in range(12)],
+        ratings=[(7, game, 3, False, None, at(game)) for game in range(11)],
+        site_requests=[
+            request(no, endpoint, user_id=7, q="dragon", page_no=page)
+            for no, (endpoint, page) in enumerate(pages)
+        ],
+    )
+    found = rows(search.page_search_results(spark, data))
+    assert found == [(0, 11, 10, 2, 2, 12), (0, 12, 11, 2, 2, 12)]
+    assert rows(serving.page_rating_history(spark, data)) == [(2, 11, 0, 2, 2, 11)]
