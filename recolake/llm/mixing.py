@@ -76,7 +76,7 @@ def capped_shares(sources: DataFrame, total: float) -> DataFrame:
     amounts = {"open_caps": F.col("cap"), "open_weight": F.col("weight")}
     all_caps = weighted.agg(F.zeroifnull(F.sum("cap"))).first()[0]
     share = (total - (all_caps - F.col("open_caps"))) / F.col("open_weight")
-    rising = running_sums(weighted, ["all"], order, amounts)
+    rising = running_sums(weighted, ["all"], order, amounts, split=True)
     level = rising.agg(F.zeroifnull(F.max(share))).first()[0]
     return sources.withColumn("target", F.least(F.col("weight") * level, "cap").cast("double"))
 
