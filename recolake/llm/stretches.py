@@ -117,6 +117,11 @@ def _shard_count(spark: SparkSession, keys: int) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), ceil(keys / KEYS_PER_SHARD))
 
 
+def _gathered(results: DataFrame, key: str) -> DataFrame:
+    """Results are far smaller than what their tasks read, and would make many tiny files."""
+    return results.hint("rebalance", key)
+
+
 def _firsts(keys: np.ndarray) -> np.ndarray:
     """Sort the keys in place, and tell where each distinct one begins."""
     keys.sort()
@@ -181,7 +186,8 @@ def count_keys(
         yield pa.record_batch([*_tally(held, least)], ["key", "count", "stretch"])
 
     sent = _sent(stretches, keys_of, _shard_count(stretches.sparkSession, size), counted=True)
-    return sent.groupBy("shard").applyInArrow(add_up, "key bigint, count bigint, stretch bigint")
+    counted = sent.groupBy("shard").applyInArrow(add_up, "key bigint, count bigint, stretch bigint")
+    return _gathered(counted, "key")
 
 
 def revisit(
@@ -190,14 +196,18 @@ def revisit(
     work: Callable[[Stretch, pa.Table], pa.Table],
     returns: str,
 ) -> DataFrame:
-    """Apply ``work`` to each stretch and the rows that name it as their ``stretch``."""
+    """Apply ``work`` to each stretch and the rows that name it as their ``stretch``.
+
+    The first column that it ``returns`` is the key of a result.
+    """
 
     def apply(own: pa.Table, addressed: pa.Table) -> pa.Table:
         ((_, stretch),) = Stretch.all_of(own.to_batches())
         return work(stretch, addressed)
 
     together = stretches.groupBy("stretch").cogroup(rows.groupBy("stretch"))
-    return together.applyInArrow(apply, returns)
+    results = together.applyInArrow(apply, returns)
+    return _gathered(results, results.columns[0])
 
 
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

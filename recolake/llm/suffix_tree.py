@@ -103,7 +103,7 @@ def _with_parts(max_context: int, stretch: Stretch, counted: pa.Table) -> pa.Tab
     for shorter, keys in pairwise(_walk(stretch.tokens(), max_context)):
         ends = np.flatnonzero((rows := index.get_indexer(keys)) >= 0)
         parts[:, rows[ends]] = shorter[ends - 1], shorter[ends]
-    known = counted.select(["depth", "key", "count"])
+    known = counted.select(["key", "depth", "count"])
     return known.append_column("context", [parts[0]]).append_column("suffix", [parts[1]])
 
 
@@ -116,7 +116,7 @@ def _count_sequences(
         .withColumn("depth", F.lit(depth))
         for depth in range(1, max(settings.max_context, 1) + 1)
     )
-    returns = "depth int, key bigint, count bigint, context bigint, suffix bigint"
+    returns = "key bigint, depth int, count bigint, context bigint, suffix bigint"
     return table(revisit(stretches, counted, partial(_with_parts, settings.max_context), returns))
 
 
