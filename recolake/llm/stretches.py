@@ -154,17 +154,17 @@ def _sent(
 
 
 def _tally(held: list[tuple[np.ndarray, ...]], least: int) -> tuple[np.ndarray, ...]:
-    """Of keys, counts and stretches: each key that occurs often enough, its total and first."""
+    """Of keys, counts and stretches: each frequent key, its total and one of its stretches."""
     keys, counts, stretches = map(np.concatenate, zip(*held))
     firsts = _firsts(ordered := keys.copy())
     distinct, totals = ordered.take(firsts), np.diff(firsts, append=len(keys))
     repeated = np.flatnonzero(counts > 1)
     np.add.at(totals, np.searchsorted(distinct, keys[repeated]), counts[repeated] - np.int64(1))
     frequent = np.flatnonzero(totals >= least)
-    # The extra entry takes the stretches of all other keys.
+    # Each key ranks its stretches in an order of its own. The extra entry takes all other keys.
     first = np.full(len(frequent) + 1, np.iinfo(np.int64).max)
-    np.minimum.at(first, pd.Index(distinct[frequent]).get_indexer(keys), stretches)
-    return distinct[frequent], totals[frequent], first[:-1]
+    np.minimum.at(first, pd.Index(kept := distinct[frequent]).get_indexer(keys), stretches ^ keys)
+    return kept, totals[frequent], first[:-1] ^ kept
 
 
 def count_keys(
@@ -172,7 +172,7 @@ def count_keys(
 ) -> DataFrame:
     """Each ``key`` that occurs ``least`` times in stretches of this ``total_size``.
 
-    It comes with its ``count``, and with the first ``stretch`` that can tell what it stands for.
+    It comes with its ``count``, and with one ``stretch`` that can tell what it stands for.
     """
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
