@@ -22,12 +22,13 @@ UNSEEN = {
 }
 
 # Words in a tag, class, id or role that hint at what surrounds an article, and the article itself.
+COMMENT_WORDS = {*"comment comments reply replies".split()}
 FURNITURE_WORDS = {
     *"nav navbar navigation menu breadcrumb breadcrumbs pager pagination search".split(),
     *"header masthead banner footer contentinfo aside sidebar complementary widget related".split(),
     *"notice cookie cookies consent alert dialog modal popup newsletter subscribe".split(),
     *"ad ads advert adverts advertisement promo sponsor sponsored share social".split(),
-    *"comment comments reply replies".split(),
+    *COMMENT_WORDS,
 }
 ARTICLE_WORDS = {*"article main content entry post story".split()}
 # A name with one of these, such as has-sidebar, describes a page and marks nothing.
@@ -143,7 +144,8 @@ class _BlockCutter:
         # The id of a heading or paragraph is an anchor, and is named after what it says.
         naming = ("class", "id", "role") if tag in CONTAINERS else ("class", "role")
         names = " ".join(filter(None, map(attributes.get, naming))).split()
-        weight = min(_weight_of(name, around.article == 2) for name in [tag, *names])
+        is_article = not ARTICLE_WORDS.isdisjoint([tag, *names])
+        weight = min(_weight_of(name, around.article == 2, is_article) for name in [tag, *names])
         # A page has one main element, so whatever is around it is only a wrapper.
         place["weight"] = 1.0 if tag == "main" else around.weight * weight
         place["part"] = next(self._containers) if weight < 1 else around.part
@@ -161,13 +163,16 @@ class _BlockCutter:
         return around._replace(**place)
 
 
-def _weight_of(name: str, in_article: bool) -> float:
+def _weight_of(name: str, in_article: bool, is_article: bool) -> float:
     """The more of a name's words are furniture words, the less a path through it weighs."""
     words = {word.lower() for word in _NAME_WORDS.findall(name)}
     # The header of an article holds its headline.
     harmless = {"header"} if in_article or words & (ARTICLE_WORDS - {"main"}) else set()
     if not (hints := words & FURNITURE_WORDS - harmless) or words & QUALIFYING_WORDS:
         return FORM_WEIGHT if name == "form" else 1.0
+    # Readers write prose too, which no ratio tells from an article, so one such word is enough.
+    if hints & COMMENT_WORDS and not is_article:
+        return FURNITURE_WEIGHT
     return FURNITURE_WEIGHT ** ((len(hints) / len(words)) ** 3)
 
 

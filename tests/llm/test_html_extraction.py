@@ -37,6 +37,9 @@ LAYOUTS = {
     "misleading wrapper": f"""<div class="content-sidebar-wrap"><article>{BODY}</article>
         <aside>{CHATTER}</aside></div><div>All rights reserved, 2020.</div>""",
     "misleading class": f'<nav>{LINKS}</nav><article class="post comments-open">{BODY}</article>',
+    "comments within": f'<article>{BODY}<div class="comment-list">{CHATTER * 4}</div></article>',
+    "comments as articles": f"""<main><article>{BODY}</article><ol class="comment-list">
+        {f'<li><article class="comment-body">{CHATTER * 9}</article>' * 5}</ol></main>""",
     "misleading name": f'<div class="a">{LINKS}</div><div class="sidebar">{BODY}</div>',
     "article in a form": f"<form>{LINKS}<article>{BODY}</article></form><footer>{FIRST}</footer>",
     "advert amid plain text": f"""<div class="c"><h1>Flood</h1><p>{FIRST}</p><h2>After</h2>
