@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from recolake.functions.vectors import places_within
 from recolake.llm.corpus import annotate, keyed, whole_text
-from recolake.llm.latent_space import PASSAGE_WORDS, STRIDE, TERMS, LatentSpace, Passages
+from recolake.llm.latent_space import PASSAGE_WORDS, STRIDE, TERMS, LatentSpace, Passages, fit_space
 from recolake.llm.words import (
     GOLDEN_RATIO,
     Words,
@@ -272,9 +272,7 @@ def find_benchmark_leaks(
     spark, texts = docs.sparkSession, keyed(docs)
     with scratch_tables(spark) as table:
         items = table(_distinct_items(benchmark))
-        space = LatentSpace.fit(
-            texts, items, settings.rank, settings.max_terms, settings.fit_passages
-        )
+        space = fit_space(texts, items, settings.rank, settings.max_terms, settings.fit_passages)
         found = [texts.limit(0).select("doc", F.inline(F.lit(None).cast(_LEAKS)))]
         for block in _blocks(items, settings.block_bytes):
             search = text_udf(BenchmarkIndex.of(block, space, settings).leaks, _LEAKS)
