@@ -1,5 +1,6 @@
 """Session settings, the library's size limit, and helpers for running work on a cluster."""
 
+import pickle
 import re
 import sys
 from collections.abc import Callable, Mapping
@@ -78,3 +79,16 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks, so that executors need not install it."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+class PickledOnce:
+    """Stands for a value in any number of functions, and arrives in their tasks as that value.
+
+    Shipped code is otherwise taken apart again for every step of a plan that refers to it.
+    """
+
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
