@@ -18,7 +18,7 @@ from recolake.llm.near_dedup import Similarity, group_near_duplicates
 from recolake.llm.passage_dedup import remove_repeated_passages
 from recolake.llm.spelling import Spelling, group_spelling_variants, letter_runs
 from recolake.llm.suffix_dedup import remove_repeated_strings
-from recolake.llm.suffix_tree import fit_suffix_tree, score_documents
+from recolake.llm.suffix_tree import fit_and_score
 from recolake.llm.toxicity import ToxicitySettings, judge_toxicity
 from recolake.operators.partitioning import spread
 from recolake.sources.inputs import read_table
@@ -85,9 +85,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability, learned from all but a held-out fifth of them."""
-    docs = _documents(spark, data_dir)
-    tree = fit_suffix_tree(docs.where(~_held_out(5)))
-    return score_documents(docs, tree).select(
+    tree, scored = fit_and_score(_documents(spark, data_dir), training=~_held_out(5))
+    return scored.select(
         "doc_id",
         _held_out(5).alias("held_out"),
         "n_tokens",

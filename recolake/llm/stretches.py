@@ -108,6 +108,11 @@ def packed(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(pack, _PACKED).withColumns(places)
 
 
+def together(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The stretches of two stored results of ``packed``, with ids that stay apart."""
+    return first.union(second.withColumn("stretch", F.bitwise_not("stretch")))
+
+
 def total_size(stretches: DataFrame) -> int:
     """The positions of all stretches."""
     return stretches.agg(F.zeroifnull(F.sum("size"))).first()[0]
@@ -205,8 +210,8 @@ def revisit(
         ((_, stretch),) = Stretch.all_of(own.to_batches())
         return work(stretch, addressed)
 
-    together = stretches.groupBy("stretch").cogroup(rows.groupBy("stretch"))
-    results = together.applyInArrow(apply, returns)
+    met = stretches.groupBy("stretch").cogroup(rows.groupBy("stretch"))
+    results = met.applyInArrow(apply, returns)
     return _gathered(results, results.columns[0])
 
 

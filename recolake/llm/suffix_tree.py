@@ -19,7 +19,16 @@ from pyspark.sql import functions as F
 
 from recolake.functions.vectors import places_within
 from recolake.llm.corpus import annotate, keyed
-from recolake.llm.stretches import Finder, Stretch, count_keys, look_up, packed, revisit, total_size
+from recolake.llm.stretches import (
+    Finder,
+    Stretch,
+    count_keys,
+    look_up,
+    packed,
+    revisit,
+    together,
+    total_size,
+)
 from recolake.llm.words import GOLDEN_RATIO, list_sums
 from recolake.operators.merge import union_all
 from recolake.sources.scratch import Staging, scratch_tables, stage
@@ -188,13 +197,9 @@ def _lifts(
     return named.groupBy("key").agg(F.sum("lift").alias("lift"))
 
 
-def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
-    """Grow a tree from all rows, repeated ones included. Without rows, every word is unknown.
-
-    Tokens are the words between ASCII white space, with A-Z in lower case, and each text's end.
-    """
-    with scratch_tables(docs.sparkSession) as table:
-        stretches = table(packed(keyed(docs)))
+def _grown(stretches: DataFrame, settings: TreeSettings) -> SuffixTree:
+    """The tree of stored stretches."""
+    with scratch_tables(stretches.sparkSession) as table:
         size = total_size(stretches)
         counted = count_keys(stretches, size, partial(_keys_at, 0))
         vocabulary = stage(counted.select(F.col("key").alias("word"), "count"))
@@ -209,12 +214,8 @@ def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) ->
     return SuffixTree(vocabulary, n_tokens, n_words, sequences, settings)
 
 
-def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
-    """Add each text's log10 probability under the tree (``score``) and its root (``base_score``).
-
-    Also adds ``n_tokens``, which counts the end, so that an empty text has one, and ``n_known``,
-    those that occurred in training.
-    """
+def _scored(docs: DataFrame, stretches: DataFrame, tree: SuffixTree) -> DataFrame:
+    """The rows with their scores, from the stored stretches that hold their texts."""
     # A word's odds against an unknown word are filed under its complement, beside the lifts.
     odds = F.log10(F.col("count") / _PSEUDO_COUNT + 1)
     entries = tree.sequences.union(tree.vocabulary.select(F.bitwise_not("word"), odds))
@@ -241,7 +242,6 @@ def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
         return pa.table({"doc": stretch.docs, "n_tokens": stretch.lengths - 1} | sums)
 
     with scratch_tables(docs.sparkSession) as table:
-        stretches = table(packed(keyed(docs)))
         sums = look_up(stretches, entries.toDF("key", "value"), keys_of, add_up, _SUMS, table)
         findings = stage(sums.dropDuplicates(["doc"]))
 
@@ -254,3 +254,37 @@ def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
         "score": base + F.col("lift"),
     }
     return annotate(docs, findings, results)
+
+
+def fit_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
+    """Grow a tree from all rows, repeated ones included. Without rows, every word is unknown.
+
+    Tokens are the words between ASCII white space, with A-Z in lower case, and each text's end.
+    """
+    with scratch_tables(docs.sparkSession) as table:
+        return _grown(table(packed(keyed(docs))), settings)
+
+
+def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
+    """Add each text's log10 probability under the tree (``score``) and its root (``base_score``).
+
+    Also adds ``n_tokens``, which counts the end, so that an empty text has one, and ``n_known``,
+    those that occurred in training.
+    """
+    with scratch_tables(docs.sparkSession) as table:
+        return _scored(docs, table(packed(keyed(docs))), tree)
+
+
+def fit_and_score(
+    docs: DataFrame, training: Column, settings: TreeSettings = TreeSettings()
+) -> tuple[SuffixTree, DataFrame]:
+    """``fit_suffix_tree`` to the rows for which ``training`` is true, and ``score_documents``.
+
+    All rows are scored, also those for which it is null. Every text is cut and hashed only once.
+    """
+    learned = training.eqNullSafe(True)
+    with scratch_tables(docs.sparkSession) as table:
+        known = table(packed(keyed(docs.where(learned))))
+        tree = _grown(known, settings)
+        others = table(packed(keyed(docs.where(~learned))))
+        return tree, _scored(docs, together(known, others), tree)
