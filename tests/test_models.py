@@ -118,6 +118,17 @@ def test_a_fit_leaves_nothing_but_its_model(spark, tables, planted, output):
     assert file_states(shared) == before
 
 
+def test_a_large_fit_drops_its_shuffles_after_every_step(spark, planted, monkeypatch):
+    real, checkpoints = least_squares.briefly_staged, []
+    monkeypatch.setattr(
+        least_squares, "briefly_staged", lambda *given: checkpoints.append(given) or real(*given)
+    )
+    monkeypatch.setattr(least_squares, "MAX_SHUFFLED_NUMBERS", 3 * len(planted))
+    training = training_set(frame(spark, "ratings", records(planted)))
+    assert als.fit(training, AlsSettings(iterations=4, rank=2)).count() == 70
+    assert len(checkpoints) == 2
+
+
 def test_recent_raters_get_the_lists_of_their_exact_vectors(spark, tables, output, any_group_limit):
     chance = np.random.default_rng(3)
     games = dict(enumerate(chance.normal(size=(25, 3)).astype("f4").astype(float)))
