@@ -89,6 +89,16 @@ def test_cones_spare_more_pairs_than_radii_alone_and_lose_no_game():
     assert by_cone.pairs < min(0.75 * by_radius.pairs, 0.25 * len(users) * len(games))
 
 
+def test_games_that_a_later_cone_beats_are_not_scored_again():
+    chance = np.random.default_rng(15)
+    users, games = (chance.normal(size=(count, 50)) for count in (40, 30_000))
+    visits = pa.record_batch({"features": list(users), "seen": [[-1]] * 40, "floor": [-np.inf] * 40})
+    block = cones.ConedBlock(pa.table({"game_id": np.arange(30_000), "features": list(games)}), 100)
+    assert len(block.screen(visits, users)[0]) < 40 * 130
+    best = np.argsort(-users @ games.T)[:, :100]
+    assert list(block.best(visits)[1]["game_id"]) == list(best.ravel())
+
+
 @pytest.mark.parametrize("search", [best_games, nearly_best_games])
 def test_few_or_no_vectors(spark, search):
     one, none = np.ones((1, 2)), np.ones((0, 2))
