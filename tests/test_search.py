@@ -1,16 +1,18 @@
+import json
 import math
 import random
 
 import pyarrow.parquet as pq
 import pytest
 
-from recolake.operators import relevance, text_index
+from recolake.operators import relevance, search_blocks, text_index
 from recolake.plans import search
 from tests.support import (
     add_files,
     assert_as_defined,
     assert_same_rows,
     file_states,
+    frame,
     request,
     response,
     rows,
@@ -69,6 +71,46 @@ def test_common_stems_lose_no_result(spark, tables, monkeypatch, job):
     assert_as_defined(job(spark, data), job.__name__, data)
 
 
+def test_a_block_with_more_than_its_share_is_asked_again(spark, tables, monkeypatch):
+    even = [{"facet": "theme", "wanted": "war"}]
+    data = tables(
+        games=[
+            dict(game_id=no, game_name="war " * (no % 7) + "farm", release_year=1990 + no % 30)
+            for no in range(600)
+        ],
+        catalog_tags=[(1, 1, "theme", "war")],
+        game_links=[(no, "theme", 1) for no in range(0, 600, 2)],
+        site_requests=[
+            request(1, "search", q="war"),
+            request(2, "search", q="farm war", facets=even),
+            request(3, "search", q="farm", year_range="1991;1991"),
+        ],
+    )
+    monkeypatch.setattr(search_blocks, "GAMES_PER_BLOCK", 120)
+    monkeypatch.setattr(search_blocks, "SPARE_DEVIATIONS", 0)
+    assert_as_defined(search.search_games(spark, data), "search_games", data)
+
+
+def test_the_matches_of_searches_are_not_shuffled(spark, event_log):
+    def shuffled_rows() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        (log,) = event_log.glob("local-*")
+        with log.open() as events:
+            ended = [it for it in events if it.startswith('{"Event":"SparkListenerStageCompleted"')]
+        totals = (it for event in ended for it in json.loads(event)["Stage Info"]["Accumulables"])
+        return sum(it["Value"] for it in totals if it["Name"].endswith("write.recordsWritten"))
+
+    asked = spark.range(300).selectExpr("string(id) AS q", "'war' AS stem")
+    found = spark.range(240).selectExpr(
+        "id AS game_id", "'war' AS stem", "'deck' AS field_name", "1 AS tf", "id + 1 AS field_length"
+    )
+    tagged = frame(spark, "tag_name string, link_role string, game_id bigint", [])
+    hits, before = text_index.Hits(asked, found, {"deck": 9.0}), shuffled_rows()
+    best = relevance.best_matches(asked.select("q"), hits, tagged, 240, 10)
+    assert rows(best, "place", "game_id") == sorted([(no + 1, no) for no in range(10)] * 300)
+    assert shuffled_rows() - before < 300 * 240 / 5
+
+
 def test_a_stored_index_answers_without_the_games_texts(spark, tiny_dir, output, monkeypatch):
     search.build_term_index(spark, tiny_dir, output)
     monkeypatch.setattr(text_index, "text_fields", pytest.fail)
