@@ -1,7 +1,9 @@
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
@@ -99,6 +101,22 @@ def test_condensed_parts_solve_like_all_their_ratings():
         np.testing.assert_allclose((fixed.T @ fixed + penalty) @ vector, fixed.T @ own[:, -1])
 
 
+def test_a_block_never_holds_a_vector_for_each_of_its_ratings():
+    count, rank, owners = 400_000, 20, 16
+    user, game = np.divmod(np.arange(count), 200)
+    rated = {"model": [""] * count, "block": np.zeros(count, np.int32), "user": user, "game": game}
+    block = least_squares._pack(pa.table(rated | {"rating": game % 5}), owners)
+    answers = pa.table({"sender": [0], "features": [np.random.default_rng(2).random(200 * rank)]})
+    tasks = least_squares._Tasks(rank, REG, owners, np.float64)
+    tracemalloc.start()
+    try:
+        reports = tasks.report(block, "game", tasks.users(block, answers))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(reports) == owners and peak < count * rank * 8 / 2
+
+
 def test_split_tags_and_users_of_one_id_stay_apart(spark, planted, settings, monkeypatch):
     rated = frame(spark, "user_id bigint, game_id bigint, rating int", records(planted))
     by_tags = rated.selectExpr("'genre' AS tag_kind", "user_id AS tag_id", "game_id", "1 AS rating")
