@@ -17,7 +17,15 @@ from pyspark.sql import functions as F
 
 from recolake.functions.vectors import places_within
 from recolake.llm.corpus import annotate, keyed, whole_text
-from recolake.llm.latent_space import PASSAGE_WORDS, STRIDE, TERMS, LatentSpace, Passages, fit_space
+from recolake.llm.latent_space import (
+    PASSAGE_WORDS,
+    PASSAGES_PER_PACK,
+    STRIDE,
+    TERMS,
+    LatentSpace,
+    Passages,
+    fit_space,
+)
 from recolake.llm.words import (
     GOLDEN_RATIO,
     Words,
@@ -44,10 +52,10 @@ class LeakSettings:
     """How candidates are retrieved and confirmed.
 
     The space has ``rank`` dimensions over at most ``max_terms`` terms. It is fitted on the whole
-    benchmark and, with equal weight, on a sample of about ``fit_passages`` passages of the corpus.
-    Term frequencies and the search cover all documents. A passage of the benchmark is filed in the
-    cells of its rarest terms, as many as make up ``cell_share`` of its weight. A passage of the
-    corpus probes the cells of all its terms.
+    benchmark and, with equal weight, on the whole corpus, of which a task multiplies
+    ``fit_passages`` passages at a time. A passage of the benchmark is filed in the cells of its
+    rarest terms, as many as make up ``cell_share`` of its weight. A passage of the corpus probes
+    the cells of all its terms.
 
     Every task holds the index, which is about twelve times as large as the benchmark's text. So
     there is one pass over the corpus for each ``block_bytes`` of that, which changes no result.
@@ -63,7 +71,7 @@ class LeakSettings:
     max_terms: int = 1 << 15
     cell_share: float = 0.6
     block_bytes: int = 1 << 24
-    fit_passages: int = 50_000
+    fit_passages: int = PASSAGES_PER_PACK
     min_cosine: float = 0.25
     min_overlap: float = 0.7
     min_overlap_with_answer: float = 0.5

@@ -3,7 +3,6 @@
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +18,18 @@ from recolake.sources.scratch import briefly_staged
 TERMS = 1 << 20
 PASSAGE_WORDS = 32
 STRIDE = PASSAGE_WORDS // 2
+PASSAGES_PER_PACK = 4096
 
 # A task's partial sum is sent in pieces of this many numbers, which different tasks add up.
 _PIECE = 1 << 14
 _OVERSAMPLING = 16
 
+# So many vectors are gathered and summed at a time, which keeps them in the processor's cache.
+_ROWS_AT_ONCE = 768
+
+# Passages of the sparse matrix: their columns, how many each has, and the factor of its square.
+_PACKED = {"columns": np.int32, "lengths": np.uint8, "factors": np.float32}
+
 
 def _terms_of(words: np.ndarray) -> np.ndarray:
     return np.maximum(words % TERMS, 1).astype(np.int32)
@@ -102,16 +108,33 @@ def row_sums(table: np.ndarray, columns: np.ndarray) -> np.ndarray:
     return sums
 
 
+def _list_sums(table: np.ndarray, named: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Like ``row_sums``, for consecutive lists of any ``lengths``. Row 0 of the table is zeros."""
+    sums = np.zeros((len(lengths), table.shape[1]), table.dtype)
+    starts, order = starts_of(lengths), np.argsort(-lengths, kind="stable")
+    done, filled = 0, np.count_nonzero(lengths)
+    while done < filled:
+        slots = np.arange(lengths[order[done]])[:, None]
+        lists = order[done : min(done + _ROWS_AT_ONCE // len(slots) + 1, filled)]
+        padded = named.take(starts[lists] + slots, mode="clip") * (slots < lengths[lists])
+        sums[lists] = table.take(padded, axis=0).sum(axis=0)
+        done += len(lists)
+    return sums
+
+
+def _in_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    return (batch[rows] for rows in slices(flat_bytes(batch["text"])[1] + 64, SLICE_BYTES))
+
+
 def _sum_over(
     texts: DataFrame, shape: tuple[int, ...], add: Callable[[np.ndarray, pa.RecordBatch], None]
 ) -> np.ndarray:
-    """Let every task ``add`` its texts into an array of a fixed shape, and sum those arrays."""
+    """Let every task ``add`` its batches into an array of a fixed shape, and sum those arrays."""
 
     def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
         for batch in batches:
-            for rows in slices(flat_bytes(batch["text"])[1] + 64, SLICE_BYTES):
-                add(total, batch[rows])
+            add(total, batch)
         if total.any():
             firsts = np.arange(0, total.size, _PIECE)
             pieces = as_lists(total.ravel(), np.diff(firsts, append=total.size))
@@ -133,10 +156,11 @@ def _sum_over(
 def passage_counts(texts: DataFrame) -> np.ndarray:
     """How many passages of all the texts hold each term. Entry 0 counts all passages."""
 
-    def add(counts: np.ndarray, rows: pa.RecordBatch) -> None:
-        terms = Passages.of(rows["text"]).terms
-        np.add.at(counts, terms[terms > 0], 1.0)
-        counts[0] += len(terms)
+    def add(counts: np.ndarray, batch: pa.RecordBatch) -> None:
+        for rows in _in_slices(batch):
+            terms = Passages.of(rows["text"]).terms
+            np.add.at(counts, terms[terms > 0], 1.0)
+            counts[0] += len(terms)
 
     return _sum_over(texts.select("text"), (TERMS,), add)
 
@@ -148,21 +172,43 @@ def inverse_frequencies(counts: np.ndarray) -> np.ndarray:
     return idf
 
 
-def gram_product(texts: DataFrame, tf_idf: TfIdf, block: np.ndarray) -> np.ndarray:
-    """``AᵀWA`` times a block: ``A`` has the passages of each ``text``, and ``W`` its ``weight``."""
-    weighted = (block * tf_idf.weights[:, None]).astype(np.float32)
+def packed_matrix(texts: DataFrame, tf_idf: TfIdf, per_pack: int = PASSAGES_PER_PACK) -> DataFrame:
+    """All passages of each ``text``, with its ``weight``, as sparse rows in packs of so many."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (rows for batch in batches for rows in _in_slices(batch)):
+            passages, weights = Passages.of(rows["text"]), rows["weight"].to_numpy()
+            for first in range(0, len(passages.terms), per_pack):
+                columns, scale = tf_idf.rows(passages.terms[first:][:per_pack])
+                factors = scale**2 * weights[passages.text[first:][:per_pack]]
+                content = columns[columns > 0], np.count_nonzero(columns, axis=1), factors
+                packed = [[it.astype(kind).tobytes()] for it, kind in zip(content, _PACKED.values())]
+                yield pa.record_batch(packed, list(_PACKED))
+
+    return texts.mapInArrow(pack, ", ".join(f"{name} binary" for name in _PACKED))
+
+
+def gram_product(matrix: DataFrame, tf_idf: TfIdf, block: np.ndarray) -> np.ndarray:
+    """``AᵀWA`` times a block: ``A`` has the passages of each ``text``, and ``W`` its ``weight``.
+
+    Texts that are multiplied several times are better given as their stored ``packed_matrix``.
+    """
+    if "text" in matrix.columns:
+        matrix = packed_matrix(matrix, tf_idf)
+    weighted = (block * tf_idf.weights[:, None]).astype(np.float32, order="C")
 
     def add(product: np.ndarray, batch: pa.RecordBatch) -> None:
-        passages = Passages.of(batch["text"])
-        columns, scale = tf_idf.rows(passages.terms)
-        factors = scale**2 * batch["weight"].to_numpy()[passages.text]
-        projected = row_sums(weighted, columns) * factors[:, None]
-        rows, places = np.nonzero(columns)
-        targets = columns[rows, places].astype(np.intp)
-        for sums, values in zip(product, projected.T.astype(np.float64, order="C")):
-            sums += np.bincount(targets, values.take(rows), len(sums))
+        for pack in batch.to_pylist():
+            columns, lengths, factors = (np.frombuffer(pack[it], _PACKED[it]) for it in _PACKED)
+            lengths = lengths.astype(np.intp)
+            projected = _list_sums(weighted, columns, np.append(0, lengths))
+            projected[1:] *= factors[:, None]
+            by_column = np.argsort(columns.astype(np.min_scalar_type(len(weighted))), kind="stable")
+            holders = np.bincount(columns)
+            held = np.flatnonzero(holders)
+            product[held] += _list_sums(projected, owners_of(lengths)[by_column] + 1, holders[held])
 
-    return _sum_over(texts, block.T.shape, add).T * tf_idf.weights[:, None]
+    return _sum_over(matrix, block.shape, add) * tf_idf.weights[:, None]
 
 
 def randomised_svd(
@@ -210,20 +256,20 @@ def fit_space(
 ) -> LatentSpace:
     """Fit a space in which to search a corpus for some texts. Neither is ever collected.
 
-    Its columns are the terms that weigh most in the texts ``sought``. Those texts count as
-    much as a sample of about ``fit_passages`` passages of the corpus.
+    Its columns are the terms that weigh most in the texts ``sought``. Every passage of both takes
+    part, and those texts together count as much as the whole corpus. A task multiplies up to
+    ``fit_passages`` passages at a time.
     """
     counts, own_counts = passage_counts(corpus), passage_counts(sought)
     idf = inverse_frequencies(counts)
     terms = np.flatnonzero(energy := own_counts * idf**2)
     tf_idf = TfIdf.on_terms(idf, terms[np.argsort(-energy[terms], kind="stable")[:max_terms]])
 
-    one_in = max(ceil(counts[0] / fit_passages), 1)
-    sample = corpus.where(F.pmod(F.xxhash64("*"), F.lit(one_in)) == 0)
-    balance = own_counts[0] / np.clip(counts[0], 1, fit_passages)
+    balance = own_counts[0] / max(counts[0], 1)
     weighted = sought.select("text", F.lit(1.0).alias("weight"))
-    weighted = weighted.union(sample.select("text", F.lit(balance))).hint("rebalance")
-    with briefly_staged(corpus.sparkSession, weighted) as fitted:
+    weighted = weighted.union(corpus.select("text", F.lit(balance)))
+    matrix = packed_matrix(weighted, tf_idf, fit_passages)
+    with briefly_staged(corpus.sparkSession, matrix) as fitted:
         times_gram = partial(gram_product, fitted, tf_idf)
         _, basis = randomised_svd(times_gram, len(tf_idf.weights), rank)
     crowded = np.where(counts * idf > 0, counts * own_counts, np.inf).astype(np.float32)

@@ -54,6 +54,19 @@ def test_the_distributed_svd_equals_a_dense_one(spark):
     np.testing.assert_allclose(abs(exact_basis[:4] @ basis), np.eye(4), atol=0.02)
 
 
+def test_the_space_is_fitted_on_every_passage(spark):
+    chance, items = random.Random(3), ITEMS[:2]
+    texts = [hosted(chance, reworded(chance, items[no % 3 // 2], 4)) for no in range(90)]
+    corpus, sought = (documents(spark, enumerate(side)) for side in (texts, items))
+    space = fit_space(corpus, sought, rank=2, max_terms=16, fit_passages=50)
+
+    of_corpus, own = (dense_rows(space.tf_idf, Passages.of(pa.array(it))) for it in (texts, items))
+    gram = own.T @ own + of_corpus.T @ of_corpus * len(own) / len(of_corpus)
+    exact = np.linalg.eigh(gram).eigenvectors[:, :-3:-1] * space.tf_idf.weights[:, None]
+    assert len(of_corpus) > 500
+    np.testing.assert_allclose(abs(space.term_vectors), abs(exact), atol=1e-3)
+
+
 @pytest.mark.parametrize("item_count", [150, 6000], ids=["50 KB", "2 MB"])
 def test_retrieval_finds_what_exact_cosines_find(spark, item_count, record_property):
     chance, rules = random.Random(7), LeakSettings()
