@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from recolake.functions.parsing import finite
 from recolake.operators.ordering import has_hot_group, running_sums, top_per_group
-from recolake.operators.partitioning import join_summary
+from recolake.operators.partitioning import in_bounded_tasks, join_summary
 
 RUN = ["model_name", "fold"]
 LIST = [*RUN, "user_id"]
@@ -51,8 +51,9 @@ def positioned(runs: DataFrame, split: bool | None = None) -> DataFrame:
     if split is None:
         split = has_hot_group(runs, LIST)
     # Unless a list is hot, one shuffle by list serves both the merging and the numbering.
+    dealt, keys = (runs, [*LIST, "game_id"]) if split else (runs.repartition(*LIST), LIST)
     games = (
-        (runs if split else runs.repartition(*LIST))
+        in_bounded_tasks(dealt, keys, runs.count())
         .groupBy(*LIST, "game_id")
         .agg(F.min("list_rank").alias("list_rank"), F.max(finite(F.col("score"))).alias("score"))
     )

@@ -26,3 +26,11 @@ def test_fold_files_are_written_by_bounded_tasks(spark, tables, output, count):
     assert experiments.create_fold_dataset(spark, data, output, fold_count=2).count() == count
     parts = list((output / "dataset").glob("*/test/u1.test/part-*"))
     assert len(parts) == count // ROWS_PER_TASK and len(lines(output / "dataset")) == 3 * count
+
+
+def test_lists_are_numbered_by_bounded_tasks(spark, count):
+    columns = "model_name string, fold int, user_id long, game_id long, list_rank int, score double"
+    runs = frame(spark, columns, [("m", 1, no // 2, no, no, 1.0) for no in range(count)])
+    lists = measures.positioned(runs)
+    assert rows(lists, "game_id", "position") == [(no, no % 2 + 1) for no in range(count)]
+    assert largest_task(lists) < 2 * ROWS_PER_TASK
