@@ -34,3 +34,13 @@ def test_lists_are_numbered_by_bounded_tasks(spark, count):
     lists = measures.positioned(runs)
     assert rows(lists, "game_id", "position") == [(no, no % 2 + 1) for no in range(count)]
     assert largest_task(lists) < 2 * ROWS_PER_TASK
+
+
+def test_playtimes_are_merged_and_rated_by_bounded_tasks(spark, count):
+    dump = frame(spark, "playtimes", [(account, 1, 25) for account in range(count)])
+    played = playtimes.played_games(dump, frame(spark, "app_listings", [(1, "old", "A", "game")]))
+    columns = "app_id long, game_id long, p20 long, p40 long, p60 long, p80 long"
+    scales = frame(spark, columns, [(1, 7, 10, 20, 30, 40)])
+    rated = ratings.estimated_ratings(played, scales, min_games=1)
+    assert rows(rated) == [(account, 7, 3, True) for account in range(count)]
+    assert max(largest_task(played), largest_task(rated)) < 2 * ROWS_PER_TASK
