@@ -44,3 +44,12 @@ def test_playtimes_are_merged_and_rated_by_bounded_tasks(spark, count):
     rated = ratings.estimated_ratings(played, scales, min_games=1)
     assert rows(rated) == [(account, 7, 3, True) for account in range(count)]
     assert max(largest_task(played), largest_task(rated)) < 2 * ROWS_PER_TASK
+
+
+def test_terms_are_counted_and_sorted_by_bounded_tasks(spark, count):
+    columns = "id AS game_id", "'deck' AS field_name", "array('wars') AS terms"
+    index = text_index.term_index(spark.range(count).selectExpr(*columns))
+    assert len(index.inputFiles()) > count // ROWS_PER_TASK
+    ordered = partitioning.sorted_in_bounded_tasks(index, ["stem", "game_id"], count)
+    assert ordered.collect() == [(game, "deck", "war", 1, 1, count) for game in range(count)]
+    assert largest_task(ordered) < 2 * ROWS_PER_TASK
