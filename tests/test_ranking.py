@@ -2,7 +2,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from recolake.operators import cones, nearby_games, top_games
+from recolake.operators import block_ranking, cones, nearby_games, top_games
 from recolake.operators.nearby_games import nearly_best_games
 from recolake.operators.top_games import best_games
 from recolake.plans.models import approx_recommendations
@@ -152,3 +152,16 @@ def test_approximate_lists_score_few_pairs_and_depend_only_on_their_user(
 def test_scores_can_be_compared_to_a_few_places(spark, any_group_limit):
     users, games = np.array([[1, 2.0**-30]]), np.array([[2.0**-10, step] for step in range(50)])
     assert rows(best_games(*sides(spark, users, games), 2, places=6), "game_id") == [(0,), (1,)]
+
+
+def test_a_task_does_not_gather_the_lists_of_a_whole_batch_of_users():
+    games = [{"game_id": no, "features": [-float(no)]} for no in range(120)]
+    visit = {"games": None, "features": [1.0], "seen": [-1], "floor": -np.inf}
+    shard = [visit | {"user_id": None, "games": games}]
+    shard += [visit | {"user_id": no} for no in range(3000)]
+    batches = iter([pa.RecordBatch.from_pylist(shard)])
+    ranked = block_ranking._rank_shard(batches, ["user_id"], lambda it: cones.open_block(it, 100))
+    lists = pa.Table.from_batches(sent := list(ranked))
+    assert max(map(len, sent)) < 3000 * 100 / 3
+    np.testing.assert_array_equal(lists["user_id"], np.repeat(np.arange(3000), 100))
+    np.testing.assert_array_equal(lists["game_id"], np.tile(np.arange(100), 3000))
