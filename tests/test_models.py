@@ -60,6 +60,15 @@ def loss(ratings: pd.DataFrame, users: dict, games: dict) -> float:
     )
 
 
+def with_peak_bytes(work):
+    """What ``work`` returns, and the most memory that it took."""
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def test_a_fit_converges_and_predicts_held_out_ratings(spark, tables, planted, any_group_limit):
     training, held_out = planted[~planted.held_out], planted[planted.held_out]
     data = tables(ratings=records(training))
@@ -117,6 +126,23 @@ def test_a_block_never_holds_a_vector_for_each_of_its_ratings():
     assert len(reports) == owners and peak < count * rank * 8 / 2
 
 
+def test_an_owner_never_holds_its_reports_twice():
+    chance, ids, sizes = np.random.default_rng(6), np.arange(-5000, 5000), np.full(10_000, 5)
+    parts = [Equations(ids + no, sizes, sizes, chance.random((50_000, 21))) for no in range(16)]
+    reports = [
+        pa.record_batch(
+            {"model": [""], "block": [0], "sender": [sender]}
+            | {name: [values.tobytes()] for name, values in part._asdict().items()}
+        )
+        for sender, part in enumerate(parts)
+    ]
+    tasks = least_squares._Tasks(20, REG, 16, np.float64)
+    (listed,), peak = with_peak_bytes(lambda: list(tasks.solve(iter(reports), answer=False)))
+    whole = Equations.merged(parts)
+    assert peak < 1.6 * whole.rows.nbytes and listed["id"].to_pylist() == list(whole.ids)
+    np.testing.assert_allclose(listed["features"].to_pylist(), whole.solutions(REG), atol=1e-12)
+
+
 def test_split_tags_and_users_of_one_id_stay_apart(spark, planted, settings, monkeypatch):
     rated = frame(spark, "user_id bigint, game_id bigint, rating int", records(planted))
     by_tags = rated.selectExpr("'genre' AS tag_kind", "user_id AS tag_id", "game_id", "1 AS rating")
