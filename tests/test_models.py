@@ -143,6 +143,17 @@ def test_an_owner_never_holds_its_reports_twice():
     np.testing.assert_allclose(listed["features"].to_pylist(), whole.solutions(REG), atol=1e-12)
 
 
+def test_a_tag_with_very_many_games_is_solved_without_a_copy_of_its_rows():
+    sizes = np.array([3, 400_000, 40])
+    given = np.random.default_rng(7).random((sizes.sum(), 11), np.float32)
+    equations = Equations(np.arange(3), sizes, sizes, given)
+    solutions, peak = with_peak_bytes(lambda: equations.solutions(REG))
+    assert peak < given.nbytes
+    for own, vector in zip(np.split(given.astype(float), sizes.cumsum()), solutions):
+        fixed, penalty = own[:, :-1], REG * len(own) * np.eye(10)
+        np.testing.assert_allclose((fixed.T @ fixed + penalty) @ vector, fixed.T @ own[:, -1])
+
+
 def test_split_tags_and_users_of_one_id_stay_apart(spark, planted, settings, monkeypatch):
     rated = frame(spark, "user_id bigint, game_id bigint, rating int", records(planted))
     by_tags = rated.selectExpr("'genre' AS tag_kind", "user_id AS tag_id", "game_id", "1 AS rating")
