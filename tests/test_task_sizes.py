@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from recolake.operators import measures, partitioning, playtimes, ratings, text_index
-from recolake.plans import experiments
-from tests.support import frame, lines, rows
+from recolake.plans import experiments, search
+from tests.support import add_files, frame, lines, rows
 
 ROWS_PER_TASK = 100
 
@@ -17,6 +17,18 @@ def count(spark, monkeypatch) -> int:
     return 2 * ROWS_PER_TASK * spark.sparkContext.defaultParallelism
 
 
+@pytest.fixture
+def plan_of(settings, capsys):
+    """Forbids broadcasts, as large tables do, and gives a function that tells a result's plan."""
+
+    def explained(result) -> str:
+        result.explain()
+        return capsys.readouterr().out
+
+    with settings({"spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield explained
+
+
 def largest_task(result) -> int:
     return max(size for _, size in result.groupBy(F.spark_partition_id()).count().collect())
 
@@ -53,3 +65,11 @@ def test_terms_are_counted_and_sorted_by_bounded_tasks(spark, count):
     ordered = partitioning.sorted_in_bounded_tasks(index, ["stem", "game_id"], count)
     assert ordered.collect() == [(game, "deck", "war", 1, 1, count) for game in range(count)]
     assert largest_task(ordered) < 2 * ROWS_PER_TASK
+
+
+def test_the_terms_of_a_refreshed_index_are_not_sorted_for_joins(spark, tables, tmp_path, plan_of):
+    changed = add_files(tmp_path / "changed", games=[(1, "War"), (2, "Wars")])
+    data = tables(games=[(1, "War"), (2, "Farm")])
+    index = search.refresh_search_index(spark, data, changed_dir=changed)
+    assert "SortMergeJoin" not in plan_of(index)
+    assert rows(index) == [(game, "game_name", "war", 1, 1, 2, game == 2) for game in (1, 2)]
