@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from recolake.operators import measures, partitioning, playtimes, ratings, text_index
-from recolake.plans import experiments, search
+from recolake.plans import evaluation, experiments, search
 from tests.support import add_files, frame, lines, rows
 
 ROWS_PER_TASK = 100
@@ -73,3 +73,10 @@ def test_the_terms_of_a_refreshed_index_are_not_sorted_for_joins(spark, tables,
     index = search.refresh_search_index(spark, data, changed_dir=changed)
     assert "SortMergeJoin" not in plan_of(index)
     assert rows(index) == [(game, "game_name", "war", 1, 1, 2, game == 2) for game in (1, 2)]
+
+
+def test_lists_are_not_sorted_by_game_to_find_their_novelty(spark, tables, plan_of):
+    data = tables(run_rows=[("m", 1, 1, 7, 0)], qrels=[(2, 7, 3, 2), (3, 8, 3, 2)])
+    novelty = evaluation.mean_self_information(spark, data)
+    assert "SortMergeJoin" not in plan_of(novelty)
+    assert rows(novelty) == [("m", 1, 10, 1.0), ("m", 1, 100, 1.0)]
