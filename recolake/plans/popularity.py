@@ -74,7 +74,9 @@ def playtime_to_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
         played = table(playtimes.played_games(dump, listings))
         scales = table(ratings.dump_scales(played, app_links(links)))
         estimated = table(ratings.estimated_ratings(played, scales))
-        valid = ratings.with_min_ratings(estimated, ratings.MIN_VALID_RATINGS, "account_id")
+        valid = ratings.with_min_ratings(
+            estimated, ratings.MIN_VALID_RATINGS, "account_id", estimated.count()
+        )
         return popularity.chart(popularity.stats_by_game(valid), "game_id")
 
 

@@ -80,3 +80,12 @@ def test_lists_are_not_sorted_by_game_to_find_their_novelty(spark, tables, plan_
     novelty = evaluation.mean_self_information(spark, data)
     assert "SortMergeJoin" not in plan_of(novelty)
     assert rows(novelty) == [("m", 1, 10, 1.0), ("m", 1, 100, 1.0)]
+
+
+def test_raters_are_counted_by_bounded_tasks_and_their_ratings_not_sorted(spark, count, plan_of):
+    rated = spark.range(count).selectExpr("greatest(id, 2) AS user_id", "id AS game_id")
+    kept = ratings.with_min_ratings(rated, 3, count=count)
+    plan = plan_of(kept)
+    assert "SortMergeJoin" not in plan
+    assert f", {count // ROWS_PER_TASK}), REPARTITION_BY_NUM" in plan
+    assert rows(kept) == [(2, 0), (2, 1), (2, 2)]
