@@ -89,3 +89,13 @@ def test_raters_are_counted_by_bounded_tasks_and_their_ratings_not_sorted(spark,
     assert "SortMergeJoin" not in plan
     assert f", {count // ROWS_PER_TASK}), REPARTITION_BY_NUM" in plan
     assert rows(kept) == [(2, 0), (2, 1), (2, 2)]
+
+
+def test_playtimes_are_not_sorted_to_be_rated(spark, plan_of):
+    dump = frame(spark, "playtimes", [(1, 1, 25), (1, 2, 5), (2, 1, 45), (2, 3, 5)])
+    listings = frame(spark, "app_listings", [(app, "old", "A", "game") for app in (1, 2)])
+    columns = "app_id long, game_id long, p20 long, p40 long, p60 long, p80 long"
+    scales = frame(spark, columns, [(1, 7, 10, 20, 30, 40)])
+    rated = ratings.estimated_ratings(playtimes.played_games(dump, listings), scales, min_games=2)
+    assert "SortMergeJoin" not in plan_of(rated)
+    assert rows(rated) == [(1, 7, 3, True)]
