@@ -1,6 +1,9 @@
 """Finding toxic documents with a convolutional classifier and a threshold for each language."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from tempfile import TemporaryFile
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +15,7 @@ from recolake.llm.text_cnn import NetworkSettings, TextCnn, train, word_slots
 from recolake.llm.words import GOLDEN_RATIO, as_binaries, mix, text_udf
 from recolake.operators.partitioning import join_summary
 from recolake.session import fill_in_settings
-from recolake.sources.scratch import scratch_tables, stage
+from recolake.sources.scratch import briefly_staged, scratch_tables, stage
 
 # Thresholds are multiples of one in this many.
 _THRESHOLD_STEPS = 100
@@ -68,8 +71,32 @@ def _family(slots: np.ndarray) -> int:
     return int(mix((words[:-2] * GOLDEN_RATIO + words[1:-1]) * GOLDEN_RATIO + words[2:]).min())
 
 
+def _as_slots(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, np.int32).reshape(-1, 2)
+
+
+@dataclass(frozen=True)
+class _SpooledTexts(Sequence):
+    """Texts as ``word_slots``, each read on demand from its start and size in a file."""
+
+    file: BinaryIO
+    spans: list[tuple[int, int]]
+
+    def __len__(self) -> int:
+        return len(self.spans)
+
+    def __getitem__(self, row: int) -> np.ndarray:
+        start, size = self.spans[row]
+        self.file.seek(start)
+        return _as_slots(self.file.read(size))
+
+
 def _fit(docs: DataFrame, sample: DataFrame, settings: NetworkSettings) -> TextCnn:
-    """Train on one text of each family, as many near copies would make all their words toxic."""
+    """Train on one text of each family, as many near copies would make all their words toxic.
+
+    The sample reaches Spark's driver a partition at a time and waits in a temporary file, so that
+    only the texts of one training step are in memory.
+    """
 
     def pack(texts: pa.Array) -> pa.Array:
         slots, lengths = word_slots(texts)
@@ -80,14 +107,17 @@ def _fit(docs: DataFrame, sample: DataFrame, settings: NetworkSettings) -> TextC
         .join(F.broadcast(sample), "doc")
         .dropDuplicates(["doc"])
         .select("doc.text_hash", "toxic", text_udf(pack, "binary")("text").alias("slots"))
-        .toArrow()
-        .sort_by("text_hash")
     )
-    families = {}
-    for label, packed in zip(rows["toxic"].to_pylist(), rows["slots"]):
-        slots = np.frombuffer(packed.as_buffer(), np.int32).reshape(-1, 2)
-        families.setdefault((_family(slots), label), slots)
-    return train([*families.values()], np.array([label for _, label in families], int), settings)
+    with TemporaryFile() as spool:
+        fetched, families = [], {}
+        with briefly_staged(docs.sparkSession, rows) as staged:
+            for text_hash, label, packed in staged.toLocalIterator():
+                span = spool.tell(), spool.write(packed)
+                fetched.append((text_hash, _family(_as_slots(packed)), label, span))
+        for _, family, label, span in sorted(fetched):
+            families.setdefault((family, label), span)
+        labels = np.array([label for _, label in families], int)
+        return train(_SpooledTexts(spool, [*families.values()]), labels, settings)
 
 
 def score_toxicity(docs: DataFrame, network: TextCnn) -> DataFrame:

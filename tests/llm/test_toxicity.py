@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -91,6 +92,30 @@ def test_held_out_documents_are_judged_by_their_whole_text(spark, monkeypatch):
     assert found[-2][1] and found[-1][2] == pytest.approx(found[0][2])
 
 
+def test_the_training_sample_is_not_held_in_memory(spark, monkeypatch):
+    real, sizes = toxicity.train, {}
+    text = "repeat(concat('w', id, ' '), 5000) AS text"
+    docs = spark.range(400).selectExpr("id AS doc_id", text, "'en' AS lang")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 2) AS toxic")
+
+    def allocated() -> int:
+        return tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes()
+
+    def watched(texts, *others):
+        sizes.update(held=allocated() - before, sample=sum(slots.nbytes for slots in texts))
+        return real(texts, *others)
+
+    monkeypatch.setattr(toxicity, "train", watched)
+    tracemalloc.start()
+    try:
+        before = allocated()
+        judge_toxicity(docs, labels, ToxicitySettings(network=NetworkSettings(steps=2)))
+    finally:
+        tracemalloc.stop()
+    assert sizes["sample"] > 300 * 5000 * 8
+    assert sizes["held"] < sizes["sample"] / 2
+
+
 def test_each_language_gets_its_own_threshold(spark):
     cases = {"low": (0.105, 0.305), "high": (0.905, 0.975), "wide": (0.1, 0.9), None: (0.2, 0.405)}
     scored = [
