@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -165,3 +167,25 @@ def test_a_task_does_not_gather_the_lists_of_a_whole_batch_of_users():
     assert max(map(len, sent)) < 3000 * 100 / 3
     np.testing.assert_array_equal(lists["user_id"], np.repeat(np.arange(3000), 100))
     np.testing.assert_array_equal(lists["game_id"], np.tile(np.arange(100), 3000))
+
+
+def test_a_larger_block_takes_little_more_memory_than_its_vectors():
+    chance = np.random.default_rng(16)
+    users, games = (chance.normal(size=(count, 32)).astype("f4") for count in (64, 100_000))
+    visits = pa.record_batch({"features": [*users], "seen": [[-1]] * 64, "floor": [-np.inf] * 64})
+
+    def peak_bytes(count: int) -> int:
+        table = pa.table({"game_id": np.arange(count), "features": list(games[:count])})
+        in_arrow = pa.total_allocated_bytes()
+        tracemalloc.start()
+        try:
+            block = cones.open_block(table, 10)
+            _, listed = block.best(visits)
+            peak = tracemalloc.get_traced_memory()[1] + pa.total_allocated_bytes() - in_arrow
+        finally:
+            tracemalloc.stop()
+        best = np.argsort(-users.astype(float) @ games[:count].T)[:, :10]
+        assert list(listed["game_id"]) == list(best.ravel())
+        return peak
+
+    assert peak_bytes(100_000) - peak_bytes(25_000) < 3 * games[25_000:].nbytes
